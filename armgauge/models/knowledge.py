@@ -27,6 +27,7 @@ DEFAULTS = {"prior": 0.4, "learn": 0.2, "guess": 0.2, "slip": 0.1}
 DEFAULTS_WEIGHT = 5
 # Beyond this a guess or a slip would be the rule, and "knowing" would lose its meaning.
 MAX_ERROR_RATE = 0.4
+TOLERANCE = 1e-5
 
 # For the fit, histories are cut into blocks of this many answers and equal blocks are counted
 # together, which leaves an outcome fewer than 2 ** (BLOCK_LENGTH + 2) rows.
@@ -71,51 +72,50 @@ def trace_knowledge(histories: DataFrame) -> KnowledgeModel:
 def fit_parameters(histories: DataFrame) -> DataFrame:
     """Each outcome's parameters, by expectation-maximisation over the blocks of all histories.
 
-    A block that doesn't open its history starts from a prior of its own.
+    The blocks after a history's first start from a prior of their own. Together they weigh as
+    much as one block, so that a shared account has no more say than any other learner.
     """
 
     def fit(blocks: pd.DataFrame) -> pd.DataFrame:
-        length, opens, weight = (blocks[[name]].to_numpy() for name in ("length", "opens", "count"))
-        # Column k stands for the first k answers being given without knowing.
-        unaware = np.arange(BLOCK_LENGTH + 1)
-        passed = (blocks[["bits"]].to_numpy() >> unaware) & 1
-        guessed = passed.cumsum(axis=1) - passed
+        length, opens, bits, weight = (
+            blocks[[name]].to_numpy() for name in ("length", "opens", "bits", "weight")
+        )
+        # Column k stands for the block's first k answers being given without knowing.
+        unaware = np.arange(BLOCK_LENGTH + 1) + np.zeros_like(length)
         aware = np.maximum(length - unaware, 0)
+        passed = (bits >> unaware) & 1
+        guessed = passed.cumsum(axis=1) - passed
         slipped = aware - (passed.sum(axis=1, keepdims=True) - guessed)
-        learned = (unaware > 0) & (aware > 0)
-        chances = np.minimum(unaware, length - 1)
-        trials = {
-            "prior": (opens & (unaware == 0), opens),
-            "later_prior": (~opens & (unaware == 0), ~opens),
-            "learn": (learned, chances),
-            "guess": (guessed, unaware),
-            "slip": (slipped, aware),
-        }
-        defaults = {**DEFAULTS, "later_prior": DEFAULTS["prior"]}
-        rates = dict(defaults)
-        for _ in range(500):
-            belief = (unaware <= length).astype(float)
-            for name, (hits, tries) in trials.items():
-                belief *= rates[name] ** hits * (1 - rates[name]) ** (1 * tries - hits)
+        # For each rate: its default, how often its event happened, and how often it could have.
+        rates = [
+            (DEFAULTS["prior"], opens & (unaware == 0), opens & (unaware >= 0)),
+            (DEFAULTS["learn"], (unaware > 0) & (aware > 0), np.minimum(unaware, length - 1)),
+            (DEFAULTS["guess"], guessed, unaware),
+            (DEFAULTS["slip"], slipped, aware),
+            (DEFAULTS["prior"], ~opens & (unaware == 0), ~opens & (unaware >= 0)),
+        ]
+        default, hits, chances = (np.array(part, float) for part in zip(*rates))
+        ceiling = np.array([1, 1, MAX_ERROR_RATE, MAX_ERROR_RATE, 1])
+        rate, before = default, 0
+        while np.abs(rate - before).max() > TOLERANCE:
+            log_belief = np.tensordot(np.log(rate / (1 - rate)), hits, 1)
+            log_belief += np.tensordot(np.log(1 - rate), chances, 1)
+            belief = np.exp(log_belief) * (unaware <= length)
             belief *= weight / belief.sum(axis=1, keepdims=True)
-            before = dict(rates)
-            for name, (hits, tries) in trials.items():
-                seen = (belief * hits).sum() + DEFAULTS_WEIGHT * defaults[name]
-                rates[name] = seen / ((belief * tries).sum() + DEFAULTS_WEIGHT)
-            for name in ("guess", "slip"):
-                rates[name] = min(rates[name], MAX_ERROR_RATE)
-            if max(abs(rates[name] - before[name]) for name in rates) < 1e-5:
-                break
-        fitted = {name: [rates[name]] for name in DEFAULTS}
-        return pd.DataFrame({"outcome_id": blocks["outcome_id"].iloc[0], **fitted})
+            seen = np.tensordot(hits, belief) + DEFAULTS_WEIGHT * default
+            possible = np.tensordot(chances, belief) + DEFAULTS_WEIGHT
+            rate, before = np.minimum(seen / possible, ceiling), rate
+        return pd.DataFrame([(blocks["outcome_id"].iloc[0], *rate[: len(DEFAULTS)])])
 
     position = F.col("tries_before")
     bit = F.col("passed") * F.pow(2, position % BLOCK_LENGTH).cast("long")
+    opens = F.col("block") == 0
+    later_blocks = F.ceil(F.col("tries_total") / BLOCK_LENGTH) - 1
     return (
-        histories.groupBy(*_HISTORY, F.floor(position / BLOCK_LENGTH).alias("block"))
+        histories.groupBy(*_HISTORY, "tries_total", F.floor(position / BLOCK_LENGTH).alias("block"))
         .agg(F.count("*").alias("length"), F.sum(bit).alias("bits"))
-        .groupBy("outcome_id", (F.col("block") == 0).alias("opens"), "length", "bits")
-        .count()
+        .groupBy("outcome_id", opens.alias("opens"), "length", "bits")
+        .agg(F.sum(F.when(opens, 1).otherwise(1 / later_blocks)).alias("weight"))
         .groupBy("outcome_id")
         .applyInPandas(fit, "outcome_id string, " + ", ".join(f"{n} double" for n in DEFAULTS))
     )

@@ -47,8 +47,9 @@ def _fit_centres(active: DataFrame, segments: int) -> list[list[float]]:
     """The best of a few k-means runs. Members with equal counts are one weighted point."""
     position = array_to_vector(F.array(*map(F.log1p, COUNTS))).alias("features")
     points = materialize(active.groupBy(*COUNTS).count().select(position, "count"))
-    if points.isEmpty():
-        return []
+    few = points.head(segments + 1)
+    if len(few) <= segments:
+        return sorted(point.features.toArray().tolist() for point in few)
     runs = (
         partial(KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=5e-3).fit, points)
         for seed in range(RESTARTS)

@@ -15,7 +15,8 @@ MAX_BYTES_PER_BATCH = 256 * 1024**3
 class Dataset:
     """A folder with one Parquet file or folder `<table>.parquet` per input.
 
-    A warehouse filled by an import serves as well for the batch inputs that it has.
+    The tables have the columns declared in `schemas`. A warehouse filled by an import serves as
+    well, for the batch inputs that it has.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -24,33 +25,33 @@ class Dataset:
 
     @cached_property
     def learners(self) -> DataFrame:
-        """One row per learner."""
-        return self._read("learners")
+        """One row per learner, with whatever columns the table has."""
+        return self._read("learners", schema=None)
 
     @cached_property
     def logs(self) -> DataFrame:
         """One row per delivered event."""
-        return schemas.conform_logs(self._read("learner_logs", imported_as="logs"))
+        return self._read("learner_logs", schemas.LOGS, imported_as="logs")
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """The catalogue of learning outcomes."""
-        return self._read("outcomes")
+        return self._read("outcomes", schemas.OUTCOMES)
 
     @cached_property
     def app_structure(self) -> DataFrame:
         """The app's nested content, one document per unit."""
-        return self._read("app_structure")
+        return self._read("app_structure", schemas.APP_STRUCTURE)
 
     @cached_property
     def updates(self) -> DataFrame:
         """The feed of changes to learners."""
-        return self._read("learner_updates")
+        return self._read("learner_updates", schemas.LEARNER_UPDATES)
 
     @cached_property
     def files(self) -> DataFrame:
         """Delivered export files, one per row."""
-        return self._read("export_files")
+        return self._read("export_files", schemas.FILES)
 
     def log_stream(self) -> DataFrame:
         """The log as a stream that picks up new Parquet files."""
@@ -60,10 +61,10 @@ class Dataset:
         """The delivered export files as a stream."""
         return self._stream("export_files", schemas.FILES)
 
-    def _read(self, name: str, imported_as: str | None = None) -> DataFrame:
-        if self._folder.contains(f"{name}.parquet"):
-            return self._spark.read.parquet(self._folder.child(f"{name}.parquet"))
-        return Table(self._spark, self._folder.child(imported_as or name)).read()
+    def _read(self, name: str, schema: str | None, imported_as: str | None = None) -> DataFrame:
+        imported = Table(self._spark, self._folder.child(imported_as or name)).locations()
+        locations = imported or self._folder.child(f"{name}.parquet")
+        return self._spark.read.load(locations, format="parquet", schema=schema)
 
     def _stream(self, name: str, schema: str) -> DataFrame:
         reader = self._spark.readStream.schema(schema)

@@ -8,14 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from armgauge.plans import with_terms
-
-TABLES = ("learners", "learner_logs", "learner_updates", "outcomes", "app_structure", "export_files")
+from tests.builders import TABLE_SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
@@ -32,8 +31,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _rows(frame.toArrow())
 
 
-def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
-    actual = frame.toArrow()
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert list(map(_shape, actual.schema.types)) == list(map(_shape, expected.schema.types))
     assert_same_rows(_rows(actual), _rows(expected))

@@ -5,6 +5,8 @@ import pytest
 
 from armgauge.session import build_session
 from armgauge.sources.warehouse import Warehouse
+from tests import awkward
+from tests.builders import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,17 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def quiet_dir(spark, tmp_path_factory) -> str:
+    """Learners, and no rows in any other table."""
+    return write_dataset(tmp_path_factory.mktemp("quiet"), learners=awkward.tables()["learners"])
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
