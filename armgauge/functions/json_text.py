@@ -27,14 +27,10 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{_SPACE}(?:{pattern}){_SPACE}\z")
 
 
-def _bare(text: Column) -> Column:
-    return F.btrim(text, F.lit('" \t\r\n'))
-
-
-def _unescaped(text: Column) -> Column:
-    """Rewrite a string that spells plain characters as escapes, so patterns can see them."""
-    escaped = text.contains("\\u00") & _is(text, _STRING)
-    return F.when(escaped, F.to_json(F.try_parse_json(text))).otherwise(text)
+def _unquoted(text: Column) -> Column:
+    """The content of a JSON string, or the bare text of another scalar; validity is not checked."""
+    between_quotes = F.btrim(F.btrim(text, F.lit(" \t\r\n")), F.lit('"'))
+    return F.when(text.contains("\\"), F.get_json_object(text, "$")).otherwise(between_quotes)
 
 
 def opens_with(text: Column, bracket: str) -> Column:
@@ -73,10 +69,7 @@ def number_value(text: Column) -> Column:
 
 def string_content(text: Column) -> Column:
     """The decoded content of a JSON string; null for anything else."""
-    decoded = F.get_json_object(text, "$")
-    between_quotes = F.btrim(F.btrim(text, F.lit(" \t\r\n")), F.lit('"'))
-    content = F.when(text.contains("\\"), decoded).otherwise(between_quotes)
-    return F.when(_is(text, _STRING), content)
+    return F.when(_is(text, _STRING), _unquoted(text))
 
 
 def quoted(content: Column) -> Column:
@@ -89,8 +82,8 @@ def whole_number(text: Column) -> Column:
 
     `true` is 1. Anything else, or a result beyond 64 bits, is 0.
     """
-    text = _unescaped(text)
-    spelled = _bare(text)
+    spelled = _unquoted(text)
+    is_decimal = spelled.rlike(rf"\A *+[+-]?{_PLAIN_DECIMAL}{_EXPONENT} *+\z")
     # Digits are cut as text or as a decimal, because a double loses the last ones of a long.
     truncated = F.when(
         ~spelled.rlike("[eE]"), F.substring_index(spelled, ".", 1).try_cast("long")
@@ -98,8 +91,12 @@ def whole_number(text: Column) -> Column:
         F.abs(spelled.try_cast("double")).between(1, 1e19),
         spelled.try_cast("decimal(38,19)").try_cast("long"),
     )
-    numeric = _is(text, rf'{_NUMBER}|" *+[+-]?{_PLAIN_DECIMAL}{_EXPONENT} *+"')
-    return F.coalesce(F.when(numeric, truncated).when(_is(text, "true"), 1), F.lit(0))
+    number = (
+        F.when(text == "0", 0)
+        .when(is_decimal & _is(text, f"{_NUMBER}|{_STRING}"), truncated)
+        .when(_is(text, "true"), 1)
+    )
+    return F.coalesce(number, F.lit(0))
 
 
 def valid_score(text: Column) -> Column:
@@ -109,9 +106,11 @@ def valid_score(text: Column) -> Column:
     strings of ASCII digits with at most one dot. So `1e3` and `"5."` are scores; `"1e3"`, `" 1"`,
     `-1` and `true` are not.
     """
-    text = _unescaped(text)
-    number = _bare(text).try_cast("double")
+    content, number = _unquoted(text), text.try_cast("double")
+    spells_score = content.rlike(rf"\A{_PLAIN_DECIMAL}\z") & _is(text, _STRING)
     in_range = (number >= SMALLEST_FRACTIONAL_SCORE) & (number < FRACTIONAL_SCORE_LIMIT)
-    return F.when(_is(text, rf'{_DIGITS}|"{_PLAIN_DECIMAL}"'), number).when(
-        _is(text, _NUMBER), F.when(in_range, number).when(number == 0, 0.0)
+    return (
+        F.when(text.contains('"'), F.when(spells_score, content.try_cast("double")))
+        .when(_is(text, _DIGITS), number)
+        .when(_is(text, _NUMBER), F.when(in_range, number).when(number == 0, 0.0))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from armgauge.jobs.importing import import_folder
-from armgauge.operators.charts import metrics_json
+from armgauge.operators.charts import chart_fields, metrics_json
 from armgauge.operators.learners import eligible_learners
 from armgauge.operators.report import metrics_report
 from armgauge.session import run_together
@@ -27,9 +27,8 @@ def publish_metrics(report: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def publish_json(report: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the chart page's JSON Lines files, and return each group's `record`."""
-    records = metrics_json(report)
-    warehouse.table(JSON_TABLE, file_format="text").replace(records.select("record"))
-    return records
+    stored = warehouse.table(JSON_TABLE, file_format="json").replace(chart_fields(report))
+    return metrics_json(stored.withColumnRenamed("CTR", "ctr"))
 
 
 def publish_report(

@@ -3,16 +3,15 @@
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.functions.times import DAY, micros
 from armgauge.models.evaluation import area_under_roc, split_of
 from armgauge.operators.events import with_known
-from armgauge.operators.joins import join_by_learner
+from armgauge.operators.joins import salted_join
 from armgauge.operators.learners import members
 from armgauge.sources.scratch import materialize
 from armgauge.terms import CLICK, GROUP, LAUNCH
@@ -22,9 +21,9 @@ OBSERVED_PERIOD = timedelta(days=28)
 
 _COUNTS = ("events", "launches", "clicks", "active_days", "days_reached")
 _TRAITS = (GROUP, "locale", "platform", "app_version")
-_TRAIT_BUCKETS = 512
+_TRAIT_BUCKETS = 256
 # The weight of the ridge penalty, in training rows.
-_PENALTY_ROWS = 20
+_PENALTY_ROWS = 10
 
 
 class DropoutModel(NamedTuple):
@@ -42,9 +41,10 @@ def first_weeks(learners: DataFrame, logs: DataFrame) -> DataFrame:
         members(learners, "created_at", "locale", "device.platform", "device.app_version"),
         "learner_id",
     ).where(signed_up + micros(OBSERVED_PERIOD) <= log_end)
-    events = join_by_learner(
+    events = salted_join(
         with_known(logs, "learner_id").select("learner_id", "activity_id", "received_at"),
         observed.select("learner_id", "created_at"),
+        "learner_id",
     )
     age = F.unix_micros("received_at") - signed_up
     early = age < micros(EARLY_PERIOD)
@@ -103,5 +103,8 @@ def _with_probability(examples: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=[*damped, "traits"], outputCol="features")
     featured = assembler.transform(hasher.transform(examples.withColumns(damped)))
     train = featured.where(is_train).withColumn("label", F.col("dropped").cast("double"))
-    model = LogisticRegression(regParam=_PENALTY_ROWS / rows, tol=1e-4).fit(train)
-    return model.transform(featured).withColumn("probability", vector_to_array("probability")[1])
+    # Reweighted least squares needs a handful of passes where gradient descent takes dozens.
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=_PENALTY_ROWS / rows, tol=1e-3, predictionCol="probability"
+    )
+    return logistic.fit(materialize(train.select("features", "label"))).transform(featured)

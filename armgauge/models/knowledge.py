@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.operators.catalogue import assessments
+from armgauge.operators.joins import spread_by
 from armgauge.operators.scores import attempts, is_pass, on_assessments
 from armgauge.operators.timeline import Timeline
 from armgauge.sources.scratch import materialize
@@ -116,6 +117,7 @@ def fit_parameters(histories: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("length"), F.sum(bit).alias("bits"))
         .groupBy("outcome_id", opens.alias("opens"), "length", "bits")
         .agg(F.sum(F.when(opens, 1).otherwise(1 / later_blocks)).alias("weight"))
+        .transform(spread_by, "outcome_id")
         .groupBy("outcome_id")
         .applyInPandas(fit, "outcome_id string, " + ", ".join(f"{n} double" for n in DEFAULTS))
     )

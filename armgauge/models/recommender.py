@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.operators.content import on_listed_activities
+from armgauge.operators.joins import salted_join, spread_by
 from armgauge.operators.learners import members
 from armgauge.sources.scratch import materialize
 
@@ -53,9 +54,8 @@ def member_trails(learners: DataFrame, logs: DataFrame, app_structure: DataFrame
 
 def recommend(trails: DataFrame, limit: int = 10) -> Recommendations:
     """Rank for each member the activities in others' trails; popularity fills any places left."""
-    trails = materialize(trails).withColumn(
-        "context", F.slice(F.reverse("trail"), 1, CONTEXT_LENGTH)
-    )
+    context = F.slice(F.reverse("trail"), 1, CONTEXT_LENGTH)
+    trails = materialize(trails).withColumn("context", context)
     usage = trails.select(F.explode("trail").alias("activity_id")).groupBy("activity_id").count()
     # Negative, so that popularity comes after every activity that the context speaks for.
     popular = usage.select(_ranking(-1 / F.col("count"))).scalar()
@@ -67,27 +67,32 @@ def recommend(trails: DataFrame, limit: int = 10) -> Recommendations:
     def picks(ranking: str) -> Column:
         return F.slice(F.array_except(F.col(ranking)["activity_id"], "trail"), 1, limit)
 
-    pool = F.col("pool")
-    chosen = (
-        trails.join(_context_rankings(trails, usage), "context", "left")
+    def score(activity: Column) -> Column:
+        return -F.element_at("pool.order", F.array_position("pooled", activity).cast("int"))
+
+    chosen = materialize(
+        salted_join(trails, _context_rankings(trails, usage), "context", "left")
         .withColumn("popular", head(popular))
         .withColumn("pool", F.coalesce(F.concat(head(F.col("ranking")), "popular"), "popular"))
+        .withColumns({"picks": picks("pool"), "pooled": F.col("pool.activity_id")})
+        .select(
+            "learner_id",
+            "picks",
+            F.transform("picks", score).alias("scores"),
+            F.array_contains("picks", F.col("held_out")).alias("hit"),
+            F.array_contains(picks("popular"), F.col("held_out")).alias("popularity_hit"),
+        )
     )
-    found_at = F.array_position(pool["activity_id"], F.col("activity_id")).cast("int")
-    ranked = chosen.select("*", F.posexplode(picks("pool")).alias("index", "activity_id")).select(
+    ranked = chosen.select("*", F.posexplode("picks").alias("index", "activity_id")).select(
         "learner_id",
         (F.col("index") + 1).alias("place"),
         "activity_id",
-        (-F.element_at(pool, found_at)["order"]).alias("score"),
+        F.get("scores", "index").alias("score"),
     )
-
-    def hit_share(ranking: str) -> Column:
-        return F.avg(F.array_contains(picks(ranking), F.col("held_out")).cast("int"))
-
-    quality = chosen.where(F.col("held_out").isNotNull()).agg(
-        F.count("*").alias("held_out"),
-        hit_share("pool").alias("hit_share"),
-        hit_share("popular").alias("popularity_hit_share"),
+    quality = chosen.agg(
+        F.count("hit").alias("held_out"),
+        F.avg(F.col("hit").cast("int")).alias("hit_share"),
+        F.avg(F.col("popularity_hit").cast("int")).alias("popularity_hit_share"),
     )
     return Recommendations(ranked, quality)
 
@@ -99,7 +104,7 @@ def _ranking(score: Column) -> Column:
 
 def _context_rankings(trails: DataFrame, usage: DataFrame) -> DataFrame:
     upcoming = F.slice("trail", F.col("index") + 2, LOOK_AHEAD)
-    steps = (
+    steps = materialize(
         trails.select("trail", F.posexplode("trail").alias("index", "source"))
         .select("source", F.posexplode(upcoming).alias("skipped", "activity_id"))
         .groupBy("source", "activity_id")
@@ -108,8 +113,7 @@ def _context_rankings(trails: DataFrame, usage: DataFrame) -> DataFrame:
         .withColumn("strength", F.col("closeness") / (F.col("count") + SHRINKAGE))
     )
     return (
-        trails.select("context")
-        .distinct()
+        spread_by(trails.select("context").distinct(), "context")
         .select("context", F.posexplode("context").alias("age", "source"))
         .join(steps, "source")
         .groupBy("context", "activity_id")

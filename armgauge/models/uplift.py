@@ -23,9 +23,9 @@ from armgauge.terms import ARM_LABELS, CONTROL, GROUP
 GOALS = ("launches", "mastered")
 TRAITS = ("locale", "platform", "app_version")
 
-_TRAIT_BUCKETS = 1024
+_TRAIT_BUCKETS = 512
 # The weight of the ridge penalty, in training rows.
-_PENALTY_ROWS = 100
+_PENALTY_ROWS = 30
 
 
 class UpliftModel(NamedTuple):
@@ -103,7 +103,10 @@ def _with_predictions(rows: DataFrame, train: DataFrame) -> DataFrame:
 
     def fit(goal: str) -> LinearRegressionModel:
         ridge = LinearRegression(
-            predictionCol=f"log_{goal}", regParam=_PENALTY_ROWS / size, solver="normal"
+            predictionCol=f"log_{goal}",
+            regParam=_PENALTY_ROWS / size,
+            standardization=False,
+            solver="normal",
         )
         return ridge.fit(featured.withColumn("label", F.log1p(goal)))
 

@@ -9,7 +9,7 @@ from armgauge.functions.json_text import kind
 from armgauge.functions.times import utc_date
 from armgauge.operators import catalogue
 from armgauge.operators.events import learner_event_counts, with_known
-from armgauge.operators.joins import join_by_learner
+from armgauge.operators.joins import salted_join
 from armgauge.operators.learners import clean_learners, is_eligible
 from armgauge.operators.report import learner_tallies, with_totals
 from armgauge.operators.scores import attempts, is_pass, on_assessments, with_score
@@ -56,7 +56,7 @@ def _event_fate() -> Column:
 
 def uncounted_events(learners: DataFrame, logs: DataFrame) -> DataFrame:
     """The log rows that the report leaves out, each with the reason as its `fate`."""
-    joined = join_by_learner(logs, _learner_fates(learners), "left")
+    joined = salted_join(logs, _learner_fates(learners), "learner_id", "left")
     return joined.select(*logs.columns, _event_fate()).where(F.col("fate") != "counted")
 
 

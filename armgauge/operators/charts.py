@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.functions.labels import display_label
-from armgauge.terms import ARM_LABELS, GROUP
+from armgauge.terms import ARM_LABELS, GROUP, METRICS
 
 ALL_LABELS = tuple(ARM_LABELS.values())
 LINE_POINTS = 5
@@ -62,9 +62,11 @@ def metric_series(
     )
 
 
+def chart_fields(report: DataFrame) -> DataFrame:
+    """The report under the field names that the chart page reads."""
+    return report.select(GROUP, "group_size", *METRICS).withColumnRenamed("ctr", "CTR")
+
+
 def metrics_json(report: DataFrame) -> DataFrame:
-    """Each report row as the JSON `record` that the chart page reads."""
-    record = F.struct(
-        GROUP, "group_size", "retention", "engagement", F.col("ctr").alias("CTR"), "mastery_rate"
-    )
-    return report.select(GROUP, F.to_json(record).alias("record"))
+    """Each report row as the text of its JSON `record`."""
+    return chart_fields(report).select(GROUP, F.to_json(F.struct("*")).alias("record"))

@@ -67,7 +67,7 @@ def click_follow_through(
 
     With time cut into slots as wide as the window, a click is followed exactly if the last use in
     its own slot is not before it, or the first use in the next slot is not too late. So every
-    click meets one summary row instead of all the learner's uses of the item.
+    click meets two summary rows instead of all the learner's uses of the item.
     """
     width = micros(window)
     keys = ["learner_id", "item_id", "slot"]
@@ -75,36 +75,35 @@ def click_follow_through(
     dated = with_known(logs, "learner_id", "activity_id", "event_time").withColumns(
         {"at": F.unix_micros("event_time"), "slot": time_slot("event_time", window)}
     )
-
-    def nearest(name: str, counts: Column) -> list[Column]:
-        in_next_slot = at >= slot + width
-        return [
-            F.max(F.when(counts & ~in_next_slot, at)).alias(f"last_{name}"),
-            F.min(F.when(counts & in_next_slot, at)).alias(f"next_{name}"),
-        ]
-
-    def clicks_with(name: str) -> Column:
-        served = (F.col(f"last_{name}") >= at) | (F.col(f"next_{name}") <= at + width)
-        return F.sum(F.when(served, F.col("count")).otherwise(0))
-
     uses = (
         with_score(dated)
         .withColumnRenamed("activity_id", "item_id")
-        .withColumn("slot", F.explode(F.array(slot, slot - width)))
         .groupBy(keys)
-        .agg(*nearest("use", F.lit(True)), *nearest("pass", is_pass()))
+        .agg(
+            F.min(at).alias("first_use"),
+            F.max(at).alias("last_use"),
+            F.min(F.when(is_pass(), at)).alias("first_pass"),
+            F.max(F.when(is_pass(), at)).alias("last_pass"),
+        )
     )
+
+    def in_time(name: str) -> Column:
+        first, last = F.col(f"first_{name}"), F.col(f"last_{name}")
+        return F.bool_or((last >= at) & (first <= at + width))
+
+    def clicks_that(name: str) -> Column:
+        return F.sum(F.when(F.col(name), F.col("count")).otherwise(0)).alias(name)
+
     return (
         item_clicks(dated)
         .groupBy(*keys, "at")
         .count()
+        .withColumn("slot", F.explode(F.array(slot, slot + width)))
         .join(uses, keys, "left")
+        .groupBy("learner_id", "item_id", "at", "count")
+        .agg(in_time("use").alias("followed"), in_time("pass").alias("passed"))
         .groupBy("learner_id")
-        .agg(
-            F.sum("count").alias("clicks"),
-            clicks_with("use").alias("followed"),
-            clicks_with("pass").alias("passed"),
-        )
+        .agg(F.sum("count").alias("clicks"), clicks_that("followed"), clicks_that("passed"))
         .join(members(learners), "learner_id")
         .groupBy(GROUP)
         .agg(*(F.sum(name).alias(name) for name in ("clicks", "followed", "passed")))

@@ -36,11 +36,13 @@ def unit_completion(learners: DataFrame, logs: DataFrame, app_structure: DataFra
         .withColumn("activities", F.count("*").over(Window.partitionBy("unit_id")))
     )
     return (
-        with_known(logs, "learner_id")
-        .join(contents, "activity_id")
-        .groupBy("learner_id", "unit_id", "activities")
-        .agg(F.count_distinct("activity_id").alias("used"))
+        on_listed_activities(logs, app_structure)
+        .select("learner_id", "activity_id")
+        .distinct()
         .join(members(learners), "learner_id")
+        .join(contents, "activity_id")
+        .groupBy("learner_id", GROUP, "unit_id", "activities")
+        .agg(F.count("*").alias("used"))
         .groupBy(GROUP, "unit_id", "activities")
         .agg(
             F.count("*").alias("started"),

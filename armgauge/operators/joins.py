@@ -7,47 +7,42 @@ from pyspark.sql import functions as F
 
 from armgauge.sources.scratch import materialize
 
-# The busiest learner ids are found in a sample of this share of the events. At most this many
-# are split, into slices of about this many events. None of the three affects the result.
+# The busiest keys are found in a sample of this share of the rows. At most this many are split,
+# into slices of about this many rows. None of the three affects the result.
 SAMPLED_SHARE = 0.001
-MAX_SPLIT_IDS = 100_000
+MAX_SPLIT_KEYS = 100_000
 ROWS_PER_SLICE = 250_000
 
 _GRID_BANDS = 32
 
 
-def join_by_learner(
-    events: DataFrame,
-    per_learner: DataFrame,
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Join raw events to one row per learner (`inner` or `left`), salting the busiest ids.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many rows to one `lookup` row per key (`inner` or `left`), splitting the busiest keys.
 
-    The events of a busy id, null included, are dealt into slices that go to different tasks, and
-    its learner row is repeated for each slice. Other ids have one slice and cost nothing extra.
+    The rows of a busy key, null included, are dealt into slices that go to different tasks, and
+    its lookup row is repeated for each slice. Other keys have one slice and cost nothing extra.
     """
-    estimated_slices = F.ceil(F.count("*") / SAMPLED_SHARE / rows_per_slice)
     busiest = materialize(
-        events.select(F.col("learner_id").alias("busy_id"))
+        rows.select(F.col(key).alias("busy_key"))
         .sample(SAMPLED_SHARE, seed=0)
-        .groupBy("busy_id")
-        .agg(estimated_slices.alias("slices"))
+        .groupBy("busy_key")
+        .agg(F.ceil(F.count("*") / SAMPLED_SHARE / ROWS_PER_SLICE).alias("slices"))
         .where(F.col("slices") > 1)
         .orderBy(F.desc("slices"))
-        .limit(MAX_SPLIT_IDS)
+        .limit(MAX_SPLIT_KEYS)
     )
+    if busiest.isEmpty():
+        return rows.join(lookup, key, how)
     slices = F.coalesce("slices", F.lit(1))
 
-    def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
-        is_busy = F.col("learner_id").eqNullSafe(F.col("busy_id"))
-        sized = rows.join(F.broadcast(busiest), is_busy, "left")
-        return sized.select(*rows.columns, slice_no.alias("slice_no"))
+    def sliced(side: DataFrame, slice_no: Column) -> DataFrame:
+        sized = side.join(F.broadcast(busiest), F.col(key).eqNullSafe(F.col("busy_key")), "left")
+        return sized.select(*side.columns, slice_no.alias("slice_no"))
 
     # The partition number separates exact copies and, unlike a random salt, is the same on retry.
-    dealt = sliced(events, F.pmod(F.xxhash64(F.spark_partition_id(), *events.columns), slices))
-    repeated = sliced(per_learner, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated, ["learner_id", "slice_no"], how).drop("slice_no")
+    dealt = sliced(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices))
+    repeated = materialize(sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1))))
+    return dealt.join(repeated, [key, "slice_no"], how).drop("slice_no")
 
 
 def full_grid(groups: DataFrame, items: DataFrame) -> DataFrame:
@@ -61,6 +56,14 @@ def full_grid(groups: DataFrame, items: DataFrame) -> DataFrame:
     return groups.withColumn("band", every_band).join(banded, "band").drop("band")
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal groups of rows out to all cores before work that is heavy for their size.
+
+    Spark would merge so small a shuffle into a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

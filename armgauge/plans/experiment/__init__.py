@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from armgauge.operators import statistics, trends
+from armgauge.operators.joins import spread_by
 from armgauge.operators.report import member_totals
 from armgauge.sources.dataset import Dataset
 from armgauge.sources.warehouse import Warehouse
@@ -49,7 +50,7 @@ def daily_group_metrics(
 ) -> DataFrame:
     """Store each arm's daily activity in a table that is partitioned by day."""
     data = Dataset(spark, data_dir)
-    daily = trends.daily_group_metrics(data.learners, data.logs)
+    daily = spread_by(trends.daily_group_metrics(data.learners, data.logs), "day")
     return Warehouse(spark, warehouse).table("daily_metrics").replace(daily, partition_by=["day"])
 
 

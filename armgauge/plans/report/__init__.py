@@ -109,9 +109,7 @@ def combine_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_json(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish the report as the JSON records that the chart page reads."""
-    tables = Warehouse(spark, warehouse)
-    published = publishing.publish_metrics(_report(spark, data_dir), tables)
-    return publishing.publish_json(published, tables)
+    return publishing.publish_json(_report(spark, data_dir), Warehouse(spark, warehouse))
 
 
 def normalize_group(spark: SparkSession, data_dir: str) -> DataFrame:

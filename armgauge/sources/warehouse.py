@@ -59,6 +59,7 @@ class Table:
         self._schema = schema
         self._key = list(key)
         self._format = file_format
+        self._complete: set[Commit] = set()
         self._written: dict[int, OwnedFolder] = {}
 
     def exists(self) -> bool:
@@ -131,7 +132,9 @@ class Table:
         return [Commit(int(match[1]), match[2], match[3]) for match in matches]
 
     def _is_complete(self, commit: Commit) -> bool:
-        return self._folder.contains(f"{commit.name}/_SUCCESS")
+        if commit not in self._complete and self._folder.contains(f"{commit.name}/_SUCCESS"):
+            self._complete.add(commit)
+        return commit in self._complete
 
     def _labelled(self, label: str) -> Commit | None:
         attempts = (commit for commit in self._started() if label and commit.label == label)

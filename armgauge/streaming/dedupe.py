@@ -1,54 +1,54 @@
-"""Removing resent events from the stream."""
+"""Removing resent events from the stream.
 
-from collections.abc import Iterator
+A copy may come any time later, so every event must be remembered for good. As stream state that
+would outgrow the log itself, and all copies of one event would meet in one task. The clean table
+serves as the memory instead: a batch is made distinct and adds only what the table lacks.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from armgauge.functions.columns import no_rows
+from armgauge.functions.times import DAY, time_slot
+from armgauge.operators.events import distinct_events
 from armgauge.sources.schemas import EVENTS
-from armgauge.sources.storage import Folder
-from armgauge.sources.warehouse import Warehouse
-from armgauge.streaming.running import start
+from armgauge.sources.warehouse import Table, Warehouse
+from armgauge.streaming.running import batch_label, start
 from armgauge.terms import EVENT_IDENTITY
 
-_TABLE = "clean_logs"
+# Stands for the day of undated events; no day starts at this microsecond.
+_NO_DAY = -1
 
 
-def dedupe_logs(
-    events: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Append each event once to the clean log, however far apart its copies arrive.
-
-    That takes remembering every event, so the state holds a fixed-size digest of it rather than
-    values of up to 40 KB.
-    """
-
-    # A streaming `dropDuplicates` shuffles every copy to one task. Thinning the copies out where
-    # they are read keeps a flood of one event from ending up there.
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = batch["digest"].dictionary_encode().indices.to_numpy()
-            yield batch.take(np.unique(digests, return_index=True)[1])
-
-    identity = F.struct("log_id", "learner_id", "activity_id", "value", F.unix_micros("event_time"))
-    digested = events.select(*EVENT_IDENTITY, F.unhex(F.sha2(F.to_json(identity), 256)).alias("digest"))
-    writer = (
-        digested.mapInArrow(without_nearby_copies, digested.schema)
-        .dropDuplicates(["digest"])
-        .drop("digest")
-        .writeStream.format("parquet")
-        .option("path", f"{warehouse.location}/{_TABLE}")
-    )
-    return start(writer, warehouse, "dedupe_logs", interval)
+def _clean_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("clean_logs", f"{EVENTS}, day bigint")
 
 
 def clean_logs(warehouse: Warehouse) -> DataFrame:
     """The events that the stream has stored so far."""
-    folder = Folder(warehouse.spark, warehouse.location)
-    if not folder.contains(_TABLE):
-        return no_rows(warehouse.spark, EVENTS)
-    return warehouse.spark.read.schema(EVENTS).parquet(folder.child(_TABLE))
+    return _clean_table(warehouse).read().drop("day")
+
+
+def dedupe_logs(
+    events: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Append each event once to the clean log, however far apart its copies arrive."""
+    table = _clean_table(warehouse)
+    day = F.coalesce(time_slot("event_time", DAY), F.lit(_NO_DAY))
+
+    def possible_copies(batch: DataFrame) -> DataFrame:
+        """Copies share their day and number, so the scan can skip most stored rows."""
+        days, low, high = batch.agg(F.collect_set(day), F.min("log_id"), F.max("log_id")).first()
+        in_range = F.col("log_id").isNull() | F.col("log_id").between(low, high)
+        return table.read().where(F.col("day").isin(days) & in_range)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        new = distinct_events(batch)
+        if table.exists():
+            stored = possible_copies(batch)
+            new = new.join(stored, [new[c].eqNullSafe(stored[c]) for c in EVENT_IDENTITY], "anti")
+        in_day_order = new.withColumn("day", day).sortWithinPartitions("day")
+        table.append(in_day_order, batch_label(warehouse, batch_id))
+
+    writer = events.select(*EVENT_IDENTITY).writeStream.foreachBatch(add_new)
+    return start(writer, warehouse, "dedupe_logs", interval)
