@@ -60,46 +60,45 @@ def recommend(trails: DataFrame, limit: int = 10) -> Recommendations:
     # Negative, so that popularity comes after every activity that the context speaks for.
     popular = usage.select(_ranking(-1 / F.col("count"))).scalar()
 
-    def head(ranking: Column) -> Column:
+    def head(ranking: Column, part: str) -> Column:
         """Enough of a ranking to fill all places, even if it starts with the whole trail."""
-        return F.slice(ranking, 1, F.size("trail") + limit)
-
-    def picks(ranking: str) -> Column:
-        return F.slice(F.array_except(F.col(ranking)["activity_id"], "trail"), 1, limit)
-
-    def score(activity: Column) -> Column:
-        return -F.element_at("pool.order", F.array_position("pooled", activity).cast("int"))
-
-    chosen = materialize(
+        return F.slice(F.coalesce(ranking[part], F.array()), 1, F.size("trail") + limit)
+
+    def picks(candidates: Column) -> Column:
+        return F.slice(F.array_except(candidates, "trail"), 1, limit)
+
+    pool = {
+        part: F.concat(head(F.col("ranking"), part), head(popular, part))
+        for part in ("activities", "orders")
+    }
+    popularity_hit = F.array_contains(picks(head(popular, "activities")), F.col("held_out"))
+    found_at = F.array_position("activities", F.col("activity_id")).cast("int")
+    offers = materialize(
         salted_join(trails, _context_rankings(trails, usage), "context", "left")
-        .withColumn("popular", head(popular))
-        .withColumn("pool", F.coalesce(F.concat(head(F.col("ranking")), "popular"), "popular"))
-        .withColumns({"picks": picks("pool"), "pooled": F.col("pool.activity_id")})
+        .withColumns({**pool, "popularity_hit": popularity_hit})
+        .select("*", F.posexplode(picks(F.col("activities"))).alias("index", "activity_id"))
         .select(
             "learner_id",
-            "picks",
-            F.transform("picks", score).alias("scores"),
-            F.array_contains("picks", F.col("held_out")).alias("hit"),
-            F.array_contains(picks("popular"), F.col("held_out")).alias("popularity_hit"),
+            (F.col("index") + 1).alias("place"),
+            "activity_id",
+            (-F.element_at("orders", found_at)).alias("score"),
+            (F.col("activity_id") == F.col("held_out")).alias("hit"),
+            (F.col("popularity_hit") & (F.col("index") == 0)).alias("popularity_hit"),
         )
     )
-    ranked = chosen.select("*", F.posexplode("picks").alias("index", "activity_id")).select(
-        "learner_id",
-        (F.col("index") + 1).alias("place"),
-        "activity_id",
-        F.get("scores", "index").alias("score"),
-    )
-    quality = chosen.agg(
-        F.count("hit").alias("held_out"),
-        F.avg(F.col("hit").cast("int")).alias("hit_share"),
-        F.avg(F.col("popularity_hit").cast("int")).alias("popularity_hit_share"),
+    held_out = trails.select(F.count("held_out")).scalar()
+    quality = offers.agg(
+        held_out.alias("held_out"),
+        F.try_divide(F.count_if("hit"), held_out).alias("hit_share"),
+        F.try_divide(F.count_if("popularity_hit"), held_out).alias("popularity_hit_share"),
     )
-    return Recommendations(ranked, quality)
+    return Recommendations(offers.drop("hit", "popularity_hit"), quality)
 
 
 def _ranking(score: Column) -> Column:
-    """An aggregate that lists activities best first."""
-    return F.sort_array(F.collect_list(F.struct((-score).alias("order"), "activity_id")))
+    """An aggregate that lists `activities` best first, beside their negated scores as `orders`."""
+    ranked = F.sort_array(F.collect_list(F.struct((-score).alias("order"), "activity_id")))
+    return F.struct(ranked["activity_id"].alias("activities"), ranked["order"].alias("orders"))
 
 
 def _context_rankings(trails: DataFrame, usage: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from armgauge.functions.json_text import kind
 from armgauge.functions.times import utc_date
 from armgauge.operators import catalogue
-from armgauge.operators.events import learner_event_counts, with_known
+from armgauge.operators.events import learner_event_counts, untimely_reason, with_known
 from armgauge.operators.joins import salted_join
 from armgauge.operators.learners import clean_learners, is_eligible
 from armgauge.operators.report import learner_tallies, with_totals
@@ -71,6 +71,30 @@ def log_attribution(learners: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def clock_audit(learners: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per platform and app version: known learners' events, and those that aren't timely.
+
+    `affected_learners` tells a few broken clocks from a fault of the whole release.
+    """
+    reasons = ("undated", "future", "late")
+    devices = clean_learners(learners).select(F.col("_id").alias("learner_id"), "device.*")
+    return (
+        logs.withColumn("reason", untimely_reason())
+        .groupBy("learner_id")
+        .agg(
+            F.count("*").alias("events"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons),
+        )
+        .join(devices, "learner_id")
+        .groupBy("platform", "app_version")
+        .agg(
+            F.count("*").alias("learners"),
+            F.count_if(F.greatest(*reasons) > 0).alias("affected_learners"),
+            *(F.sum(name).alias(name) for name in ("events", *reasons)),
+        )
+    )
+
+
 def value_type_profile(logs: DataFrame) -> DataFrame:
     """Per activity and JSON type of `value`: events, scores, and the longest text."""
     return (

@@ -7,6 +7,7 @@ percentage: all can exceed 1.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armgauge.functions.times import DAY, micros
 from armgauge.operators.learners import members
 from armgauge.sources.schemas import conform_logs
 from armgauge.terms import CLICK, EVENT_COUNTS, EVENT_IDENTITY, GROUP, LAUNCH
@@ -37,6 +38,16 @@ def filter_activity(logs: DataFrame, activity: str) -> DataFrame:
     return logs.where(F.col("activity_id") == activity)
 
 
+def untimely_reason() -> Column:
+    """`undated`, `future` or `late`; null for a *timely* event, which arrives within a day."""
+    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+    return (
+        F.when(delay.isNull(), "undated")
+        .when(delay < 0, "future")
+        .when(delay > micros(DAY), "late")
+    )
+
+
 def distinct_events(logs: DataFrame) -> DataFrame:
     """Each event once, however often it was resent."""
     return logs.select(*EVENT_IDENTITY).distinct()

@@ -17,7 +17,7 @@ from armgauge.functions.times import utc_week
 from armgauge.operators.events import learner_event_counts, with_known
 from armgauge.operators.learners import members
 from armgauge.operators.report import metric_counts
-from armgauge.terms import ARM_LABELS, CONTROL, GROUP, METRICS
+from armgauge.terms import ARM_LABELS, CONTROL, GROUP
 
 Z_95 = 1.96
 SAMPLE_RATIO_ALARM = 0.001
@@ -26,12 +26,12 @@ PERCENTILES = (25, 50, 75, 90, 99)
 _BASE = [GROUP, "metric"]
 
 
-def metric_values(totals: DataFrame) -> DataFrame:
+def metric_values(totals: DataFrame, *kept: str) -> DataFrame:
     """From member totals, one row `(group, metric, value)` per member of each metric's base."""
-    counts = totals.select(GROUP, *(count.alias(name) for name, count in metric_counts().items()))
-    pairs = [column for metric in METRICS for column in (F.lit(metric), F.col(metric))]
-    stacked = F.stack(F.lit(len(METRICS)), *pairs).alias("metric", "value")
-    return with_known(counts.select(GROUP, stacked), "value")
+    counts = metric_counts()
+    pairs = [column for metric, count in counts.items() for column in (F.lit(metric), count)]
+    stacked = F.stack(F.lit(len(counts)), *pairs).alias("metric", "value")
+    return with_known(totals.select(GROUP, *kept, stacked), "value")
 
 
 def metric_histogram(totals: DataFrame) -> DataFrame:
@@ -39,13 +39,21 @@ def metric_histogram(totals: DataFrame) -> DataFrame:
     return metric_values(totals).groupBy(*_BASE, "value").agg(F.count("*").alias("members"))
 
 
-def _beside_control(bases: DataFrame, control: str, names: Sequence[str]) -> DataFrame:
+def metric_moments(totals: DataFrame, *by: str) -> DataFrame:
+    """Size `n`, `mean` and sample variance `var` of each group's base for each metric."""
+    bases = metric_values(totals, *by).groupBy(*_BASE, *by)
+    return bases.agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("var")
+    )
+
+
+def beside_control(
+    bases: DataFrame, control: str, names: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """From one row per group and metric, the other groups' rows with `control_<name>` added."""
     is_control = F.col(GROUP) == control
-    figures = {
-        f"control_{name}": F.max(F.when(is_control, F.col(name))).over(Window.partitionBy("metric"))
-        for name in names
-    }
+    all_groups = Window.partitionBy("metric", *within)
+    figures = {f"control_{n}": F.max(F.when(is_control, F.col(n))).over(all_groups) for n in names}
     return bases.withColumns(figures).where(~is_control)
 
 
@@ -54,15 +62,10 @@ def arm_comparison(totals: DataFrame, control: str = CONTROL) -> DataFrame:
 
     Variances are not pooled. Both bases need two members to have one.
     """
-    moments = (
-        metric_values(totals)
-        .groupBy(_BASE)
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("var"))
-    )
     difference = F.col("mean") - F.col("control_mean")
     std_error = F.sqrt(F.col("var") / F.col("n") + F.col("control_var") / F.col("control_n"))
     return (
-        _beside_control(moments, control, ["n", "mean", "var"])
+        beside_control(metric_moments(totals), control, ["n", "mean", "var"])
         .where((F.col("n") >= 2) & (F.col("control_n") >= 2))
         .select(
             *_BASE,
@@ -107,7 +110,7 @@ def arm_rank_test(totals: DataFrame, control: str = CONTROL) -> DataFrame:
     pairs = F.col("n").cast("double") * F.col("control_n")
     untied = (cube(pooled) - F.col("control_cubes") - F.col("added_cubes")).cast("double")
     variance = pairs / 12 * untied / pooled / (pooled - 1)
-    return with_known(_beside_control(ranked, control, ["n", "cubes"]), "control_n").select(
+    return with_known(beside_control(ranked, control, ["n", "cubes"]), "control_n").select(
         *_BASE,
         "n",
         "control_n",

@@ -46,7 +46,7 @@ class Timeline:
 
         `per_key`, with one row per key, is inner-joined on the way at the cost of a small join.
         """
-        chunked = self._chunked(rows)
+        chunked = self._chunked(rows).repartition(*self._chunk_keys)
         pick_last = F.min_by if self.backwards else F.max_by
         closing = pick_last(column, F.struct(self.time, *self.ties)).alias("closing")
         carried = (
@@ -105,4 +105,4 @@ class Timeline:
         return [F.desc(name) if self.backwards else F.asc(name) for name in names]
 
     def _chunked(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("chunk", chunk_of(self.time)).repartition(*self._chunk_keys)
+        return rows.withColumn("chunk", chunk_of(self.time))

@@ -23,6 +23,12 @@ def log_attribution_audit(
     return audits.log_attribution(data.learners, data.logs)
 
 
+def clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which platforms and app versions send undated, future-dated or late events."""
+    data = Dataset(spark, data_dir)
+    return audits.clock_audit(data.learners, data.logs)
+
+
 def value_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON types each activity's values take, and how many of them are scores."""
     return audits.value_type_profile(Dataset(spark, data_dir).logs)

@@ -1,17 +1,18 @@
 """Reading the experiment: uncertainty, robustness and development over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from armgauge.operators import statistics, trends
+from armgauge.functions.times import utc_week
+from armgauge.operators import robustness, statistics, trends
 from armgauge.operators.joins import spread_by
 from armgauge.operators.report import member_totals
 from armgauge.sources.dataset import Dataset
 from armgauge.sources.warehouse import Warehouse
 
 
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _totals(spark: SparkSession, data_dir: str, *columns: Column) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return member_totals(data.learners, data.logs, data.outcomes)
+    return member_totals(data.learners, data.logs, data.outcomes, *columns)
 
 
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,27 @@ def arm_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.arm_rank_test(_totals(spark, data_dir))
 
 
+def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the arms got the same mix of platforms, app versions and locales."""
+    return robustness.covariate_balance(Dataset(spark, data_dir).learners)
+
+
+def stratified_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm against the control within sign-up weeks, which an uneven split cannot bias."""
+    totals = _totals(spark, data_dir, utc_week("created_at").alias("signup_week"))
+    return robustness.stratified_comparison(totals, "signup_week")
+
+
+def detectable_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest lift that each comparison could find, and the members needed for one of 5%."""
+    return robustness.detectable_effects(_totals(spark, data_dir))
+
+
+def member_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each figure of the report rests on a single account."""
+    return robustness.member_influence(_totals(spark, data_dir))
+
+
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resampling error bars for every figure of the report."""
     return statistics.bootstrap_intervals(_totals(spark, data_dir))

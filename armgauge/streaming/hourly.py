@@ -1,11 +1,11 @@
 """Monitoring each arm's activity by the hour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from armgauge.functions.times import DAY, HOUR, micros, time_slot
-from armgauge.operators.events import count_events, sum_event_counts
+from armgauge.functions.times import HOUR, time_slot
+from armgauge.operators.events import count_events, sum_event_counts, untimely_reason
 from armgauge.operators.learners import members
 from armgauge.session import run_together
 from armgauge.sources.schemas import LOGS
@@ -13,8 +13,6 @@ from armgauge.sources.warehouse import Table, Warehouse
 from armgauge.streaming.running import batch_label, start
 from armgauge.terms import GROUP
 
-ALLOWED_DELAY = DAY
-
 _COUNTS = "events bigint, launches bigint, clicks bigint"
 
 
@@ -29,15 +27,6 @@ def untimely_events_table(warehouse: Warehouse) -> Table:
     return warehouse.table("untimely_events", f"{LOGS}, reason string")
 
 
-def _untimely_reason() -> Column:
-    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
-    return (
-        F.when(delay.isNull(), "undated")
-        .when(delay < 0, "future")
-        .when(delay > micros(ALLOWED_DELAY), "late")
-    )
-
-
 def monitor_hourly_activity(
     events: DataFrame, learners: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -53,7 +42,7 @@ def monitor_hourly_activity(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(warehouse, batch_id)
-        judged = batch.withColumn("reason", _untimely_reason())
+        judged = batch.withColumn("reason", untimely_reason())
         timely = F.col("reason").isNull()
         counts = (
             judged.where(timely)

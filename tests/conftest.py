@@ -11,7 +11,12 @@ from tests.builders import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Any join that degenerates into a cartesian product fails its test.
+        "spark.sql.crossJoin.enabled": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
