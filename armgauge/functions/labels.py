@@ -6,9 +6,19 @@ from pyspark.sql import functions as F
 from armgauge.terms import ARM_LABELS
 
 
+def _is_arm(label: Column, arm: str) -> Column:
+    # The same as comparing `lower(label)`, whose Unicode tables take every executor seconds to load.
+    return F.translate(label, "\N{KELVIN SIGN}", "k").rlike(rf"(?i)\A{arm}\z")
+
+
+def designed_arm(label: Column) -> Column:
+    """`cf`, `fixed` or `kb` for a label that is one of them in any case; otherwise null."""
+    return F.coalesce(*(F.when(_is_arm(label, arm), arm) for arm in ARM_LABELS))
+
+
 def display_label(label: Column) -> Column:
     """`CF`, `Fixed` or `KB` for a designed arm in any case; other labels stay as they are."""
-    known = [F.when(F.lower(label) == arm, shown) for arm, shown in ARM_LABELS.items()]
+    known = [F.when(_is_arm(label, arm), shown) for arm, shown in ARM_LABELS.items()]
     return F.coalesce(*known, label)
 
 

@@ -12,8 +12,9 @@ from armgauge.operators.report import (
     REPORT_SCHEMA,
     TALLY_SCHEMA,
     learner_tallies,
+    learner_totals,
     merge_tallies,
-    report_from_tallies,
+    report_from_totals,
 )
 from armgauge.sources.warehouse import Warehouse
 
@@ -49,7 +50,7 @@ class IncrementalReport:
         load_id = self._tallies.last_label()
         if load_id is None or self._published.last_label() == load_id:
             return
-        report = report_from_tallies(self._learners, self._tallies.read())
+        report = report_from_totals(self._learners, learner_totals(self._tallies.read()))
         entry = self._history.append(report.select(F.lit(load_id).alias("load_id"), "*"), load_id)
         self._published.replace(entry.drop("load_id"), label=load_id)
 

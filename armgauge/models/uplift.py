@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armgauge.functions.labels import designed_arm
 from armgauge.models.evaluation import split_of
 from armgauge.operators.events import with_known
 from armgauge.operators.report import member_totals
@@ -40,11 +41,10 @@ def experiment_results(learners: DataFrame, logs: DataFrame, outcomes: DataFrame
     totals = member_totals(
         learners, logs, outcomes, "locale", "device.platform", "device.app_version"
     )
-    arm = F.lower(GROUP)
     return with_known(totals, "learner_id").select(
         "learner_id",
-        F.when(arm.isin(*ARM_LABELS), arm).alias("assigned_arm"),
-        *(F.lower(F.trim(name)).alias(name) for name in TRAITS),
+        designed_arm(F.col(GROUP)).alias("assigned_arm"),
+        *TRAITS,
         *GOALS,
     )
 

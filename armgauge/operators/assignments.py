@@ -58,7 +58,7 @@ def activity_by_arm_at_event_time(
 
     Joining events to periods would pair all of a busy account's events with all of its periods.
     Instead both are sorted together in chunks of time, where each event takes the latest state.
-    What precedes a chunk's first state is summed up, and takes the state of the earlier chunks.
+    Chunks are then summed up per arm, and what precedes their first state takes the one before.
     """
     settings = _states(learners, updates).select(
         "learner_id", "at", F.struct("at", "arm").alias("state")
@@ -68,16 +68,17 @@ def activity_by_arm_at_event_time(
         .groupBy("learner_id", F.col("event_time").alias("at"))
         .agg(*count_events())
     )
-    latest_state = F.last("state", ignorenulls=True)
+    is_set, latest_state = F.col("state").isNotNull(), F.last("state", ignorenulls=True)
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    in_chunk = Window.partitionBy("learner_id", "chunk").orderBy("at", F.col("state").isNull())
-    over_chunks = Window.partitionBy("learner_id").orderBy("chunk", "state.at")
+    in_chunk = Window.partitionBy("learner_id", "chunk").orderBy("at", is_set.desc())
+    over_chunks = Window.partitionBy("learner_id").orderBy("chunk", "last_set_at")
     per_arm = (
         settings.unionByName(moments, allowMissingColumns=True)
         .withColumn("chunk", chunk_of("at"))
         .withColumn("state", latest_state.over(in_chunk.rowsBetween(*so_far)))
-        .groupBy("learner_id", "chunk", "state")
-        .agg(*sum_event_counts())
+        .groupBy("learner_id", "chunk", F.col("state.arm").alias("arm"), is_set.alias("is_set"))
+        .agg(F.max("state.at").alias("last_set_at"), *sum_event_counts())
+        .withColumn("state", F.when(F.col("is_set"), F.struct("arm")))
         .withColumn("arm_at_event", latest_state.over(over_chunks.rowsBetween(*so_far))["arm"])
         .transform(with_known, "arm_at_event", "events")
         .groupBy("learner_id", "arm_at_event")

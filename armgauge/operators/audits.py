@@ -11,7 +11,7 @@ from armgauge.operators import catalogue
 from armgauge.operators.events import learner_event_counts, untimely_reason, with_known
 from armgauge.operators.joins import salted_join
 from armgauge.operators.learners import clean_learners, is_eligible
-from armgauge.operators.report import learner_tallies, with_totals
+from armgauge.operators.report import learner_tallies, learner_totals, with_totals
 from armgauge.operators.scores import attempts, is_pass, on_assessments, with_score
 from armgauge.sources.scratch import materialize
 from armgauge.terms import GROUP, LAUNCH
@@ -34,7 +34,7 @@ def eligibility_funnel(learners: DataFrame, logs: DataFrame, outcomes: DataFrame
         for stage, total in _FUNNEL_STAGES.items()
     ]
     return (
-        with_totals(everyone, learner_tallies(logs, outcomes))
+        with_totals(everyone, learner_totals(learner_tallies(logs, outcomes)))
         .groupBy(GROUP)
         .agg(F.count("*").alias("learners"), F.count_if(is_eligible()).alias("eligible"), *stages)
     )

@@ -20,17 +20,17 @@ def mastered_outcomes(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     return passed_assessments(logs, outcomes).select("learner_id", "outcome_id").distinct()
 
 
-def _credited(logs: DataFrame, links: DataFrame) -> DataFrame:
-    """Every attempt, joined to the outcomes it masters; others keep a null `outcome_id`."""
-    links = links.withColumnRenamed("activity_id", "passed_activity")
-    passed_activity = F.when(is_pass(), F.col("activity_id")).alias("passed_activity")
-    return attempts(logs).select("learner_id", passed_activity).join(links, "passed_activity", "left")
+def credit_passes(scored: DataFrame, links: DataFrame) -> DataFrame:
+    """Join each passing event to the `links` of its activity; other events stay, with nulls."""
+    return scored.withColumn("passed_activity", F.when(is_pass(), F.col("activity_id"))).join(
+        links.withColumnRenamed("activity_id", "passed_activity"), "passed_activity", "left"
+    )
 
 
 def learner_mastery(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The number of outcomes mastered by each learner with an attempt, which may be 0."""
     mastered = F.count_distinct("outcome_id").alias("mastery_score")
-    return _credited(logs, assessments(outcomes)).groupBy("learner_id").agg(mastered)
+    return credit_passes(attempts(logs), assessments(outcomes)).groupBy("learner_id").agg(mastered)
 
 
 def mastery_rate(logs: DataFrame, learners: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def catalogue_change_impact(
     new_links = explode_activities(new_outcomes).withColumn("is_new", F.lit(True))
     old, new = F.col("old"), F.col("new")
     per_learner = (
-        _credited(logs, old_links.union(new_links).distinct())
+        credit_passes(attempts(logs), old_links.union(new_links).distinct())
         .groupBy("learner_id", "outcome_id")
         .agg(F.bool_or(~F.col("is_new")).alias("old"), F.bool_or("is_new").alias("new"))
         .groupBy("learner_id")

@@ -3,7 +3,7 @@
 The log is read once and shrinks in three steps:
 
 1. *tallies*: counts per learner and mastered outcome. Tallies of different parts of the log add
-   up, which is what the incremental and the streaming report keep as their state.
+   up, so the incremental report keeps them as its state.
 2. *totals*: one row per learner, joined to the members.
 3. the report: each metric is the mean of one total over its own *base* of members.
 """
@@ -18,7 +18,8 @@ from armgauge.functions.labels import display_label
 from armgauge.operators.catalogue import explode_activities
 from armgauge.operators.events import with_known
 from armgauge.operators.learners import members
-from armgauge.operators.scores import is_pass, with_score
+from armgauge.operators.mastery import credit_passes
+from armgauge.operators.scores import with_score
 from armgauge.terms import CLICK, EVENT_COUNTS, EVENT_IDENTITY, GROUP, LAUNCH
 
 TALLIES = (*EVENT_COUNTS, "attempts")
@@ -29,6 +30,24 @@ REPORT_SCHEMA = (
 )
 
 
+def _credited_events(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Scored events, with a row for each `outcome_id` that they master; only the first `counts`."""
+    mastered = F.posexplode(F.sort_array(F.collect_set("outcome_id"))).alias("nth", "outcome_id")
+    links = explode_activities(outcomes).groupBy("activity_id").agg(mastered)
+    credited = credit_passes(with_known(with_score(logs), "learner_id"), links)
+    return credited.withColumn("counts", F.coalesce("nth", F.lit(0)) == 0)
+
+
+def _tally_columns() -> list[Column]:
+    counts, activity = F.col("counts"), F.col("activity_id")
+    return [
+        F.count_if(counts).alias("events"),
+        F.count_if(counts & (activity == LAUNCH)).alias("launches"),
+        F.count_if(counts & (activity == CLICK)).alias("clicks"),
+        F.count_if(counts & activity.isNotNull() & F.col("score").isNotNull()).alias("attempts"),
+    ]
+
+
 def learner_tallies(
     logs: DataFrame, outcomes: DataFrame, by: Sequence[str] = (), summed: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,25 +55,15 @@ def learner_tallies(
 
     The log's columns `by` split the tallies further, and those in `summed` are added up too.
     """
-    assessed = explode_activities(outcomes).groupBy("activity_id")
-    assessed = assessed.agg(F.sort_array(F.collect_set("outcome_id")).alias("outcome_ids"))
-    mastered = F.posexplode_outer(F.when(is_pass(), F.col("outcome_ids")))
-    activity = F.col("activity_id")
-    # An event that masters several outcomes has a row for each, and counts on the first.
-    counts = F.coalesce("outcome_no", F.lit(0)) == 0
-    return (
-        with_known(with_score(logs), "learner_id")
-        .join(assessed, "activity_id", "left")
-        .select("*", mastered.alias("outcome_no", "outcome_id"))
-        .groupBy("learner_id", "outcome_id", *by)
-        .agg(
-            F.count_if(counts).alias("events"),
-            F.count_if(counts & (activity == LAUNCH)).alias("launches"),
-            F.count_if(counts & (activity == CLICK)).alias("clicks"),
-            F.count(F.when(counts & activity.isNotNull(), F.col("score"))).alias("attempts"),
-            *(F.sum(F.when(counts, F.col(name))).alias(name) for name in summed),
-        )
-    )
+    sums = [F.sum(F.when(F.col("counts"), F.col(name))).alias(name) for name in summed]
+    grouped = _credited_events(logs, outcomes).groupBy("learner_id", "outcome_id", *by)
+    return grouped.agg(*_tally_columns(), *sums)
+
+
+def running_totals(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each learner's totals in a single aggregation, which is all that a stream may have."""
+    mastered = F.size(F.collect_set("outcome_id")).alias("mastered")
+    return _credited_events(events, outcomes).groupBy("learner_id").agg(*_tally_columns(), mastered)
 
 
 def merge_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -69,17 +78,21 @@ def total_columns(summed: Sequence[str] = ()) -> list[Column]:
     return [*sums, F.count("outcome_id").alias("mastered")]
 
 
-def with_totals(people: DataFrame, tallies: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+def learner_totals(tallies: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """One row of totals per learner in the tallies."""
+    return tallies.groupBy("learner_id").agg(*total_columns(summed))
+
+
+def with_totals(people: DataFrame, totals: DataFrame) -> DataFrame:
     """Add each `learner_id`'s totals, which are 0 for a learner without events."""
-    totals = tallies.groupBy("learner_id").agg(*total_columns(summed))
-    return people.join(totals, "learner_id", "left").na.fill(0, [*TALLIES, *summed, "mastered"])
+    return people.join(totals, "learner_id", "left").na.fill(0, totals.columns)
 
 
 def member_totals(
     learners: DataFrame, logs: DataFrame, outcomes: DataFrame, *columns: Column | str
 ) -> DataFrame:
     """One row per member with their group, their totals and any further learner `columns`."""
-    return with_totals(members(learners, *columns), learner_tallies(logs, outcomes))
+    return with_totals(members(learners, *columns), learner_totals(learner_tallies(logs, outcomes)))
 
 
 def metric_counts() -> dict[str, Column]:
@@ -101,14 +114,14 @@ def report_columns() -> list[Column]:
     return [F.count("*").alias("group_size"), *means]
 
 
-def report_from_tallies(learners: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The report over the events that `tallies` stand for, in no particular order."""
-    return with_totals(members(learners), tallies).groupBy(GROUP).agg(*report_columns())
+def report_from_totals(learners: DataFrame, totals: DataFrame) -> DataFrame:
+    """The report over the events that `totals` stand for, in no particular order."""
+    return with_totals(members(learners), totals).groupBy(GROUP).agg(*report_columns())
 
 
 def metrics_report(learners: DataFrame, logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per group, in no particular order. Events of non-members count nowhere."""
-    return report_from_tallies(learners, learner_tallies(logs, outcomes))
+    return report_from_totals(learners, learner_totals(learner_tallies(logs, outcomes)))
 
 
 def combine_metrics(sizes: DataFrame, *metrics: DataFrame) -> DataFrame:
@@ -126,7 +139,7 @@ def deduplicated_report(learners: DataFrame, logs: DataFrame, outcomes: DataFram
     """The report with resent events counted once, and the number of `resends` left out."""
     events = logs.groupBy(*EVENT_IDENTITY).agg((F.count("*") - 1).alias("resends"))
     tallies = learner_tallies(events, outcomes, summed=["resends"])
-    totals = with_totals(members(learners), tallies, summed=["resends"])
+    totals = with_totals(members(learners), learner_totals(tallies, summed=["resends"]))
     return totals.groupBy(GROUP).agg(*report_columns(), F.sum("resends").alias("resends"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from armgauge.functions.labels import designed_arm
 from armgauge.operators.learners import members
 from armgauge.operators.statistics import Z_95, beside_control, metric_moments, metric_values
 from armgauge.terms import ARM_LABELS, CONTROL, GROUP
@@ -100,7 +101,7 @@ def covariate_balance(learners: DataFrame) -> DataFrame:
     """
     traits = {"platform": "device.platform", "app_version": "device.app_version", "locale": "locale"}
     levels = F.create_map(*(c for name, path in traits.items() for c in (F.lit(name), F.col(path))))
-    arm = F.lower(GROUP)
+    arm = designed_arm(F.col(GROUP))
 
     def share_of(name: str) -> Column:
         return F.try_divide(F.col(name), F.sum(name).over(Window.partitionBy("trait")))
@@ -109,7 +110,7 @@ def covariate_balance(learners: DataFrame) -> DataFrame:
     spread = F.sqrt((share * (1 - share) + control_share * (1 - control_share)) / 2)
     return (
         members(learners, "device", "locale")
-        .where(arm.isin(*ARM_LABELS))
+        .where(arm.isNotNull())
         .select(arm.alias("arm"), F.explode(levels).alias("trait", "level"))
         .groupBy("trait", "level")
         .agg(*(F.count_if(F.col("arm") == name).alias(name) for name in ARM_LABELS))

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from armgauge.functions.labels import designed_arm
 from armgauge.functions.times import utc_week
 from armgauge.operators.events import learner_event_counts, with_known
 from armgauge.operators.learners import members
@@ -207,12 +208,13 @@ def bootstrap_intervals(totals: DataFrame, resamples: int = 500, seed: int = 0)
 
 def sample_ratio_check(learners: DataFrame) -> DataFrame:
     """A chi-square test, per sign-up week, that members split evenly over the three arms."""
-    arm = F.lower(GROUP)
+    arm = F.col("arm")
     sizes = [F.col(f"n_{name}") for name in ARM_LABELS]
     expected = sum(sizes) / len(sizes)
     return (
         members(learners, utc_week("created_at").alias("signup_week"))
-        .where(arm.isin(*ARM_LABELS))
+        .withColumn("arm", designed_arm(F.col(GROUP)))
+        .where(arm.isNotNull())
         .groupBy("signup_week")
         .agg(*(F.count_if(arm == name).alias(f"n_{name}") for name in ARM_LABELS))
         .withColumn("chi_square", sum((size - expected) ** 2 for size in sizes) / expected)

@@ -5,12 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from armgauge.functions.columns import no_rows
 from armgauge.jobs.publishing import REPORT_TABLE
-from armgauge.operators.report import (
-    REPORT_SCHEMA,
-    TALLY_SCHEMA,
-    learner_tallies,
-    report_from_tallies,
-)
+from armgauge.operators import report
 from armgauge.sources.warehouse import Warehouse
 from armgauge.streaming.running import start
 from armgauge.terms import GROUP
@@ -25,20 +20,21 @@ def maintain_report(
 ) -> StreamingQuery:
     """Replace the stored report after every batch.
 
-    The stream's state is the per-learner tallies, which grow with learners and not with events.
+    The stream's state is one row of totals per learner, however many events they send.
     """
-    published = warehouse.table(REPORT_TABLE, REPORT_SCHEMA)
+    published = warehouse.table(REPORT_TABLE, report.REPORT_SCHEMA)
 
-    def publish(tallies: DataFrame, batch_id: int) -> None:
-        published.replace(report_from_tallies(learners, tallies))
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        published.replace(report.report_from_totals(learners, totals))
 
-    writer = learner_tallies(events, outcomes).writeStream.outputMode("complete")
+    writer = report.running_totals(events, outcomes).writeStream.outputMode("complete")
     return start(writer.foreachBatch(publish), warehouse, "report", interval)
 
 
 def current_report(learners: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The report that the stream stored last; before its first batch, the one without events."""
-    published = warehouse.table(REPORT_TABLE, REPORT_SCHEMA)
+    published = warehouse.table(REPORT_TABLE, report.REPORT_SCHEMA)
     if published.exists():
         return published.read().orderBy(GROUP)
-    return report_from_tallies(learners, no_rows(warehouse.spark, TALLY_SCHEMA)).orderBy(GROUP)
+    nothing = report.learner_totals(no_rows(warehouse.spark, report.TALLY_SCHEMA))
+    return report.report_from_totals(learners, nothing).orderBy(GROUP)

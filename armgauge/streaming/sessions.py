@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from armgauge.functions.times import micros, utc_date
+from armgauge.functions.times import DAY, utc_date
 from armgauge.operators.learners import members
-from armgauge.operators.sessions import SESSION_GAP, daily_sessions, event_spans, merge_spans
+from armgauge.operators.sessions import daily_sessions, event_spans, merge_spans
 from armgauge.sources.warehouse import Table, Warehouse
 from armgauge.streaming.running import batch_label, start
 from armgauge.terms import GROUP
 
 
 def sessions_table(warehouse: Warehouse) -> Table:
-    """All members' sessions so far. None is ever closed, as a late event may still extend it."""
+    """All members' sessions so far. None is ever closed, as a late event may still extend it.
+
+    `day` is the UTC day of the start, and `nights` the number of midnights that the session spans.
+    """
     schema = (
         f"learner_id string, {GROUP} string, started_at timestamp, ended_at timestamp, "
-        "events bigint, launches bigint, clicks bigint"
+        "events bigint, launches bigint, clicks bigint, day date, nights int"
     )
-    return warehouse.table("member_sessions", schema, key=["learner_id", "started_at"])
+    return warehouse.table("member_sessions", schema, key=["learner_id", "day", "started_at"])
 
 
 def daily_sessions_table(warehouse: Warehouse) -> Table:
@@ -35,37 +38,41 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep the session tables current.
 
-    A batch is merged with just the stored sessions that it can reach, and only the days on which
-    one of those started, or now starts, are recomputed.
+    A batch is merged with its learners' stored sessions from around the same days, and only the
+    days on which one of those started, or now starts, are recomputed.
     """
     groups = members(learners)
     sessions, daily = sessions_table(warehouse), daily_sessions_table(warehouse)
-    gap = micros(SESSION_GAP)
-
-    def merge(spans: DataFrame, label: str) -> DataFrame:
-        reach = spans.groupBy("learner_id").agg(
-            (F.unix_micros(F.min("started_at")) - gap).alias("earliest"),
-            (F.unix_micros(F.max("ended_at")) + gap).alias("latest"),
-        )
-        reached = (
-            sessions.read()
-            .join(reach, "learner_id")
-            .where(F.unix_micros("ended_at") >= F.col("earliest"))
-            .where(F.unix_micros("started_at") <= F.col("latest"))
-            .drop("earliest", "latest")
-        )
-        merged = merge_spans(spans.unionByName(reached), GROUP).drop("session_no")
-        return sessions.upsert(merged, label, removed=reached)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spans = groups.join(event_spans(batch), "learner_id").persist()
-        try:
-            changed = merge(spans, batch_label(warehouse, batch_id))
-        finally:
-            spans.unpersist()
-        start_day = utc_date("started_at")
-        days = changed.select(start_day.alias("day")).distinct()
-        on_those_days = sessions.read().join(days, start_day == F.col("day"), "semi")
-        daily.upsert(daily_sessions(on_those_days), removed=daily.read().join(days, "day", "semi"))
-
-    return start(events.writeStream.foreachBatch(update), warehouse, "sessions", interval)
+        spans = groups.join(event_spans(batch), "learner_id")
+        nearby = None
+        if sessions.exists():
+            nearby = _nearby_sessions(sessions.read(), batch)
+            spans = spans.unionByName(nearby.drop("day", "nights"))
+        merged = _with_days(merge_spans(spans, GROUP).drop("session_no"))
+        changed = sessions.upsert(merged, batch_label(warehouse, batch_id), removed=nearby)
+        touched = F.col("day").isin(changed.agg(F.collect_set("day")).first()[0])
+        recomputed = daily_sessions(sessions.read().where(touched))
+        daily.upsert(recomputed, removed=daily.read().where(touched))
+
+    writer = events.select("learner_id", "activity_id", "event_time").writeStream
+    return start(writer.foreachBatch(update), warehouse, "sessions", interval)
+
+
+def _with_days(sessions: DataFrame) -> DataFrame:
+    day = utc_date("started_at")
+    dated = sessions.withColumns({"day": day, "nights": F.datediff(utc_date("ended_at"), day)})
+    return dated.sortWithinPartitions("nights", "day")
+
+
+def _nearby_sessions(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """All stored sessions that the events could touch, found by a filter that reaches the scan.
+
+    Unless it spans several nights, such a session starts at most two days before an event's day,
+    and at most one day after it.
+    """
+    days = events.agg(F.collect_set(utc_date("event_time"))).first()[0]
+    around = sorted({day + offset * DAY for day in days for offset in (-2, -1, 0, 1)})
+    candidates = stored.where(F.col("day").isin(around) | (F.col("nights") > 1))
+    return candidates.join(events.select("learner_id").distinct(), "learner_id", "semi")

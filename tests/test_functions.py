@@ -161,7 +161,8 @@ def test_weeks_start_on_utc_mondays(spark):
 
 
 def test_labels_and_lists(spark):
-    shown = {"cF": "CF", "FIXED": "Fixed", "kb": "KB", "kb ": "kb ", "": "", None: None}
+    shown = {"cF": "CF", "FIXED": "Fixed", "\N{KELVIN SIGN}b": "KB"}
+    shown |= {other: other for other in ("kb ", "kb\n", "fıxed", "", None)}
     assert_cases(spark, labels.display_label, shown)
     lists = {" a b ,\tc\N{NO-BREAK SPACE}, ,,a b\n": ["a b", "c", "a b"], "": [], None: None}
     assert_cases(spark, labels.list_entries, lists)
