@@ -13,19 +13,24 @@ from armgauge.operators import charts
 from armgauge.plans import named_queries
 from armgauge.session import build_session
 from armgauge.sources.exports import ExportRefused, validate_files
-from armgauge.sources.files import read_folder, watch_folder
+from armgauge.sources.files import INPUT_PATTERNS, name_inputs, read_folder, watch_folder
 from armgauge.sources.warehouse import Warehouse, replace_table
 from armgauge.streaming import ingest
 
 
+def _named(files: DataFrame, args: argparse.Namespace) -> DataFrame:
+    return name_inputs(files, {name: getattr(args, name) for name in INPUT_PATTERNS})
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Say which files of a folder an import would refuse, and why."""
-    return validate_files(read_folder(spark, args.folder)).orderBy("file_path")
+    return validate_files(_named(read_folder(spark, args.folder), args)).orderBy("file_path")
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Import an export folder into the warehouse."""
-    return importing.import_folder(spark, args.folder, args.warehouse, args.first_log_only)
+    files = _named(read_folder(spark, args.folder), args)
+    return importing.import_files(files, Warehouse(spark, args.warehouse), args.first_log_only)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -49,7 +54,7 @@ def _series(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert a folder of uploaded learner files into the imported learners."""
-    uploads = read_folder(spark, args.folder)
+    uploads = _named(read_folder(spark, args.folder), args)
     merged = learner_changes.merge_learner_uploads(uploads, Warehouse(spark, args.warehouse))
     return merged.groupBy("uploaded").count()
 
@@ -57,8 +62,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the log files that are new in a folder to the stored log."""
     warehouse = Warehouse(spark, args.warehouse)
-    stream = ingest.ingest_logs(watch_folder(spark, args.folder), warehouse, args.every)
-    stream.awaitTermination()
+    arriving = _named(watch_folder(spark, args.folder), args)
+    ingest.ingest_logs(arriving, warehouse, args.every).awaitTermination()
     return ingest.ingest_summary(warehouse).orderBy("file_path")
 
 
@@ -79,6 +84,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         for argument in positional:
             sub.add_argument(argument)
+        if "folder" in positional:
+            for input_name, pattern in INPUT_PATTERNS.items():
+                option, usual = "--" + input_name.replace("_", "-"), f"default: {pattern}"
+                sub.add_argument(option, default=pattern, metavar="NAMES", help=usual)
         sub.add_argument("--output", help="also store the result as the table at this location")
         sub.add_argument("--rows", type=int, default=60, help="how many rows to print")
         return sub

@@ -7,7 +7,7 @@ from armgauge.terms import ARM_LABELS
 
 
 def _is_arm(label: Column, arm: str) -> Column:
-    # The same as comparing `lower(label)`, whose Unicode tables take every executor seconds to load.
+    # The same as comparing `lower(label)`, whose Unicode tables take an executor seconds to load.
     return F.translate(label, "\N{KELVIN SIGN}", "k").rlike(rf"(?i)\A{arm}\z")
 
 

@@ -1,5 +1,6 @@
 """Importing a full export into the warehouse."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from armgauge.session import run_together
 from armgauge.sources import records
 from armgauge.sources.exports import require_readable, require_unique_learners
-from armgauge.sources.files import only_first_log, read_folder
+from armgauge.sources.files import name_inputs, only_first_log, read_folder
 from armgauge.sources.warehouse import Warehouse
 
 # Each input fills the table of its own name.
@@ -42,8 +43,15 @@ def import_files(files: DataFrame, warehouse: Warehouse, first_log_only: bool =
 
 
 def import_folder(
-    spark: SparkSession, input_folder: str, warehouse_location: str, first_log_only: bool = False
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_location: str,
+    first_log_only: bool = False,
+    patterns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Import the export that lies in `input_folder`; see `import_files`."""
-    warehouse = Warehouse(spark, warehouse_location)
-    return import_files(read_folder(spark, input_folder), warehouse, first_log_only)
+    """Import the export that lies in `input_folder`; see `import_files`.
+
+    `patterns` give inputs other file names than usual, such as `{"logs": "*_events.json"}`.
+    """
+    files = name_inputs(read_folder(spark, input_folder), patterns)
+    return import_files(files, Warehouse(spark, warehouse_location), first_log_only)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from armgauge.functions.columns import conform_columns
 from armgauge.operators.joins import top_per_group
 from armgauge.session import run_together
-from armgauge.sources.files import is_input, readable_files, vet_files
+from armgauge.sources.files import of_inputs, readable_files, vet_files
 from armgauge.sources.records import learner_records
 from armgauge.sources.schemas import FILES
 from armgauge.sources.warehouse import Table, Warehouse
@@ -28,7 +28,7 @@ def rejected_uploads(warehouse: Warehouse) -> Table:
 
 def store_readable_learners(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the learner table by the records of the readable learner files, and return it."""
-    files = files.where(is_input("learners"))
+    files = of_inputs(files, "learners")
     stored, _ = run_together(
         warehouse.spark,
         lambda: warehouse.table("learners").replace(learner_records(readable_files(files))),
@@ -44,7 +44,7 @@ def merge_learner_uploads(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     path and the last record win. The winner replaces the whole record. Records without an id are
     told apart by their place in their file, so merging the same files again changes nothing.
     """
-    files = files.where(is_input("learners"))
+    files = of_inputs(files, "learners")
     table = warehouse.table("learners")
     stored = conform_columns(table.read(), defaults={"uploaded": False})
     uploads = learner_records(readable_files(files)).withColumn("uploaded", F.lit(True))
@@ -77,8 +77,8 @@ class LearnerStates:
     def start_from(self, learners: DataFrame) -> None:
         """Store the learners that the feed applies to, unless the table has been started."""
         if not self._table.exists():
-            kept = learners.select("_id", *_UPDATED, *_FIXED)
-            self._table.replace(kept.withColumns({"origin": F.lit("kept"), "deleted": F.lit(False)}))
+            unchanged = {"origin": F.lit("kept"), "deleted": F.lit(False)}
+            self._table.replace(learners.select("_id", *_UPDATED, *_FIXED).withColumns(unchanged))
 
     def apply(self, updates: DataFrame) -> None:
         """Merge one batch of updates, writing only the learners that it changes."""

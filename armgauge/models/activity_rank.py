@@ -29,7 +29,7 @@ _STEPS_PER_CHECK = 8
 def activity_rank(
     transitions: DataFrame, damping: float = DAMPING, max_edges_per_task: int = MAX_EDGES_PER_TASK
 ) -> DataFrame:
-    """The share of time, as `importance`, that a random walker spends on each group's activities."""
+    """Per group, the share of time (`importance`) that a random walker spends on each activity."""
     edges = materialize(transitions.select(GROUP, "from_activity", "to_activity", "share"))
     large = edges.groupBy(GROUP).count().where(F.col("count") > max_edges_per_task)
     if large.isEmpty():

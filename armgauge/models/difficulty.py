@@ -20,6 +20,8 @@ from armgauge.sources.scratch import materialize
 # The fit ends once no difficulty is estimated to be further than this from the optimum.
 TOLERANCE = 0.01
 MAX_PASSES = 200
+# The difficulties are sent to every task, which takes some tens of megabytes at this number.
+MAX_ACTIVITIES = 1_000_000
 
 
 class DifficultyModel(NamedTuple):
@@ -37,9 +39,12 @@ def fit_difficulties(results: DataFrame) -> DifficultyModel:
         learners.select(F.inline("answers"))
         .groupBy("activity_id")
         .agg(F.count("*").alias("learners"), F.sum("passed").alias("passed"))
+        .limit(MAX_ACTIVITIES + 1)
         .toArrow()
         .sort_by("activity_id")
     )
+    if len(activities) > MAX_ACTIVITIES:
+        raise ValueError(f"cannot fit more than {MAX_ACTIVITIES} assessing activities at once")
     names = activities["activity_id"].to_pylist()
     passed, tried = activities["passed"].to_numpy(), activities["learners"].to_numpy()
     difficulty = np.log((tried - passed + 2) / (passed + 2))

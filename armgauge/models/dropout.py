@@ -65,7 +65,7 @@ def first_weeks(learners: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def fit_dropout(examples: DataFrame) -> DropoutModel:
-    """Fit a ridge logistic regression to the training split of `first_weeks`, and score all rows."""
+    """Fit a ridge logistic regression to the training rows of `first_weeks`, and score all."""
     examples = materialize(examples)
     scored = materialize(
         _with_probability(examples).select(

@@ -33,4 +33,5 @@ def area_under_roc(rows: DataFrame, score: Column, label: str) -> Column:
     ascending = F.sort_array(F.collect_list(F.struct("step", "positives", "negatives")))
     nothing = F.struct(F.lit(0.0).alias("negatives"), F.lit(0.0).alias("wins"))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return steps.select(F.try_divide(F.aggregate(ascending, nothing, climb)["wins"], pairs)).scalar()
+    wins = F.aggregate(ascending, nothing, climb)["wins"]
+    return steps.select(F.try_divide(wins, pairs)).scalar()

@@ -30,7 +30,7 @@ _PENALTY_ROWS = 30
 
 
 class UpliftModel(NamedTuple):
-    """Each member's prospects in each arm, and how each way of choosing fares on held-out members."""
+    """Each member's prospects in each arm, and how each policy fares on held-out members."""
 
     prospects: DataFrame
     policies: DataFrame

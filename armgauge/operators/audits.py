@@ -128,6 +128,7 @@ def catalogue_audit(outcomes: DataFrame, app_structure: DataFrame, logs: DataFra
     nameless = F.col("outcome_id") == ""
     assessed = catalogue.assessments(outcomes)
     mentioned = assessed.union(catalogue.explode_activities(outcomes, "promotes")).distinct()
+    links = catalogue.parent_links(outcomes)
     defined = rows.select(F.col("outcome_id").alias("parent"))
     listed = catalogue.listed_activities(app_structure)
     scored = attempts(on_assessments(logs, outcomes)).select("activity_id").distinct()
@@ -136,7 +137,7 @@ def catalogue_audit(outcomes: DataFrame, app_structure: DataFrame, logs: DataFra
         "missing_id": (rows.where(nameless), nothing),
         "repeated_id": (rows.where(~nameless & (F.col("count") > 1)), nothing),
         "unassessed": (rows.join(assessed, "outcome_id", "anti"), nothing),
-        "unknown_parent": (catalogue.parent_links(outcomes).join(defined, "parent", "anti"), parent),
+        "unknown_parent": (links.join(defined, "parent", "anti"), parent),
         "unlisted_activity": (mentioned.join(listed, "activity_id", "anti"), activity),
         "never_scored": (assessed.join(scored, "activity_id", "anti"), activity),
     }

@@ -120,10 +120,10 @@ def next_outcomes(
         .where(F.size(F.array_except("parents", "done")) == 0)
     )
     best_first = F.struct((-F.col("masters")).alias("order"), "outcome_id", "masters")
-    roots = choices.where(F.col("parents").isNull()).select(F.sort_array(F.collect_list(best_first)))
-    always_open = progress.withColumn(
-        "roots", F.slice(roots.scalar(), 1, F.size("done") + limit)
-    ).select("learner_id", "done", F.inline("roots"))
+    roots = choices.where("parents IS NULL").select(F.sort_array(F.collect_list(best_first)))
+    # Enough to fill all places even if the member has mastered the very best ones.
+    best_roots = F.slice(roots.scalar(), 1, F.size("done") + limit)
+    always_open = progress.withColumn("roots", best_roots).select("*", F.inline("roots"))
     ready = (
         unlocked.unionByName(always_open, allowMissingColumns=True)
         .where(~F.array_contains("done", F.col("outcome_id")))

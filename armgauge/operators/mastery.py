@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armgauge.operators.catalogue import assessed_outcomes, assessments, explode_activities
+from armgauge.operators.catalogue import (
+    assessed_outcomes,
+    assessments,
+    explode_activities,
+    resolve_outcome_id,
+)
 from armgauge.operators.joins import full_grid
 from armgauge.operators.learners import group_size, members
-from armgauge.operators.scores import attempts, is_pass
+from armgauge.operators.scores import attempts, is_pass, on_assessments
 from armgauge.terms import GROUP
 
 
@@ -43,6 +48,24 @@ def mastery_rate(logs: DataFrame, learners: DataFrame, outcomes: DataFrame) -> D
     )
 
 
+def catalogue_masters(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The catalogue's rows under their resolved id, with the number of `masters` of that id."""
+    masters = F.count("*").alias("masters")
+    counts = mastered_outcomes(logs, outcomes).groupBy("outcome_id").agg(masters)
+    return resolve_outcome_id(outcomes).join(counts, "outcome_id", "left").na.fill(0, "masters")
+
+
+def assessment_traffic(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each entry of the assessing lists, with its activity's `attempts` and `passes`."""
+    counts = (
+        attempts(on_assessments(logs, outcomes))
+        .groupBy("activity_id")
+        .agg(F.count("*").alias("attempts"), F.count_if(is_pass()).alias("passes"))
+    )
+    entries = explode_activities(outcomes).join(counts, "activity_id", "left").na.fill(0)
+    return entries.select("outcome_id", "activity_id", "attempts", "passes")
+
+
 def outcome_mastery_by_group(
     learners: DataFrame, logs: DataFrame, outcomes: DataFrame
 ) -> DataFrame:

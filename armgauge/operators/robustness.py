@@ -46,6 +46,7 @@ def stratified_comparison(totals: DataFrame, stratum: str, control: str = CONTRO
     """
     n, control_n = F.col("n"), F.col("control_n")
     weight = 1 / (1 / n + 1 / control_n)
+    gap = F.col("mean") - F.col("control_mean")
     variance = F.col("var") / n + F.col("control_var") / control_n
     moments = metric_moments(totals, stratum)
     return (
@@ -56,9 +57,7 @@ def stratified_comparison(totals: DataFrame, stratum: str, control: str = CONTRO
             F.count("*").alias("strata"),
             F.sum(n).alias("n"),
             F.sum(control_n).alias("control_n"),
-            (F.sum(weight * (F.col("mean") - F.col("control_mean"))) / F.sum(weight)).alias(
-                "difference"
-            ),
+            (F.sum(weight * gap) / F.sum(weight)).alias("difference"),
             (F.sqrt(F.sum(weight**2 * variance)) / F.sum(weight)).alias("std_error"),
         )
     )
@@ -99,8 +98,8 @@ def covariate_balance(learners: DataFrame) -> DataFrame:
     Random assignment should make these equal to the control's shares. The standardized difference
     is null where neither side varies.
     """
-    traits = {"platform": "device.platform", "app_version": "device.app_version", "locale": "locale"}
-    levels = F.create_map(*(c for name, path in traits.items() for c in (F.lit(name), F.col(path))))
+    traits = ["platform", "app_version", "locale"]
+    levels = F.map_from_arrays(F.lit(traits), F.array(*traits))
     arm = designed_arm(F.col(GROUP))
 
     def share_of(name: str) -> Column:
@@ -109,7 +108,7 @@ def covariate_balance(learners: DataFrame) -> DataFrame:
     share, control_share = F.col("share"), F.col("control_share")
     spread = F.sqrt((share * (1 - share) + control_share * (1 - control_share)) / 2)
     return (
-        members(learners, "device", "locale")
+        members(learners, "device.*", "locale")
         .where(arm.isNotNull())
         .select(arm.alias("arm"), F.explode(levels).alias("trait", "level"))
         .groupBy("trait", "level")

@@ -124,8 +124,8 @@ def arm_rank_test(totals: DataFrame, control: str = CONTROL) -> DataFrame:
 def _with_ranks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `n`, the members per `keys`, and `reached`, those among them with at most this value."""
     scope = Window.partitionBy(*keys)
-    size = F.sum("members")
-    return histogram.withColumns({"n": size.over(scope), "reached": size.over(scope.orderBy("value"))})
+    reached = F.sum("members").over(scope.orderBy("value"))
+    return histogram.withColumns({"n": F.sum("members").over(scope), "reached": reached})
 
 
 def _quantile(percentile: Column | int) -> Column:

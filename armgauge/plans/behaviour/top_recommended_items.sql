@@ -4,7 +4,8 @@ SELECT recommendation_method,
     ))::INT AS place,
     item_id, clickers, clicks
 FROM (
-    SELECT recommendation_method, item_id, count(DISTINCT learner_id) AS clickers, count(*) AS clicks
+    SELECT recommendation_method, item_id,
+        count(DISTINCT learner_id) AS clickers, count(*) AS clicks
     FROM member_events WHERE item_id IS NOT NULL GROUP BY ALL
 )
 QUALIFY place <= 10

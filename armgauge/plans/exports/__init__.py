@@ -120,8 +120,8 @@ def merge_learner_files(
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored learner table, with whatever columns it has."""
-    return Dataset(spark, data_dir).learners
+    """The dataset's learner table, with whatever columns it has."""
+    return stored.scan_table(spark, f"{data_dir}/learners.parquet")
 
 
 def replace_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

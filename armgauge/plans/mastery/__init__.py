@@ -30,13 +30,15 @@ def score_matrix(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 
 
 def resolve_outcome_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue's rows with their three id columns merged into one."""
-    return catalogue.resolve_outcome_id(Dataset(spark, data_dir).outcomes)
+    """The catalogue's rows under one resolved id each, with how many learners mastered it."""
+    data = Dataset(spark, data_dir)
+    return mastery.catalogue_masters(data.logs, data.outcomes)
 
 
 def explode_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per entry of the catalogue's lists of assessing activities."""
-    return catalogue.explode_activities(Dataset(spark, data_dir).outcomes)
+    """One row per entry of the catalogue's assessing lists, with its attempts and passes."""
+    data = Dataset(spark, data_dir)
+    return mastery.assessment_traffic(data.logs, data.outcomes)
 
 
 def outcome_map(spark: SparkSession, data_dir: str) -> DataFrame:

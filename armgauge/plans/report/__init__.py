@@ -29,7 +29,10 @@ def publish_metrics(spark: SparkSession, data_dir: str, warehouse: str | None =
 def incremental_report(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """The report as published after each monthly load of the log."""
+    """The report as published after each monthly load of the log.
+
+    A warehouse takes each month once, so give it only months that are complete.
+    """
     data = Dataset(spark, data_dir)
     job = incremental.IncrementalReport(data.learners, data.outcomes, Warehouse(spark, warehouse))
     for month, load in incremental.monthly_loads(data.logs):

@@ -1,4 +1,6 @@
-WITH months AS (SELECT DISTINCT date_trunc('month', received_day)::DATE AS load_month FROM log_events),
+WITH months AS (
+    SELECT DISTINCT date_trunc('month', received_day)::DATE AS load_month FROM log_events
+),
 so_far AS (
     SELECT * FROM months JOIN member_events ON date_trunc('month', received_day) <= load_month
 ),

@@ -288,8 +288,8 @@ study_sessions AS (
             (count(*) FILTER (pause IS NULL OR pause > 1800000000)
                 OVER (PARTITION BY learner_id ORDER BY event_time))::INT AS session_no
         FROM (
-            SELECT *, epoch_us(event_time)
-                - lag(epoch_us(event_time)) OVER (PARTITION BY learner_id ORDER BY event_time) AS pause
+            SELECT *, epoch_us(event_time) - lag(epoch_us(event_time))
+                OVER (PARTITION BY learner_id ORDER BY event_time) AS pause
             FROM log_events WHERE learner_id IS NOT NULL AND event_time IS NOT NULL
         )
     )

@@ -62,9 +62,12 @@ class Dataset:
         return self._stream("export_files", schemas.FILES)
 
     def _read(self, name: str, schema: str | None, imported_as: str | None = None) -> DataFrame:
-        imported = Table(self._spark, self._folder.child(imported_as or name)).locations()
-        locations = imported or self._folder.child(f"{name}.parquet")
-        return self._spark.read.load(locations, format="parquet", schema=schema)
+        if self._folder.contains(f"{name}.parquet"):
+            return self._spark.read.load(self._folder.child(f"{name}.parquet"), "parquet", schema)
+        stored = Table(self._spark, self._folder.child(imported_as or name), schema)
+        if not stored.exists():
+            raise FileNotFoundError(f"no table {name} in {self._folder.location}")
+        return stored.read()
 
     def _stream(self, name: str, schema: str) -> DataFrame:
         reader = self._spark.readStream.schema(schema)

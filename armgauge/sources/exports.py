@@ -9,8 +9,7 @@ from armgauge.functions import csv_text
 from armgauge.sources import records
 from armgauge.sources.files import (
     folder_name,
-    input_name,
-    is_input,
+    of_inputs,
     only_first_log,
     readable_files,
     vet_files,
@@ -24,7 +23,7 @@ class ExportRefused(ValueError):
 def require_readable(files: DataFrame, inputs: Sequence[str]) -> None:
     """Refuse unless each of `inputs` has a file and all of their files are readable."""
     findings = (
-        vet_files(files.where(input_name().isin(*inputs)))
+        vet_files(of_inputs(files, *inputs))
         .groupBy("input_name", "status")
         .agg(F.min("file_path").alias("first"), F.count("*").alias("files"))
         .collect()
@@ -55,7 +54,7 @@ def require_unique_learners(files: DataFrame) -> None:
 
 
 def _learner_ids(files: DataFrame) -> DataFrame:
-    learners = records.learner_records(readable_files(files.where(is_input("learners"))))
+    learners = records.learner_records(readable_files(of_inputs(files, "learners")))
     return learners.select("file_path", "_id").where(F.col("_id").isNotNull())
 
 
@@ -112,9 +111,7 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 def field_profile(files: DataFrame) -> DataFrame:
     """How many learner and log records, in how many files, have each field with each JSON type."""
-    documents = records.json_records(
-        readable_files(files.where(is_input("learners") | is_input("logs")))
-    )
+    documents = records.json_records(readable_files(of_inputs(files, "learners", "logs")))
     variant_type = F.col("variant_type")
     kind = (
         F.when(variant_type == "STRING", "string")
@@ -125,10 +122,10 @@ def field_profile(files: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     return (
-        documents.select("file_path", F.explode(records.document_fields()).alias("field", "value"))
+        documents.select("*", F.explode(records.document_fields()).alias("field", "value"))
         .withColumn("variant_type", F.schema_of_variant("value"))
-        .groupBy("file_path", "field", kind.alias("kind"))
+        .groupBy("input_name", "file_path", "field", kind.alias("kind"))
         .count()
-        .groupBy(input_name().alias("input_name"), "field", "kind")
+        .groupBy("input_name", "field", "kind")
         .agg(F.sum("count").alias("records"), F.count("*").alias("files"))
     )

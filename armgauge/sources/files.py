@@ -4,17 +4,21 @@ A JSON array cannot be split and is accepted or refused as a whole, so the file
 work: exports scale by being sharded. The rows may come from a folder or from an archive table.
 """
 
+import re
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armgauge.functions.json_text import STRICT_JSON, is_json, opens_with
 
-# Each input with the pattern of its file names.
+# Each input with the usual pattern of its file names; `*` stands for any text.
 INPUT_PATTERNS = {
-    "learners": r"learners.*\.json",
-    "logs": r"logs.*\.json",
-    "outcomes": r"outcomes\.csv",
-    "app_structure": r"app_structure.*\.json",
+    "learners": "learners*.json",
+    "logs": "logs*.json",
+    "outcomes": "outcomes.csv",
+    "app_structure": "app_structure*.json",
 }
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -23,7 +27,12 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
     """The files in a folder, or those that match a glob pattern."""
-    binary = spark.read.format("binaryFile").load(location)
+    try:
+        binary = spark.read.format("binaryFile").load(location)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no files at {location}") from None
     # Spark's scan passes over files of no bytes, but an empty upload must not go unnoticed.
     listed = spark.createDataFrame([(uri,) for uri in binary.inputFiles()], "uri string")
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
@@ -52,14 +61,24 @@ def folder_name() -> Column:
     return F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
 
 
-def is_input(name: str) -> Column:
-    """Whether the file's name makes it part of that input."""
-    return F.substring_index("file_path", "/", -1).rlike(rf"(?s)\A{INPUT_PATTERNS[name]}\z")
+def name_inputs(files: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
+    """Add `input_name`, the input that a file's name gives it, or null.
+
+    `patterns` replace the usual ones of their inputs. Files that are named already stay so.
+    """
+    if "input_name" in files.columns:
+        return files
+    name = F.substring_index("file_path", "/", -1)
+    matches = [
+        F.when(name.like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%")), input_name)
+        for input_name, pattern in {**INPUT_PATTERNS, **(patterns or {})}.items()
+    ]
+    return files.withColumn("input_name", F.coalesce(*matches))
 
 
-def input_name() -> Column:
-    """The input that the file's name gives it, or null."""
-    return F.coalesce(*(F.when(is_input(name), name) for name in INPUT_PATTERNS))
+def of_inputs(files: DataFrame, *inputs: str) -> DataFrame:
+    """The files that belong to one of the `inputs`."""
+    return name_inputs(files).where(F.col("input_name").isin(*inputs))
 
 
 def in_folder(files: DataFrame, folder: str) -> DataFrame:
@@ -68,15 +87,15 @@ def in_folder(files: DataFrame, folder: str) -> DataFrame:
 
 
 def only_first_log(files: DataFrame) -> DataFrame:
-    """Leave out all log files but the first by name."""
-    first = files.where(is_input("logs")).agg(F.min("file_path")).first()[0]
-    return files.where(~is_input("logs") | (F.col("file_path") == first))
+    """The files of the inputs, without any log file but the first by name."""
+    first = of_inputs(files, "logs").agg(F.min("file_path")).first()[0]
+    return name_inputs(files).where((F.col("input_name") != "logs") | (F.col("file_path") == first))
 
 
 def json_content() -> Column:
     """The file's text, without the byte order mark that only log files may start with."""
     content = F.col("content")
-    marked = content.startswith(_BYTE_ORDER_MARK) & is_input("logs")
+    marked = content.startswith(_BYTE_ORDER_MARK) & (F.col("input_name") == "logs")
     return F.when(marked, F.substr(content, F.lit(2))).otherwise(content)
 
 
@@ -92,7 +111,7 @@ def vet_files(files: DataFrame) -> DataFrame:
     objects = F.aggregate(
         elements, F.lit(0).cast("long"), lambda n, element: F.when(element.isNotNull(), n + 1)
     )
-    shaped = opens_with(content, "[") | is_input("app_structure")
+    shaped = opens_with(content, "[") | (F.col("input_name") == "app_structure")
     status = (
         F.when(F.col("input_name").isNull(), "ignored")
         .when(F.col("content") == "", "malformed")
@@ -101,8 +120,8 @@ def vet_files(files: DataFrame) -> DataFrame:
         .when(F.col("objects").isNull(), "wrong_shape")
         .otherwise("ok")
     )
-    described = files.withColumns({"input_name": input_name(), "objects": F.when(shaped, objects)})
-    return described.withColumn("status", status)
+    counted = name_inputs(files).withColumn("objects", F.when(shaped, objects))
+    return counted.withColumn("status", status)
 
 
 def readable_files(files: DataFrame) -> DataFrame:

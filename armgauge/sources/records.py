@@ -14,7 +14,7 @@ from armgauge.functions import csv_text
 from armgauge.functions.json_text import STRICT_JSON, opens_with, quoted
 from armgauge.functions.times import iso_instant
 from armgauge.sources import schemas
-from armgauge.sources.files import is_input, json_content
+from armgauge.sources.files import json_content, of_inputs
 from armgauge.terms import GROUP
 
 ORIGIN = ("file_path", "delivered_at", "record_no")
@@ -23,8 +23,8 @@ ORIGIN = ("file_path", "delivered_at", "record_no")
 def json_records(files: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame:
     """One row per JSON object: as the variant `document`, and `text_fields` in the struct `text`.
 
-    The variant knows each value's type but rounds very long numbers; the text has every digit
-    but no type.
+    The variant knows each value's type but loses digits of very long numbers; the text has every
+    digit but no type.
     """
     # A field that is written twice then counts by its last value instead of failing the file.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -36,7 +36,7 @@ def json_records(files: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame
         fields = ", ".join(f"{name} string" for name in text_fields)
         readings.append(F.from_json(content, f"array<struct<{fields}>>", STRICT_JSON).alias("text"))
     numbered = F.posexplode(F.arrays_zip(*readings)).alias("record_no", "record")
-    return files.select("file_path", "delivered_at", numbered).select(*ORIGIN, "record.*")
+    return files.select("*", numbered).select("input_name", *ORIGIN, "record.*")
 
 
 def document_fields() -> Column:
@@ -69,7 +69,7 @@ def _json_text(name: str) -> Column:
 def learner_records(files: DataFrame) -> DataFrame:
     """The records of the learner files; `document` is the whole record as JSON text."""
     fields = ("_id", GROUP, "selected", "launch_count", "created_at", "locale", "goal")
-    return json_records(files.where(is_input("learners")), fields).select(
+    return json_records(of_inputs(files, "learners"), fields).select(
         _text("_id"),
         _text(GROUP),
         _json_text("selected"),
@@ -90,7 +90,7 @@ def log_records(files: DataFrame) -> DataFrame:
     """
     fields = ("log_id", "learner_id", "activity_id", "value", "event_time")
     others = F.map_filter(document_fields(), lambda name, _: ~name.isin(*fields))
-    return json_records(files.where(is_input("logs")), fields).select(
+    return json_records(of_inputs(files, "logs"), fields).select(
         F.col("text.log_id").try_cast("long").alias("log_id"),
         _text("learner_id"),
         _text("activity_id"),
@@ -105,7 +105,7 @@ def log_records(files: DataFrame) -> DataFrame:
 
 def unit_records(files: DataFrame) -> DataFrame:
     """The documents of the app structure files; `document` is the whole one as JSON text."""
-    return json_records(files.where(is_input("app_structure")), ("unit_id", "title")).select(
+    return json_records(of_inputs(files, "app_structure"), ("unit_id", "title")).select(
         _text("unit_id"),
         _text("title"),
         _typed("unit_order", "int"),
@@ -120,7 +120,7 @@ def outcome_records(files: DataFrame) -> DataFrame:
     lines = csv_text.records(F.col("content"))
     header, values = F.col("header"), F.col("values")
     rows = (
-        files.where(is_input("outcomes"))
+        of_inputs(files, "outcomes")
         .withColumn("header", csv_text.fields(F.get(lines, 0)))
         .select("*", F.posexplode(lines).alias("line_no", "line"))
         .where(F.col("line_no") > 0)

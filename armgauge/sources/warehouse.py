@@ -214,10 +214,10 @@ class Warehouse:
         return f"{self.location}/_streams/{name}"
 
 
-def scan_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read a stored table, or plain Parquet, with whatever columns it has."""
-    table = Table(spark, location)
-    return table.read() if table.exists() else spark.read.parquet(location)
+def scan_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """Read a stored table, or plain Parquet, with whatever columns it has or those of `schema`."""
+    table = Table(spark, location, schema)
+    return table.read() if table.exists() else spark.read.load(location, "parquet", schema)
 
 
 def replace_table(rows: DataFrame, location: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from armgauge.operators.scores import with_score
-from armgauge.sources.files import is_input, vet_files
+from armgauge.sources.files import of_inputs, vet_files
 from armgauge.sources.records import log_records
 from armgauge.sources.schemas import FILES, LOGS
 from armgauge.sources.warehouse import Table, Warehouse
@@ -39,7 +39,7 @@ def ingest_logs(
         finally:
             vetted.unpersist()
 
-    writer = files.where(is_input("logs")).writeStream.foreachBatch(load)
+    writer = of_inputs(files, "logs").writeStream.foreachBatch(load)
     return start(writer, warehouse, "ingest_logs", interval)
 
 

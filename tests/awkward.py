@@ -19,6 +19,7 @@ VALUES = ["0", "1", "1", '"1"', "0.5", None] * 4 + [
 CONTENT = ["q1", "q2", "q3", "Q1", "q1 ", "ｑ", "😀", "l1", "l2", "l3", "l4", "retired"]
 ACTIVITIES = CONTENT + ["q1", "q2"] * 3 + ["launch", golden.CLICK] * 5 + ["Launch", "", None]
 ITEMS = ['"q1"'] * 4 + ['"q2"', '"\\u0071\\u0032"', '"l1"', '"launch"', '"😀"', '""', "5", None]
+RESET_CLOCK = datetime(1969, 12, 31, 23, 50, tzinfo=timezone.utc)
 TICK = timedelta(microseconds=1)
 DELAYS = [timedelta(0), TICK, -TICK, timedelta(days=1), timedelta(days=1) + TICK, timedelta(days=9)]
 
@@ -99,7 +100,7 @@ def tables(seed: int = 1) -> dict[str, list]:
     def log_row() -> tuple:
         activity, time = rng.choice(ACTIVITIES), moment()
         value = rng.choice(ITEMS if activity == golden.CLICK else VALUES)
-        clock = rng.choice([time] * 20 + [None, datetime(1969, 12, 31, 23, 50, tzinfo=timezone.utc)])
+        clock = rng.choice([time] * 20 + [None, RESET_CLOCK])
         sent = (rng.randrange(400), rng.choice(senders), activity, value, clock)
         return (*sent, time + rng.choice(DELAYS))
 

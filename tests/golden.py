@@ -91,9 +91,9 @@ def _with_json_text(records: list[dict]) -> list[dict]:
 
 def tables(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Learners, logs and outcomes, with just the columns that the report needs."""
-    learner_schema = "_id string, recommendation_method string, selected string, launch_count string"
+    fields = "_id string, recommendation_method string, selected string, launch_count string"
     return (
-        frame(spark, learner_schema, _with_json_text(LEARNERS)),
+        frame(spark, fields, _with_json_text(LEARNERS)),
         frame(spark, "learner_id string, activity_id string, value string", _with_json_text(LOGS)),
         frame(spark, "`Outcome ID` string, Assesses string", ASSESSES),
     )

@@ -1,4 +1,4 @@
-"""Reading and importing export files. The broken ones are corrupted on purpose."""
+"""Reading and importing export files. All files, the corrupted ones too, are made up."""
 
 import json
 
@@ -10,7 +10,7 @@ from armgauge.plans import exports as export_queries
 from armgauge.plans.report import retention
 from armgauge.sources import exports
 from armgauge.sources.exports import ExportRefused
-from armgauge.sources.files import read_folder
+from armgauge.sources.files import INPUT_PATTERNS, read_folder
 from armgauge.sources.warehouse import Table
 from tests import golden
 from tests.builders import file_rows, files, write_dataset, write_files
@@ -30,6 +30,16 @@ def test_folder_to_report_twice(spark, tmp_path, warehouse):
     assert rows_of(retention(spark, warehouse.location)) == [("cf", 1, 2, 2), ("fixed", 2, 3, 1.5)]
 
 
+def test_files_may_go_by_other_names(spark, tmp_path, warehouse):
+    renamed = {f"app_{name}": content for name, content in golden.EXPORT.items()}
+    folder = write_files(tmp_path / "export", {**renamed, "appXlogs_3.json": "[{"})
+    patterns = {name: f"app_{pattern}" for name, pattern in INPUT_PATTERNS.items()}
+    counts = import_folder(spark, folder, warehouse.location, patterns=patterns)
+    assert rows_of(counts) == ROW_COUNTS
+    with pytest.raises(FileNotFoundError, match="no files"):
+        read_folder(spark, f"{folder}/logs*.json")
+
+
 def test_only_the_first_log_file_may_be_read(spark, tmp_path, warehouse):
     folder = write_files(tmp_path / "export", {**golden.EXPORT, "logs_9.json": "[{"})
     counts = import_folder(spark, folder, warehouse.location, first_log_only=True)
@@ -117,7 +127,8 @@ def test_undeclared_and_mistyped_fields_are_kept(spark):
     )
     record = exports.read_learners(export).first()
     assert record.device is None and json.loads(record.document) == learner
-    assert exports.read_logs(export).first().other_fields == {"screen": '{"width":3}', "note": '"7"'}
+    log = exports.read_logs(export).first()
+    assert log.other_fields == {"screen": '{"width":3}', "note": '"7"'}
     row = exports.read_outcomes(export).first()
     assert (row.outcome_id, row.outcome_id_3, row.assesses, row.parent) == (None, "o1", "", None)
     assert row.other_fields == [("Level", "hard")]

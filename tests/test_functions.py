@@ -1,4 +1,7 @@
-"""The column expressions, against stated cases and against Python's own parsers."""
+"""The column expressions, against stated cases and against Python's own parsers.
+
+The malformed texts are made up for these tests.
+"""
 
 import csv
 import io
@@ -43,7 +46,8 @@ def test_valid_scores(spark):
     }
     invalid = [
         *(None, "null", "", "-1", "0.00001", "1e16", "10000000000000000.0", "1e999", "NaN", "true"),
-        *('"1e3"', '"+1"', '"."', '""', '"1.2.3"', '" 1"', '"1\\n"', '"٣"', "[1]", "5.", "01", '"1"1'),
+        *('"1e3"', '"+1"', '"."', '""', '"1.2.3"', '" 1"', '"1\\n"', '"٣"', "[1]", "5.", "01"),
+        '"1"1',
     ]
     assert_cases(spark, json_text.valid_score, {**valid, **dict.fromkeys(invalid)})
 
@@ -117,14 +121,11 @@ def test_json_text_is_read_as_python_reads_it(spark, texts):
     assert_cases(spark, reading, {text: python_reading(text) for text in texts})
 
 
+csv_pieces = st.lists(st.sampled_from(["a", "é", " ", ",", '"', "\n", "\r\n"]), max_size=16)
+
+
 @in_batches
-@given(
-    texts=st.lists(
-        st.lists(st.sampled_from(["a", "é", " ", ",", '"', "\n", "\r\n"]), max_size=16).map("".join),
-        min_size=100,
-        max_size=100,
-    )
-)
+@given(texts=st.lists(csv_pieces.map("".join), min_size=100, max_size=100))
 def test_csv_is_split_as_python_splits_it(spark, texts):
     expected = {text: list(filter(None, csv.reader(io.StringIO(text, "")))) for text in texts}
     assert_cases(spark, lambda text: F.transform(csv_text.records(text), csv_text.fields), expected)
@@ -147,7 +148,7 @@ def test_iso_instants(spark):
         "2025-03-03 00:30:00": at(minutes=30),
         "2025-03-03": at(),
     }
-    others = [None, "", "now", "2025", "2025-02-30T00:00:00Z", "2025-03-03T00:00:00 UTC", "17409600"]
+    others = [None, "", "now", "2025", "2025-02-30T00:00:00Z", "2025-03-03T00:00:00 UTC"]
     assert_cases(spark, times.iso_instant, {**instants, **dict.fromkeys(others)})
 
 

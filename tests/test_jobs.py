@@ -25,7 +25,8 @@ from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sq
 def test_an_empty_report_clears_what_was_published(spark, warehouse):
     learners, logs, outcomes = golden.tables(spark)
     records = warehouse.table(publishing.JSON_TABLE, file_format="text")
-    publishing.publish_json(publishing.publish_report(learners, logs, outcomes, warehouse), warehouse)
+    report = publishing.publish_report(learners, logs, outcomes, warehouse)
+    publishing.publish_json(report, warehouse)
     assert sorted(json.loads(text)["CTR"] for text, in rows_of(records.read()))[-1] == 2
     nobody = publishing.publish_report(learners.limit(0), logs, outcomes, warehouse)
     publishing.publish_json(nobody, warehouse)
@@ -34,11 +35,11 @@ def test_an_empty_report_clears_what_was_published(spark, warehouse):
     assert records.read().isEmpty()
 
 
-@pytest.mark.parametrize("writes_before_stop", [0, 1, 2])
-def test_a_load_counts_once_wherever_the_job_stops(spark, warehouse, monkeypatch, writes_before_stop):
+@pytest.mark.parametrize("writes_done", [0, 1, 2])
+def test_a_load_counts_once_wherever_the_job_stops(spark, warehouse, monkeypatch, writes_done):
     learners, logs, outcomes = golden.tables(spark)
     early = logs.where("activity_id <=> 'q2'")
-    allowed, write = iter(range(writes_before_stop)), Table._write
+    allowed, write = iter(range(writes_done)), Table._write
 
     def write_or_stop(*args, **kwargs):
         if next(allowed, None) is None:

@@ -159,7 +159,8 @@ def test_segments_are_tight_and_settled(spark, sample_dir, warehouse):
 
 
 def test_fewer_different_members_than_segments(spark):
-    schema = f"learner_id string, {GROUP} string, " + ", ".join(f"{n} long" for n in segments.COUNTS)
+    counts = ", ".join(f"{name} long" for name in segments.COUNTS)
+    schema = f"learner_id string, {GROUP} string, {counts}"
     totals = [("a", "cf", 1, 0, 0, 0), ("b", "kb", 1, 0, 0, 0), ("c", "cf", 9, 2, 1, 1)]
     assigned = segments.segment_members(frame(spark, schema, totals)).members
     assert rows_of(assigned.select("_id", "segment")) == [("a", 0), ("b", 0), ("c", 1)]
@@ -208,8 +209,9 @@ def test_knowledge_tracing_recovers_planted_rates_and_equals_the_filter(spark):
         for n, passed in enumerate(answers)
     ]
     histories["undated"] = [False, True]
-    logs += [event("undated", "quiz", "1", None, received=at(days=1)), event("undated", "quiz", "0")]
-    logs += logs[:50] + [event("u0", "quiz", "true"), event(None, "quiz", "1"), event("u0", "x", "1")]
+    logs += [event("undated", "quiz", "1", time=None, received=at(days=1))]
+    logs += [event("undated", "quiz", "0"), *logs[:50]]
+    logs += [event("u0", "quiz", "true"), event(None, "quiz", "1"), event("u0", "x", "1")]
     outcomes = frame(spark, "outcome_id string, assesses string", [("o", "quiz, quiz")])
     answers = knowledge.answer_histories(frame(spark, schemas.LOGS, logs), outcomes)
     model = knowledge.trace_knowledge(answers)
@@ -224,7 +226,8 @@ def test_knowledge_tracing_recovers_planted_rates_and_equals_the_filter(spark):
             if_known, if_not = (1 - slip, guess) if passed else (slip, 1 - guess)
             known = known * if_known / (known * if_known + (1 - known) * if_not)
             known = min(known + (1 - known) * learn, 1 - 1e-12)
-        assert (attempts, passes, mastered) == (len(histories[who]), sum(histories[who]), passes > 0)
+        assert (attempts, passes) == (len(histories[who]), sum(histories[who]))
+        assert mastered == any(histories[who])
         assert p_known == pytest.approx(known, abs=1e-6)
         assert p_next_pass == pytest.approx(known * (1 - slip) + (1 - known) * guess, abs=1e-6)
 
@@ -256,7 +259,8 @@ def test_uplift_finds_the_arm_that_suits_each_platform(spark):
         "app_version string, launches long, mastered long"
     )
     model = uplift.fit_uplift(frame(spark, schema, results))
-    best = rows_of(model.prospects.where("recommended").select("learner_id", "arm", "launches_uplift"))
+    recommended = model.prospects.where("recommended")
+    best = rows_of(recommended.select("learner_id", "arm", "launches_uplift"))
     assert len(best) == len(results)
     assert all(arm == suits[who.split("-")[0]] and 3 < gain < 5 for who, arm, gain in best)
     launches = dict(rows_of(model.policies.select("policy", "typical_launches")))

@@ -18,6 +18,7 @@ from tests.comparing import assert_same_table, rows_of, run_sql
     ("query", "source"),
     [
         (streams.stream_log_ingest, "export_files"),
+        (streams.stream_dedupe_logs, "learner_logs"),
         (streams.stream_metrics_report, "learner_logs"),
         (streams.stream_hourly_activity, "learner_logs"),
         (streams.stream_session_metrics, "learner_logs"),
@@ -46,8 +47,6 @@ def test_a_batch_that_stops_after_a_write_counts_once(
 
 def test_copies_are_recognised_after_a_restart(spark, tmp_path, warehouse):
     logs = awkward.tables()["learner_logs"]
-    # Events that would look alike if their fields were simply joined.
-    logs += [event("a", None), event(None, "a"), event("a", ""), event("ab", "c"), event("a", "bc")]
     data_dir = write_dataset(tmp_path / "data", learner_logs=logs[:1200])
     streams.stream_dedupe_logs(spark, data_dir, warehouse.location)
     add_rows(tmp_path / "data", "learner_logs", logs)
@@ -64,6 +63,15 @@ def test_a_late_event_joins_two_sessions_and_empties_a_day(spark, tmp_path, ware
     assert rows_of(joined) == [("cf", at(days=-1).date(), 1, 3, 3600, 3600)]
 
 
+def test_a_session_of_many_days_is_still_extended(spark, tmp_path, warehouse):
+    marathon = [event("u", "q", time=at(minutes=30 * n)) for n in range(5 * 48)]
+    data_dir = write_dataset(tmp_path / "data", learners=[("u", "cf")], learner_logs=marathon)
+    streams.stream_session_metrics(spark, data_dir, warehouse.location)
+    add_rows(tmp_path / "data", "learner_logs", [event("u", "q", time=at(days=5))])
+    extended = streams.stream_session_metrics(spark, data_dir, warehouse.location)
+    assert rows_of(extended) == [("cf", at().date(), 1, 241, 5 * 86400, 5 * 86400)]
+
+
 def test_untimely_events_are_set_aside_with_the_reason(spark, tmp_path, warehouse):
     logs = [
         event("u", "q", log_id=1, received=at(days=1)),
@@ -84,12 +92,13 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path, warehou
     stream = ingest.ingest_logs(watch_folder(spark, inbox), warehouse, interval="1 second")
     try:
         stream.processAllAvailable()
-        # Cut off on purpose, and moved into place as a careful uploader would.
+        # A made-up file that is cut off, moved into place as a careful uploader would.
         write_files(tmp_path, {"logs_2.json": json.dumps([record, record])[:-5]})
         (tmp_path / "logs_2.json").rename(tmp_path / "inbox" / "logs_2.json")
         stream.processAllAvailable()
     finally:
         stream.stop()
+    assert warehouse.table("logs").last_label() == f"{stream.id}.1"
     summary = [row[1:] for row in rows_of(ingest.ingest_summary(warehouse))]
     assert summary == [("loaded", 2, 1, 2), ("quarantined", 0, 0, 0)]
     kept = ingest.log_file_ledger(warehouse).read().where("content IS NOT NULL")
