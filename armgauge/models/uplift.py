@@ -3,6 +3,8 @@
 Arms were assigned at random, so one regression per goal on the arm, the traits known at sign-up
 and their interactions estimates what any member would reach in any arm. Goals are modelled as
 log(1 + count), so that a shared account doesn't decide them, and shown as *typical* counts.
+How far the traits are trusted is tuned on part of the training members: where they explain
+nothing, everyone gets the arm that is best overall.
 """
 
 from functools import partial
@@ -24,9 +26,11 @@ from armgauge.terms import ARM_LABELS, CONTROL, GROUP
 GOALS = ("launches", "mastered")
 TRAITS = ("locale", "platform", "app_version")
 
-_TRAIT_BUCKETS = 512
-# The weight of the ridge penalty, in training rows.
-_PENALTY_ROWS = 30
+_TRAIT_BUCKETS = 256
+# The ridge penalties to choose from, each as the number of members that halves a trait's effect.
+_PENALTIES = (30, 1_000, 30_000)
+# Features this large need coefficients so small that the arms' own effects escape the penalty.
+_ARM_SCALE = 1_000.0
 
 
 class UpliftModel(NamedTuple):
@@ -87,7 +91,7 @@ def fit_uplift(results: DataFrame) -> UpliftModel:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     crossed = {f"arm_{name}": F.concat_ws("/", "arm", name) for name in TRAITS}
-    flags = {f"in_{arm}": (F.col("arm") == arm).cast("double") for arm in ARM_LABELS}
+    flags = {f"in_{arm}": (F.col("arm") == arm).cast("int") * _ARM_SCALE for arm in ARM_LABELS}
     hasher = FeatureHasher(
         numFeatures=_TRAIT_BUCKETS, inputCols=[*TRAITS, *crossed], outputCol="hashed"
     )
@@ -96,22 +100,41 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _with_predictions(rows: DataFrame, train: DataFrame) -> DataFrame:
-    size = train.count()
-    if size == 0:
+    """Add `log_<goal>`. The fits run on weighted cells of alike members, not on the members."""
+    validates = (F.pmod(F.xxhash64("learner_id"), F.lit(3)) == 0).alias("validates")
+    alike = train.groupBy("arm", *TRAITS, validates).agg(
+        F.count("*").alias("members"), *(F.avg(F.log1p(goal)).alias(goal) for goal in GOALS)
+    )
+    cells = materialize(_with_features(alike).withColumn("merit", sum(map(F.col, GOALS))))
+    sizes = dict(cells.groupBy("validates").sum("members").collect())
+    if not sizes:
         return rows.withColumns({f"log_{goal}": F.lit(0.0) for goal in GOALS})
-    featured = _with_features(train)
-
-    def fit(goal: str) -> LinearRegressionModel:
-        ridge = LinearRegression(
-            predictionCol=f"log_{goal}",
-            regParam=_PENALTY_ROWS / size,
-            standardization=False,
-            solver="normal",
-        )
-        return ridge.fit(featured.withColumn("label", F.log1p(goal)))
+    penalty = _best_penalty(cells, sizes[False]) if len(sizes) == 2 else max(_PENALTIES)
+    ridges = [_ridge(goal, f"log_{goal}", penalty / sum(sizes.values())) for goal in GOALS]
+    return _fit_and_apply(ridges, cells, _with_features(rows))
+
+
+def _best_penalty(cells: DataFrame, fitted_members: int) -> int:
+    ridges = [_ridge("merit", f"with_{n}", n / fitted_members) for n in _PENALTIES]
+    judged = _fit_and_apply(ridges, cells.where("NOT validates"), cells.where("validates"))
+    misses = [F.col(f"with_{n}") - F.col("merit") for n in _PENALTIES]
+    errors = judged.agg(*(F.sum(F.col("members") * miss**2) for miss in misses)).first()
+    return min(zip(errors, _PENALTIES))[1]
+
+
+def _ridge(label: str, prediction: str, strength: float) -> LinearRegression:
+    return LinearRegression(
+        labelCol=label,
+        predictionCol=prediction,
+        weightCol="members",
+        regParam=strength,
+        standardization=False,
+        solver="normal",
+    )
+
 
-    rows = _with_features(rows)
-    for model in run_together(train.sparkSession, *(partial(fit, goal) for goal in GOALS)):
+def _fit_and_apply(ridges: list[LinearRegression], cells: DataFrame, rows: DataFrame) -> DataFrame:
+    for model in run_together(cells.sparkSession, *(partial(r.fit, cells) for r in ridges)):
         rows = model.transform(rows)
     return rows
 
@@ -124,10 +147,15 @@ def _policy_values(choices: DataFrame) -> DataFrame:
     fixed_picks = (F.lit(text) for arm in ARM_LABELS for text in (f"always_{arm}", arm))
     picks = F.create_map(F.lit("model"), F.col("best_arm"), *fixed_picks)
     matches = F.col("arm") == F.col("assigned_arm")
+    sent, matched = F.col("sent"), F.col("matched")
 
-    def weighted(goal: str) -> Column:
-        weight = F.when(F.col("matched") > 0, F.col("sent"))
-        return F.expm1(F.try_divide(F.sum(weight * F.col(goal)), F.sum(weight)))
+    def estimates(goal: str) -> list[Column]:
+        log_mean = F.sum(sent * F.col(f"{goal}_mean")) / F.sum(sent)
+        log_error = F.sqrt(F.sum(sent**2 * F.col(f"{goal}_var") / matched)) / F.sum(sent)
+        return [
+            F.expm1(log_mean).alias(f"typical_{goal}"),
+            (F.exp(log_mean) * log_error).alias(f"{goal}_std_error"),
+        ]
 
     return (
         with_known(choices, "assigned_arm")
@@ -137,11 +165,13 @@ def _policy_values(choices: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("sent"),
             F.count_if(matches).alias("matched"),
-            *(F.avg(F.when(matches, F.log1p(goal))).alias(goal) for goal in GOALS),
+            *(F.avg(F.when(matches, F.log1p(goal))).alias(f"{goal}_mean") for goal in GOALS),
+            *(F.var_samp(F.when(matches, F.log1p(goal))).alias(f"{goal}_var") for goal in GOALS),
         )
+        .where(matched > 0)
         .groupBy("policy")
         .agg(
-            F.sum("matched").alias("matched_members"),
-            *(weighted(goal).alias(f"typical_{goal}") for goal in GOALS),
+            F.sum(matched).alias("matched_members"),
+            *(column for goal in GOALS for column in estimates(goal)),
         )
     )

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -42,7 +42,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
+    chosen = spark.sparkContext.getConf()
     for name, value in _SQL_DEFAULTS.items():
         if not chosen.contains(name):
             spark.conf.set(name, value)

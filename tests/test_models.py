@@ -15,6 +15,11 @@ from armgauge.terms import GROUP
 from tests.builders import at, event, frame
 from tests.comparing import rows_of, run_sql, select
 
+EXPERIMENT_RESULTS = (
+    "learner_id string, assigned_arm string, locale string, platform string, "
+    "app_version string, launches long, mastered long"
+)
+
 both_datasets = pytest.mark.parametrize("dataset", ["awkward_dir", "sample_dir"])
 
 
@@ -254,11 +259,7 @@ def test_uplift_finds_the_arm_that_suits_each_platform(spark):
         goals = rng.poisson(8 if suits[platform] == arm else 4, 2).tolist()
         results.append((f"{platform}-{n:x}", arm, None, platform, "1", *goals))
     results.append(("phone-shared", "fixed", None, "phone", "1", 10**6, 90))
-    schema = (
-        "learner_id string, assigned_arm string, locale string, platform string, "
-        "app_version string, launches long, mastered long"
-    )
-    model = uplift.fit_uplift(frame(spark, schema, results))
+    model = uplift.fit_uplift(frame(spark, EXPERIMENT_RESULTS, results))
     recommended = model.prospects.where("recommended")
     best = rows_of(recommended.select("learner_id", "arm", "launches_uplift"))
     assert len(best) == len(results)
@@ -267,6 +268,16 @@ def test_uplift_finds_the_arm_that_suits_each_platform(spark):
     assert launches.pop("model") > max(launches.values()) + 1
 
 
+def test_uplift_picks_the_best_arm_for_all_where_traits_are_noise(spark):
+    rng, results = np.random.default_rng(0), []
+    for n in range(6000):
+        arm, traits = str(rng.choice(["cf", "fixed", "kb"])), map(str, rng.integers(0, 15, 3))
+        goals = rng.poisson(4.5 if arm == "kb" else 4, 2).tolist()
+        results.append((f"{n:x}", arm, *traits, *goals))
+    prospects = uplift.fit_uplift(frame(spark, EXPERIMENT_RESULTS, results)).prospects
+    assert prospects.where("recommended AND arm = 'kb'").count() > 0.99 * len(results)
+
+
 def test_uplift_covers_every_member_in_every_arm(spark, awkward_dir):
     prospects = models.arm_uplift_model(spark, awkward_dir)
     rows = rows_of(prospects.select("learner_id", "arm", "recommended", "launches_uplift"))
