@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armgauge.operators.catalogue import assessments
-from armgauge.operators.joins import spread_by
+from armgauge.operators.joins import broadcast_if_small, spread_by
+from armgauge.operators.mastery import per_outcome
 from armgauge.operators.scores import attempts, is_pass, on_assessments
 from armgauge.operators.timeline import Timeline
 from armgauge.sources.scratch import materialize
@@ -55,7 +55,7 @@ def answer_histories(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
         attempts(on_assessments(logs, outcomes))
         .groupBy(*EVENT_IDENTITY, is_pass().cast("int").alias("passed"))
         .agg(F.coalesce("event_time", F.min("received_at")).alias("at"))
-        .join(assessments(outcomes), "activity_id")
+        .transform(per_outcome, outcomes)
         .select(*_HISTORY, "at", "log_id", "passed")
     )
     timeline = Timeline(_HISTORY, "at", ["log_id", "passed"])
@@ -144,7 +144,7 @@ def estimate_knowledge(histories: DataFrame, parameters: DataFrame) -> DataFrame
     from_here = evidence(F.col("tries_total") - tries_before, F.col("passes_total") - passes_before)
     known = F.col("p_known")
     return (
-        histories.join(parameters, "outcome_id")
+        histories.join(broadcast_if_small(parameters), "outcome_id")
         .groupBy(*_HISTORY, learn, guess, slip)
         .agg(
             F.count("*").alias("attempts"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.operators.content import on_listed_activities
-from armgauge.operators.joins import salted_join, spread_by
+from armgauge.operators.joins import broadcast_if_small, salted_join, spread_by
 from armgauge.operators.learners import members
 from armgauge.sources.scratch import materialize
 
@@ -114,7 +114,7 @@ def _context_rankings(trails: DataFrame, usage: DataFrame) -> DataFrame:
     return (
         spread_by(trails.select("context").distinct(), "context")
         .select("context", F.posexplode("context").alias("age", "source"))
-        .join(steps, "source")
+        .join(broadcast_if_small(steps), "source")
         .groupBy("context", "activity_id")
         .agg(F.sum(F.col("strength") * F.pow(0.5, "age")).alias("score"))
         .groupBy("context")

@@ -11,7 +11,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -3,6 +3,6 @@
 One shared account can own a third of the log, so no operator groups, sorts or joins raw events by
 learner alone. Events are first aggregated, or split by time (see `timeline` and `joins`).
 
-A broadcast is forced only on lists with a fixed bound. Spark broadcasts the catalogue, the app
-structure or the learners while their size is under its threshold, and shuffles them beyond it.
+Only lists with a fixed bound, and lookup tables whose size has been checked, are broadcast. How the
+learners are joined is left to Spark.
 """

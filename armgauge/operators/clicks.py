@@ -9,7 +9,7 @@ from armgauge.functions.json_text import string_content
 from armgauge.functions.times import micros, time_slot
 from armgauge.operators.catalogue import listed_activities
 from armgauge.operators.events import filter_activity, with_known
-from armgauge.operators.joins import top_per_group
+from armgauge.operators.joins import broadcast_if_small, top_per_group
 from armgauge.operators.learners import members
 from armgauge.operators.scores import is_pass, with_score
 from armgauge.terms import CLICK, GROUP
@@ -47,7 +47,7 @@ def recommendation_diversity(
     listed = listed_activities(app_structure).withColumnRenamed("activity_id", "item_id")
     share = F.col("share")
     return (
-        _item_totals(learners, item_clicks(logs).join(listed, "item_id"))
+        _item_totals(learners, item_clicks(logs).join(broadcast_if_small(listed), "item_id"))
         .withColumn("share", F.col("clicks") / F.sum("clicks").over(Window.partitionBy(GROUP)))
         .groupBy(GROUP)
         .agg(

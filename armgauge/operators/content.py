@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from armgauge.operators.catalogue import activity_slots, listed_activities
 from armgauge.operators.events import with_known
+from armgauge.operators.joins import broadcast_if_small
 from armgauge.operators.learners import members
 from armgauge.operators.scores import best_scores, is_pass, on_assessments
 from armgauge.terms import GROUP
@@ -12,7 +13,7 @@ from armgauge.terms import GROUP
 
 def on_listed_activities(logs: DataFrame, app_structure: DataFrame) -> DataFrame:
     """The events on activities that appear in the app's content."""
-    return logs.join(listed_activities(app_structure), "activity_id", "semi")
+    return logs.join(broadcast_if_small(listed_activities(app_structure)), "activity_id", "semi")
 
 
 def slot_usage(app_structure: DataFrame, logs: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def unit_completion(learners: DataFrame, logs: DataFrame, app_structure: DataFra
         .select("learner_id", "activity_id")
         .distinct()
         .join(members(learners), "learner_id")
-        .join(contents, "activity_id")
+        .join(broadcast_if_small(contents), "activity_id")
         .groupBy("learner_id", GROUP, "unit_id", "activities")
         .agg(F.count("*").alias("used"))
         .groupBy(GROUP, "unit_id", "activities")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from armgauge.operators.catalogue import assessed_outcomes, outcome_ids, parent_links
 from armgauge.operators.events import with_known
-from armgauge.operators.joins import full_grid, top_per_group
+from armgauge.operators.joins import broadcast_if_small, full_grid, top_per_group
 from armgauge.operators.learners import group_size, members
 from armgauge.operators.mastery import mastered_outcomes
 from armgauge.sources.scratch import materialize
@@ -58,7 +58,7 @@ def mastery_rollup(learners: DataFrame, logs: DataFrame, outcomes: DataFrame) ->
         # Partitioned by learner here, the rows are not shuffled again once they fan out.
         .repartition("learner_id")
         .join(members(learners), "learner_id")
-        .join(branches, "outcome_id")
+        .join(broadcast_if_small(branches), "outcome_id")
         .groupBy("learner_id", GROUP, "branch", size)
         .count()
         .groupBy(GROUP, "branch")
@@ -99,6 +99,15 @@ def next_outcomes(
         .groupBy("learner_id")
         .agg(F.collect_list("outcome_id").alias("done"))
     )
+    choices = materialize(_choices(outcomes, progress))
+    ready = _unlocked(progress, choices).union(_without_prerequisites(progress, choices, limit))
+    still_open = ready.where(~F.array_contains("done", F.col("outcome_id"))).drop("done")
+    top = top_per_group(still_open, ["learner_id"], [F.desc("masters"), "outcome_id"], limit)
+    return top.select("learner_id", "place", "outcome_id", "masters")
+
+
+def _choices(outcomes: DataFrame, progress: DataFrame) -> DataFrame:
+    """Each assessed outcome with its number of `masters` and its assessed `parents`, or null."""
     assessed = assessed_outcomes(outcomes)
     masters = progress.select(F.explode("done").alias("outcome_id")).groupBy("outcome_id").count()
     prerequisites = (
@@ -108,26 +117,27 @@ def next_outcomes(
         .groupBy("outcome_id")
         .agg(F.collect_list("parent").alias("parents"))
     )
-    choices = materialize(
+    return (
         assessed.join(masters, "outcome_id", "left")
         .join(prerequisites, "outcome_id", "left")
         .select("outcome_id", F.coalesce("count", F.lit(0)).alias("masters"), "parents")
     )
 
-    unlocked = (
+
+def _unlocked(progress: DataFrame, choices: DataFrame) -> DataFrame:
+    """The choices whose parents a member has all `done`, each reached through its first parent."""
+    children = broadcast_if_small(choices.withColumn("first_parent", F.array_min("parents")))
+    return (
         progress.withColumn("first_parent", F.explode("done"))
-        .join(choices.withColumn("first_parent", F.array_min("parents")), "first_parent")
+        .join(children, "first_parent")
         .where(F.size(F.array_except("parents", "done")) == 0)
+        .select("learner_id", "done", "outcome_id", "masters")
     )
+
+
+def _without_prerequisites(progress: DataFrame, choices: DataFrame, limit: int) -> DataFrame:
+    """Enough of the best parentless choices to fill `limit` places, whatever a member has done."""
     best_first = F.struct((-F.col("masters")).alias("order"), "outcome_id", "masters")
     roots = choices.where("parents IS NULL").select(F.sort_array(F.collect_list(best_first)))
-    # Enough to fill all places even if the member has mastered the very best ones.
-    best_roots = F.slice(roots.scalar(), 1, F.size("done") + limit)
-    always_open = progress.withColumn("roots", best_roots).select("*", F.inline("roots"))
-    ready = (
-        unlocked.unionByName(always_open, allowMissingColumns=True)
-        .where(~F.array_contains("done", F.col("outcome_id")))
-        .select("learner_id", "outcome_id", "masters")
-    )
-    top = top_per_group(ready, ["learner_id"], [F.desc("masters"), "outcome_id"], limit)
-    return top.select("learner_id", "place", "outcome_id", "masters")
+    best = progress.withColumn("roots", F.slice(roots.scalar(), 1, F.size("done") + limit))
+    return best.select("learner_id", "done", F.inline("roots")).drop("order")

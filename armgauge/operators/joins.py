@@ -13,9 +13,22 @@ SAMPLED_SHARE = 0.001
 MAX_SPLIT_KEYS = 100_000
 ROWS_PER_SLICE = 250_000
 
+# Estimates go by compressed size, so this may be some hundred megabytes in memory.
+MAX_BROADCAST_BYTES = 16 * 1024**2
+
 _GRID_BANDS = 32
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if its estimated size allows.
+
+    A few activities carry most events, so joins on them should not shuffle. A table that is too
+    large, or of unknown size, is shuffled all the same and relies on adaptive skew handling.
+    """
+    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows to one `lookup` row per key (`inner` or `left`), splitting the busiest keys.
 

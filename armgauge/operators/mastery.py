@@ -9,15 +9,20 @@ from armgauge.operators.catalogue import (
     explode_activities,
     resolve_outcome_id,
 )
-from armgauge.operators.joins import full_grid
+from armgauge.operators.joins import broadcast_if_small, full_grid
 from armgauge.operators.learners import group_size, members
 from armgauge.operators.scores import attempts, is_pass, on_assessments
 from armgauge.terms import GROUP
 
 
+def per_outcome(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each event once for every `outcome_id` that its activity assesses."""
+    return events.join(broadcast_if_small(assessments(outcomes)), "activity_id")
+
+
 def passed_assessments(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each passing attempt, once for every `outcome_id` that its activity assesses."""
-    return attempts(logs.join(assessments(outcomes), "activity_id")).where(is_pass())
+    return attempts(per_outcome(logs, outcomes)).where(is_pass())
 
 
 def mastered_outcomes(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -27,9 +32,9 @@ def mastered_outcomes(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def credit_passes(scored: DataFrame, links: DataFrame) -> DataFrame:
     """Join each passing event to the `links` of its activity; other events stay, with nulls."""
-    return scored.withColumn("passed_activity", F.when(is_pass(), F.col("activity_id"))).join(
-        links.withColumnRenamed("activity_id", "passed_activity"), "passed_activity", "left"
-    )
+    keyed = scored.withColumn("passed_activity", F.when(is_pass(), F.col("activity_id")))
+    links = broadcast_if_small(links.withColumnRenamed("activity_id", "passed_activity"))
+    return keyed.join(links, "passed_activity", "left")
 
 
 def learner_mastery(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def outcome_mastery_by_group(
 ) -> DataFrame:
     """How many members of each group tried, and mastered, each assessed outcome."""
     tried = (
-        attempts(logs.join(assessments(outcomes), "activity_id"))
+        attempts(per_outcome(logs, outcomes))
         .groupBy("learner_id", "outcome_id")
         .agg(F.bool_or(is_pass()).alias("passed"))
         .join(members(learners), "learner_id")

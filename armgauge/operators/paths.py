@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from armgauge.operators.catalogue import explode_activities
 from armgauge.operators.events import distinct_events, with_known
-from armgauge.operators.joins import top_per_group
+from armgauge.operators.joins import broadcast_if_small, top_per_group
 from armgauge.operators.learners import members
 from armgauge.operators.scores import attempts, is_pass, on_assessments, with_score
 from armgauge.operators.timeline import Timeline
@@ -66,7 +66,7 @@ def promotion_effect(learners: DataFrame, logs: DataFrame, outcomes: DataFrame)
     """First-try success on each outcome, by whether the member had used content promoting it."""
     assessing = explode_activities(outcomes, "assesses").withColumn("assesses", F.lit(True))
     promoting = explode_activities(outcomes, "promotes").withColumn("assesses", F.lit(False))
-    links = assessing.union(promoting).distinct()
+    links = broadcast_if_small(assessing.union(promoting).distinct())
     time, assesses = F.col("event_time"), F.col("assesses")
     first_tries = (
         with_score(with_known(logs, "learner_id", "event_time").join(links, "activity_id"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from armgauge.functions.json_text import valid_score
 from armgauge.operators.catalogue import assessing_activities
 from armgauge.operators.events import with_known
+from armgauge.operators.joins import broadcast_if_small
 from armgauge.sources.schemas import conform_logs
 from armgauge.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def attempts(logs: DataFrame) -> DataFrame:
 
 def on_assessments(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The events on activities that assess some outcome."""
-    return logs.join(assessing_activities(outcomes), "activity_id", "semi")
+    return logs.join(broadcast_if_small(assessing_activities(outcomes)), "activity_id", "semi")
 
 
 def best_scores(logs: DataFrame) -> DataFrame:
@@ -65,9 +66,7 @@ def score_matrix(best: DataFrame) -> ScoreMatrix:
     """
     best = materialize(best)
     in_order = best.agg(F.sort_array(F.collect_set("activity_id")).alias("ids"))
-    activities = materialize(
-        in_order.select(F.posexplode("ids").alias("position", "activity_id"))
-    )
+    activities = materialize(in_order.select(F.posexplode("ids").alias("position", "activity_id")))
     cells = F.col("cells")
 
     def zeros(count: Column) -> Column:
@@ -80,7 +79,7 @@ def score_matrix(best: DataFrame) -> ScoreMatrix:
     tail = zeros(activities.count() - 1 - F.element_at(cells, -1)["position"])
     scores = F.concat(F.flatten(F.transform(cells, padded)), tail)
     rows = (
-        best.join(activities, "activity_id")
+        best.join(broadcast_if_small(activities), "activity_id")
         .groupBy("learner_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "best_score"))).alias("cells"))
         .select("learner_id", scores.alias("scores"))

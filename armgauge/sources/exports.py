@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.functions import csv_text
@@ -14,6 +14,7 @@ from armgauge.sources.files import (
     readable_files,
     vet_files,
 )
+from armgauge.sources.scratch import materialize
 
 
 class ExportRefused(ValueError):
@@ -41,7 +42,8 @@ def require_readable(files: DataFrame, inputs: Sequence[str]) -> None:
 def require_unique_learners(files: DataFrame) -> None:
     """Refuse if two learner records have the same non-null `_id`."""
     repeated = (
-        _learner_ids(files)
+        readable_files(of_inputs(files, "learners"))
+        .select(F.explode(_learner_ids()).alias("_id"))
         .groupBy("_id")
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
@@ -53,9 +55,9 @@ def require_unique_learners(files: DataFrame) -> None:
         raise ExportRefused(f"duplicate_id: learner {repeated.first!r}{more}")
 
 
-def _learner_ids(files: DataFrame) -> DataFrame:
-    learners = records.learner_records(readable_files(of_inputs(files, "learners")))
-    return learners.select("file_path", "_id").where(F.col("_id").isNotNull())
+def _learner_ids() -> Column:
+    """The non-null ids in a readable learner file, as text."""
+    return F.array_compact(F.from_json("content", "array<struct<_id: string>>")["_id"])
 
 
 def read_learners(files: DataFrame) -> DataFrame:
@@ -89,7 +91,19 @@ def validate_files(files: DataFrame) -> DataFrame:
     Beyond the statuses of `vet_files`, a learner file is `duplicate_id` if it holds an id that
     occurs more than once in the readable learner files of its folder.
     """
-    ids = _learner_ids(files).withColumn("folder", folder_name())
+    input_name, readable = F.col("input_name"), F.col("status") == "ok"
+    csv_rows = F.greatest(F.size(csv_text.records(F.col("content"))) - 1, F.lit(0))
+    size = F.when(input_name == "outcomes", csv_rows).otherwise(F.col("objects"))
+    vetted = materialize(
+        vet_files(files).select(
+            "file_path",
+            input_name,
+            "status",
+            F.when(readable, size).alias("records"),
+            F.when(readable & (input_name == "learners"), _learner_ids()).alias("ids"),
+        )
+    )
+    ids = vetted.select("file_path", folder_name().alias("folder"), F.explode("ids").alias("_id"))
     repeated = ids.groupBy("folder", "_id").count().where(F.col("count") > 1)
     clashing = (
         ids.distinct()
@@ -97,15 +111,10 @@ def validate_files(files: DataFrame) -> DataFrame:
         .select("file_path", F.lit("duplicate_id").alias("clash"))
         .distinct()
     )
-    csv_rows = F.greatest(F.size(csv_text.records(F.col("content"))) - 1, F.lit(0))
-    size = F.when(F.col("input_name") == "outcomes", csv_rows).otherwise(F.col("objects"))
-    vetted = vet_files(files).select(
-        "file_path", "input_name", "status", F.when(F.col("status") == "ok", size).alias("records")
-    )
     return (
         vetted.join(clashing, "file_path", "left")
         .withColumn("status", F.coalesce("clash", "status"))
-        .drop("clash")
+        .drop("clash", "ids")
     )
 
 

@@ -6,7 +6,9 @@ work: exports scale by being sharded. The rows may come from a folder or from an
 
 import re
 from collections.abc import Mapping
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +35,11 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"no files at {location}") from None
+    files = _as_text(binary)
     # Spark's scan passes over files of no bytes, but an empty upload must not go unnoticed.
-    listed = spark.createDataFrame([(uri,) for uri in binary.inputFiles()], "uri string")
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    paths = listed.select(F.regexp_replace(decoded, r"\A([\w+.-]+):///", "$1:/").alias("path"))
-    empty = paths.join(binary.select("path"), "path", "anti")
-    return _as_text(binary.unionByName(empty, allowMissingColumns=True))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(binary.inputFiles(), pa.string())}))
+    empty = listed.select(_decoded_path("uri")).join(files, "file_path", "anti")
+    return files.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
 
 
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:
@@ -50,12 +51,18 @@ def _as_text(binary: DataFrame) -> DataFrame:
     # Bytes that aren't UTF-8 give no text, which makes the file malformed.
     text = F.try_validate_utf8(F.col("content").cast("string"))
     return binary.select(
-        F.col("path").alias("file_path"),
+        # Filters on this column, unlike those on `path`, skip files without opening them.
+        _decoded_path("_metadata.file_path"),
         F.coalesce(text, F.lit("")).alias("content"),
         F.col("modificationTime").alias("delivered_at"),
     )
 
 
+def _decoded_path(uri: str) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.replace(decoded, F.lit(":///"), F.lit(":/")).alias("file_path")
+
+
 def folder_name() -> Column:
     """What precedes the last slash of `file_path`."""
     return F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
@@ -68,22 +75,34 @@ def name_inputs(files: DataFrame, patterns: Mapping[str, str] | None = None) ->
     """
     if "input_name" in files.columns:
         return files
-    name = F.substring_index("file_path", "/", -1)
-    matches = [
-        F.when(name.like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%")), input_name)
-        for input_name, pattern in {**INPUT_PATTERNS, **(patterns or {})}.items()
-    ]
+    patterns = {**INPUT_PATTERNS, **(patterns or {})}
+    matches = [F.when(_is_named(pattern), name) for name, pattern in patterns.items()]
     return files.withColumn("input_name", F.coalesce(*matches))
 
 
+def _is_named(pattern: str) -> Column:
+    like = re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%")
+    return F.substring_index("file_path", "/", -1).like(like)
+
+
 def of_inputs(files: DataFrame, *inputs: str) -> DataFrame:
     """The files that belong to one of the `inputs`."""
     return name_inputs(files).where(F.col("input_name").isin(*inputs))
 
 
-def in_folder(files: DataFrame, folder: str) -> DataFrame:
-    """The files that lie directly in `folder`; the prefix test reaches the Parquet scan."""
-    return files.where(F.col("file_path").startswith(f"{folder}/") & (folder_name() == folder))
+def in_folder(archive: DataFrame, folder: str) -> DataFrame:
+    """The input files that lie directly in `folder` of an archive table, with their `input_name`.
+
+    Each input is a branch of its own, whose path prefix reaches the Parquet scan. So reading the
+    small inputs skips the bulk of the logs.
+    """
+    branches = (
+        archive.where(F.col("file_path").startswith(f"{folder}/{pattern.partition('*')[0]}"))
+        .where((folder_name() == folder) & _is_named(pattern))
+        .withColumn("input_name", F.lit(name))
+        for name, pattern in INPUT_PATTERNS.items()
+    )
+    return reduce(DataFrame.union, branches)
 
 
 def only_first_log(files: DataFrame) -> DataFrame:

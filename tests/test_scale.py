@@ -11,7 +11,10 @@ from armgauge.operators import joins
 from armgauge.operators.timeline import Timeline
 from armgauge.plans import named_queries
 from armgauge.sources.dataset import Dataset
-from tests.builders import at, frame
+from armgauge.sources.files import read_folder
+from armgauge.sources.records import outcome_records
+from tests import golden
+from tests.builders import at, frame, write_files
 from tests.comparing import rows_of
 
 QUERIES = named_queries()
@@ -19,9 +22,9 @@ QUERIES = named_queries()
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Only the catalogue is small enough to broadcast, and Spark repairs no skew."""
+    """Spark neither broadcasts the learners nor repairs skew."""
     settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "20k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.enabled": "false",
     }
     before = {name: spark.conf.get(name) for name in settings}
@@ -108,6 +111,18 @@ def test_the_launch_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(activity_id,launch)" in plan_text(QUERIES["retention"](spark, sample_dir))
 
 
+def test_reading_one_input_of_an_archive_pushes_its_prefix_down(spark, sample_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    pushed = re.findall("PushedFilters: .*", plan_text(QUERIES["read_outcomes"](spark, sample_dir)))
+    assert len(pushed) == 1 and "StringStartsWith(file_path,export/outcomes.csv)" in pushed[0]
+
+
+def test_reading_one_input_of_a_folder_opens_no_other_file(spark, tmp_path):
+    files = read_folder(spark, write_files(tmp_path, golden.EXPORT))
+    (tmp_path / "logs_1.json").unlink()
+    assert len(rows_of(outcome_records(files))) == 5
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_splits_busy_keys_and_loses_nothing(spark, as_on_a_cluster, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 500)
