@@ -16,6 +16,8 @@ ROWS_PER_SLICE = 250_000
 # Estimates go by compressed size, so this may be some hundred megabytes in memory.
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
+MAX_LISTED_VALUES = 1_000
+
 _GRID_BANDS = 32
 
 
@@ -58,6 +60,17 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return dealt.join(repeated, [key, "slice_no"], how).drop("slice_no")
 
 
+def possibly_among(column: str, values: DataFrame) -> Column:
+    """A filter that reaches the scan and keeps at least the rows whose `column` is in `values`.
+
+    `values` has one column without nulls. If they are too many to list, every row is kept.
+    """
+    listed = values.distinct().limit(MAX_LISTED_VALUES + 1).collect()
+    if len(listed) > MAX_LISTED_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([value for (value,) in listed])
+
+
 def full_grid(groups: DataFrame, items: DataFrame) -> DataFrame:
     """The frame of a report that shows every item for every group, also where nothing happened.
 

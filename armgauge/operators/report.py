@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armgauge.functions.columns import conform_columns
 from armgauge.functions.labels import display_label
 from armgauge.operators.catalogue import explode_activities
 from armgauge.operators.events import with_known
@@ -38,18 +39,23 @@ def _credited_events(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     return credited.withColumn("counts", F.coalesce("nth", F.lit(0)) == 0)
 
 
-def _tally_columns() -> list[Column]:
+def _tally_columns(launch: str = LAUNCH, click: str = CLICK) -> list[Column]:
     counts, activity = F.col("counts"), F.col("activity_id")
     return [
         F.count_if(counts).alias("events"),
-        F.count_if(counts & (activity == LAUNCH)).alias("launches"),
-        F.count_if(counts & (activity == CLICK)).alias("clicks"),
+        F.count_if(counts & (activity == launch)).alias("launches"),
+        F.count_if(counts & (activity == click)).alias("clicks"),
         F.count_if(counts & activity.isNotNull() & F.col("score").isNotNull()).alias("attempts"),
     ]
 
 
 def learner_tallies(
-    logs: DataFrame, outcomes: DataFrame, by: Sequence[str] = (), summed: Sequence[str] = ()
+    logs: DataFrame,
+    outcomes: DataFrame,
+    by: Sequence[str] = (),
+    summed: Sequence[str] = (),
+    launch: str = LAUNCH,
+    click: str = CLICK,
 ) -> DataFrame:
     """Count events per learner and the outcome they master, which is null for most.
 
@@ -57,7 +63,7 @@ def learner_tallies(
     """
     sums = [F.sum(F.when(F.col("counts"), F.col(name))).alias(name) for name in summed]
     grouped = _credited_events(logs, outcomes).groupBy("learner_id", "outcome_id", *by)
-    return grouped.agg(*_tally_columns(), *sums)
+    return grouped.agg(*_tally_columns(launch, click), *sums)
 
 
 def running_totals(events: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -119,9 +125,23 @@ def report_from_totals(learners: DataFrame, totals: DataFrame) -> DataFrame:
     return with_totals(members(learners), totals).groupBy(GROUP).agg(*report_columns())
 
 
-def metrics_report(learners: DataFrame, logs: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per group, in no particular order. Events of non-members count nowhere."""
-    return report_from_totals(learners, learner_totals(learner_tallies(logs, outcomes)))
+def metrics_report(
+    learners: DataFrame,
+    logs: DataFrame,
+    outcomes: DataFrame,
+    group: str = GROUP,
+    launch: str = LAUNCH,
+    click: str = CLICK,
+) -> DataFrame:
+    """One row per group, in no particular order. Events of non-members count nowhere.
+
+    For another experiment, name its learner column as `group`, and its events as `launch` and
+    `click`.
+    """
+    if group != GROUP:
+        learners = conform_columns(learners, required=[group]).withColumn(GROUP, F.col(group))
+    totals = learner_totals(learner_tallies(logs, outcomes, launch=launch, click=click))
+    return report_from_totals(learners, totals).withColumnRenamed(GROUP, group)
 
 
 def combine_metrics(sizes: DataFrame, *metrics: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Overwriting a Parquet folder destroys the old rows before the new ones exist, an
 table that it writes. Here every change goes to a new numbered folder, a commit, which counts
 once Spark has marked it complete:
 
-    group_metrics/00000007-replace-
+    group_metrics/00000007-replace
     untimely_events/00000012-append-batch11
 
 A table has one writer at a time. A writer clears away its own superseded commits and leaves
@@ -26,7 +26,7 @@ from armgauge.sources.storage import Folder, OwnedFolder
 # A keyed table is rewritten in one piece once reading it takes this many commits.
 MAX_LIVE_COMMITS = 16
 
-_COMMIT_NAME = re.compile(r"([0-9]{8})-(replace|append|upsert)-([\w.-]*)")
+_COMMIT_NAME = re.compile(r"([0-9]{8})-(replace|append|upsert)-?([\w.-]*)")
 _REMOVED = "_removed"
 
 
@@ -40,7 +40,7 @@ class Commit(NamedTuple):
     @property
     def name(self) -> str:
         """The name of the commit's folder."""
-        return f"{self.number:08d}-{self.kind}-{self.label}"
+        return "-".join(filter(None, [f"{self.number:08d}", self.kind, self.label]))
 
 
 class Table:

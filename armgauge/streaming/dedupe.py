@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from armgauge.functions.times import DAY, time_slot
 from armgauge.operators.events import distinct_events
+from armgauge.operators.joins import possibly_among
 from armgauge.sources.schemas import EVENTS
 from armgauge.sources.warehouse import Table, Warehouse
 from armgauge.streaming.running import batch_label, start
@@ -36,16 +37,11 @@ def dedupe_logs(
     table = _clean_table(warehouse)
     day = F.coalesce(time_slot("event_time", DAY), F.lit(_NO_DAY))
 
-    def possible_copies(batch: DataFrame) -> DataFrame:
-        """Copies share their day and number, so the scan can skip most stored rows."""
-        days, low, high = batch.agg(F.collect_set(day), F.min("log_id"), F.max("log_id")).first()
-        in_range = F.col("log_id").isNull() | F.col("log_id").between(low, high)
-        return table.read().where(F.col("day").isin(days) & in_range)
-
     def add_new(batch: DataFrame, batch_id: int) -> None:
         new = distinct_events(batch)
         if table.exists():
-            stored = possible_copies(batch)
+            # Copies share their day, so the scan skips the stored events of other days.
+            stored = table.read().where(possibly_among("day", batch.select(day)))
             new = new.join(stored, [new[c].eqNullSafe(stored[c]) for c in EVENT_IDENTITY], "anti")
         in_day_order = new.withColumn("day", day).sortWithinPartitions("day")
         table.append(in_day_order, batch_label(warehouse, batch_id))

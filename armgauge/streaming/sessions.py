@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from armgauge.functions.times import DAY, utc_date
+from armgauge.functions.times import utc_date
+from armgauge.operators.joins import possibly_among
 from armgauge.operators.learners import members
 from armgauge.operators.sessions import daily_sessions, event_spans, merge_spans
 from armgauge.sources.warehouse import Table, Warehouse
@@ -52,7 +53,7 @@ def track_sessions(
             spans = spans.unionByName(nearby.drop("day", "nights"))
         merged = _with_days(merge_spans(spans, GROUP).drop("session_no"))
         changed = sessions.upsert(merged, batch_label(warehouse, batch_id), removed=nearby)
-        touched = F.col("day").isin(changed.agg(F.collect_set("day")).first()[0])
+        touched = possibly_among("day", changed.select("day"))
         recomputed = daily_sessions(sessions.read().where(touched))
         daily.upsert(recomputed, removed=daily.read().where(touched))
 
@@ -72,7 +73,7 @@ def _nearby_sessions(stored: DataFrame, events: DataFrame) -> DataFrame:
     Unless it spans several nights, such a session starts at most two days before an event's day,
     and at most one day after it.
     """
-    days = events.agg(F.collect_set(utc_date("event_time"))).first()[0]
-    around = sorted({day + offset * DAY for day in days for offset in (-2, -1, 0, 1)})
-    candidates = stored.where(F.col("day").isin(around) | (F.col("nights") > 1))
+    days = events.select(utc_date("event_time").alias("day")).distinct()
+    around = days.select(F.explode(F.sequence(F.date_sub("day", 2), F.date_add("day", 1))))
+    candidates = stored.where(possibly_among("day", around) | (F.col("nights") > 1))
     return candidates.join(events.select("learner_id").distinct(), "learner_id", "semi")

@@ -1,8 +1,11 @@
 """The arm report and its parts, against results worked out by hand."""
 
 import json
+from statistics import fmean
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from armgauge.functions.columns import MissingColumnError
@@ -74,6 +77,65 @@ def test_doubling_the_log_doubles_only_the_counting_metrics(inputs):
     assert_same_rows(rows_of(doubled), expected)
 
 
+def brute_force_report(groups: dict, log: list[tuple], links: list[tuple]) -> list[tuple]:
+    def mean(counts: list[int]) -> float:
+        return fmean(counts) if counts else 0.0
+
+    def mastered(history: list[tuple]) -> int:
+        passed = {activity for activity, score in history if score}
+        return len({outcome for outcome, activity in links if activity in passed})
+
+    report = []
+    for label in set(groups.values()) - {None}:
+        histories = [[e[1:] for e in log if e[0] == who] for who in groups if groups[who] == label]
+        used = [[activity for activity, _ in history] for history in histories]
+        figures = (
+            mean([names.count("launch") for names in used if "launch" in names]),
+            mean([len(names) for names in used if names]),
+            mean([names.count(golden.CLICK) for names in used]),
+            mean([mastered(h) for h in histories if any(None not in event for event in h)]),
+        )
+        report.append((label, len(histories), *figures))
+    return report
+
+
+quizzes = st.sampled_from(["q1", "q2", "q3"])
+log_rows = st.tuples(
+    st.sampled_from([*"abcde", "ghost", None]),
+    quizzes | st.sampled_from(["launch", golden.CLICK, None]),
+    st.sampled_from([None, 0, 1]),
+)
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(
+    groups=st.fixed_dictionaries(dict.fromkeys("abcdef", st.sampled_from(["cf", "CF", None]))),
+    log=st.lists(log_rows, min_size=30, max_size=60),
+    links=st.lists(st.tuples(st.sampled_from("xyz"), quizzes), min_size=3, max_size=8),
+)
+def test_report_equals_brute_force(spark, groups, log, links):
+    computed = metrics_report(
+        frame(spark, f"_id string, {GROUP} string", groups.items()),
+        frame(spark, "learner_id string, activity_id string, value int", log),
+        frame(spark, "OutcomeID string, Assesses string", links),
+    )
+    assert_same_rows(rows_of(computed), brute_force_report(groups, log, links))
+
+
+def test_another_experiment_may_use_other_names(inputs):
+    learners, logs, outcomes = inputs
+    renamed = metrics_report(
+        learners.withColumnRenamed(GROUP, "layout"),
+        logs.replace({"launch": "open", golden.CLICK: "tap"}),
+        outcomes,
+        group="layout",
+        launch="open",
+        click="tap",
+    )
+    assert renamed.columns[0] == "layout"
+    assert_same_rows(rows_of(renamed), golden.REPORT)
+
+
 def test_variant_columns_give_the_same_report(inputs):
     learners, logs, outcomes = inputs
     learners = learners.withColumn("selected", F.parse_json("selected"))

@@ -123,6 +123,20 @@ def test_reading_one_input_of_a_folder_opens_no_other_file(spark, tmp_path):
     assert len(rows_of(outcome_records(files))) == 5
 
 
+def test_a_lookup_beyond_the_limit_is_shuffled(spark, sample_dir, as_on_a_cluster, monkeypatch):
+    broadcast = QUERIES["mastery_rate"](spark, sample_dir)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    shuffled = QUERIES["mastery_rate"](spark, sample_dir)
+    assert "Broadcast" in plan_text(broadcast) and "Broadcast" not in plan_text(shuffled)
+    assert rows_of(shuffled) == rows_of(broadcast)
+
+
+def test_too_many_values_to_list_filter_nothing_out(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 3)
+    filters = [joins.possibly_among("id", spark.range(values)) for values in (0, 3, 4)]
+    assert [spark.range(9).where(kept).count() for kept in filters] == [0, 3, 9]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_splits_busy_keys_and_loses_nothing(spark, as_on_a_cluster, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 500)
