@@ -2,8 +2,12 @@
 
 A learner of ability a passes an activity of difficulty d with chance 1 / (1 + exp(d - a)), and
 both have a standard normal prior. Given the difficulties, each learner's ability is a problem of
-its own. So every pass solves the abilities where the data lies and sums up a Newton step for the
-difficulties, the model's only shared state: one number per assessing activity in the catalogue.
+its own, over at most one result per assessing activity. So every pass solves the abilities where
+the results lie, and sums up three terms per activity for a Newton step on the difficulties:
+
+- the loss's `gradient` in the difficulty,
+- its `curvature` while the abilities stay as they are,
+- its `stiffness`: how the gradient changes if all difficulties rise and the abilities follow.
 """
 
 from collections.abc import Iterator
@@ -11,17 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armgauge.operators.joins import broadcast_if_small
 from armgauge.sources.scratch import materialize
 
 # The fit ends once no difficulty is estimated to be further than this from the optimum.
 TOLERANCE = 0.01
 MAX_PASSES = 200
-# The difficulties are sent to every task, which takes some tens of megabytes at this number.
-MAX_ACTIVITIES = 1_000_000
 
 
 class DifficultyModel(NamedTuple):
@@ -33,67 +35,57 @@ class DifficultyModel(NamedTuple):
 
 def fit_difficulties(results: DataFrame) -> DifficultyModel:
     """Fit the model to one row `(learner_id, activity_id, passed)` per learner and activity."""
-    answers = F.collect_list(F.struct("activity_id", "passed")).alias("answers")
-    learners = materialize(results.groupBy("learner_id").agg(answers))
-    activities = (
-        learners.select(F.inline("answers"))
-        .groupBy("activity_id")
-        .agg(F.count("*").alias("learners"), F.sum("passed").alias("passed"))
-        .limit(MAX_ACTIVITIES + 1)
-        .toArrow()
-        .sort_by("activity_id")
-    )
-    if len(activities) > MAX_ACTIVITIES:
-        raise ValueError(f"cannot fit more than {MAX_ACTIVITIES} assessing activities at once")
-    names = activities["activity_id"].to_pylist()
-    passed, tried = activities["passed"].to_numpy(), activities["learners"].to_numpy()
-    difficulty = np.log((tried - passed + 2) / (passed + 2))
-    for _ in range(MAX_PASSES):
-        gradient, curvature, stiffness = _derivatives(learners, names, difficulty)
-        if np.all(np.abs(gradient) <= TOLERANCE * stiffness):
-            fitted = activities.append_column("difficulty", pa.array(difficulty, pa.float64()))
-            abilities = _solve_abilities(learners, names, difficulty, per_learner=True)
-            return DifficultyModel(results.sparkSession.createDataFrame(fitted), abilities)
-        difficulty = difficulty - np.clip(_newton_step(gradient, curvature, stiffness), -1, 1)
+    results = materialize(results.select("learner_id", "activity_id", "passed"))
+    # Cached in this partitioning, the results are not shuffled again in every pass.
+    by_learner = results.repartition("learner_id").persist()
+    log_odds = F.log((F.count("*") - F.sum("passed") + 2) / (F.sum("passed") + 2))
+    estimate = materialize(results.groupBy("activity_id").agg(log_odds.alias("difficulty")))
+    gradient, curvature, stiffness = map(F.col, ("gradient", "curvature", "stiffness"))
+    slack = 1 - stiffness / curvature
+    try:
+        for _ in range(MAX_PASSES):
+            terms = materialize(_newton_terms(by_learner, estimate))
+            error, shift = terms.agg(
+                F.max(F.abs(gradient) / stiffness),
+                F.sum(slack * gradient) / F.sum(slack * stiffness),
+            ).first()
+            if error is None or error <= TOLERANCE:
+                fitted = terms.select("activity_id", "learners", "passed", "difficulty")
+                return DifficultyModel(fitted, _solve_abilities(results, fitted, per_learner=True))
+            # The diagonal of the Hessian, corrected for a joint shift of all difficulties.
+            step = F.greatest(F.lit(-1), F.least(F.lit(1), gradient / curvature + slack * shift))
+            estimate = terms.withColumn("difficulty", F.col("difficulty") - step)
+    finally:
+        by_learner.unpersist()
     raise RuntimeError(f"the difficulties did not settle in {MAX_PASSES} passes")
 
 
-def _derivatives(learners: DataFrame, names: list[str], difficulty: np.ndarray) -> list[np.ndarray]:
-    """The loss's gradient and curvature in each difficulty, and its `stiffness`.
-
-    Stiffness is how the gradient changes when all difficulties rise and the abilities follow.
-    """
-    terms = ("gradient", "curvature", "stiffness")
-    sums = (
-        _solve_abilities(learners.select("answers"), names, difficulty, per_learner=False)
-        .groupBy("activity")
-        .agg(*(F.sum(term).alias(term) for term in terms))
-        .toArrow()
-        .sort_by("activity")
+def _newton_terms(results: DataFrame, estimate: DataFrame) -> DataFrame:
+    return (
+        _solve_abilities(results, estimate, per_learner=False)
+        .groupBy("activity_id", "difficulty")
+        .agg(
+            F.sum("learners").cast("long").alias("learners"),
+            F.sum("passed").cast("long").alias("passed"),
+            (F.sum("gradient") + F.col("difficulty")).alias("gradient"),
+            (F.sum("curvature") + 1).alias("curvature"),
+            (F.sum("stiffness") + 1).alias("stiffness"),
+        )
     )
-    return [sums[term].to_numpy() + prior for term, prior in zip(terms, (difficulty, 1, 1))]
-
-
-def _newton_step(gradient: np.ndarray, curvature: np.ndarray, stiffness: np.ndarray) -> np.ndarray:
-    """Solve with the diagonal of the Hessian, corrected for a joint shift of all difficulties."""
-    slack = 1 - stiffness / curvature
-    return gradient / curvature + slack * (slack @ gradient) / (slack @ stiffness)
 
 
-def _solve_abilities(
-    learners: DataFrame, names: list[str], difficulty: np.ndarray, per_learner: bool
-) -> DataFrame:
-    """The best abilities for these difficulties, or else the per-activity sums that they imply."""
+def _solve_abilities(results: DataFrame, estimate: DataFrame, per_learner: bool) -> DataFrame:
+    """The best abilities for the estimated difficulties, or else the terms that they imply."""
+    term_names = ("learners", "passed", "gradient", "curvature", "stiffness")
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            answers = batch["answers"].flatten()
+            names, passed, difficulty = batch["answers"].flatten().flatten()
+            passed, difficulty = passed.to_numpy(), difficulty.to_numpy()
             learner = np.repeat(np.arange(len(batch)), batch["answers"].value_lengths().to_numpy())
-            activity = pc.index_in(answers.field("activity_id"), pa.array(names)).to_numpy()
-            passed = answers.field("passed").to_numpy()
             ability, step = np.zeros(len(batch)), np.ones(1)
             while np.abs(step).max() > 1e-7:
-                chance = 1 / (1 + np.exp(difficulty[activity] - ability[learner]))
+                chance = 1 / (1 + np.exp(difficulty - ability[learner]))
                 weight = chance * (1 - chance)
                 information = 1 + np.bincount(learner, weight)
                 step = (ability + np.bincount(learner, chance - passed)) / information
@@ -101,16 +93,22 @@ def _solve_abilities(
             if per_learner:
                 yield pa.record_batch({"learner_id": batch["learner_id"], "ability": ability})
                 continue
-            terms = {
-                "gradient": passed - chance,
-                "curvature": weight,
-                "stiffness": weight / information[learner],
-            }
-            sums = {name: np.bincount(activity, term, len(names)) for name, term in terms.items()}
-            yield pa.record_batch({"activity": np.arange(len(names)), **sums})
-
+            activity = names.dictionary_encode().indices.to_numpy()
+            first = np.unique(activity, return_index=True)[1]
+            stiffness = weight / information[learner]
+            terms = (np.ones(len(passed)), passed, passed - chance, weight, stiffness)
+            sums = {name: np.bincount(activity, term) for name, term in zip(term_names, terms)}
+            yield pa.record_batch(
+                {"activity_id": names.take(first), "difficulty": difficulty[first], **sums}
+            )
+
+    difficulties = broadcast_if_small(estimate.select("activity_id", "difficulty"))
+    learners = (
+        results.join(difficulties, "activity_id")
+        .groupBy("learner_id")
+        .agg(F.collect_list(F.struct("activity_id", "passed", "difficulty")).alias("answers"))
+    )
     if per_learner:
         return learners.mapInArrow(solve, "learner_id string, ability double")
-    return learners.mapInArrow(
-        solve, "activity bigint, gradient double, curvature double, stiffness double"
-    )
+    sums_schema = ", ".join(f"{name} double" for name in ("difficulty", *term_names))
+    return learners.select("answers").mapInArrow(solve, f"activity_id string, {sums_schema}")

@@ -1,8 +1,8 @@
-"""Bayesian knowledge tracing (Corbett and Anderson, 1994) with parameters fitted per outcome.
+"""Bayesian knowledge tracing (Corbett and Anderson, 1994), fitted per outcome and learner level.
 
 A learner knows an outcome from the start with chance `prior`, or learns it after each attempt
 with chance `learn`. Without knowing it they pass with chance `guess`; knowing it they fail with
-chance `slip`.
+chance `slip`. Most histories are short, so the learner's *level* on other outcomes picks the rates.
 
 The textbook filter walks through a learner's attempts one by one, which a shared account with a
 huge history rules out. Nothing is ever forgotten, though, so the only unknown is the attempt at
@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from armgauge.models.evaluation import split_of
 from armgauge.operators.joins import broadcast_if_small, spread_by
 from armgauge.operators.mastery import per_outcome
 from armgauge.operators.scores import attempts, is_pass, on_assessments
@@ -29,21 +30,24 @@ DEFAULTS_WEIGHT = 5
 # Beyond this a guess or a slip would be the rule, and "knowing" would lose its meaning.
 MAX_ERROR_RATE = 0.4
 TOLERANCE = 1e-5
+LEVELS = 4
 
 # For the fit, histories are cut into blocks of this many answers and equal blocks are counted
-# together, which leaves an outcome fewer than 2 ** (BLOCK_LENGTH + 2) rows.
+# together, which leaves an outcome and level fewer than 2 ** (BLOCK_LENGTH + 2) rows.
 BLOCK_LENGTH = 12
 
 _HISTORY = ["learner_id", "outcome_id"]
+_RATES_KEY = ["outcome_id", "level"]
 # Odds beyond exp(this) are certainty in double precision.
 _MAX_LOG_ODDS = 300
 
 
 class KnowledgeModel(NamedTuple):
-    """What each learner is likely to know, and each outcome's fitted parameters."""
+    """What each learner is likely to know, the fitted rates, and held-out quality."""
 
     knowledge: DataFrame
     parameters: DataFrame
+    quality: DataFrame
 
 
 def answer_histories(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -59,19 +63,65 @@ def answer_histories(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
         .select(*_HISTORY, "at", "log_id", "passed")
     )
     timeline = Timeline(_HISTORY, "at", ["log_id", "passed"])
-    counted = timeline.with_running_sums(answers, tries=F.lit(1), passes=F.col("passed"))
-    return counted.drop("at", "log_id")
+    counts = {"tries": F.lit(1), "passes": F.col("passed")}
+    return timeline.with_running_sums(answers, counts, _levels(answers)).drop("at", "log_id")
+
+
+def _levels(answers: DataFrame) -> DataFrame:
+    """Each history's `level`, by the share of the learner's other outcomes passed at first try."""
+    learner = Window.partitionBy("learner_id")
+    first = F.min(F.struct("at", "log_id", "passed"))["passed"].alias("passed")
+    # The history's own outcome counts as half a pass, which keeps the share below 1.
+    share = (F.sum("passed").over(learner) - F.col("passed") + 0.5) / F.count("*").over(learner)
+    level = F.floor(share * LEVELS).cast("int").alias("level")
+    return answers.groupBy(_HISTORY).agg(first).select(*_HISTORY, level)
 
 
 def trace_knowledge(histories: DataFrame) -> KnowledgeModel:
-    """Fit the parameters to `answer_histories`, and apply them to every learner's whole history."""
+    """Fit the parameters to `answer_histories`, and apply them to every learner's whole history.
+
+    The last answer of each test learner's longer histories is kept out of the fit, to measure it.
+    """
     histories = materialize(histories)
-    parameters = materialize(fit_parameters(histories))
-    return KnowledgeModel(estimate_knowledge(histories, parameters), parameters)
+    tested = (split_of("learner_id") == "test") & (F.col("tries_total") > 1)
+    is_last = F.col("tries_before") == F.col("tries_total") - 1
+    parameters = materialize(fit_parameters(histories.where(~(tested & is_last))))
+    knowledge = materialize(estimate_knowledge(histories, parameters))
+    quality = _quality(knowledge, parameters)
+    return KnowledgeModel(knowledge.drop("passed_last"), parameters, quality)
+
+
+def _quality(knowledge: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Mean squared errors on the held-out answers: of the model, and of the one-pass rule.
+
+    The rule is given its best case, the true pass shares of those who had and hadn't passed before.
+    """
+    learn, guess, slip, answer = map(F.col, ("learn", "guess", "slip", "passed_last"))
+    # Taking the last chance to learn and the last answer back out gives the belief before them.
+    unaware = (1 - F.col("p_known")) / (1 - learn)
+    for_unaware = unaware / F.when(answer == 1, guess).otherwise(1 - guess)
+    for_known = (1 - unaware) / F.when(answer == 1, 1 - slip).otherwise(slip)
+    predicted = (for_known * (1 - slip) + for_unaware * guess) / (for_known + for_unaware)
+    answers = F.col("answers")
+    return (
+        knowledge.where((split_of("learner_id") == "test") & (F.col("attempts") > 1))
+        .join(broadcast_if_small(parameters), _RATES_KEY)
+        .groupBy(F.col("passes") > answer)
+        .agg(
+            F.count("*").alias("answers"),
+            F.avg((predicted - answer) ** 2).alias("model"),
+            F.var_pop(answer).alias("rule"),
+        )
+        .agg(
+            F.coalesce(F.sum(answers), F.lit(0)).alias("held_out"),
+            (F.sum(answers * F.col("model")) / F.sum(answers)).alias("mean_squared_error"),
+            (F.sum(answers * F.col("rule")) / F.sum(answers)).alias("one_pass_mean_squared_error"),
+        )
+    )
 
 
 def fit_parameters(histories: DataFrame) -> DataFrame:
-    """Each outcome's parameters, by expectation-maximisation over the blocks of all histories.
+    """The rates per outcome and level, by expectation-maximisation over all histories' blocks.
 
     The blocks after a history's first start from a prior of their own. Together they weigh as
     much as one block, so that a shared account has no more say than any other learner.
@@ -106,20 +156,22 @@ def fit_parameters(histories: DataFrame) -> DataFrame:
             seen = np.tensordot(hits, belief) + DEFAULTS_WEIGHT * default
             possible = np.tensordot(chances, belief) + DEFAULTS_WEIGHT
             rate, before = np.minimum(seen / possible, ceiling), rate
-        return pd.DataFrame([(blocks["outcome_id"].iloc[0], *rate[: len(DEFAULTS)])])
+        return pd.DataFrame([(*blocks[_RATES_KEY].iloc[0], *rate[: len(DEFAULTS)])])
 
     position = F.col("tries_before")
     bit = F.col("passed") * F.pow(2, position % BLOCK_LENGTH).cast("long")
     opens = F.col("block") == 0
     later_blocks = F.ceil(F.col("tries_total") / BLOCK_LENGTH) - 1
+    block = F.floor(position / BLOCK_LENGTH).alias("block")
+    rate_columns = ", ".join(f"{name} double" for name in DEFAULTS)
     return (
-        histories.groupBy(*_HISTORY, "tries_total", F.floor(position / BLOCK_LENGTH).alias("block"))
+        histories.groupBy(*_HISTORY, "level", "tries_total", block)
         .agg(F.count("*").alias("length"), F.sum(bit).alias("bits"))
-        .groupBy("outcome_id", opens.alias("opens"), "length", "bits")
+        .groupBy(*_RATES_KEY, opens.alias("opens"), "length", "bits")
         .agg(F.sum(F.when(opens, 1).otherwise(1 / later_blocks)).alias("weight"))
-        .transform(spread_by, "outcome_id")
-        .groupBy("outcome_id")
-        .applyInPandas(fit, "outcome_id string, " + ", ".join(f"{n} double" for n in DEFAULTS))
+        .transform(spread_by, *_RATES_KEY)
+        .groupBy(_RATES_KEY)
+        .applyInPandas(fit, f"outcome_id string, level int, {rate_columns}")
     )
 
 
@@ -144,12 +196,13 @@ def estimate_knowledge(histories: DataFrame, parameters: DataFrame) -> DataFrame
     from_here = evidence(F.col("tries_total") - tries_before, F.col("passes_total") - passes_before)
     known = F.col("p_known")
     return (
-        histories.join(broadcast_if_small(parameters), "outcome_id")
-        .groupBy(*_HISTORY, learn, guess, slip)
+        histories.join(broadcast_if_small(parameters), _RATES_KEY)
+        .groupBy(*_HISTORY, "level", learn, guess, slip)
         .agg(
             F.count("*").alias("attempts"),
             F.sum("passed").alias("passes"),
             (F.max("passed") > 0).alias("mastered"),
+            F.max_by("passed", tries_before).alias("passed_last"),
             (1 - (1 - learn) / (1 + F.sum(onset * from_here))).alias("p_known"),
         )
         .withColumn("p_next_pass", known * (1 - slip) + (1 - known) * guess)

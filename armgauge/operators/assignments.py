@@ -40,7 +40,8 @@ def assignment_history(learners: DataFrame, updates: DataFrame) -> DataFrame:
         .where(~F.col("state.arm").eqNullSafe(F.col("earlier.arm")))
         .select("learner_id", "at", "state.arm")
     )
-    numbered = timeline.with_running_sums(changes, periods=F.col("arm").isNotNull().cast("int"))
+    opens_period = F.col("arm").isNotNull().cast("int")
+    numbered = timeline.with_running_sums(changes, {"periods": opens_period})
     periods = timeline.reversed().with_previous(materialize(numbered), "at", "valid_to")
     return with_known(periods, "arm").select(
         F.col("learner_id").alias("_id"),

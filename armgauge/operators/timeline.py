@@ -5,7 +5,7 @@ chunks of time. The window runs within each chunk, a second window runs over one
 chunk, and what it carries over from the earlier chunks is joined back. The rows are shuffled once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -16,7 +16,6 @@ from armgauge.functions.times import time_slot
 
 CHUNK_WIDTH = timedelta(minutes=15)
 
-_EARLIER = (Window.unboundedPreceding, -1)
 # Rows without a time come before all others.
 _UNDATED_CHUNK = -(2**63)
 
@@ -28,7 +27,11 @@ def chunk_of(time: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Timeline:
-    """An order of rows: per `keys`, by the timestamp `time` and then by `ties`."""
+    """An order of rows: per `keys`, by the timestamp `time` and then by `ties`.
+
+    Both methods take a table `per_key` with one row per key. It is inner-joined to the chunk
+    summaries, which gives the rows its columns without a join of their own.
+    """
 
     keys: Sequence[str]
     time: str
@@ -42,10 +45,7 @@ class Timeline:
     def with_previous(
         self, rows: DataFrame, column: str, name: str, per_key: DataFrame | None = None
     ) -> DataFrame:
-        """Add `name`: the non-null `column` of the row before, or null for a key's first row.
-
-        `per_key`, with one row per key, is inner-joined on the way at the cost of a small join.
-        """
+        """Add `name`: the non-null `column` of the row before, or null for a key's first row."""
         chunked = self._chunked(rows).repartition(*self._chunk_keys)
         pick_last = F.min_by if self.backwards else F.max_by
         closing = pick_last(column, F.struct(self.time, *self.ties)).alias("closing")
@@ -54,20 +54,18 @@ class Timeline:
             .agg(closing)
             .select(*self._chunk_keys, F.lag("closing").over(self._across).alias("carried"))
         )
-        if per_key is not None:
-            carried = carried.join(per_key, list(self.keys))
-        return (
-            chunked.withColumn(name, F.lag(column).over(self._within))
-            .join(carried, self._chunk_keys)
-            .withColumn(name, F.coalesce(name, "carried"))
-            .drop("chunk", "carried")
-        )
+        local = chunked.withColumn("local", F.lag(column).over(self._within))
+        return self._stitched(local, carried, per_key, {name: F.coalesce("local", "carried")})
 
-    def with_running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
+    def with_running_sums(
+        self, rows: DataFrame, values: Mapping[str, Column], per_key: DataFrame | None = None
+    ) -> DataFrame:
         """For each value add `<name>_before`, its sum over the earlier rows, and `<name>_total`."""
 
-        def sum_before(value: Column | str, window: WindowSpec) -> Column:
-            return F.coalesce(F.sum(value).over(window.rowsBetween(*_EARLIER)), F.lit(0))
+        def sums_before(summands: Mapping[str, Column], window: WindowSpec) -> Column:
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            sums = {name: F.sum(value).over(earlier) for name, value in summands.items()}
+            return F.struct(*(F.coalesce(sums[name], F.lit(0)).alias(name) for name in sums))
 
         chunked = self._chunked(rows)
         whole_key = self._across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -76,18 +74,25 @@ class Timeline:
             .agg(*(F.sum(value).alias(name) for name, value in values.items()))
             .select(
                 *self._chunk_keys,
-                F.struct(*(sum_before(n, self._across).alias(n) for n in values)).alias("carried"),
+                sums_before({name: F.col(name) for name in values}, self._across).alias("carried"),
                 *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in values),
             )
         )
-        local = F.struct(*(sum_before(v, self._within).alias(n) for n, v in values.items()))
+        local = chunked.withColumn("local", sums_before(values, self._within))
         before = {f"{n}_before": F.col("carried")[n] + F.col("local")[n] for n in values}
-        return (
-            chunked.withColumn("local", local)
-            .join(carried, self._chunk_keys)
-            .withColumns(before)
-            .drop("chunk", "carried", "local")
-        )
+        return self._stitched(local, carried, per_key, before)
+
+    def _stitched(
+        self,
+        local: DataFrame,
+        carried: DataFrame,
+        per_key: DataFrame | None,
+        results: Mapping[str, Column],
+    ) -> DataFrame:
+        if per_key is not None:
+            carried = carried.join(per_key, list(self.keys))
+        joined = local.join(carried, self._chunk_keys)
+        return joined.withColumns(results).drop("chunk", "carried", "local")
 
     @property
     def _chunk_keys(self) -> list[str]:

@@ -71,10 +71,14 @@ def item_difficulty_model(
 def knowledge_tracing(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """How likely each learner knows each outcome; parameters go to `knowledge_parameters`."""
-    data = Dataset(spark, data_dir)
+    """How likely each learner is to know each outcome, allowing for guesses and slips.
+
+    The fit goes to `knowledge_parameters`, and its held-out error to `knowledge_quality`.
+    """
+    data, tables = Dataset(spark, data_dir), Warehouse(spark, warehouse)
     model = knowledge.trace_knowledge(knowledge.answer_histories(data.logs, data.outcomes))
-    Warehouse(spark, warehouse).table("knowledge_parameters").replace(model.parameters)
+    tables.table("knowledge_parameters").replace(model.parameters)
+    tables.table("knowledge_quality").replace(model.quality)
     return model.knowledge
 
 

@@ -221,13 +221,15 @@ def test_knowledge_tracing_recovers_planted_rates_and_equals_the_filter(spark):
     answers = knowledge.answer_histories(frame(spark, schemas.LOGS, logs), outcomes)
     model = knowledge.trace_knowledge(answers)
 
-    _, prior, learn, guess, slip = model.parameters.first()
+    [(_, _, prior, learn, guess, slip)] = model.parameters.collect()
     assert [prior, learn, guess, slip] == pytest.approx(list(planted.values()), abs=0.03)
     estimates = rows_of(model.knowledge)
     assert [row[0] for row in estimates] == sorted(histories)
-    for who, _, attempts, passes, mastered, p_known, p_next_pass in estimates:
+    last_errors = {}
+    for who, _, _, attempts, passes, mastered, p_known, p_next_pass in estimates:
         known = prior
         for passed in histories[who]:
+            last_errors[who] = (known * (1 - slip) + (1 - known) * guess - passed) ** 2
             if_known, if_not = (1 - slip, guess) if passed else (slip, 1 - guess)
             known = known * if_known / (known * if_known + (1 - known) * if_not)
             known = min(known + (1 - known) * learn, 1 - 1e-12)
@@ -236,6 +238,17 @@ def test_knowledge_tracing_recovers_planted_rates_and_equals_the_filter(spark):
         assert p_known == pytest.approx(known, abs=1e-6)
         assert p_next_pass == pytest.approx(known * (1 - slip) + (1 - known) * guess, abs=1e-6)
 
+    tested = [e for who, e in last_errors.items() if who[-1] in "0123" and len(histories[who]) > 1]
+    held_out, error, one_pass_error = model.quality.first()
+    assert (held_out, error) == (len(tested), pytest.approx(np.mean(tested)))
+    assert error < one_pass_error
+
+
+def test_knowledge_tracing_predicts_better_than_the_one_pass_rule(spark, data_root, warehouse):
+    models.knowledge_tracing(spark, str(data_root / "sf0.1"), warehouse.location)
+    quality = warehouse.table("knowledge_quality").read().first()
+    assert quality.mean_squared_error < quality.one_pass_mean_squared_error
+
 
 @both_datasets
 def test_knowledge_is_traced_for_every_tried_outcome(request, spark, dataset):

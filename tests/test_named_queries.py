@@ -20,7 +20,7 @@ def results(request, spark):
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["dataset"]): pool.submit(
             run, case["name"], request.getfixturevalue(case["dataset"])

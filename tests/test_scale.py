@@ -155,7 +155,8 @@ def test_a_timeline_gives_what_a_plain_window_gives(spark, backwards):
     values = [(key, time, n) for key in "ab" for n, time in enumerate(times)] + [("c", at(), 5)]
     rows = frame(spark, "key string, time timestamp, n long", values)
     timeline = Timeline(["key"], "time", ["n"], backwards)
-    chunked = timeline.with_running_sums(timeline.with_previous(rows, "n", "last"), sum=F.col("n"))
+    lagged = timeline.with_previous(rows, "n", "last")
+    chunked = timeline.with_running_sums(lagged, {"sum": F.col("n")})
     window = Window.partitionBy("key").orderBy(*map(F.desc if backwards else F.asc, ["time", "n"]))
     plain = rows.select(
         "*",
