@@ -13,21 +13,24 @@ SAMPLED_SHARE = 0.001
 MAX_SPLIT_KEYS = 100_000
 ROWS_PER_SLICE = 250_000
 
-# Estimates go by compressed size, so this may be some hundred megabytes in memory.
+# This is compressed size, so it may be some hundred megabytes in memory.
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
+# The longest list of values that a filter is given as literals.
 MAX_LISTED_VALUES = 1_000
 
 _GRID_BANDS = 32
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its estimated size allows.
+    """Mark a lookup table for broadcast if the tables that it derives from are small enough.
 
     A few activities carry most events, so joins on them should not shuffle. A table that is too
     large, or of unknown size, is shuffled all the same and relies on adaptive skew handling.
     """
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # Spark's estimate for the lookup itself would overlook how far exploded lists grow.
+    sources = lookup._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
     return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 

@@ -35,7 +35,10 @@ def json_records(files: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame
     if text_fields:
         fields = ", ".join(f"{name} string" for name in text_fields)
         readings.append(F.from_json(content, f"array<struct<{fields}>>", STRICT_JSON).alias("text"))
-    numbered = F.posexplode(F.arrays_zip(*readings)).alias("record_no", "record")
+    # Without this, a file that cannot be parsed would silently have no records.
+    failure = F.raise_error(F.concat(F.lit("cannot parse "), "file_path"))
+    parsed = F.coalesce(F.arrays_zip(*readings), failure)
+    numbered = F.posexplode(parsed).alias("record_no", "record")
     return files.select("*", numbered).select("input_name", *ORIGIN, "record.*")
 
 

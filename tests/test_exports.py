@@ -11,6 +11,7 @@ from armgauge.plans.report import retention
 from armgauge.sources import exports
 from armgauge.sources.exports import ExportRefused
 from armgauge.sources.files import INPUT_PATTERNS, read_folder
+from armgauge.sources.records import log_records
 from armgauge.sources.warehouse import Table
 from tests import golden
 from tests.builders import file_rows, files, write_dataset, write_files
@@ -98,6 +99,11 @@ def test_empty_and_undecodable_files_in_a_folder_are_malformed(spark, tmp_path):
     ]
 
 
+def test_records_of_an_unvetted_broken_file_fail_loudly(spark):
+    with pytest.raises(Exception, match="cannot parse logs.json"):
+        log_records(files(spark, {"logs.json": "[{"})).count()
+
+
 def test_values_keep_their_json_type_and_ids_their_digits(spark):
     long_id = "1234567890" * 5
     written = ["true", '"true"', "1e3", '"1e3"', "10000000000000000.0", long_id, "1e999", '"[\\"]"']

@@ -1,14 +1,12 @@
 """Streams give the batch result whatever the batches, and survive a stop within one."""
 
-import json
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from armgauge.plans import defining_sql, streams
 from armgauge.sources.files import watch_folder
 from armgauge.sources.warehouse import Table
-from armgauge.streaming import hourly, ingest
+from armgauge.streaming import hourly, ingest, sessions
 from tests import awkward
 from tests.builders import add_rows, at, event, write_dataset, write_files
 from tests.comparing import assert_same_table, rows_of, run_sql
@@ -45,6 +43,19 @@ def test_a_batch_that_stops_after_a_write_counts_once(
     assert_same_table(result.toArrow(), run_sql(defining_sql(query), data_dir))
 
 
+def test_many_batches_in_one_run_with_table_rewrites(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("armgauge.sources.dataset.MAX_BYTES_PER_BATCH", 1)
+    monkeypatch.setattr("armgauge.sources.warehouse.MAX_LIVE_COMMITS", 2)
+    tables = awkward.tables()
+    data_dir = write_dataset(tmp_path / "data", learners=tables["learners"])
+    for part in range(4):
+        add_rows(tmp_path / "data", "learner_logs", tables["learner_logs"][part::4])
+    query = streams.stream_session_metrics
+    result = query(spark, data_dir, warehouse.location)
+    assert sessions.sessions_table(warehouse).last_label().endswith(".4")
+    assert_same_table(result.toArrow(), run_sql(defining_sql(query), data_dir))
+
+
 def test_copies_are_recognised_after_a_restart(spark, tmp_path, warehouse):
     logs = awkward.tables()["learner_logs"]
     data_dir = write_dataset(tmp_path / "data", learner_logs=logs[:1200])
@@ -87,13 +98,13 @@ def test_untimely_events_are_set_aside_with_the_reason(spark, tmp_path, warehous
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path, warehouse):
-    record = {"learner_id": 17, "value": "1"}
-    inbox = write_files(tmp_path / "inbox", {"logs_1.json": [record, record], "notes.txt": "x"})
+    content = '[{"learner_id": 17, "value": "1"}, {"learner_id": "17", "value": -1, "value": 1}]'
+    inbox = write_files(tmp_path / "inbox", {"logs_1.json": content, "notes.txt": "x"})
     stream = ingest.ingest_logs(watch_folder(spark, inbox), warehouse, interval="1 second")
     try:
         stream.processAllAvailable()
         # A made-up file that is cut off, moved into place as a careful uploader would.
-        write_files(tmp_path, {"logs_2.json": json.dumps([record, record])[:-5]})
+        write_files(tmp_path, {"logs_2.json": content[:-5]})
         (tmp_path / "logs_2.json").rename(tmp_path / "inbox" / "logs_2.json")
         stream.processAllAvailable()
     finally:
