@@ -20,7 +20,7 @@ from armgauge.models.evaluation import split_of
 from armgauge.operators.joins import broadcast_if_small, spread_by
 from armgauge.operators.mastery import per_outcome
 from armgauge.operators.scores import attempts, is_pass, on_assessments
-from armgauge.operators.timeline import Timeline
+from armgauge.operators.timeline import Timeline, has_burst
 from armgauge.sources.scratch import materialize
 from armgauge.terms import EVENT_IDENTITY
 
@@ -62,7 +62,7 @@ def answer_histories(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
         .transform(per_outcome, outcomes)
         .select(*_HISTORY, "at", "log_id", "passed")
     )
-    timeline = Timeline(_HISTORY, "at", ["log_id", "passed"])
+    timeline = Timeline(_HISTORY, "at", ["log_id", "passed"], bursty=has_burst(logs))
     counts = {"tries": F.lit(1), "passes": F.col("passed")}
     return timeline.with_running_sums(answers, counts, _levels(answers)).drop("at", "log_id")
 

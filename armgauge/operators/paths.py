@@ -8,7 +8,7 @@ from armgauge.operators.events import distinct_events, with_known
 from armgauge.operators.joins import broadcast_if_small, top_per_group
 from armgauge.operators.learners import members
 from armgauge.operators.scores import attempts, is_pass, on_assessments, with_score
-from armgauge.operators.timeline import Timeline
+from armgauge.operators.timeline import Timeline, has_burst
 from armgauge.terms import EVENT_IDENTITY, GROUP
 
 
@@ -17,11 +17,11 @@ def activity_transitions(learners: DataFrame, logs: DataFrame) -> DataFrame:
 
     `share` is the part of all the group's transitions that leave `from_activity`.
     """
-    events = distinct_events(with_known(logs, "learner_id", "activity_id", "event_time"))
-    in_order = Timeline(["learner_id"], "event_time", ["log_id", "activity_id"])
-    steps = in_order.with_previous(
-        events.drop("value"), "activity_id", "from_activity", per_key=members(learners)
-    )
+    dated = with_known(logs, "learner_id", "activity_id", "event_time")
+    events = distinct_events(dated).drop("value")
+    ties = ["log_id", "activity_id"]
+    in_order = Timeline(["learner_id"], "event_time", ties, bursty=has_burst(dated))
+    steps = in_order.with_previous(events, "activity_id", "from_activity", members(learners))
     leaving = F.sum("transitions").over(Window.partitionBy(GROUP, "from_activity"))
     return (
         with_known(steps, "from_activity")

@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 
 from armgauge.operators import joins
 from armgauge.operators.timeline import Timeline
-from armgauge.plans import named_queries
+from armgauge.plans import defining_sql, named_queries
 from armgauge.sources.dataset import Dataset
 from armgauge.sources.files import read_folder
 from armgauge.sources.records import outcome_records
 from tests import golden
-from tests.builders import at, frame, write_files
-from tests.comparing import rows_of
+from tests.builders import at, event, frame, write_dataset, write_files
+from tests.comparing import assert_same_table, rows_of, run_sql
 
 QUERIES = named_queries()
 
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Spark neither broadcasts the learners nor repairs skew."""
+    """Spark doesn't broadcast the learners, repair skew or merge small partitions."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
@@ -79,6 +80,12 @@ def shuffle_sizes(node) -> Iterator[list[int]]:
         yield from shuffle_sizes(child)
 
 
+def assert_even_shuffles(result: DataFrame) -> None:
+    shuffles = list(shuffle_sizes(result._jdf.queryExecution().executedPlan()))
+    large = [sizes for sizes in shuffles if sum(sizes) > max(map(sum, shuffles)) / 2]
+    assert large and all(max(sizes) < 2 * sum(sizes) / len(sizes) for sizes in large)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -95,9 +102,17 @@ def shuffle_sizes(node) -> Iterator[list[int]]:
 def test_no_shuffle_has_a_hot_partition(spark, skewed_dir, as_on_a_cluster, name):
     result = QUERIES[name](spark, skewed_dir)
     result.toArrow()
-    shuffles = list(shuffle_sizes(result._jdf.queryExecution().executedPlan()))
-    large = [sizes for sizes in shuffles if sum(sizes) > max(map(sum, shuffles)) / 2]
-    assert large and all(max(sizes) < 2 * sum(sizes) / len(sizes) for sizes in large)
+    assert_even_shuffles(result)
+
+
+def test_the_events_of_a_stuck_clock_are_spread_too(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("armgauge.operators.timeline.ROWS_PER_SLICE", 1000)
+    logs = [event("stuck", f"a{n * n % 11}", log_id=n) for n in range(30_000)]
+    data_dir = write_dataset(tmp_path, learners=[("stuck", "cf")], learner_logs=logs)
+    query = QUERIES["activity_transitions"]
+    result = query(spark, data_dir)
+    assert_same_table(result.toArrow(), run_sql(defining_sql(query), data_dir))
+    assert_even_shuffles(result)
 
 
 def test_the_report_scans_three_columns_of_the_log_once_without_python(spark, sample_dir):
@@ -150,11 +165,12 @@ def test_a_salted_join_splits_busy_keys_and_loses_nothing(spark, as_on_a_cluster
 
 
 @pytest.mark.parametrize("backwards", [False, True])
-def test_a_timeline_gives_what_a_plain_window_gives(spark, backwards):
+@pytest.mark.parametrize("bursty", [False, True])
+def test_a_timeline_gives_what_a_plain_window_gives(spark, as_on_a_cluster, backwards, bursty):
     times = [None, None, *(at(minutes=m) for m in (-(10**8), -1, 0, 0, 14, 15, 16, 500))]
     values = [(key, time, n) for key in "ab" for n, time in enumerate(times)] + [("c", at(), 5)]
     rows = frame(spark, "key string, time timestamp, n long", values)
-    timeline = Timeline(["key"], "time", ["n"], backwards)
+    timeline = Timeline(["key"], "time", ["n"], backwards, bursty)
     lagged = timeline.with_previous(rows, "n", "last")
     chunked = timeline.with_running_sums(lagged, {"sum": F.col("n")})
     window = Window.partitionBy("key").orderBy(*map(F.desc if backwards else F.asc, ["time", "n"]))
