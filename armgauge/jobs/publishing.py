@@ -1,5 +1,7 @@
 """Publishing the arm report, and the snapshot of the learners that it covers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from armgauge.jobs.importing import import_folder
@@ -52,8 +54,12 @@ def report_warehouse(spark: SparkSession, warehouse_location: str) -> DataFrame:
 
 
 def report_folder(
-    spark: SparkSession, input_folder: str, warehouse_location: str, first_log_only: bool = False
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_location: str,
+    first_log_only: bool = False,
+    patterns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Go from raw export files to the published report; a refused import changes nothing."""
-    import_folder(spark, input_folder, warehouse_location, first_log_only)
+    import_folder(spark, input_folder, warehouse_location, first_log_only, patterns)
     return report_warehouse(spark, warehouse_location)

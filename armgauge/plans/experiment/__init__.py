@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from armgauge.functions.times import utc_week
-from armgauge.operators import robustness, statistics, trends
+from armgauge.operators import robustness, sequential, statistics, trends
 from armgauge.operators.joins import spread_by
 from armgauge.operators.report import member_totals
 from armgauge.sources.dataset import Dataset
@@ -30,6 +30,12 @@ def arm_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.arm_rank_test(_totals(spark, data_dir))
 
 
+def sequential_arm_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-week activity against the control, with intervals that may be checked every day."""
+    data = Dataset(spark, data_dir)
+    return sequential.sequential_arm_test(sequential.first_week_activity(data.learners, data.logs))
+
+
 def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the arms got the same mix of platforms, app versions and locales."""
     return robustness.covariate_balance(Dataset(spark, data_dir).learners)

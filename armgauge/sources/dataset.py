@@ -15,8 +15,8 @@ MAX_BYTES_PER_BATCH = 256 * 1024**3
 class Dataset:
     """A folder with one Parquet file or folder `<table>.parquet` per input.
 
-    The tables have the columns declared in `schemas`. A warehouse filled by an import serves as
-    well, for the batch inputs that it has.
+    The tables are read with the columns declared in `schemas`, where an absent one reads as null.
+    A warehouse filled by an import serves as well, for the batch inputs that it has.
     """
 
     def __init__(self, spark: SparkSession, location: str):

@@ -1,4 +1,4 @@
-"""Sketched and resampled figures against exact ones."""
+"""Sketched, resampled and sequential figures against exact or planted ones."""
 
 from collections import defaultdict
 from datetime import date
@@ -6,8 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from armgauge.operators.sequential import sequential_arm_test
 from armgauge.operators.trends import active_members_between
 from armgauge.plans import experiment
+from tests.builders import at, frame
 from tests.comparing import rows_of, select
 
 
@@ -48,3 +50,17 @@ def test_bootstrap_agrees_with_the_standard_error_of_the_mean(request, spark, da
             assert std_error == pytest.approx(expected, rel=0.2)
             assert all(0.5 * expected <= side <= 4 * expected for side in (mean - low, high - mean))
     assert rows_of(experiment.bootstrap_intervals(spark, data_dir)) == intervals
+
+
+def test_sequential_intervals_hold_the_planted_effect_on_every_day(spark):
+    rng, chances = np.random.default_rng(0), {"cf": 0.3, "fixed": 0.3, "kb": 0.33}
+    weeks = [
+        (arm, at(days=day).date(), int(active_days))
+        for day in range(200)
+        for arm, chance in chances.items()
+        for active_days in rng.binomial(7, chance, 20)
+    ]
+    first_weeks = frame(spark, "arm string, day date, active_days long", weeks)
+    looks = rows_of(sequential_arm_test(first_weeks))
+    assert all(low < 7 * (chances[arm] - 0.3) < high for arm, *_, low, high, _ in looks)
+    assert {look[0]: look[-1] for look in looks} == {"cf": False, "kb": True}

@@ -1,6 +1,7 @@
 """Batch jobs: reruns, repeated and reordered input, and stops halfway."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from armgauge.jobs.learner_changes import (
     rejected_uploads,
     store_readable_learners,
 )
-from armgauge.plans import audits, defining_sql
+from armgauge.plans import audits, defining_sql, experiment, mastery
 from armgauge.plans.learners import upsert_learners
 from armgauge.sources import schemas
 from armgauge.sources.dataset import Dataset
@@ -83,6 +84,21 @@ def test_uploads_win_by_delivery_and_merge_only_once(spark, warehouse):
     assert rows_of(rejected_uploads(warehouse).read()) == [(*uploads[2], "malformed")]
 
 
+def test_a_rerun_replaces_the_days_of_the_daily_table(spark, awkward_dir, warehouse):
+    query, table = experiment.daily_group_metrics, warehouse.table("daily_metrics")
+    for _ in range(2):
+        columns = query(spark, awkward_dir, warehouse.location).columns
+    stored = table.read().select(columns)
+    assert_same_table(stored.toArrow(), run_sql(defining_sql(query), awkward_dir))
+    assert Path(table.locations()[0], "day=2025-03-03").is_dir()
+
+
+def test_the_score_matrix_is_delivered_with_its_activities(spark, awkward_dir, warehouse):
+    mastery.score_matrix(spark, awkward_dir, warehouse.location)
+    scored = [name for (name,) in select("SELECT DISTINCT activity_id FROM best", awkward_dir)]
+    assert rows_of(warehouse.table("score_matrix_activities").read()) == list(enumerate(scored))
+
+
 def test_the_quarantine_holds_exactly_the_uncounted_rows(spark, awkward_dir, warehouse):
     summary = audits.log_attribution_audit(spark, awkward_dir, warehouse.location)
     quarantine = warehouse.table("quarantined_events").read()
