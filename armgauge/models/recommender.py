@@ -59,6 +59,23 @@ def recommend(trails: DataFrame, limit: int = 10) -> Recommendations:
     usage = trails.select(F.explode("trail").alias("activity_id")).groupBy("activity_id").count()
     # Negative, so that popularity comes after every activity that the context speaks for.
     popular = usage.select(_ranking(-1 / F.col("count"))).scalar()
+    with_rankings = salted_join(trails, _context_rankings(trails, usage), "context", "left")
+    offers = materialize(_offers(with_rankings, popular, limit))
+    held_out = trails.select(F.count("held_out")).scalar()
+    popularity_hits = F.count_if(F.col("popularity_hit") & (F.col("place") == 1))
+    quality = offers.agg(
+        held_out.alias("held_out"),
+        F.try_divide(F.count_if("hit"), held_out).alias("hit_share"),
+        F.try_divide(popularity_hits, held_out).alias("popularity_hit_share"),
+    )
+    return Recommendations(offers.drop("hit", "popularity_hit"), quality)
+
+
+def _offers(trails: DataFrame, popular: Column, limit: int) -> DataFrame:
+    """The best unused activities of each member's `ranking`, and then of the `popular` one.
+
+    `hit` marks the held-out activity; `popularity_hit` says if popularity alone would offer it.
+    """
 
     def head(ranking: Column, part: str) -> Column:
         """Enough of a ranking to fill all places, even if it starts with the whole trail."""
@@ -73,9 +90,8 @@ def recommend(trails: DataFrame, limit: int = 10) -> Recommendations:
     }
     popularity_hit = F.array_contains(picks(head(popular, "activities")), F.col("held_out"))
     found_at = F.array_position("activities", F.col("activity_id")).cast("int")
-    offers = materialize(
-        salted_join(trails, _context_rankings(trails, usage), "context", "left")
-        .withColumns({**pool, "popularity_hit": popularity_hit})
+    return (
+        trails.withColumns({**pool, "popularity_hit": popularity_hit})
         .select("*", F.posexplode(picks(F.col("activities"))).alias("index", "activity_id"))
         .select(
             "learner_id",
@@ -83,16 +99,9 @@ def recommend(trails: DataFrame, limit: int = 10) -> Recommendations:
             "activity_id",
             (-F.element_at("orders", found_at)).alias("score"),
             (F.col("activity_id") == F.col("held_out")).alias("hit"),
-            (F.col("popularity_hit") & (F.col("index") == 0)).alias("popularity_hit"),
+            "popularity_hit",
         )
     )
-    held_out = trails.select(F.count("held_out")).scalar()
-    quality = offers.agg(
-        held_out.alias("held_out"),
-        F.try_divide(F.count_if("hit"), held_out).alias("hit_share"),
-        F.try_divide(F.count_if("popularity_hit"), held_out).alias("popularity_hit_share"),
-    )
-    return Recommendations(offers.drop("hit", "popularity_hit"), quality)
 
 
 def _ranking(score: Column) -> Column:

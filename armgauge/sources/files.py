@@ -43,7 +43,7 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:
-    """The non-empty files that arrive in a folder, as a stream."""
+    """The non-empty files that arrive in a folder, as a stream; move them in once complete."""
     return _as_text(spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(location))
 
 

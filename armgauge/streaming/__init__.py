@@ -3,4 +3,6 @@
 Events arrive up to weeks late and some clocks are years off, so no job uses a watermark: a result
 depends on the rows alone, never on their order or on batch boundaries. Every job resumes from a
 checkpoint in its warehouse, and a batch that is replayed after a stop counts once.
+
+The learners and the catalogue are taken as fixed for as long as a checkpoint is in use.
 """
