@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from armgauge.sources.storage import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session without one gets a temporary one."""
@@ -22,11 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_location(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> OwnedFolder:
     """A new, empty folder in the shared folder, which lasts until the application ends."""
     folder = OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/armgauge-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder.location
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +38,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this survives lost executors, and later joins are planned with the true size.
     """
     spark = rows.sparkSession
-    location = scratch_location(spark)
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder.location)
+    stored = spark.read.schema(rows.schema).parquet(folder.location)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()

@@ -26,6 +26,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Create or replace a small file, and return its fully qualified location."""
+        path = self._new_path(self.child(name))
+        stream = self._files.create(path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._files.makeQualified(path).toString()
+
 
 class OwnedFolder(Folder):
     """A folder that this run has just created, and therefore the only kind it may remove."""

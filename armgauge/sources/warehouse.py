@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armgauge.functions.columns import no_rows
-from armgauge.sources.scratch import scratch_location
+from armgauge.sources.scratch import scratch_folder
 from armgauge.sources.storage import Folder, OwnedFolder
 
 # A keyed table is rewritten in one piece once reading it takes this many commits.
@@ -193,7 +193,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = str(location).rstrip("/") if location else scratch_location(spark)
+        self.location = str(location).rstrip("/") if location else scratch_folder(spark).location
         self._tables: dict[tuple, Table] = {}
 
     def table(
