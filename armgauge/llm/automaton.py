@@ -109,7 +109,8 @@ class Automaton:
         machine = _Nondeterministic(backwards)
         start = machine.state()
         parsed = [syntax.parse(pattern.encode("ascii")) for pattern in patterns]
-        finals = [machine.state(machine.add(tree, start, tree.state.flags & re.I)) for tree in parsed]
+        ends = [machine.add(tree, start, tree.state.flags & re.I) for tree in parsed]
+        finals = [machine.state(end) for end in ends]
         byte_sets = list({move[0] for move in machine.moves if move} | {_ALL_BYTES})
         memberships = [[byte in byte_set for byte_set in byte_sets] for byte in range(256)]
         classes, examples = _number_rows(np.array(memberships))

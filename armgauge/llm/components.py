@@ -22,13 +22,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 def _both_ways(links: DataFrame) -> DataFrame:
     ends = [("doc", "root"), ("root", "doc")]
-    ways = [F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node, other in ends]
+    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ends]
     return links.select(F.inline(F.array(*ways)))
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    neighbours = _both_ways(links).groupBy("node")
+    nodes = neighbours.agg(F.min("other").alias("least"), F.count("*").alias("n"))
     return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).count() == 0
 
 

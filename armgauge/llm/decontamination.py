@@ -135,7 +135,8 @@ class PieceIndex:
             entries = hashes.get_indexer(gram_hashes(words, width))
             hits = np.flatnonzero(entries >= 0)
             texts = np.searchsorted(bounds, hits, "right") - 1
-            for text, place, entry in zip(texts.tolist(), (hits - bounds[texts]).tolist(), entries[hits]):
+            places = hits - bounds[texts]
+            for text, place, entry in zip(texts.tolist(), places.tolist(), entries[hits]):
                 for item, start in postings[entry]:
                     alignments[text, item].add(place - start)
         return alignments

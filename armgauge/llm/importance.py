@@ -47,7 +47,10 @@ class ResamplingSettings:
 
 
 def resample(
-    docs: DataFrame, target: DataFrame, count: int, settings: ResamplingSettings = ResamplingSettings()
+    docs: DataFrame,
+    target: DataFrame,
+    count: int,
+    settings: ResamplingSettings = ResamplingSettings(),
 ) -> DataFrame:
     """Each row's `doc_id`, `log_weight`, `rank` from 0, and whether it is among the `count` `kept`.
 
@@ -56,7 +59,8 @@ def resample(
     and the sample is uniform. The noise is a hash of id, text and seed, so the sample is the same
     on every run. Repeated rows tie, and take consecutive ranks.
     """
-    raw_counts, target_counts = (_bucket_counts(rows, settings.bucket_bits) for rows in (docs, target))
+    raw_counts = _bucket_counts(docs, settings.bucket_bits)
+    target_counts = _bucket_counts(target, settings.bucket_bits)
     raw_model = (raw_counts + 1) / (raw_counts + 1).sum()
     smoothed = target_counts + settings.smoothing * len(raw_model) * raw_model
     log_ratios = np.log(smoothed / smoothed.sum() / raw_model)
@@ -69,7 +73,8 @@ def resample(
     log_weight = per_text(docs.sparkSession, log_weights, "double")
     weighed = materialize(docs.select(doc_key(), log_weight.alias("log_weight")))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc", F.lit(settings.seed)), 12) + 0.5) / 2**52
-    noisy = weighed.withColumns({"key": F.col("log_weight") - F.log(-F.log(uniform)), "all": F.lit(0)})
+    gumbel = -F.log(-F.log(uniform))
+    noisy = weighed.withColumns({"key": F.col("log_weight") + gumbel, "all": F.lit(0)})
     return with_rank(noisy, "all", [F.desc("key"), "doc"]).select(
         "doc.doc_id",
         F.coalesce("log_weight", F.lit(0.0)).alias("log_weight"),
@@ -84,7 +89,8 @@ def _buckets(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarra
     tokens = block.tokens(WORDS_AND_MARKS)
     hashes = block.hashes(tokens)
     pair_starts, pair_bounds = window_starts(tokens.bounds, 2)
-    for grams, bounds in (hashes, tokens.bounds), (gram_hashes(hashes, 2)[pair_starts], pair_bounds):
+    pairs = gram_hashes(hashes, 2)[pair_starts]
+    for grams, bounds in (hashes, tokens.bounds), (pairs, pair_bounds):
         yield (grams >> np.uint64(64 - bits)).view(np.int64), bounds
 
 

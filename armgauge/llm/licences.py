@@ -172,7 +172,8 @@ def _alignments(sightings: DataFrame, index: DataFrame) -> DataFrame:
     """The `score` of each `template` at each `start` where all its key phrases are in place."""
     anchors = index.where("anchor").select("word", "template", "offset")
     rare_words = F.lit([word for word, _, _ in anchors.collect()]).cast("array<string>")
-    hits = sightings.where(F.arrays_overlap("hits.word", rare_words)).select("doc", F.inline("hits"))
+    suspects = sightings.where(F.arrays_overlap("hits.word", rare_words))
+    hits = suspects.select("doc", F.inline("hits"))
     proposed = hits.join(F.broadcast(anchors), "word").select(
         "doc", "template", (F.col("position") - F.col("offset")).alias("start")
     )

@@ -74,10 +74,9 @@ def _with_roots(docs: DataFrame, similarity: Similarity, chunk_docs: int) -> Dat
         .agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"))
     )
     roots = _CoordinateJoin(docs, similarity, chunk_docs).components(distinct)
-    firsts = distinct.join(roots, "doc", "left").select("set_hash", F.coalesce("root", "doc").alias("root"))
-    return sketched.join(firsts, "set_hash", "left").select(
-        "doc", "n_shingles", F.coalesce("root", "doc").alias("root")
-    )
+    root = F.coalesce("root", "doc").alias("root")
+    firsts = distinct.join(roots, "doc", "left").select("set_hash", root)
+    return sketched.join(firsts, "set_hash", "left").select("doc", "n_shingles", root)
 
 
 class _CoordinateJoin:
@@ -117,16 +116,13 @@ class _CoordinateJoin:
         shared = materialize(postings.groupBy("list").count().where(F.col("count") > 1))
         shortest_first = F.sort_array(F.collect_list(F.struct("count", "coordinate")))
         spare = F.size("lists") - self._similarity.min_matches
-        bits = F.aggregate(
-            F.slice("lists.coordinate", 1, spare + 1),
-            F.lit(0).cast("bigint"),
-            lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)),
-        )
+        bits = F.expr("aggregate(rarest, 0L, (mask, bit) -> mask | shiftleft(1L, bit))")
         prefixed = materialize(
             postings.join(shared, "list")
             .groupBy("doc")
             .agg(shortest_first.alias("lists"), F.sum("count").alias("centrality"))
             .where(spare >= 0)
+            .withColumn("rarest", F.slice("lists.coordinate", 1, spare + 1))
             .join(distinct, "doc")
             .select("doc", "n_shingles", "signature", "centrality", bits.alias("prefix"))
         )
@@ -179,7 +175,11 @@ class _CoordinateJoin:
         similarity = self._similarity
         paired = materialize(
             per_sorted_groups(
-                tiles, "tile", "doc", lambda batch: Tiles(batch, similarity).with_partners(), tiles.schema
+                tiles,
+                "tile",
+                "doc",
+                lambda batch: Tiles(batch, similarity).with_partners(),
+                tiles.schema,
             )
         )
         shingles = per_text(

@@ -20,7 +20,7 @@ from armgauge.llm.tasks import ship_package
 from armgauge.operators.joins import broadcast_if_small
 from armgauge.sources.scratch import materialize, release
 
-_LEVEL_SCHEMA = "item bigint, bin bigint, offset bigint, cell bigint, load bigint, passed_up boolean"
+_LEVEL = "item bigint, bin bigint, offset bigint, cell bigint, load bigint, passed_up boolean"
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its concatenated `ids`, and its pieces' `doc_ids` and `lengths`."""
+    """One row per `sequence_id`: its joined `ids`, and its pieces' `doc_ids` and `lengths`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda done, part: F.concat(done, part))
     return (
@@ -80,12 +80,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(items: DataFrame, cells: int, settings: PackingSettings, first_cell: int = 0) -> DataFrame:
+def _place(
+    items: DataFrame, cells: int, settings: PackingSettings, first_cell: int = 0
+) -> DataFrame:
     """Each `item`'s final `bin` and `offset`. Cells are numbered on from level to level."""
     ship_package(items.sparkSession)
     level = materialize(
         items.groupBy("cell").applyInArrow(
-            lambda cell: _pack_cell(cell, first_cell, settings), _LEVEL_SCHEMA
+            lambda cell: _pack_cell(cell, first_cell, settings), _LEVEL
         )
     )
     if cells == 1:
@@ -129,7 +131,7 @@ def _pack_cell(cell: pa.Table, first_cell: int, settings: PackingSettings) -> pa
 
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int], list[int]]:
-    """Put each size into the fullest bin with room; return their bins, offsets and the bin loads."""
+    """Put each size into the fullest bin with room; return their bins, offsets and the loads."""
     bins, offsets, loads = [], [], []
     rooms, bins_with_room = [], defaultdict(list)
     for size in sizes:

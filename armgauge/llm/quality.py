@@ -40,7 +40,8 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     texts fail the fixed rules; such documents have no distance and take no part in the fit. Equal
     texts of one language and source get the same verdict, and a group of only equal texts is kept.
     """
-    return _judge(docs, settings).select("doc.doc_id", *STATISTICS, "base_failed", "distance", "kept")
+    judged = _judge(docs, settings)
+    return judged.select("doc.doc_id", *STATISTICS, "base_failed", "distance", "kept")
 
 
 def drop_low_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:

@@ -45,7 +45,8 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that hold a benchmark item with at most a fifth of its words edited."""
-    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
 
 
 def licence_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,5 +162,6 @@ def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     good = F.col("quality") == 1
     share = labels.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()[0]
-    target = docs.join(broadcast_if_small(labels.where(good).select("doc_id")), "doc_id", "left_semi")
+    good_ids = broadcast_if_small(labels.where(good).select("doc_id"))
+    target = docs.join(good_ids, "doc_id", "left_semi")
     return resample(docs, target, round(share * docs.count()))

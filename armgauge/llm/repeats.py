@@ -30,8 +30,11 @@ BUCKET_BYTES = 24 * 1024**2
 _BLOCK_BYTES = 64 * 1024
 _ROWS_PER_BATCH = 512
 _IDENTITY = ["anchor", "content", "windows"]
+_SEGMENT = "anchor: bigint, content: bigint, start: int, windows: int, periodic: boolean"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = (
+    "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+)
 
 
 def remove_repeats(
@@ -55,7 +58,7 @@ def remove_repeats(
     copies = places.join(distinct.where(F.col("copies") > 1), _IDENTITY)
     if keep_first:
         copies = copies.where(F.struct("doc", "start") != F.col("first"))
-    whole = copies.select("doc", "start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
+    whole = copies.select("doc", "start", F.col("start") + F.col("windows") + min_bytes - 1)
 
     # Both joins with the texts are part of one plan, so that they share one shuffle of them.
     texts = docs.select(doc_key(), whole_text().cast("binary").alias("text"))
@@ -66,7 +69,8 @@ def remove_repeats(
         lambda batch: repeated_spans(batch, min_bytes, keep_first),
         f"doc {DOC_TYPE}, start bigint, end bigint",
     )
-    spans = partial.union(whole).groupBy("doc").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    listed = F.collect_list(F.array("start", "end")).alias("spans")
+    spans = partial.union(whole).groupBy("doc").agg(listed)
     marked = texts.join(spans, "doc", "left").select("doc.doc_id", "text", "spans")
     return marked.mapInArrow(_cut_out, _RESULT)
 
@@ -76,7 +80,7 @@ def _suspect_segments(docs: DataFrame, length: int) -> DataFrame:
     segments = per_text(
         docs.sparkSession,
         lambda texts: cut_segments(texts, length),
-        "array<struct<anchor: bigint, content: bigint, start: int, windows: int, periodic: boolean>>",
+        f"array<struct<{_SEGMENT}>>",
         _BLOCK_BYTES,
     )
     cut = materialize(docs.select(doc_key(), segments.alias("segments")))

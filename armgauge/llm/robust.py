@@ -59,8 +59,8 @@ def with_distances(points: DataFrame, fit: RobustFit) -> DataFrame:
 def chi_square_share(value: float, degrees: int) -> float:
     """The chi-square distribution function, by the series of the incomplete gamma function."""
     shape, half = degrees / 2, value / 2
-    terms = range(int(half + 10 * math.sqrt(half)) + 40)
-    return sum(math.exp((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1)) for n in terms)
+    powers = shape + np.arange(int(half + 10 * math.sqrt(half)) + 40)
+    return sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -91,12 +91,16 @@ def _starting_models(points: DataFrame, fit: RobustFit) -> DataFrame:
         F.percentile(F.rint(F.col("vector")[n] / grid) * grid, [0.25, 0.5, 0.75])
         for n in range(fit.dimensions)
     ]
-    spreads = [F.hypot((q[2] - q[0]) / _NORMAL_QUARTILE_RANGE, F.lit(fit.min_spread)) for q in quartiles]
-    whitening = [1 / spreads[row] if row == column else F.lit(0.0) for row, column in _triangle(fit.dimensions)]
+    medians = [three[1] for three in quartiles]
+    spreads = [(three[2] - three[0]) / _NORMAL_QUARTILE_RANGE for three in quartiles]
+    whitening = [
+        1 / F.hypot(spreads[row], F.lit(fit.min_spread)) if row == column else F.lit(0.0)
+        for row, column in _triangle(fit.dimensions)
+    ]
     return (
         points.where(F.col("group").isNotNull())
         .groupBy("group")
-        .agg(F.array([q[1] for q in quartiles]).alias("centre"), F.array(whitening).alias("whitening"))
+        .agg(F.array(medians).alias("centre"), F.array(whitening).alias("whitening"))
         .withColumns({"log_det": F.lit(math.inf), "gain": F.lit(math.inf)})
     )
 

@@ -6,7 +6,7 @@ extended to its longest end, and starts inside it are passed over. Nothing is sh
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -81,9 +81,8 @@ def redact_secrets(
 
     Other texts, null included, stay as they are. A column `n_chars` follows the change in length.
     """
-    scanner = _scanner(tuple(rules))
-    spark = docs.sparkSession
-    redacted = per_text(spark, lambda texts: scanner.redact(texts, placeholder), "string", _BLOCK_BYTES)
+    redact = partial(_scanner(tuple(rules)).redact, placeholder=placeholder)
+    redacted = per_text(docs.sparkSession, redact, "string", _BLOCK_BYTES)
     if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return docs.withColumn("text", redacted)
     return (
@@ -112,13 +111,13 @@ class SecretScanner:
 
     def spans(self, texts: pa.Array) -> pa.Array:
         """Each text's secrets as `(kind, start, end)` in code points."""
-        reports = []
+        kinds, reports = [rule.kind for rule in self._rules], []
         for text, found in self._search(texts):
             offsets = sorted({0, *(offset for start, _, end in found for offset in (start, end))})
             points = {0: 0}
             for before, offset in pairwise(offsets):
                 points[offset] = points[before] + len(text[before:offset].decode(errors="replace"))
-            reports.append([(self._rules[n].kind, points[start], points[end]) for start, n, end in found])
+            reports.append([(kinds[n], points[start], points[end]) for start, n, end in found])
         return pa.array(reports, _SPANS)
 
     def redact(self, texts: pa.Array, placeholder: str) -> pa.Array:

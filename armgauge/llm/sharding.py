@@ -74,7 +74,8 @@ def assign_shards(docs: DataFrame, ring: Ring, *carried: Column | str) -> DataFr
     room = ring.capacities(left)
     admitted = []
     while left or not admitted:
-        asking = waiting.withColumn("shard", _next_shard(ring, np.flatnonzero(room) if left else [0]))
+        with_room = np.flatnonzero(room) if left else np.arange(ring.shards)
+        asking = waiting.withColumn("shard", _next_shard(ring, with_room))
         queued = with_rank(asking, "shard", [F.xxhash64("position"), "row.doc_id"])
         fits = F.col("rank") < F.lit(room)[F.col("shard")]
         admitted.append(queued.where(fits).drop("rank"))
@@ -98,7 +99,7 @@ def write_shards(docs: DataFrame, ring: Ring, location: str) -> None:
 
 def _next_shard(ring: Ring, shards: np.ndarray) -> Column:
     """The first of these shards that has a point clockwise from `position`."""
-    points, owners = ring.points(np.asarray(shards))
+    points, owners = ring.points(shards)
 
     @F.arrow_udf("int")
     def clockwise(positions: pa.Array) -> pa.Array:

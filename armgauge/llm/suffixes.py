@@ -91,25 +91,30 @@ def suffix_array(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarra
     return order, differs.argmax(axis=1)[:-1]
 
 
-def longest_previous_factors(positions: np.ndarray, lcp: np.ndarray, at_least: int = 1) -> np.ndarray:
+def longest_previous_factors(
+    positions: np.ndarray, lcp: np.ndarray, at_least: int = 1
+) -> np.ndarray:
     """For each suffix in order, its longest match at a smaller position, or 0 below `at_least`.
 
     That match is with the nearest suffix before or after it in the order that has a smaller
     position (Crochemore and Ilie, 2008).
     """
-    before = _match_with_previous_smaller(positions, lcp, at_least)
-    after = _match_with_previous_smaller(positions[::-1], lcp[::-1], at_least)[::-1]
+    lcp = np.where(lcp >= at_least, lcp, 0)
+    before = _match_with_previous_smaller(positions, lcp)
+    after = _match_with_previous_smaller(positions[::-1], lcp[::-1])[::-1]
     return np.maximum(before, after)
 
 
-def _match_with_previous_smaller(positions: np.ndarray, lcp: np.ndarray, at_least: int) -> np.ndarray:
+def _match_with_previous_smaller(positions: np.ndarray, lcp: np.ndarray) -> np.ndarray:
     """All suffixes jump along each other's pointers at once, carrying the least LCP passed."""
     pointers = np.arange(len(positions)) - 1
-    shared = np.append(0, np.where(lcp >= at_least, lcp, 0))
+    shared = np.append(0, lcp)
     moving = np.arange(len(positions))
-    while len(moving := moving[(shared[moving] > 0) & (positions[pointers[moving]] > positions[moving])]):
+    while len(moving):
+        moving = moving[(shared[moving] > 0) & (positions[pointers[moving]] > positions[moving])]
         passed = pointers[moving]
-        shared[moving], pointers[moving] = np.minimum(shared[moving], shared[passed]), pointers[passed]
+        shared[moving] = np.minimum(shared[moving], shared[passed])
+        pointers[moving] = pointers[passed]
     return shared
 
 

@@ -48,7 +48,8 @@ def per_text(
         return pa.concat_arrays([analyse(block) for block in blocks(texts, block_bytes)])
 
     # The marking only keeps the optimiser from running the function once more inside a filter.
-    return F.arrow_udf(analyse_batch, return_type).asNondeterministic()(F.col("text").cast("string"))
+    function = F.arrow_udf(analyse_batch, return_type).asNondeterministic()
+    return function(F.col("text").cast("string"))
 
 
 def per_sorted_groups(

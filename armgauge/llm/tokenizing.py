@@ -23,7 +23,7 @@ from armgauge.llm.texts import (
     to_bounds,
 )
 
-# A worker starts over once it remembers this many token ids, which take about 70 MB with their words.
+# A worker starts over once it remembers this many token ids: about 70 MB with their words.
 MAX_REMEMBERED_IDS = 8_000_000
 
 _BLOCK_BYTES = 4 * 1024**2
@@ -111,7 +111,7 @@ class WordEncoder(TextEncoder):
         codes, hashes = pd.factorize(block.hashes(words), sort=True)
         examples = np.empty(len(hashes), np.int64)
         examples[codes] = np.arange(len(codes))
-        new = np.searchsorted(self._hashes, hashes) == np.searchsorted(self._hashes, hashes, "right")
+        new = self._hashes.searchsorted(hashes) == self._hashes.searchsorted(hashes, "right")
         spans = zip(words.starts[examples[new]].tolist(), words.ends[examples[new]].tolist())
         self._learn(hashes[new], [block.raw[a:b].decode(errors="replace") for a, b in spans])
         entries = np.searchsorted(self._hashes, hashes)

@@ -70,9 +70,11 @@ def _intervals(rules: DataFrame) -> DataFrame:
     """Per distinct rule its `key`, the `depth` of its host if it has a path, and the `rule`."""
     host, path = F.col("host"), F.col("path")
     name = F.concat(host, path)
-    rule = F.struct(F.length(name).alias("length"), F.length(host).alias("host_length"), name.alias("name"), "verdict")
+    lengths = F.length(name).alias("length"), F.length(host).alias("host_length")
+    rule = F.struct(*lengths, name.alias("name"), "verdict")
     return (
-        rules.select(_lower(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "verdict")
+        rules.select(_lower(host), F.coalesce(path, F.lit("")), "verdict")
+        .toDF("host", "path", "verdict")
         .where(host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isNotNull())
         .groupBy("host", "path")
         .agg(F.max("verdict").alias("verdict"))
@@ -136,8 +138,8 @@ def _range_finder(probes: DataFrame) -> Callable[[Column], Column]:
     """A binary search among sampled places. Their tie-breakers also cut through one hot key."""
     ranges = RANGES_PER_PARTITION * shuffle_partitions(probes)
     share = min(ranges * SAMPLES_PER_RANGE / max(probes.count(), 1), 1.0)
-    sample = sorted(probes.select("at.*").sample(share, seed=0).collect())
-    cuts = [{"key": b64encode(key).decode(), "tie": tie} for key, tie in sample[::SAMPLES_PER_RANGE]]
+    sample = sorted(probes.select("at.*").sample(share, seed=0).collect())[::SAMPLES_PER_RANGE]
+    cuts = [{"key": b64encode(key).decode(), "tie": tie} for key, tie in sample]
     listed = F.from_json(F.lit(json.dumps(cuts)), "array<struct<key: binary, tie: bigint>>")
     strides = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
 

@@ -27,7 +27,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the dataset's `benchmark`, even a lightly edited one."""
+    """Drop the documents that hold an item of the dataset's `benchmark`, even if lightly edited."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
