@@ -6,21 +6,14 @@ the sorted interval ends and URL keys can keep the open rules on a stack, whose
 rule that fits. Neither side is broadcast: block lists may be as large as the crawl.
 """
 
-import json
-from base64 import b64encode
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armgauge.llm.tasks import shuffle_partitions
+from armgauge.operators.ranges import range_finder
 from armgauge.sources.scratch import materialize
 
-# The sweep is cut into ranges at keys drawn from a sample. Neither number affects the result.
-RANGES_PER_PARTITION = 8
-SAMPLES_PER_RANGE = 8
-
 _OPENS, _ASKS, _CLOSES = 1, 0, -1
 _LEAST_TIE = -(2**63)
 
@@ -110,11 +103,11 @@ def _place(key: Column, tie: Column) -> Column:
 def _sweep(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The `rule` on top of the stack at each probe of a `page`, where there is one.
 
-    A rule joins every range that its interval touches, so each range starts with the right stack.
-    The stack's height is the running sum of opens and closes, and its top is the rule that last
-    brought it to that height.
+    The sweep is cut into ranges of equally many probes, also through one hot key. A rule joins
+    every range that its interval touches, so each starts with the right stack. The stack's height
+    is the running sum of opens and closes, and its top is the rule that last brought it that high.
     """
-    range_of = _range_finder(probes)
+    range_of = range_finder(probes, F.col("at"))
     start = _place(F.col("key"), F.lit(_LEAST_TIE))
     end = _place(F.concat("key", F.lit(_BEYOND)), F.lit(_LEAST_TIE))
     ends = F.array(
@@ -132,22 +125,3 @@ def _sweep(probes: DataFrame, intervals: DataFrame) -> DataFrame:
         .where((F.col("step") == _ASKS) & (F.col("height") > 0))
         .select("page", "rule")
     )
-
-
-def _range_finder(probes: DataFrame) -> Callable[[Column], Column]:
-    """A binary search among sampled places. Their tie-breakers also cut through one hot key."""
-    ranges = RANGES_PER_PARTITION * shuffle_partitions(probes)
-    share = min(ranges * SAMPLES_PER_RANGE / max(probes.count(), 1), 1.0)
-    sample = sorted(probes.select("at.*").sample(share, seed=0).collect())[::SAMPLES_PER_RANGE]
-    cuts = [{"key": b64encode(key).decode(), "tie": tie} for key, tie in sample]
-    listed = F.from_json(F.lit(json.dumps(cuts)), "array<struct<key: binary, tie: bigint>>")
-    strides = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def range_of(place: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(listed, passed + stride - 1) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    return range_of

@@ -1,7 +1,8 @@
-"""Every corpus query, and the pipeline, against brute force on sample, awkward and empty tables."""
+"""The corpus queries and the pipeline against brute force on sample, awkward and empty tables."""
 
 import hashlib
 import math
+import os
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -27,12 +28,15 @@ def running(request, spark):
     """The selected queries, run a few at a time: small ones mostly wait for the scheduler."""
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["query"], item.callspec.params["dataset"]) for item in selected]
+
+    def run(query, folder: str):
+        return query(spark, folder).toArrow()
+
     pool = ThreadPoolExecutor(4)
     yield {
-        (query, dataset): pool.submit(
-            lambda run, folder: run(spark, folder).toArrow(), query, request.getfixturevalue(dataset)
-        )
+        (query, dataset): pool.submit(run, query, request.getfixturevalue(dataset))
         for query, dataset in dict.fromkeys(cases)
+        if dataset != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
@@ -43,7 +47,7 @@ def folder(request, dataset) -> str:
 
 
 @pytest.fixture
-def result(running, query, dataset):
+def result(running, query, dataset, folder):
     """The rows of the named columns of the query's result."""
     table = running[query, dataset].result()
     return lambda names: list(zip(*(table[name].to_pylist() for name in names.split())))
