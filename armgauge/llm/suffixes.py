@@ -19,7 +19,6 @@ from armgauge.llm.texts import (
     owners,
     run_starts,
     scramble,
-    to_bounds,
     window_starts,
 )
 

@@ -79,7 +79,8 @@ def test_sequences_give_the_documents_back(spark):
     file = brute_force.tokenizer_file("byte_bpe_50k.json")
     pieces = tokenizing.token_pieces(documents(spark, texts), file, 512, end_id=50256)
     tokenizer, restored = tokenizing.Tokenizer.from_file(file), {}
-    for _, raw, docs, lengths in rows_of(assemble_sequences(pack_pieces(pieces, PackingSettings(512)))):
+    sequences = assemble_sequences(pack_pieces(pieces, PackingSettings(512)))
+    for _, raw, docs, lengths in rows_of(sequences):
         ids = struct.unpack(f"<{sum(lengths)}I", raw)
         for doc, own in zip(docs, np.split(np.array(ids), np.cumsum(lengths))):
             restored[doc] = tokenizer.decode(own.tolist())

@@ -30,7 +30,7 @@ def test_factors_are_the_longest_earlier_matches(text, depth):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab", max_size=120), min_size=1, max_size=5), st.sampled_from([8, 9, 20, 50]))
+@given(st.lists(st.text("ab", max_size=120), min_size=1, max_size=5), st.integers(8, 60))
 def test_segments_cover_each_window_once_under_one_anchor(texts, length):
     anchors = {}
     for text, segments in zip(texts, cut_segments(pa.array(texts), length).to_pylist()):
@@ -39,7 +39,8 @@ def test_segments_cover_each_window_once_under_one_anchor(texts, length):
             starts = range(segment["start"], segment["start"] + segment["windows"])
             windows = {text[n : n + length] for n in starts}
             assert segment["periodic"] or len(windows) == len(starts)
-            assert {anchors.setdefault(w, segment["anchor"]) for w in windows} == {segment["anchor"]}
+            for window in windows:
+                assert anchors.setdefault(window, segment["anchor"]) == segment["anchor"]
             covered += starts
         assert covered == list(range(len(text) - length + 1))
 

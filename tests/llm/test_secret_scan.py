@@ -23,7 +23,7 @@ PATTERNS = st.recursive(
 )
 FRAGMENTS = [
     *("token", "PassWd", "api_Key", "apikey", "secret", "AKIA", "ABCDEFGH", "0123456789ab"),
-    *("=", ":", " ", " " * 600, '"', "'", "x", "é", "😀", "\n", "\N{LATIN SMALL LETTER LONG S}ecret"),
+    *("=", ":", " ", " " * 600, '"', "'", "x", "é", "😀", "\n", "\u017fecret"),
 ]
 TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 GENERIC, FULL = SecretScanner(GENERIC_RULES), SecretScanner(RULES)
