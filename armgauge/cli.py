@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from armgauge.functions.columns import MissingColumnError
-from armgauge.jobs import importing, learner_changes, publishing
+from armgauge.jobs import erasure, importing, learner_changes, log_files, publishing, refreshing
 from armgauge.operators import charts
 from armgauge.plans import named_queries
 from armgauge.session import build_session
 from armgauge.sources.exports import ExportRefused, validate_files
 from armgauge.sources.files import INPUT_PATTERNS, name_inputs, read_folder, watch_folder
-from armgauge.sources.warehouse import Warehouse, replace_table
+from armgauge.sources.warehouse import Warehouse, replace_table, scan_table
 from armgauge.streaming import ingest
 
 
@@ -35,9 +35,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the arm report over the imported tables, as a table and as JSON."""
-    report = publishing.report_warehouse(spark, args.warehouse)
-    publishing.publish_json(report, Warehouse(spark, args.warehouse))
-    return report
+    return publishing.report_warehouse(spark, args.warehouse)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -64,7 +62,24 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     arriving = _named(watch_folder(spark, args.folder), args)
     ingest.ingest_logs(arriving, warehouse, args.every).awaitTermination()
-    return ingest.ingest_summary(warehouse).orderBy("file_path")
+    return log_files.log_file_summary(warehouse).orderBy("file_path")
+
+
+def _uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take a folder's learner and log uploads into the imported tables, and publish the report."""
+    uploads = _named(read_folder(spark, args.folder), args)
+    return refreshing.take_uploads(uploads, Warehouse(spark, args.warehouse))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the learners that a Parquet change feed deletes, and publish the report."""
+    return erasure.erase_learners(spark, args.warehouse, scan_table(spark, args.updates))
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders with earlier runs' versions of tables, which are yours to delete."""
+    folders = Warehouse(spark, args.warehouse).superseded()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
         "--labels", nargs="*", default=charts.ALL_LABELS, help="the labels to switch on"
     )
     command("merge", _merge, "folder", "warehouse")
+    command("uploads", _uploads, "folder", "warehouse")
+    command("erase", _erase, "updates", "warehouse")
+    command("superseded", _superseded, "warehouse")
     command("ingest", _ingest, "folder", "warehouse").add_argument(
         "--every", help='keep running, with a batch at this interval, such as "5 minutes"'
     )
@@ -127,5 +145,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if args.output:
         result = replace_table(result, args.output)
-    result.show(args.rows, truncate=80)
+    result.show(args.rows, truncate=0 if args.command == "superseded" else 80)
     return 0

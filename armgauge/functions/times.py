@@ -12,6 +12,12 @@ _ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_TIME = r"[T ][0-9]{2}:[0-9]{2}"
 _ISO_SECONDS = r":[0-9]{2}(?:\.[0-9]+)?"
 _ISO_OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+# The basic format and the decimal comma, as the extended format with a point.
+_ISO_REWRITES = {
+    r"\A([0-9]{4})([0-9]{2})([0-9]{2})(?=T|\z)": "$1-$2-$3",
+    r"(?<=T[0-9]{2}|T[0-9]{4})(?=[0-9]{2})": ":",
+    ",": ".",
+}
 
 
 def micros(duration: timedelta) -> int:
@@ -30,6 +36,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY.total_seconds()).cast("int"))
 
 
+def day_number(instant: Column | str) -> Column:
+    """The UTC day of an instant, counted from 1970; for null, a day before all others."""
+    return F.coalesce(F.floor(F.unix_seconds(instant) / DAY.total_seconds()), F.lit(-(2**31)))
+
+
 def utc_week(instant: Column | str) -> Column:
     """The Monday of an instant's UTC week."""
     return F.trunc(utc_date(instant), "week")
@@ -42,7 +53,13 @@ def utc_month(instant: Column | str) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant that ISO 8601 text names, in UTC unless it has an offset; otherwise null."""
+    rewritten = text
+    for rare, usual in _ISO_REWRITES.items():
+        rewritten = F.regexp_replace(rewritten, rare, usual)
+    return F.coalesce(_extended_instant(text), _extended_instant(rewritten))
+
 
+def _extended_instant(text: Column) -> Column:
     def has_form(pattern: str) -> Column:
         return text.rlike(rf"\A{_ISO_DATE}{pattern}\z")
 

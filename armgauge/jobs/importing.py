@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from armgauge.jobs.log_files import enter_import
 from armgauge.session import run_together
 from armgauge.sources import records
-from armgauge.sources.exports import require_readable, require_unique_learners
-from armgauge.sources.files import name_inputs, only_first_log, read_folder
+from armgauge.sources.exports import ExportRefused, findings, objections, repeated_id_objections
+from armgauge.sources.files import name_inputs, of_inputs, only_first_log, read_folder, vet_files
+from armgauge.sources.storage import OwnedFolder
 from armgauge.sources.warehouse import Warehouse
 
 # Each input fills the table of its own name.
@@ -24,22 +27,43 @@ _READERS = {
 def import_files(files: DataFrame, warehouse: Warehouse, first_log_only: bool = False) -> DataFrame:
     """Replace the four input tables and return each `table_name` with its stored `row_count`.
 
-    Raises `ExportRefused`, before any table changes, if an input has no file, one of the files is
-    unreadable, or two learners have the same id.
+    Each file is read once: it is vetted on its way into a staged table. Raises `ExportRefused`,
+    before any table changes, if an input has no file, one of the files is unreadable, or two
+    learners have the same id.
     """
     spark = warehouse.spark
     files = only_first_log(files) if first_log_only else files
-    run_together(
+    label, *inputs = run_together(
         spark,
-        partial(require_readable, files, list(_READERS)),
-        partial(require_unique_learners, files),
+        partial(enter_import, files, warehouse),
+        *(partial(_stage, files, name, warehouse) for name in _READERS),
     )
+    if reasons := [reason for staged in inputs for reason in staged.objections]:
+        for staged in inputs:
+            staged.folder.remove()
+        raise ExportRefused("; ".join(reasons))
+    counts = []
+    for name, staged in zip(_READERS, inputs):
+        warehouse.table(name).replace_by(staged.folder, label)
+        stored = warehouse.table(name, "file_path string").read()
+        counts.append(stored.select(F.lit(name), F.count("*")))
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
-    def store(name: str) -> DataFrame:
-        stored = warehouse.table(name).replace(_READERS[name](files))
-        return stored.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
-    return reduce(DataFrame.union, run_together(spark, *(partial(store, n) for n in _READERS)))
+class _StagedInput(NamedTuple):
+    folder: OwnedFolder
+    objections: list[str]
+
+
+def _stage(files: DataFrame, name: str, warehouse: Warehouse) -> _StagedInput:
+    seen = Observation()
+    vetted = vet_files(of_inputs(files, name)).observe(seen, *findings())
+    folder = warehouse.table(name).stage(_READERS[name](vetted.where(F.col("status") == "ok")))
+    reasons = objections(name, seen.get)
+    if name == "learners":
+        ids = warehouse.spark.read.schema("_id string").parquet(folder.location)
+        reasons += repeated_id_objections(ids)
+    return _StagedInput(folder, reasons)
 
 
 def import_folder(

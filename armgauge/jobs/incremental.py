@@ -2,12 +2,14 @@
 
 from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta, timezone
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armgauge.functions.columns import conform_columns
 from armgauge.functions.times import utc_month
-from armgauge.jobs.publishing import REPORT_TABLE
+from armgauge.jobs.publishing import REPORT_TABLE, publish_metrics
 from armgauge.operators.report import (
     REPORT_SCHEMA,
     TALLY_SCHEMA,
@@ -19,45 +21,86 @@ from armgauge.operators.report import (
 from armgauge.sources.warehouse import Warehouse
 
 
+class LoadChanged(ValueError):
+    """A load that was merged before has come back with other rows than just newer ones."""
+
+
+class Extent(NamedTuple):
+    """How many rows a load has, and the latest `received_at` among them in epoch microseconds."""
+
+    rows: int
+    latest: int
+
+
+def _extent_columns() -> list[Column]:
+    latest = F.unix_micros(F.max(F.col("received_at").cast("timestamp")))
+    return [F.count("*"), F.coalesce(latest, F.lit(0))]
+
+
 class IncrementalReport:
     """The report over all loads so far, backed by stored per-learner tallies.
 
-    A load is committed in three steps, each under its id: the merged tallies, the entry in the
-    history, and the published report. Whatever a stop left undone is finished first, so a load
-    counts exactly once.
+    A load is committed in three steps, each labelled with its id and extent: the merged tallies,
+    the entry in the history, and the published report. Whatever a stop left undone is finished
+    first, so every row counts exactly once.
     """
 
     def __init__(self, learners: DataFrame, outcomes: DataFrame, warehouse: Warehouse):
         self._learners = learners
         self._outcomes = outcomes
+        self._warehouse = warehouse
         self._tallies = warehouse.table("learner_tallies", TALLY_SCHEMA)
         self._history = warehouse.table("group_metrics_history", f"load_id string, {REPORT_SCHEMA}")
-        self._published = warehouse.table(REPORT_TABLE)
 
-    def add_load(self, load_id: str, logs: DataFrame) -> None:
-        """Merge a load of log rows and publish the report, unless the load is known already."""
+    def add_load(self, load_id: str, logs: DataFrame, extent: Extent | None = None) -> None:
+        """Merge a load of log rows and publish the report; a repeated load changes nothing.
+
+        The latest load may come again with rows that arrived since, and only those are merged. Any
+        other difference from a known load raises `LoadChanged`.
+        """
+        self._publish_pending()
+        logs = conform_columns(logs, defaults={"received_at": None})
+        extent = extent or Extent(*logs.agg(*_extent_columns()).first())
+        extents = self._extents()
+        known = extents.get(load_id)
+        if known == extent:
+            return
+        if known:
+            logs = logs.where(F.col("received_at") > F.timestamp_micros(F.lit(known.latest)))
+            grown = extent.latest > known.latest and known.rows + logs.count() == extent.rows
+            if not grown or load_id != next(reversed(extents)):
+                raise LoadChanged(f"load {load_id} was merged as {known} and is now {extent}")
+        both = self._tallies.read().unionByName(learner_tallies(logs, self._outcomes))
+        self._tallies.replace(merge_tallies(both), _label(load_id, extent))
         self._publish_pending()
-        if not self._history.has(load_id):
-            both = self._tallies.read().unionByName(learner_tallies(logs, self._outcomes))
-            self._tallies.replace(merge_tallies(both), label=load_id)
-            self._publish_pending()
 
     def history(self) -> DataFrame:
-        """The report as it was published after each `load_id`."""
-        return self._history.read()
+        """The report as it was last published for each `load_id`."""
+        return self._history.read({_label(*load) for load in self._extents().items()}.__contains__)
+
+    def _extents(self) -> dict[str, Extent]:
+        parts = (label.rsplit("_", 2) for label in self._history.labels())
+        return {load_id: Extent(int(rows), int(latest)) for load_id, rows, latest in parts}
 
     def _publish_pending(self) -> None:
-        load_id = self._tallies.last_label()
-        if load_id is None or self._published.last_label() == load_id:
+        label = self._tallies.last_label()
+        if label is None or self._warehouse.table(REPORT_TABLE).last_label() == label:
             return
         report = report_from_totals(self._learners, learner_totals(self._tallies.read()))
-        entry = self._history.append(report.select(F.lit(load_id).alias("load_id"), "*"), load_id)
-        self._published.replace(entry.drop("load_id"), label=load_id)
+        load_id = F.lit(label.rsplit("_", 2)[0]).alias("load_id")
+        entry = self._history.append(report.select(load_id, "*"), label)
+        publish_metrics(entry.drop("load_id"), self._warehouse, label)
+
+
+def _label(load_id: str, extent: Extent) -> str:
+    return f"{load_id}_{extent.rows}_{extent.latest}"
 
 
-def monthly_loads(logs: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+def monthly_loads(logs: DataFrame) -> Iterator[tuple[date, DataFrame, Extent]]:
     """The log's rows by UTC month of arrival, oldest first, as filters that reach the scan."""
-    for (month,) in sorted(logs.select(utc_month("received_at")).distinct().collect()):
+    months = logs.groupBy(utc_month("received_at")).agg(*_extent_columns())
+    for month, *extent in sorted(months.collect()):
         start = datetime.combine(month, time(), timezone.utc)
         end = (start + timedelta(days=31)).replace(day=1)
-        yield month, logs.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        arrived = (F.col("received_at") >= start) & (F.col("received_at") < end)
+        yield month, logs.where(arrived), Extent(*extent)

@@ -8,15 +8,15 @@ from armgauge.operators.joins import top_per_group
 from armgauge.session import run_together
 from armgauge.sources.files import of_inputs, readable_files, vet_files
 from armgauge.sources.records import learner_records
-from armgauge.sources.schemas import FILES
+from armgauge.sources.schemas import DEVICE, FILES
 from armgauge.sources.warehouse import Table, Warehouse
 from armgauge.terms import GROUP
 
 _UPDATED = (GROUP, "selected", "launch_count")
-_FIXED = ("created_at", "locale")
+_FIXED = ("created_at", "locale", "device")
 _STATE_SCHEMA = (
     f"_id string, {GROUP} string, selected string, launch_count string, created_at timestamp, "
-    "locale string, origin string, deleted boolean, "
+    f"locale string, device {DEVICE}, origin string, deleted boolean, "
     "version struct<changed_at: timestamp, update_id: bigint>"
 )
 

@@ -9,12 +9,13 @@ from armgauge.operators.charts import chart_fields, metrics_json
 from armgauge.operators.learners import eligible_learners
 from armgauge.operators.report import metrics_report
 from armgauge.session import run_together
+from armgauge.sources.storage import Folder, OwnedFolder
 from armgauge.sources.warehouse import Warehouse
 from armgauge.terms import GROUP
 
 SNAPSHOT_TABLE = "learner_snapshot"
 REPORT_TABLE = "group_metrics"
-JSON_TABLE = "group_metrics_json"
+JSON_FOLDER = "group_metrics_json"
 
 
 def snapshot_learners(learners: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -22,22 +23,36 @@ def snapshot_learners(learners: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SNAPSHOT_TABLE).replace(eligible_learners(learners))
 
 
-def publish_metrics(report: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored report, and return it in the order of its groups."""
-    return warehouse.table(REPORT_TABLE).replace(report).orderBy(GROUP)
+def publish_metrics(report: DataFrame, warehouse: Warehouse, label: str = "") -> DataFrame:
+    """Replace the stored report, and return it in the order of its groups.
+
+    Other programs find it at two places that never change: the file `group_metrics.parquet`, and
+    the chart page's records in the folder `group_metrics_json`.
+    """
+    table, root = warehouse.table(REPORT_TABLE), Folder(warehouse.spark, warehouse.location)
+    # A report has one row per group, and so makes one small file.
+    staged = table.stage(report.coalesce(1))
+    rows = warehouse.spark.read.schema(report.schema).parquet(staged.location)
+    records = OwnedFolder(warehouse.spark, staged.child("_records"))
+    chart_fields(rows).coalesce(1).write.json(records.location, "append")
+    for folder, name in (staged, f"{REPORT_TABLE}.parquet"), (records, f"{JSON_FOLDER}/all.json"):
+        [part] = (entry for entry in folder.names() if entry.startswith("part-"))
+        root.copy_file(folder.child(part), name)
+    records.remove()
+    table.replace_by(staged, label)
+    stored = warehouse.spark.read.schema(report.schema).parquet(staged.location)
+    return stored.coalesce(1).orderBy(GROUP)
 
 
 def publish_json(report: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the chart page's JSON Lines files, and return each group's `record`."""
-    stored = warehouse.table(JSON_TABLE, file_format="json").replace(chart_fields(report))
-    return metrics_json(stored.withColumnRenamed("CTR", "ctr"))
+    """Publish the report, and return each group's `record` as the chart page reads it."""
+    return metrics_json(publish_metrics(report, warehouse))
 
 
-def publish_report(
-    learners: DataFrame, logs: DataFrame, outcomes: DataFrame, warehouse: Warehouse
+def publish_with_snapshot(
+    report: DataFrame, learners: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Compute the report, store it and the learner snapshot, and return the stored report."""
-    report = metrics_report(learners, logs, outcomes)
+    """Store a report and the snapshot of its learners, and return the stored report."""
     published, _ = run_together(
         warehouse.spark,
         lambda: publish_metrics(report, warehouse),
@@ -46,6 +61,13 @@ def publish_report(
     return published
 
 
+def publish_report(
+    learners: DataFrame, logs: DataFrame, outcomes: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Compute the report, store it and the learner snapshot, and return the stored report."""
+    return publish_with_snapshot(metrics_report(learners, logs, outcomes), learners, warehouse)
+
+
 def report_warehouse(spark: SparkSession, warehouse_location: str) -> DataFrame:
     """Publish the report over the tables that were imported into a warehouse."""
     warehouse = Warehouse(spark, warehouse_location)

@@ -22,23 +22,33 @@ MAX_LISTED_VALUES = 1_000
 _GRID_BANDS = 32
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the tables that `lookup` derives from are known to be small enough to broadcast."""
+    # Spark's estimate for the lookup itself would overlook how far exploded lists grow.
+    sources = lookup._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if the tables that it derives from are small enough.
+    """Mark a lookup table for broadcast if it `is_small`.
 
     A few activities carry most events, so joins on them should not shuffle. A table that is too
     large, or of unknown size, is shuffled all the same and relies on adaptive skew handling.
     """
-    # Spark's estimate for the lookup itself would overlook how far exploded lists grow.
-    sources = lookup._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `stored` rows that have one of the `keys`, which are counted first to spare a shuffle."""
+    return stored.join(broadcast_if_small(materialize(keys.distinct())), keys.columns, "semi")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many rows to one `lookup` row per key (`inner` or `left`), splitting the busiest keys.
+    """Join many rows to few `lookup` rows per key (`inner` or `left`), splitting busy keys.
 
     The rows of a busy key, null included, are dealt into slices that go to different tasks, and
-    its lookup row is repeated for each slice. Other keys have one slice and cost nothing extra.
+    its lookup rows are repeated for each slice. Other keys have one slice and cost nothing extra.
     """
     busiest = materialize(
         rows.select(F.col(key).alias("busy_key"))

@@ -9,9 +9,11 @@ from armgauge.operators.catalogue import (
     explode_activities,
     resolve_outcome_id,
 )
-from armgauge.operators.joins import broadcast_if_small, full_grid
+from armgauge.operators.events import with_known
+from armgauge.operators.joins import broadcast_if_small, full_grid, is_small, salted_join
 from armgauge.operators.learners import group_size, members
 from armgauge.operators.scores import attempts, is_pass, on_assessments
+from armgauge.sources.scratch import materialize
 from armgauge.terms import GROUP
 
 
@@ -31,10 +33,18 @@ def mastered_outcomes(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def credit_passes(scored: DataFrame, links: DataFrame) -> DataFrame:
-    """Join each passing event to the `links` of its activity; other events stay, with nulls."""
-    keyed = scored.withColumn("passed_activity", F.when(is_pass(), F.col("activity_id")))
-    links = broadcast_if_small(links.withColumnRenamed("activity_id", "passed_activity"))
-    return keyed.join(links, "passed_activity", "left")
+    """Join each passing event to the `links` of its activity; other events stay, with nulls.
+
+    Links of unknown size are stored to learn it. If they are too large to broadcast, only the
+    passing events are shuffled, with the busiest activities split.
+    """
+    key = "passed_activity"
+    keyed = scored.withColumn(key, F.when(is_pass(), F.col("activity_id")))
+    links = links.withColumnRenamed("activity_id", key)
+    if is_small(links) or is_small(links := materialize(links)):
+        return keyed.join(F.broadcast(links), key, "left")
+    credited = salted_join(with_known(keyed, key), links, key, "left")
+    return credited.unionByName(keyed.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def learner_mastery(logs: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -33,10 +33,12 @@ REPORT_SCHEMA = (
 
 def _credited_events(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Scored events, with a row for each `outcome_id` that they master; only the first `counts`."""
+    events = with_known(with_score(logs), "learner_id")
+    if dict(logs.dtypes).get("value", "void") == "void":
+        return events.withColumns({"outcome_id": F.lit(None).cast("string"), "counts": F.lit(True)})
     mastered = F.posexplode(F.sort_array(F.collect_set("outcome_id"))).alias("nth", "outcome_id")
     links = explode_activities(outcomes).groupBy("activity_id").agg(mastered)
-    credited = credit_passes(with_known(with_score(logs), "learner_id"), links)
-    return credited.withColumn("counts", F.coalesce("nth", F.lit(0)) == 0)
+    return credit_passes(events, links).withColumn("counts", F.coalesce("nth", F.lit(0)) == 0)
 
 
 def _tally_columns(launch: str = LAUNCH, click: str = CLICK) -> list[Column]:
@@ -66,10 +68,10 @@ def learner_tallies(
     return grouped.agg(*_tally_columns(launch, click), *sums)
 
 
-def running_totals(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each learner's totals in a single aggregation, which is all that a stream may have."""
-    mastered = F.size(F.collect_set("outcome_id")).alias("mastered")
-    return _credited_events(events, outcomes).groupBy("learner_id").agg(*_tally_columns(), mastered)
+def learner_progress(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each learner's tallies in one row, with the set of `outcomes` mastered."""
+    mastered = F.collect_set("outcome_id").alias("outcomes")
+    return _credited_events(logs, outcomes).groupBy("learner_id").agg(*_tally_columns(), mastered)
 
 
 def merge_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:

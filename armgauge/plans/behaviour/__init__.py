@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armgauge.operators import clicks, content, paths, sessions
+from armgauge.operators import attribution, clicks, content, paths, sessions
 from armgauge.sources.dataset import Dataset
 
 
@@ -63,3 +63,9 @@ def assessment_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How easy each assessment is, and how well it separates learners."""
     data = Dataset(spark, data_dir)
     return content.assessment_item_stats(data.logs, data.outcomes)
+
+
+def true_click_through_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's clicks per recommendation shown, and the share of those that were clicked."""
+    data = Dataset(spark, data_dir)
+    return attribution.true_click_through_rate(data.learners, data.logs, data.impressions)

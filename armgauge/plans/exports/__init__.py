@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from armgauge.functions import json_text
 from armgauge.functions.columns import coerce_int, no_rows
-from armgauge.jobs import importing, learner_changes, publishing
+from armgauge.jobs import importing, learner_changes, publishing, refreshing
 from armgauge.operators.report import REPORT_SCHEMA
 from armgauge.sources import exports, records
 from armgauge.sources import warehouse as stored
@@ -108,6 +108,19 @@ def files_to_report(spark: SparkSession, data_dir: str, warehouse: str | None =
     return publishing.report_warehouse(spark, tables.location)
 
 
+def refresh_from_uploads(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Import the export, take the uploads in once each, and publish the report over both."""
+    tables = Warehouse(spark, warehouse)
+    try:
+        importing.import_files(_export(spark, data_dir), tables)
+    except exports.ExportRefused as refusal:
+        _log.error("import refused: %s", refusal)
+        return no_rows(spark, f"{REPORT_SCHEMA}, imported_events bigint, uploaded_events bigint")
+    return refreshing.take_uploads(in_folder(Dataset(spark, data_dir).files, UPLOAD_FOLDER), tables)
+
+
 def merge_learner_files(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:

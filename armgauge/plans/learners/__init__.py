@@ -1,11 +1,14 @@
 """Cleaning the learners, and following their changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from armgauge.functions import columns
-from armgauge.jobs import publishing
+from armgauge.jobs import erasure, publishing
 from armgauge.jobs.learner_changes import LearnerStates
 from armgauge.operators import assignments, learners, mastery
+from armgauge.session import run_together
 from armgauge.sources.dataset import Dataset
 from armgauge.sources.warehouse import Warehouse
 
@@ -40,11 +43,30 @@ def attach_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_learners(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The stored learner table after applying the feed of changes and deletions."""
-    data, states = Dataset(spark, data_dir), LearnerStates(Warehouse(spark, warehouse))
+    """The stored learners after the feed of changes and deletions; the report follows them."""
+    data, tables = Dataset(spark, data_dir), Warehouse(spark, warehouse)
+    states = LearnerStates(tables)
     states.start_from(data.learners)
     states.apply(data.updates)
-    return states.current()
+    publishing.publish_report(states.current(), data.logs, data.outcomes, tables)
+    return states.current().drop("device")
+
+
+def erase_deleted_learners(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Erase the learners that the feed deletes from the warehouse, and count what went and stays.
+
+    Tables that the warehouse lacks are first copied from the dataset, which never changes.
+    """
+    data, tables = Dataset(spark, data_dir), Warehouse(spark, warehouse)
+    given = dict(zip(erasure.PERSONAL_TABLES, (data.learners, data.logs, data.impressions)))
+    given["outcomes"] = data.outcomes
+    if missing := [name for name in given if not tables.table(name).exists()]:
+        copies = (partial(tables.table(name).replace, given[name]) for name in missing)
+        run_together(spark, *copies)
+    account = erasure.erase_learners(spark, tables.location, data.updates)
+    return account.replace("logs", "learner_logs", "table_name")
 
 
 def arm_assignment_history(

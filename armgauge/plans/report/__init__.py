@@ -31,12 +31,12 @@ def incremental_report(
 ) -> DataFrame:
     """The report as published after each monthly load of the log.
 
-    A warehouse takes each month once, so give it only months that are complete.
+    Run again on the same warehouse, it merges only the rows that have arrived since.
     """
     data = Dataset(spark, data_dir)
     job = incremental.IncrementalReport(data.learners, data.outcomes, Warehouse(spark, warehouse))
-    for month, load in incremental.monthly_loads(data.logs):
-        job.add_load(month.isoformat(), load)
+    for month, load, extent in incremental.monthly_loads(data.logs):
+        job.add_load(month.isoformat(), load, extent)
     load_month = F.col("load_id").cast("date").alias("load_month")
     return job.history().select(load_month, GROUP, "group_size", *METRICS)
 

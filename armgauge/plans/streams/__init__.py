@@ -5,9 +5,10 @@ Run again on the same warehouse, each takes up only the files that have arrived
 
 from pyspark.sql import DataFrame, SparkSession
 
+from armgauge.jobs.log_files import log_file_summary
 from armgauge.sources.dataset import Dataset
 from armgauge.sources.warehouse import Warehouse
-from armgauge.streaming import dedupe, hourly, ingest, mastery, report, sessions
+from armgauge.streaming import attribution, dedupe, hourly, ingest, mastery, report, sessions
 
 
 def stream_log_ingest(
@@ -16,7 +17,7 @@ def stream_log_ingest(
     """Append arriving log files to the stored log exactly once, and account for each file."""
     tables = Warehouse(spark, warehouse)
     ingest.ingest_logs(Dataset(spark, data_dir).file_stream(), tables).awaitTermination()
-    return ingest.ingest_summary(tables)
+    return log_file_summary(tables)
 
 
 def stream_metrics_report(
@@ -63,3 +64,13 @@ def stream_first_mastery(
     data, tables = Dataset(spark, data_dir), Warehouse(spark, warehouse)
     mastery.track_first_mastery(data.log_stream(), data.outcomes, tables).awaitTermination()
     return mastery.first_mastery_table(tables).read()
+
+
+def stream_click_attribution(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Keep a table of which shown recommendation led to each click, from both streams."""
+    data, tables = Dataset(spark, data_dir), Warehouse(spark, warehouse)
+    stream = attribution.attribute_clicks(data.log_stream(), data.impression_stream(), tables)
+    stream.awaitTermination()
+    return attribution.attributed_clicks(tables)

@@ -295,6 +295,20 @@ study_sessions AS (
     )
     GROUP BY ALL
 ),
+impressions AS (
+    SELECT DISTINCT impression_id, learner_id, item_id, position, shown_at
+    FROM recommendation_impressions
+),
+credited_clicks AS (
+    SELECT c.log_id, c.learner_id, c.event_time, c.item_id, i.impression_id, i.position
+    FROM (SELECT DISTINCT log_id, learner_id, value, event_time, item_id
+          FROM log_events WHERE is_click) c
+    LEFT JOIN impressions i ON i.learner_id = c.learner_id AND i.item_id = c.item_id
+        AND epoch_us(event_time) - epoch_us(shown_at) BETWEEN 0 AND 1800000000
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY log_id, c.learner_id, value, event_time ORDER BY shown_at DESC, impression_id
+    )
+),
 arm_states AS (
     SELECT learner_id, NULL::TIMESTAMPTZ AS since, recommendation_method AS arm FROM members
     UNION ALL

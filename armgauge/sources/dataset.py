@@ -3,7 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from armgauge.functions.columns import conform_columns
 from armgauge.sources import schemas
 from armgauge.sources.storage import Folder
 from armgauge.sources.warehouse import Table
@@ -30,8 +32,20 @@ class Dataset:
 
     @cached_property
     def logs(self) -> DataFrame:
-        """One row per delivered event."""
-        return self._read("learner_logs", schemas.LOGS, imported_as="logs")
+        """One row per delivered event. Ids may be stored as numbers, and `value` in any type.
+
+        Raises `MissingColumnError` for a log without `learner_id` or `activity_id`.
+        """
+        stored = self._read("learner_logs", None, imported_as="logs")
+        own = conform_columns(stored, required=schemas.LOG_IDS).schema
+        declared = StructType.fromDDL(schemas.LOGS)
+        fields = [own[field.name] if field.name in own.names else field for field in declared]
+        return schemas.conform_logs(self._read("learner_logs", StructType(fields).toDDL(), "logs"))
+
+    @cached_property
+    def impressions(self) -> DataFrame:
+        """One row per recommended item put on a screen; rows that share an id are copies."""
+        return self._read("recommendation_impressions", schemas.IMPRESSIONS)
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -57,6 +71,10 @@ class Dataset:
         """The log as a stream that picks up new Parquet files."""
         return self._stream("learner_logs", schemas.LOGS)
 
+    def impression_stream(self) -> DataFrame:
+        """The impressions as a stream that picks up new Parquet files."""
+        return self._stream("recommendation_impressions", schemas.IMPRESSIONS)
+
     def file_stream(self) -> DataFrame:
         """The delivered export files as a stream."""
         return self._stream("export_files", schemas.FILES)

@@ -1,6 +1,6 @@
 """Checked reading of an export: an input is read in full or refused, never in part."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,43 +16,46 @@ from armgauge.sources.files import (
 )
 from armgauge.sources.scratch import materialize
 
+_UNREADABLE = ("malformed", "wrong_shape")
+
 
 class ExportRefused(ValueError):
     """The files cannot be read as they are; the message says which and why."""
 
 
-def require_readable(files: DataFrame, inputs: Sequence[str]) -> None:
-    """Refuse unless each of `inputs` has a file and all of their files are readable."""
-    findings = (
-        vet_files(of_inputs(files, *inputs))
-        .groupBy("input_name", "status")
-        .agg(F.min("file_path").alias("first"), F.count("*").alias("files"))
-        .collect()
-    )
-    delivered = {finding.input_name for finding in findings}
-    reasons = [f"no {name} file" for name in inputs if name not in delivered]
-    for finding in sorted(findings):
-        if finding.status != "ok":
-            more = f" and {finding.files - 1} more" if finding.files > 1 else ""
-            reasons.append(f"{finding.status}: {finding.first}{more}")
-    if reasons:
-        raise ExportRefused("; ".join(reasons))
+def findings() -> list[Column]:
+    """Aggregates over the vetted files of one input, for `objections`."""
+    columns = [F.count("*").alias("files")]
+    for status in _UNREADABLE:
+        path = F.when(F.col("status") == status, F.col("file_path"))
+        columns += [F.count(path).alias(status), F.min(path).alias(f"first_{status}")]
+    return columns
 
 
-def require_unique_learners(files: DataFrame) -> None:
-    """Refuse if two learner records have the same non-null `_id`."""
-    repeated = (
-        readable_files(of_inputs(files, "learners"))
-        .select(F.explode(_learner_ids()).alias("_id"))
-        .groupBy("_id")
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .agg(F.min("_id").alias("first"), F.count("*").alias("ids"))
-        .first()
-    )
-    if repeated.ids:
-        more = f" and {repeated.ids - 1} more" if repeated.ids > 1 else ""
-        raise ExportRefused(f"duplicate_id: learner {repeated.first!r}{more}")
+def objections(input_name: str, found: Mapping[str, object]) -> list[str]:
+    """What the `findings` have against an input: no file at all, or unreadable ones."""
+    if not found["files"]:
+        return [f"no {input_name} file"]
+    unreadable = (status for status in _UNREADABLE if found[status])
+    return [f"{s}: {found[f'first_{s}']}{_and_more(found[s])}" for s in unreadable]
+
+
+def repeated_id_objections(learners: DataFrame) -> list[str]:
+    """An objection if two learner records have the same non-null `_id`."""
+    repeated = learners.groupBy("_id").count().where(F.col("count") > 1)
+    first, count = repeated.agg(F.min("_id"), F.count("_id")).first()
+    return [f"duplicate_id: learner {first!r}{_and_more(count)}"] if count else []
+
+
+def _and_more(count: int) -> str:
+    return f" and {count - 1} more" if count > 1 else ""
+
+
+def require_readable(files: DataFrame, input_name: str) -> None:
+    """Refuse unless the input has a file and all of its files are readable."""
+    found = vet_files(of_inputs(files, input_name)).agg(*findings()).first()
+    if reasons := objections(input_name, found.asDict()):
+        raise ExportRefused("; ".join(reasons))
 
 
 def _learner_ids() -> Column:
@@ -62,26 +65,26 @@ def _learner_ids() -> Column:
 
 def read_learners(files: DataFrame) -> DataFrame:
     """The records of all `learners*.json` files."""
-    require_readable(files, ["learners"])
+    require_readable(files, "learners")
     return records.learner_records(files)
 
 
 def read_logs(files: DataFrame, first_only: bool = False) -> DataFrame:
     """The records of all `logs*.json` files, or of the first by name."""
     files = only_first_log(files) if first_only else files
-    require_readable(files, ["logs"])
+    require_readable(files, "logs")
     return records.log_records(files)
 
 
 def read_outcomes(files: DataFrame) -> DataFrame:
     """The records of `outcomes.csv`."""
-    require_readable(files, ["outcomes"])
+    require_readable(files, "outcomes")
     return records.outcome_records(files)
 
 
 def read_documents(files: DataFrame) -> DataFrame:
     """The documents of all `app_structure*.json` files."""
-    require_readable(files, ["app_structure"])
+    require_readable(files, "app_structure")
     return records.unit_records(files)
 
 

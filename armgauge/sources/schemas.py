@@ -14,6 +14,11 @@ LEARNERS = (
 )
 EVENTS = "log_id bigint, learner_id string, activity_id string, value string, event_time timestamp"
 LOGS = f"{EVENTS}, received_at timestamp"
+LOG_IDS = ("learner_id", "activity_id")
+IMPRESSIONS = (
+    "impression_id bigint, learner_id string, item_id string, position int, "
+    "shown_at timestamp, received_at timestamp"
+)
 LEARNER_UPDATES = (
     "update_id bigint, learner_id string, deleted boolean, recommendation_method string, "
     "selected string, launch_count string, changed_at timestamp, received_at timestamp"
@@ -43,8 +48,7 @@ OUTCOME_HEADINGS = {
 
 def conform_logs(logs: DataFrame) -> DataFrame:
     """Give logs text ids and a JSON text `value`, which is null if the source has none."""
-    ids = ("learner_id", "activity_id")
-    logs = normalize_keys(conform_columns(logs, required=ids, defaults={"value": None}), ids)
+    logs = normalize_keys(conform_columns(logs, LOG_IDS, defaults={"value": None}), LOG_IDS)
     if dict(logs.dtypes)["value"] == "string":
         return logs
     return logs.withColumn("value", json_column(logs, "value"))

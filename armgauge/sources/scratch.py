@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from armgauge.sources.storage import OwnedFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FOLDERS: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder.location)
     stored = spark.read.schema(rows.schema).parquet(folder.location)
     _FOLDERS[stored] = folder
+    _SCOPE.get([]).append(stored)
     return stored
 
 
@@ -50,3 +55,14 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _FOLDERS.pop(table, None):
             folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all that this thread materializes within the block, once it is left."""
+    token = _SCOPE.set(tables := [])
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        release(*tables)

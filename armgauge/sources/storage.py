@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._path = self._new_path(self.location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,6 +27,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size_of(self, name: str) -> int:
+        """The bytes that an entry holds."""
+        return self._files.getContentSummary(self._new_path(self.child(name))).getLength()
+
+    def move_entry(self, name: str, new_name: str) -> None:
+        """Give an entry another place within this folder, where nothing may be yet."""
+        self._move(self.child(name), self.child(new_name))
+
+    def copy_file(self, source: str, name: str) -> None:
+        """Give the file `name` the content of a small file on the same file system."""
+        paths = self._files, self._new_path(source), self._files, self._new_path(self.child(name))
+        self._hadoop.FileUtil.copy(*paths, False, True, self._files.getConf())
+
     def write_file(self, name: str, content: bytes) -> str:
         """Create or replace a small file, and return its fully qualified location."""
         path = self._new_path(self.child(name))
@@ -36,6 +50,14 @@ class Folder:
             stream.close()
         return self._files.makeQualified(path).toString()
 
+    def _move(self, source: str, target: str) -> None:
+        path = self._new_path(target)
+        if self._files.exists(path):
+            raise FileExistsError(target)
+        self._files.mkdirs(path.getParent())
+        if not self._files.rename(self._new_path(source), path):
+            raise OSError(f"cannot move {source} to {target}")
+
 
 class OwnedFolder(Folder):
     """A folder that this run has just created, and therefore the only kind it may remove."""
@@ -46,8 +68,14 @@ class OwnedFolder(Folder):
             raise FileExistsError(self.location)
         self._files.mkdirs(self._path)
 
+    def move_to(self, location: str) -> None:
+        """Rename the folder, in one step where the file system can."""
+        self._move(self.location, location)
+        self.location, self._path = location, self._new_path(location)
+
     def remove(self) -> None:
         """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

@@ -1,191 +1,230 @@
 """Stored Parquet tables whose changes are all-or-nothing and safe to repeat.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and cannot read the
-table that it writes. Here every change goes to a new numbered folder, a commit, which counts
-once Spark has marked it complete:
+table that it writes. Here a change is written to a hidden folder and then renamed into place as a
+partition, so any Parquet reader sees the current rows, with one more column `commit`:
 
-    group_metrics/00000007-replace
-    untimely_events/00000012-append-batch11
+    logs/commit=7-0-v1-rows-import
+    logs/commit=8-8-v1-rows-batch0
 
-A table has one writer at a time. A writer clears away its own superseded commits and leaves
-those of earlier runs to the warehouse's retention policy.
+A commit supersedes those from its second number on, and its own earlier versions. Superseded
+commits are removed if this run wrote them; those of earlier runs are kept under `_superseded`,
+which readers pass over. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armgauge.functions.columns import no_rows
+from armgauge.operators.joins import broadcast_if_small, top_per_group
 from armgauge.sources.scratch import scratch_folder
 from armgauge.sources.storage import Folder, OwnedFolder
 
-# A keyed table is rewritten in one piece once reading it takes this many commits.
+# The newer changes of a keyed table are merged once reading it takes this many commits.
 MAX_LIVE_COMMITS = 16
 
-_COMMIT_NAME = re.compile(r"([0-9]{8})-(replace|append|upsert)-?([\w.-]*)")
+SUPERSEDED = "_superseded"
+
+_COMMIT_NAME = re.compile(r"commit=([0-9]+)-([0-9]+)-v([0-9]+)-(rows|changes)-?([\w.-]*)")
 _REMOVED = "_removed"
+_WRITTEN_BY_THIS_RUN: dict[str, OwnedFolder] = {}
 
 
 class Commit(NamedTuple):
     """One change to a table; `label` names the batch or load that it came from."""
 
     number: int
+    since: int
+    version: int
     kind: str
     label: str
 
     @property
     def name(self) -> str:
         """The name of the commit's folder."""
-        return "-".join(filter(None, [f"{self.number:08d}", self.kind, self.label]))
+        parts = f"commit={self.number}-{self.since}-v{self.version}", self.kind, self.label
+        return "-".join(filter(None, parts))
 
 
 class Table:
     """A stored table. Given a `schema`, it reads as empty until something is written."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str | None = None,
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
+        self, spark: SparkSession, location: str, schema: str | None = None, key: Sequence[str] = ()
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._schema = schema
         self._key = list(key)
-        self._format = file_format
-        self._complete: set[Commit] = set()
-        self._written: dict[int, OwnedFolder] = {}
+
+    def labels(self) -> list[str]:
+        """The labels of the commits that hold the current rows, oldest first."""
+        return [commit.label for commit in self._live()]
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self.last_label() is not None
-
-    def has(self, label: str) -> bool:
-        """Whether a change with this label has been committed."""
-        return self._labelled(label) is not None
+        return bool(self._live())
 
     def last_label(self) -> str | None:
         """The label of the latest change, if there is one."""
-        return next((c.label for c in reversed(self._started()) if self._is_complete(c)), None)
+        return next(reversed(self.labels()), None)
 
     def locations(self) -> list[str]:
-        """The folders that hold the current rows. Commits numbered below them are superseded."""
+        """The folders that hold the current rows."""
         return [self._folder.child(commit.name) for commit in self._live()]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live()
+    def read(self, labelled: Callable[[str], bool] | None = None) -> DataFrame:
+        """The current rows; of an appended table optionally only those with certain labels."""
+        live = [commit for commit in self._live() if labelled is None or labelled(commit.label)]
         if not live:
             if self._schema is None:
                 raise FileNotFoundError(f"no table at {self._folder.location}")
             return no_rows(self._spark, self._schema)
-        if live[-1].kind == "upsert":
-            return self._resolve(live)
+        if live[-1].kind == "changes":
+            return self._overlaid(live).where(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED)
         return self._load(live, self._schema)
 
     def replace(
         self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make `rows` the whole content, even if there are none, and return them as stored."""
-        previous = self._live()
-        commit = self._write(rows, "replace", label, partition_by)
-        stored = self._load([commit], rows.schema).select(*(f"`{name}`" for name in rows.columns))
-        if partition_by and stored.isEmpty():
-            # No partition means no file, and so nothing that records the columns.
-            stored = self._load([self._write(stored, "replace", label)], rows.schema)
-        # The previous content stays for the readers who are still at it.
-        for number in [n for n in self._written if previous and n < previous[0].number]:
-            self._written.pop(number).remove()
-        return stored
+        commit = self._write(rows, "rows", label, 0, partition_by)
+        self.retire_superseded()
+        return self._load([commit], rows.schema).select(*(f"`{name}`" for name in rows.columns))
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add `rows` unless `label` is committed already; return the rows stored under it."""
-        commit = self._labelled(label) or self._write(rows, "append", label)
+        commit = self._labelled(label) or self._write(rows, "rows", label)
         return self._load([commit], rows.schema)
 
     def upsert(
         self, rows: DataFrame, label: str = "", removed: DataFrame | None = None
     ) -> DataFrame:
-        """Drop the keys of `removed`, then set the keys of `rows`; return the keys touched.
+        """Drop the keys of `removed`, then set the keys of `rows`; return both as stored.
 
-        Only the changes are written. A `label` that is committed already changes nothing.
+        Only the changes are written, and the files record their key. A `label` that is committed
+        already changes nothing.
         """
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             dropped = removed.select(*self._key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
+        changes = changes.to(no_rows(self._spark, f"{self._schema}, {_REMOVED} boolean").schema)
         commit = self._labelled(label)
         if commit is None:
-            if len(self._live()) >= MAX_LIVE_COMMITS:
-                self.replace(self.read())
-            commit = self._write(changes, "upsert", label)
-        return self._load([commit], changes.schema).select(*self._key)
-
-    def _started(self) -> list[Commit]:
+            self._merge_newer_changes()
+            commit = self._write(self._with_key_marked(changes), "changes", label)
+        self.retire_superseded()
+        return self._load([commit], changes.schema).drop(_REMOVED)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of each commit through `change`, keeping the commits and their labels."""
+        for commit in self._live():
+            staged = self.stage(change(self._load([commit], None)))
+            self._place(staged, commit._replace(version=commit.version + 1))
+            self.retire_superseded()
+
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnedFolder:
+        """Write `rows` out of sight, to be checked and then given to `replace_by` or removed."""
+        staged = OwnedFolder(self._spark, self._folder.child(f"_staged-{uuid.uuid4().hex}"))
+        try:
+            rows.write.parquet(staged.location, "append", list(partition_by) or None)
+            if partition_by and not any("=" in name for name in staged.names()):
+                # No partition means no file, and so nothing that records the columns.
+                rows.limit(0).write.parquet(staged.location, "append")
+        except BaseException:
+            staged.remove()
+            raise
+        return staged
+
+    def replace_by(self, staged: OwnedFolder, label: str = "") -> None:
+        """Make the staged rows the whole content."""
+        self._commit(staged, "rows", label, 0)
+        self.retire_superseded()
+
+    def retire_superseded(self) -> None:
+        """Take superseded commits out of the table's folder; every write ends with this."""
+        commits = self._commits()
+        for commit in set(commits) - set(self._live(commits)):
+            if own := _WRITTEN_BY_THIS_RUN.pop(self._folder.child(commit.name), None):
+                own.remove()
+            else:
+                self._folder.move_entry(commit.name, f"{SUPERSEDED}/{commit.name}")
+
+    def _commits(self) -> list[Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
-        return [Commit(int(match[1]), match[2], match[3]) for match in matches]
-
-    def _is_complete(self, commit: Commit) -> bool:
-        if commit not in self._complete and self._folder.contains(f"{commit.name}/_SUCCESS"):
-            self._complete.add(commit)
-        return commit in self._complete
-
-    def _labelled(self, label: str) -> Commit | None:
-        attempts = (commit for commit in self._started() if label and commit.label == label)
-        return next(filter(self._is_complete, attempts), None)
+        return sorted(Commit(*map(int, m.groups()[:3]), *m.groups()[3:]) for m in matches)
 
-    def _live(self) -> list[Commit]:
-        """The latest replacement and the commits after it, oldest first."""
+    def _live(self, commits: Sequence[Commit] | None = None) -> list[Commit]:
         live = []
-        for commit in filter(self._is_complete, reversed(self._started())):
-            live.append(commit)
-            if commit.kind == "replace":
-                break
+        for commit in reversed(commits or self._commits()):
+            if not live or commit.number < live[-1].since:
+                live.append(commit)
         return live[::-1]
 
+    def _labelled(self, label: str) -> Commit | None:
+        return next((commit for commit in self._live() if label and commit.label == label), None)
+
     def _write(
-        self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        since: int | None = None,
+        partition_by: Sequence[str] = (),
     ) -> Commit:
-        commit = Commit(max((c.number for c in self._started()), default=0) + 1, kind, label)
+        return self._commit(self.stage(rows, partition_by), kind, label, since)
+
+    def _commit(self, staged: OwnedFolder, kind: str, label: str, since: int | None) -> Commit:
+        number = max((commit.number for commit in self._commits()), default=0) + 1
+        since = number if since is None else since
+        return self._place(staged, Commit(number, since, 1, kind, label))
+
+    def _place(self, staged: OwnedFolder, commit: Commit) -> Commit:
         if not _COMMIT_NAME.fullmatch(commit.name):
-            raise ValueError(f"a label takes letters, digits, '.', '_' and '-', not {label!r}")
-        folder = OwnedFolder(self._spark, self._folder.child(commit.name))
-        self._written[commit.number] = folder
-        (
-            rows.write.format(self._format)
-            .mode("append")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(folder.location, partitionBy=list(partition_by) or None)
-        )
+            staged.remove()
+            raise ValueError(f"a label takes letters, digits, '.', '_' and '-': {commit.label!r}")
+        staged.move_to(self._folder.child(commit.name))
+        _WRITTEN_BY_THIS_RUN[staged.location] = staged
         return commit
 
     def _load(self, commits: Sequence[Commit], schema) -> DataFrame:
         locations = [self._folder.child(commit.name) for commit in commits]
-        return self._spark.read.load(locations, format=self._format, schema=schema)
-
-    def _resolve(self, live: Sequence[Commit]) -> DataFrame:
-        """Lay the later commits over the first, which holds the bulk of the rows."""
-        if not (self._key and self._schema):
-            raise ValueError(f"reading {self._folder.location} takes its schema and key")
-        rows, *later = (
-            self._load([commit], f"{self._schema}, {_REMOVED} boolean").withColumn(
-                "_commit", F.lit(commit.number)
-            )
-            for commit in live
-        )
-        if later:
-            changes = reduce(DataFrame.union, later)
-            newest_first = Window.partitionBy(self._key).orderBy(F.desc("_commit"), _REMOVED)
-            latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            rows = rows.join(changes, self._key, "anti").unionByName(latest.drop("_age"))
-        columns = no_rows(self._spark, self._schema).columns
-        return rows.where(~F.col(_REMOVED).eqNullSafe(True)).select(columns)
+        return self._spark.read.load(locations, "parquet", schema)
+
+    def _with_key_marked(self, changes: DataFrame) -> DataFrame:
+        return reduce(lambda rows, name: rows.withMetadata(name, {"key": True}), self._key, changes)
+
+    def _overlaid(self, commits: Sequence[Commit]) -> DataFrame:
+        """Each key's latest row. The first commit, which holds the bulk, is only filtered."""
+        schema, key = f"{self._schema}, {_REMOVED} boolean", self._key
+        if not key:
+            schema = self._load(commits[-1:], None).schema
+            key = [field.name for field in schema if field.metadata.get("key")]
+        bulk, *later = (self._load([commit], schema) for commit in commits)
+        if not later:
+            return bulk
+        numbered = (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(later))
+        changes = reduce(DataFrame.union, numbered)
+        latest = top_per_group(changes, key, ["_age", _REMOVED], 1).select(bulk.columns)
+        return latest.unionByName(bulk.join(broadcast_if_small(changes), key, "anti"))
+
+    def _merge_newer_changes(self) -> None:
+        """A commit is rewritten only once as much has come after it, so cost follows change."""
+        live = self._live()
+        if len(live) >= MAX_LIVE_COMMITS:
+            sizes = [self._folder.size_of(commit.name) for commit in live]
+            start = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+            merged = self._with_key_marked(self._overlaid(live[start:]))
+            if start == 0:
+                merged = merged.where(~F.col(_REMOVED).eqNullSafe(True))
+            self._write(merged, "changes", live[-1].label, live[start].since)
 
 
 class Warehouse:
@@ -194,25 +233,21 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/") if location else scratch_folder(spark).location
-        self._tables: dict[tuple, Table] = {}
 
-    def table(
-        self,
-        name: str,
-        schema: str | None = None,
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> Table:
+    def table(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> Table:
         """The table of that name; see `Table` for the other arguments."""
-        handle = (f"{self.location}/{name}", schema, tuple(key), file_format)
-        if handle not in self._tables:
-            self._tables[handle] = Table(self.spark, *handle)
-        return self._tables[handle]
+        return Table(self.spark, f"{self.location}/{name}", schema, key)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: beside its tables, so that both last as long."""
         return f"{self.location}/_streams/{name}"
 
+    def superseded(self) -> list[str]:
+        """The folders with earlier runs' versions of tables. No job reads or removes them."""
+        root = Folder(self.spark, self.location)
+        candidates = (f"{name}/{SUPERSEDED}" for name in root.names())
+        return [root.child(name) for name in candidates if root.contains(name)]
+
 
 def scan_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """Read a stored table, or plain Parquet, with whatever columns it has or those of `schema`."""

@@ -9,17 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from armgauge.functions.times import DAY, time_slot
+from armgauge.functions.times import day_number
 from armgauge.operators.events import distinct_events
-from armgauge.operators.joins import possibly_among
+from armgauge.operators.joins import matching, possibly_among
 from armgauge.sources.schemas import EVENTS
 from armgauge.sources.warehouse import Table, Warehouse
-from armgauge.streaming.running import batch_label, start
+from armgauge.streaming.running import start
 from armgauge.terms import EVENT_IDENTITY
 
-# Stands for the day of undated events; no day starts at this microsecond.
-_NO_DAY = -1
-
 
 def _clean_table(warehouse: Warehouse) -> Table:
     return warehouse.table("clean_logs", f"{EVENTS}, day bigint")
@@ -35,16 +32,17 @@ def dedupe_logs(
 ) -> StreamingQuery:
     """Append each event once to the clean log, however far apart its copies arrive."""
     table = _clean_table(warehouse)
-    day = F.coalesce(time_slot("event_time", DAY), F.lit(_NO_DAY))
+    day = day_number("event_time").alias("day")
+    stamp = F.xxhash64("log_id", "learner_id", "event_time").alias("stamp")
 
-    def add_new(batch: DataFrame, batch_id: int) -> None:
+    def add_new(batch: DataFrame, label: str) -> None:
         new = distinct_events(batch)
         if table.exists():
-            # Copies share their day, so the scan skips the stored events of other days.
-            stored = table.read().where(possibly_among("day", batch.select(day)))
+            # The scan skips other days, and only likely copies get as far as the shuffle.
+            same_days = table.read().where(possibly_among("day", batch.select(day)))
+            stored = matching(same_days.select("*", stamp), batch.select(stamp))
             new = new.join(stored, [new[c].eqNullSafe(stored[c]) for c in EVENT_IDENTITY], "anti")
-        in_day_order = new.withColumn("day", day).sortWithinPartitions("day")
-        table.append(in_day_order, batch_label(warehouse, batch_id))
+        table.append(new.select("*", day).sortWithinPartitions("day"), label)
 
-    writer = events.select(*EVENT_IDENTITY).writeStream.foreachBatch(add_new)
-    return start(writer, warehouse, "dedupe_logs", interval)
+    writer = events.select(*EVENT_IDENTITY).writeStream
+    return start(writer, add_new, warehouse, "dedupe_logs", interval)

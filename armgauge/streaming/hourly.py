@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from armgauge.functions.times import HOUR, time_slot
 from armgauge.operators.events import count_events, sum_event_counts, untimely_reason
+from armgauge.operators.joins import broadcast_if_small, matching
 from armgauge.operators.learners import members
 from armgauge.session import run_together
 from armgauge.sources.schemas import LOGS
+from armgauge.sources.scratch import materialize, release
 from armgauge.sources.warehouse import Table, Warehouse
-from armgauge.streaming.running import batch_label, start
+from armgauge.streaming.running import start
 from armgauge.terms import GROUP
 
 _COUNTS = "events bigint, launches bigint, clicks bigint"
@@ -32,16 +34,15 @@ def monitor_hourly_activity(
 ) -> StreamingQuery:
     """Keep the hourly table current, and set aside the events that aren't timely.
 
-    A batch stores its counts per member and hour, and recomputes only the hours that it touches.
-    Timely events are at most a day old, so Parquet statistics skip all older counts.
+    A batch stores its counts per member and hour, marking each member's first row of an hour, so
+    that the hours it touches are plain sums. Its commit is labelled with its range of hours, and
+    as timely events are at most a day old, older commits are never opened.
     """
     groups = members(learners)
-    member_hours = warehouse.table(
-        "member_hours", f"learner_id string, hour bigint, {_COUNTS}, {GROUP} string"
-    )
+    schema = f"learner_id string, hour bigint, {_COUNTS}, {GROUP} string, is_first boolean"
+    member_hours = warehouse.table("member_hours", schema)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(warehouse, batch_id)
+    def update(batch: DataFrame, label: str) -> None:
         judged = batch.withColumn("reason", untimely_reason())
         timely = F.col("reason").isNull()
         counts = (
@@ -51,17 +52,30 @@ def monitor_hourly_activity(
         )
         added, _ = run_together(
             warehouse.spark,
-            lambda: member_hours.append(groups.join(counts, "learner_id"), label),
+            lambda: materialize(counts),
             lambda: untimely_events_table(warehouse).append(judged.where(~timely), label),
         )
         first, last = added.agg(F.min("hour"), F.max("hour")).first()
-        if first is None:
-            return
-        hourly_activity_table(warehouse).upsert(
-            member_hours.read()
-            .where(F.col("hour").between(first, last))
-            .groupBy(GROUP, F.timestamp_micros("hour").alias("hour_start"))
-            .agg(*sum_event_counts(), F.count_distinct("learner_id").alias("active_members"))
-        )
 
-    return start(events.writeStream.foreachBatch(update), warehouse, "hourly_activity", interval)
+        def overlaps(stored_label: str) -> bool:
+            _, stored_first, stored_last = stored_label.split("_")
+            return int(stored_first) <= last and first <= int(stored_last)
+
+        if first is not None:
+            counted = member_hours.read(overlaps).select("learner_id", "hour", "is_first")
+            earlier = matching(counted.where("is_first"), added.select("learner_id", "hour"))
+            member_hours.append(
+                groups.join(broadcast_if_small(added), "learner_id")
+                .join(earlier, ["learner_id", "hour"], "left")
+                .withColumn("is_first", F.col("is_first").isNull()),
+                f"{label}_{first}_{last}",
+            )
+            hourly_activity_table(warehouse).upsert(
+                member_hours.read(overlaps)
+                .where(F.col("hour").between(first, last))
+                .groupBy(GROUP, F.timestamp_micros("hour").alias("hour_start"))
+                .agg(*sum_event_counts(), F.count_if("is_first").alias("active_members"))
+            )
+        release(added)
+
+    return start(events.writeStream, update, warehouse, "hourly_activity", interval)

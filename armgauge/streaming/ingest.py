@@ -1,55 +1,25 @@
 """Loading log files as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from armgauge.operators.scores import with_score
-from armgauge.sources.files import of_inputs, vet_files
-from armgauge.sources.records import log_records
-from armgauge.sources.schemas import FILES, LOGS
-from armgauge.sources.warehouse import Table, Warehouse
-from armgauge.streaming.running import batch_label, start
-
-
-def log_file_ledger(warehouse: Warehouse) -> Table:
-    """Every log file seen. A `quarantined` one keeps its `content` and the `reason`."""
-    return warehouse.table("log_files", f"{FILES}, status string, reason string")
+from armgauge.jobs.log_files import append_log_files, latest_import
+from armgauge.sources.files import of_inputs
+from armgauge.sources.warehouse import Warehouse
+from armgauge.streaming.running import start
 
 
 def ingest_logs(
     files: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the records of each readable log file to the `logs` table; quarantine the others."""
-    readable = F.col("status") == "ok"
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(warehouse, batch_id)
-        vetted = vet_files(batch).persist()
-        try:
-            warehouse.table("logs").append(log_records(vetted.where(readable)), label)
-            entries = vetted.select(
-                "file_path",
-                F.when(~readable, F.col("content")).alias("content"),
-                "delivered_at",
-                F.when(readable, "loaded").otherwise("quarantined").alias("status"),
-                F.when(~readable, F.col("status")).alias("reason"),
-            )
-            log_file_ledger(warehouse).append(entries, label)
-        finally:
-            vetted.unpersist()
+    """Append each readable log file that the `logs` table lacks; quarantine the unreadable ones.
 
-    writer = of_inputs(files, "logs").writeStream.foreachBatch(load)
-    return start(writer, warehouse, "ingest_logs", interval)
+    The stream's progress belongs to the latest import. Stop it for an import: started again, it
+    goes through all files anew and brings back those that the export didn't have.
+    """
 
+    def load(batch: DataFrame, label: str) -> None:
+        append_log_files(batch, warehouse, label)
 
-def ingest_summary(warehouse: Warehouse) -> DataFrame:
-    """Each log file's `status`, and what the `logs` table holds of it."""
-    stored = with_score(warehouse.table("logs", f"{LOGS}, file_path string").read())
-    counts = stored.groupBy("file_path").agg(
-        F.count("*").alias("stored_rows"),
-        F.count_distinct("learner_id").alias("learner_ids"),
-        F.count("score").alias("valid_scores"),
-    )
-    seen = log_file_ledger(warehouse).read().select("file_path", "status")
-    return seen.join(counts, "file_path", "left").na.fill(0)
+    name = f"ingest_logs-{latest_import(warehouse)}"
+    return start(of_inputs(files, "logs").writeStream, load, warehouse, name, interval)

@@ -34,9 +34,6 @@ def track_first_mastery(
         .agg(F.min(attempt).alias("first"))
         .select("learner_id", "outcome_id", "first.mastered_at", "first.activity_id")
     )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed)
-
-    writer = firsts.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, warehouse, "first_mastery", interval)
+    changed = firsts.writeStream.outputMode("update")
+    # Without a label a replayed batch is written again, as its state must be computed anyway.
+    return start(changed, lambda rows, _: table.upsert(rows), warehouse, "first_mastery", interval)

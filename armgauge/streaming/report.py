@@ -1,14 +1,32 @@
-"""Keeping the arm report current from the event stream."""
+"""Keeping the arm report current from the event stream.
+
+Each metric is a sum over members divided by the size of its base. A batch updates the totals of the
+members that it has events of, and moves each group's sums and bases by the difference. Nothing is
+shuffled or written for anyone else.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from armgauge.functions.columns import no_rows
-from armgauge.jobs.publishing import REPORT_TABLE
-from armgauge.operators import report
-from armgauge.sources.warehouse import Warehouse
+from armgauge.jobs.publishing import publish_metrics
+from armgauge.operators.joins import broadcast_if_small, matching
+from armgauge.operators.learners import members
+from armgauge.operators.report import TALLIES, learner_progress, metric_counts
+from armgauge.sources.scratch import materialize
+from armgauge.sources.warehouse import Table, Warehouse
 from armgauge.streaming.running import start
-from armgauge.terms import GROUP
+from armgauge.terms import GROUP, METRICS
+
+_TOTALS = (*TALLIES, "mastered")
+
+
+def _progress_table(warehouse: Warehouse) -> Table:
+    """Each member's mastered `outcomes`, and totals `before` and `after` their last batch."""
+    totals = f"struct<{', '.join(f'{name}: bigint' for name in _TOTALS)}>"
+    schema = f"learner_id string, {GROUP} string, outcomes array<string>"
+    schema = f"{schema}, before {totals}, after {totals}"
+    return warehouse.table("member_progress", schema, key=["learner_id"])
 
 
 def maintain_report(
@@ -18,23 +36,66 @@ def maintain_report(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Replace the stored report after every batch.
+    """Replace the stored report after every batch."""
+    progress, sums = _progress_table(warehouse), warehouse.table("group_sums")
 
-    The stream's state is one row of totals per learner, however many events they send.
-    """
-    published = warehouse.table(REPORT_TABLE, report.REPORT_SCHEMA)
+    def update(batch: DataFrame, label: str) -> None:
+        if sums.last_label() != label:
+            news = materialize(learner_progress(batch, outcomes))
+            changed = progress.upsert(_advanced(progress, news, learners), label)
+            moves = _terms(changed.select(GROUP, "after.*"), +1).union(
+                _terms(changed.select(GROUP, "before.*"), -1)
+            )
+            sums.replace(_added_up(_group_sums(learners, warehouse).union(moves)), label)
+        publish_metrics(current_report(learners, warehouse), warehouse)
 
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        published.replace(report.report_from_totals(learners, totals))
-
-    writer = report.running_totals(events, outcomes).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(publish), warehouse, "report", interval)
+    return start(events.writeStream, update, warehouse, "report", interval)
 
 
 def current_report(learners: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The report that the stream stored last; before its first batch, the one without events."""
-    published = warehouse.table(REPORT_TABLE, report.REPORT_SCHEMA)
-    if published.exists():
-        return published.read().orderBy(GROUP)
-    nothing = report.learner_totals(no_rows(warehouse.spark, report.TALLY_SCHEMA))
-    return report.report_from_totals(learners, nothing).orderBy(GROUP)
+    """The report over the stream's batches so far; before the first, the one without events."""
+    means = (F.try_divide(name, f"{name}_base").alias(name) for name in METRICS)
+    # The base of the clicks is every member.
+    size = F.col("ctr_base").alias("group_size")
+    return _group_sums(learners, warehouse).select(GROUP, size, *means).na.fill(0)
+
+
+def _advanced(progress: Table, news: DataFrame, learners: DataFrame) -> DataFrame:
+    """The rows of the progress table for the members among the `news`."""
+    stored = progress.read().select("learner_id", "after", F.col("outcomes").alias("known"))
+    if progress.exists():
+        stored = matching(stored, news.select("learner_id"))
+    before = {name: F.coalesce(f"after.{name}", F.lit(0)).alias(name) for name in _TOTALS}
+    outcomes = F.array_union(F.coalesce("known", F.array()), "outcomes")
+    after = [(before[name] + F.col(name)).alias(name) for name in TALLIES]
+    return (
+        members(learners)
+        .join(broadcast_if_small(news), "learner_id")
+        .join(stored, "learner_id", "left")
+        .select(
+            "learner_id",
+            GROUP,
+            outcomes.alias("outcomes"),
+            F.struct(*before.values()).alias("before"),
+            F.struct(*after, F.size(outcomes).alias("mastered")).alias("after"),
+        )
+    )
+
+
+def _terms(totals: DataFrame, sign: int) -> DataFrame:
+    """What members with these totals add to their group's sums and bases, or take away."""
+    terms = {}
+    for name, count in metric_counts().items():
+        terms[name] = sign * F.coalesce(count, F.lit(0))
+        terms[f"{name}_base"] = sign * count.isNotNull().cast("bigint")
+    return totals.select(GROUP, *(term.alias(name) for name, term in terms.items()))
+
+
+def _added_up(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(GROUP).agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
+
+
+def _group_sums(learners: DataFrame, warehouse: Warehouse) -> DataFrame:
+    if warehouse.table("group_sums").exists():
+        return warehouse.table("group_sums").read()
+    return _added_up(_terms(members(learners).withColumns(dict.fromkeys(_TOTALS, F.lit(0))), +1))

@@ -1,23 +1,32 @@
 """Starting a stream so that it can be stopped and resumed."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from armgauge.sources.scratch import scratch_scope
 from armgauge.sources.warehouse import Warehouse
 
 
 def start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None
+    writer: DataStreamWriter,
+    update: Callable[[DataFrame, str], object],
+    warehouse: Warehouse,
+    name: str,
+    interval: str | None,
 ) -> StreamingQuery:
-    """Run a batch every `interval`, such as "5 minutes"; without one, catch up and stop."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpointed = writer.option("checkpointLocation", warehouse.stream_checkpoint(name))
-    return checkpointed.trigger(**trigger).start()
-
-
-def batch_label(warehouse: Warehouse, batch_id: int) -> str:
-    """The label under which the running batch commits, the same each time it is replayed.
+    """`update` with a batch every `interval`, such as "5 minutes"; without one, catch up and stop.
 
+    `update` also gets the label to commit under, which is the same each time a batch is replayed.
     It includes the stream's id, because batch numbers start over with a new checkpoint.
     """
-    stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{stream_id}.{batch_id}"
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope():
+            update(batch, f"{stream_id}.{batch_id}")
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    checkpointed = writer.option("checkpointLocation", warehouse.stream_checkpoint(name))
+    return checkpointed.foreachBatch(run_batch).trigger(**trigger).start()

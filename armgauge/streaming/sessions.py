@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from armgauge.functions.times import utc_date
-from armgauge.operators.joins import possibly_among
+from armgauge.operators.joins import broadcast_if_small, matching, possibly_among
 from armgauge.operators.learners import members
 from armgauge.operators.sessions import daily_sessions, event_spans, merge_spans
+from armgauge.sources.scratch import materialize
 from armgauge.sources.warehouse import Table, Warehouse
-from armgauge.streaming.running import batch_label, start
+from armgauge.streaming.running import start
 from armgauge.terms import GROUP
 
 
@@ -45,20 +46,20 @@ def track_sessions(
     groups = members(learners)
     sessions, daily = sessions_table(warehouse), daily_sessions_table(warehouse)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spans = groups.join(event_spans(batch), "learner_id")
+    def update(batch: DataFrame, label: str) -> None:
+        spans = groups.join(broadcast_if_small(materialize(event_spans(batch))), "learner_id")
         nearby = None
         if sessions.exists():
             nearby = _nearby_sessions(sessions.read(), batch)
             spans = spans.unionByName(nearby.drop("day", "nights"))
         merged = _with_days(merge_spans(spans, GROUP).drop("session_no"))
-        changed = sessions.upsert(merged, batch_label(warehouse, batch_id), removed=nearby)
+        changed = sessions.upsert(merged, label, removed=nearby)
         touched = possibly_among("day", changed.select("day"))
         recomputed = daily_sessions(sessions.read().where(touched))
         daily.upsert(recomputed, removed=daily.read().where(touched))
 
     writer = events.select("learner_id", "activity_id", "event_time").writeStream
-    return start(writer.foreachBatch(update), warehouse, "sessions", interval)
+    return start(writer, update, warehouse, "sessions", interval)
 
 
 def _with_days(sessions: DataFrame) -> DataFrame:
@@ -76,4 +77,4 @@ def _nearby_sessions(stored: DataFrame, events: DataFrame) -> DataFrame:
     days = events.select(utc_date("event_time").alias("day")).distinct()
     around = days.select(F.explode(F.sequence(F.date_sub("day", 2), F.date_add("day", 1))))
     candidates = stored.where(possibly_among("day", around) | (F.col("nights") > 1))
-    return candidates.join(events.select("learner_id").distinct(), "learner_id", "semi")
+    return matching(candidates, events.select("learner_id"))

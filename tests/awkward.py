@@ -120,10 +120,16 @@ def tables(seed: int = 1) -> dict[str, list]:
     ]
     updates += rng.choices(updates, k=20)
     rng.shuffle(logs)
+    items, places = ["q1"] * 4 + ["q2", "l1", "😀", "", None], [1, 1, 2, 2, 3, 0, None]
+    impressions = [
+        (number, *map(rng.choice, (senders, items, places, [moment()] * 9 + [None])), moment())
+        for number in rng.sample(range(-500, 5000), 1500)
+    ]
     return {
         "learners": learners,
         "learner_logs": logs,
         "learner_updates": updates,
+        "recommendation_impressions": impressions + rng.choices(impressions, k=100),
         "outcomes": OUTCOMES,
         "app_structure": APP_STRUCTURE,
         "export_files": file_rows(FILES),

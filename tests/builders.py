@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "learners": schemas.LEARNERS,
     "learner_logs": schemas.LOGS,
     "learner_updates": schemas.LEARNER_UPDATES,
+    "recommendation_impressions": schemas.IMPRESSIONS,
     "outcomes": schemas.OUTCOMES,
     "app_structure": schemas.APP_STRUCTURE,
     "export_files": schemas.FILES,

@@ -67,15 +67,15 @@ def test_a_refused_import_names_the_reason_and_changes_nothing(spark, warehouse,
 
 
 def test_an_import_that_stopped_between_tables_can_be_rerun(spark, warehouse, monkeypatch):
-    export, replace = files(spark, golden.EXPORT), Table.replace
+    export, replace_by = files(spark, golden.EXPORT), Table.replace_by
 
-    def fail_on_logs(table, rows):
-        if "log_id" in rows.columns:
+    def fail_on_logs(table, staged, label):
+        if "/logs/" in staged.location:
             raise OSError("stopped")
-        return replace(table, rows)
+        replace_by(table, staged, label)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(Table, "replace", fail_on_logs)
+        patched.setattr(Table, "replace_by", fail_on_logs)
         import_files(export, warehouse)
     assert rows_of(import_files(export, warehouse)) == ROW_COUNTS
 

@@ -147,6 +147,9 @@ def test_iso_instants(spark):
         "2025-03-03T00:30": at(minutes=30),
         "2025-03-03 00:30:00": at(minutes=30),
         "2025-03-03": at(),
+        "20250303T001500Z": at(minutes=15),
+        "20250303T0215+0200": at(minutes=15),
+        "2025-03-03T00:00:01,5Z": at(seconds=1.5),
     }
     others = [None, "", "now", "2025", "2025-02-30T00:00:00Z", "2025-03-03T00:00:00 UTC"]
     assert_cases(spark, times.iso_instant, {**instants, **dict.fromkeys(others)})

@@ -1,12 +1,12 @@
 """Batch jobs: reruns, repeated and reordered input, and stops halfway."""
 
-import json
 from pathlib import Path
 
 import pytest
 
+from armgauge.functions.columns import MissingColumnError
 from armgauge.jobs import publishing
-from armgauge.jobs.incremental import IncrementalReport
+from armgauge.jobs.incremental import IncrementalReport, LoadChanged
 from armgauge.jobs.learner_changes import (
     LearnerStates,
     merge_learner_uploads,
@@ -15,32 +15,35 @@ from armgauge.jobs.learner_changes import (
 )
 from armgauge.plans import audits, defining_sql, experiment, mastery
 from armgauge.plans.learners import upsert_learners
+from armgauge.plans.report import incremental_report, metrics_report
 from armgauge.sources import schemas
 from armgauge.sources.dataset import Dataset
 from armgauge.sources.warehouse import Table, Warehouse
-from tests import golden
-from tests.builders import at, files, frame
+from tests import awkward, golden
+from tests.builders import add_rows, at, event, files, frame, write_dataset
 from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql, select
 
 
-def test_an_empty_report_clears_what_was_published(spark, warehouse):
+def test_the_latest_report_is_always_at_the_same_places(spark, warehouse):
     learners, logs, outcomes = golden.tables(spark)
-    records = warehouse.table(publishing.JSON_TABLE, file_format="text")
-    report = publishing.publish_report(learners, logs, outcomes, warehouse)
-    publishing.publish_json(report, warehouse)
-    assert sorted(json.loads(text)["CTR"] for text, in rows_of(records.read()))[-1] == 2
-    nobody = publishing.publish_report(learners.limit(0), logs, outcomes, warehouse)
-    publishing.publish_json(nobody, warehouse)
+    records = f"{warehouse.location}/{publishing.JSON_FOLDER}"
+    table = f"{warehouse.location}/{publishing.REPORT_TABLE}.parquet"
+    for events in (logs.limit(3), logs.limit(9), logs):
+        publishing.publish_report(learners, events, outcomes, Warehouse(spark, warehouse.location))
+    assert sorted(row.CTR for row in spark.read.json(records).collect()) == [0, 0, 0, 2 / 3, 2]
+    assert_same_rows(rows_of(spark.read.parquet(table)), golden.REPORT)
+
+    publishing.publish_report(learners.limit(0), logs, outcomes, warehouse)
     for name in (publishing.REPORT_TABLE, publishing.SNAPSHOT_TABLE):
         assert warehouse.table(name).read().isEmpty()
-    assert records.read().isEmpty()
+    assert spark.read.text(records).isEmpty() and spark.read.parquet(table).isEmpty()
 
 
 @pytest.mark.parametrize("writes_done", [0, 1, 2])
 def test_a_load_counts_once_wherever_the_job_stops(spark, warehouse, monkeypatch, writes_done):
     learners, logs, outcomes = golden.tables(spark)
     early = logs.where("activity_id <=> 'q2'")
-    allowed, write = iter(range(writes_done)), Table._write
+    allowed, write = iter(range(writes_done)), Table.stage
 
     def write_or_stop(*args, **kwargs):
         if next(allowed, None) is None:
@@ -48,7 +51,7 @@ def test_a_load_counts_once_wherever_the_job_stops(spark, warehouse, monkeypatch
         return write(*args, **kwargs)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(Table, "_write", write_or_stop)
+        patched.setattr(Table, "stage", write_or_stop)
         IncrementalReport(learners, outcomes, warehouse).add_load("early", early)
 
     job = IncrementalReport(learners, outcomes, Warehouse(spark, warehouse.location))
@@ -59,6 +62,44 @@ def test_a_load_counts_once_wherever_the_job_stops(spark, warehouse, monkeypatch
     assert rows_of(job.history().groupBy("load_id").count()) == [("early", 5), ("late", 5)]
 
 
+def test_a_month_may_be_delivered_in_two_parts(spark, tmp_path, warehouse):
+    tables = awkward.tables()
+    early = [row for row in tables["learner_logs"] if row[-1] < at(days=7)]
+    data_dir = write_dataset(tmp_path / "data", **{**tables, "learner_logs": early})
+    incremental_report(spark, data_dir, warehouse.location)
+    late = [row for row in tables["learner_logs"] if row[-1] >= at(days=7)]
+    add_rows(tmp_path / "data", "learner_logs", late)
+    history = incremental_report(spark, data_dir, warehouse.location).toArrow()
+    assert_same_table(history, run_sql(defining_sql(incremental_report), data_dir))
+
+    add_rows(tmp_path / "data", "learner_logs", [event("busy0", "launch")])
+    with pytest.raises(LoadChanged, match="2025-03-01"):
+        incremental_report(spark, data_dir, warehouse.location)
+
+
+def test_stored_logs_may_have_other_types_but_not_lack_their_ids(spark, tmp_path, warehouse):
+    big = 2**53 + 1
+
+    def report(schema: str, *events: tuple) -> list[tuple]:
+        folder = tmp_path / str(len(schema))
+        tables = {
+            "learners": frame(spark, schemas.LEARNERS, [(str(big), "cf")]),
+            "outcomes": frame(spark, "outcome_id string, assesses string", [("o", "q")]),
+            "learner_logs": frame(spark, schema, events),
+        }
+        for name, rows in tables.items():
+            rows.write.parquet(str(folder / f"{name}.parquet"))
+        return rows_of(metrics_report(spark, str(folder), warehouse.location))
+
+    ids = "learner_id bigint, activity_id string"
+    assert report(ids, (big, "launch")) == [("cf", 1, 1, 1, 0, 0)]
+    typed = report(f"{ids}, value double", (big, "q", 0.0005), (big - 1, "launch", None))
+    assert typed == [("cf", 1, 0, 1, 0, 1)]
+    with pytest.raises(MissingColumnError, match="learner_id"):
+        report("activity_id string", ("launch",))
+    assert rows_of(warehouse.table(publishing.REPORT_TABLE).read()) == typed
+
+
 def test_updates_may_arrive_in_any_batches(spark, awkward_dir, warehouse):
     data, states = Dataset(spark, awkward_dir), LearnerStates(warehouse)
     recent = data.updates.changed_at > at(days=3)
@@ -66,7 +107,7 @@ def test_updates_may_arrive_in_any_batches(spark, awkward_dir, warehouse):
         states.start_from(data.learners)
         states.apply(data.updates.where(batch))
     expected = run_sql(defining_sql(upsert_learners), awkward_dir)
-    assert_same_table(states.current().toArrow(), expected)
+    assert_same_table(states.current().drop("device").toArrow(), expected)
 
 
 def test_uploads_win_by_delivery_and_merge_only_once(spark, warehouse):

@@ -1,5 +1,6 @@
 """Every named query against its SQL statement, on sample, awkward and nearly empty data."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -26,6 +27,7 @@ def results(request, spark):
             run, case["name"], request.getfixturevalue(case["dataset"])
         )
         for case in cases
+        if case["dataset"] != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from armgauge.jobs.log_files import known_log_files, log_file_summary
 from armgauge.plans import defining_sql, streams
 from armgauge.sources.files import watch_folder
 from armgauge.sources.warehouse import Table
@@ -21,6 +22,8 @@ from tests.comparing import assert_same_table, rows_of, run_sql
         (streams.stream_hourly_activity, "learner_logs"),
         (streams.stream_session_metrics, "learner_logs"),
         (streams.stream_first_mastery, "learner_logs"),
+        (streams.stream_click_attribution, "learner_logs"),
+        (streams.stream_click_attribution, "recommendation_impressions"),
     ],
 )
 def test_a_batch_that_stops_after_a_write_counts_once(
@@ -110,7 +113,7 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path, warehou
     finally:
         stream.stop()
     assert warehouse.table("logs").last_label() == f"{stream.id}.1"
-    summary = [row[1:] for row in rows_of(ingest.ingest_summary(warehouse))]
+    summary = [row[1:] for row in rows_of(log_file_summary(warehouse))]
     assert summary == [("loaded", 2, 1, 2), ("quarantined", 0, 0, 0)]
-    kept = ingest.log_file_ledger(warehouse).read().where("content IS NOT NULL")
+    kept = known_log_files(warehouse).where("content IS NOT NULL")
     assert rows_of(kept.select("reason")) == [("malformed",)]

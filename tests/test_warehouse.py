@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     failing = spark.range(8).where(F.assert_true(F.col("id") < 7, "stopped").isNull())
     with pytest.raises(Exception, match="stopped"):
         table.append(failing, "second")
-    assert table.read().count() == 2 and not table.has("second")
+    assert table.read().count() == 2 and table.labels() == ["first"]
     for _ in range(2):
         table.append(spark.range(8), "second")
     assert table.read().count() == 10
@@ -62,18 +63,40 @@ def test_upserts_resolve_to_the_latest_row_across_a_rewrite(spark, warehouse, mo
     table.upsert(frame(spark, SCHEMA, [("b", 3)]))
     assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", None)]
     assert len(table.locations()) == 2
+    assert rows_of(scan_table(spark, f"{warehouse.location}/t")) == rows_of(table.read())
 
 
-def test_a_writer_removes_only_its_own_superseded_commits(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
-    replace_table(spark.range(1), str(tmp_path))
-    table = Table(spark, str(tmp_path))
-    for size in range(4):
-        table.replace(spark.range(size))
-    kept = sorted(path.name[:8] for path in tmp_path.iterdir())
-    assert kept == ["00000001", "00000004", "00000005", "notes.tx"]
+def test_small_upserts_never_rewrite_the_bulk(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_COMMITS", 3)
+    table = warehouse.table("t", SCHEMA, key=["key"])
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS n"))
+    [bulk] = table.locations()
+    for n in range(4):
+        table.upsert(frame(spark, SCHEMA, [("new", n)]), removed=frame(spark, SCHEMA, [(str(n),)]))
+    assert table.locations()[0] == bulk and len(table.locations()) == 3
+    assert table.read().count() == 19_997
+
+
+def test_any_reader_finds_only_the_latest_rows(spark, tmp_path):
+    for size in (5, 4, 3):
+        replace_table(spark.range(size), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == pq.read_table(tmp_path).num_rows == 3
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_run_removes_only_its_own_superseded_commits(spark, warehouse, monkeypatch):
+    folder = Path(warehouse.location, "t")
+    replace_table(spark.range(7), str(folder))
+    (folder / "notes.txt").write_text("kept")
+    monkeypatch.setattr(stored, "_WRITTEN_BY_THIS_RUN", {})
+    for size in range(3):
+        Table(spark, str(folder)).replace(spark.range(size))
+    kept = sorted(path.name.split("-")[0] for path in folder.iterdir())
+    assert kept == ["_superseded", "commit=4", "notes.txt"]
+    [earlier] = warehouse.superseded()
+    assert pq.read_table(earlier).num_rows == 7
     with pytest.raises(FileExistsError):
-        OwnedFolder(spark, str(tmp_path))
+        OwnedFolder(spark, str(folder))
 
 
 def test_labels_cannot_leave_the_table(spark, warehouse):
@@ -87,6 +110,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert kept.count() == 3 and all(folder in path for path in kept.inputFiles())
 
 
+def test_a_scope_frees_its_scratch_tables_and_no_others(spark):
+    outer = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        inner = scratch.materialize(outer).inputFiles()[0].removeprefix("file:")
+    assert outer.count() == 3 and not Path(inner).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
