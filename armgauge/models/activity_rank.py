@@ -1,79 +1,55 @@
-"""PageRank over each group's activity transitions.
+"""PageRank over each group's activity transitions, by joins.
 
 Random jumps and dead ends both lead to any activity with equal chance. The stationary
 distribution is therefore proportional to the solution of
 
     visits = 1 + damping * (visits flowing in)
 
-Iterating this from 1 only ever raises the visits, and once no step adds more than a tolerance to
-any activity, all of them are within that relative tolerance of the limit.
+What is left of an estimate after taking away its damped inflow is its *supply*. An estimate whose
+supplies are equal within a share is proportional to the solution within that share.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armgauge.sources.scratch import materialize
+from armgauge.operators.joins import broadcast_if_small
+from armgauge.sources.scratch import materialize, release
 from armgauge.terms import GROUP
 
 DAMPING = 0.85
 TOLERANCE = 1e-4
 
-# A group's graph is solved within one task up to this size, and by joins beyond it.
-MAX_EDGES_PER_TASK = 2_000_000
-
 _STEPS_PER_CHECK = 8
+_NODE = [GROUP, "activity_id"]
 
 
-def activity_rank(
-    transitions: DataFrame, damping: float = DAMPING, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def activity_rank(transitions: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Per group, the share of time (`importance`) that a random walker spends on each activity."""
-    edges = materialize(transitions.select(GROUP, "from_activity", "to_activity", "share"))
-    large = edges.groupBy(GROUP).count().where(F.col("count") > max_edges_per_task)
-    if large.isEmpty():
-        return _rank_in_tasks(edges, damping)
-    small_ranks = _rank_in_tasks(edges.join(large, GROUP, "anti"), damping)
-    return small_ranks.union(_rank_by_joins(materialize(edges.join(large, GROUP, "semi")), damping))
-
-
-def _rank_in_tasks(edges: DataFrame, damping: float) -> DataFrame:
-    def rank(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, activities = pd.factorize(pd.concat([graph["from_activity"], graph["to_activity"]]))
-        source, target = np.split(ends, 2)
-        flow = damping * graph["share"].to_numpy()
-        visits = added = np.ones(len(activities))
-        while added.max() > TOLERANCE**2:
-            added = np.bincount(target, flow * added[source], len(activities))
-            visits = visits + added
-        ranks = {"activity_id": activities, "importance": visits / visits.sum()}
-        return pd.DataFrame({GROUP: graph[GROUP].iloc[0], **ranks})
-
-    schema = f"{GROUP} string, activity_id string, importance double"
-    return edges.groupBy(GROUP).applyInPandas(rank, schema)
-
-
-def _rank_by_joins(edges: DataFrame, damping: float) -> DataFrame:
-    node = [GROUP, "activity_id"]
-    ends = F.explode(F.array("from_activity", "to_activity")).alias("activity_id")
+    edges = materialize(transitions.withColumnRenamed("from_activity", "activity_id"))
+    ends = F.explode(F.array("activity_id", "to_activity")).alias("activity_id")
     start = materialize(edges.select(GROUP, ends).distinct().withColumn("visits", F.lit(1.0)))
-    outgoing = edges.withColumnRenamed("from_activity", "activity_id")
 
     def step(visits: DataFrame) -> DataFrame:
-        inflow = visits.join(outgoing, node).select(
-            GROUP, "to_activity", damping * F.col("share") * F.col("visits")
-        )
-        return start.union(inflow).groupBy(node).agg(F.sum("visits").alias("visits"))
+        flow = damping * F.col("share") * F.col("visits")
+        inflow = visits.join(broadcast_if_small(edges), _NODE).select(GROUP, "to_activity", flow)
+        return start.union(inflow).groupBy(_NODE).agg(F.sum("visits").alias("visits"))
 
-    visits, settled = start, False
-    while not settled:
-        before = visits.withColumnRenamed("visits", "before")
-        for _ in range(_STEPS_PER_CHECK):
+    visits, stored, supply = start, (), F.col("before") - F.col("visits") + 1
+    while True:
+        for _ in range(_STEPS_PER_CHECK - 1):
             visits = step(visits)
-        visits = materialize(visits)
-        rising = visits.join(before, node).where(F.col("visits") - F.col("before") > TOLERANCE)
-        settled = rising.isEmpty()
-    totals = visits.groupBy(GROUP).agg(F.sum("visits").alias("total"))
-    importance = (F.col("visits") / F.col("total")).alias("importance")
-    return visits.join(totals, GROUP).select(*node, importance)
+        before = materialize(visits)
+        after = materialize(step(before).join(before.toDF(*_NODE, "before"), _NODE))
+        groups = materialize(
+            after.groupBy(GROUP).agg(
+                F.sum("visits").alias("total"),
+                F.avg(supply).alias("supply"),
+                (F.max(supply) <= F.min(supply) * (1 + TOLERANCE)).alias("settled"),
+            )
+        )
+        release(before, *stored)
+        visits, stored = after.join(broadcast_if_small(groups), GROUP), (after, groups)
+        if groups.where("NOT settled").isEmpty():
+            return visits.select(*_NODE, (F.col("visits") / F.col("total")).alias("importance"))
+        # The overall scale is what would settle last, so it is set at once.
+        visits = visits.select(*_NODE, (F.col("visits") / F.col("supply")).alias("visits"))

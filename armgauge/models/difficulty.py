@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.operators.joins import broadcast_if_small
-from armgauge.sources.scratch import materialize
+from armgauge.sources.scratch import materialize, release
 
 # The fit ends once no difficulty is estimated to be further than this from the optimum.
 TOLERANCE = 0.01
@@ -39,12 +39,13 @@ def fit_difficulties(results: DataFrame) -> DifficultyModel:
     # Cached in this partitioning, the results are not shuffled again in every pass.
     by_learner = results.repartition("learner_id").persist()
     log_odds = F.log((F.count("*") - F.sum("passed") + 2) / (F.sum("passed") + 2))
-    estimate = materialize(results.groupBy("activity_id").agg(log_odds.alias("difficulty")))
+    terms = estimate = materialize(results.groupBy("activity_id").agg(log_odds.alias("difficulty")))
     gradient, curvature, stiffness = map(F.col, ("gradient", "curvature", "stiffness"))
     slack = 1 - stiffness / curvature
     try:
         for _ in range(MAX_PASSES):
-            terms = materialize(_newton_terms(by_learner, estimate))
+            previous, terms = terms, materialize(_newton_terms(by_learner, estimate))
+            release(previous)
             error, shift = terms.agg(
                 F.max(F.abs(gradient) / stiffness),
                 F.sum(slack * gradient) / F.sum(slack * stiffness),

@@ -21,7 +21,6 @@ OBSERVED_PERIOD = timedelta(days=28)
 
 _COUNTS = ("events", "launches", "clicks", "active_days", "days_reached")
 _TRAITS = (GROUP, "locale", "platform", "app_version")
-_TRAIT_BUCKETS = 256
 # The weight of the ridge penalty, in training rows.
 _PENALTY_ROWS = 10
 
@@ -64,11 +63,16 @@ def first_weeks(learners: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def fit_dropout(examples: DataFrame) -> DropoutModel:
-    """Fit a ridge logistic regression to the training rows of `first_weeks`, and score all."""
+def fit_dropout(
+    examples: DataFrame, trait_buckets: int = 256, auc_bins: int = 10_000
+) -> DropoutModel:
+    """Fit a ridge logistic regression to the training rows of `first_weeks`, and score all.
+
+    The traits are hashed into `trait_buckets` features; see `area_under_roc` for `auc_bins`.
+    """
     examples = materialize(examples)
     scored = materialize(
-        _with_probability(examples).select(
+        _with_probability(examples, trait_buckets).select(
             F.col("learner_id").alias("_id"), "split", "dropped", "probability", "events"
         )
     )
@@ -83,22 +87,19 @@ def fit_dropout(examples: DataFrame) -> DropoutModel:
         F.count("*").alias("test_rows"),
         squared_error("probability").alias("mean_squared_error"),
         squared_error("train_rate").alias("train_rate_mean_squared_error"),
-    ).withColumns(
-        {
-            "auc": area_under_roc(test, F.col("probability"), "dropped"),
-            "fewest_events_auc": area_under_roc(test, 1 / (1 + F.col("events")), "dropped"),
-        }
     )
-    return DropoutModel(scored.drop("events"), quality)
+    rankings = {"auc": F.col("probability"), "fewest_events_auc": 1 / (1 + F.col("events"))}
+    areas = {name: area_under_roc(test, by, "dropped", auc_bins) for name, by in rankings.items()}
+    return DropoutModel(scored.drop("events"), quality.withColumns(areas))
 
 
-def _with_probability(examples: DataFrame) -> DataFrame:
+def _with_probability(examples: DataFrame, trait_buckets: int) -> DataFrame:
     is_train = F.col("split") == "train"
     rows, dropped = examples.where(is_train).agg(F.count("*"), F.count_if("dropped")).first()
     if dropped in (0, rows):
         # With one label only there is nothing to tell apart.
         return examples.withColumn("probability", F.lit((dropped + 1) / (rows + 2)))
-    hasher = FeatureHasher(numFeatures=_TRAIT_BUCKETS, inputCols=_TRAITS, outputCol="traits")
+    hasher = FeatureHasher(numFeatures=trait_buckets, inputCols=_TRAITS, outputCol="traits")
     damped = {f"log_{name}": F.log1p(name) for name in _COUNTS}
     assembler = VectorAssembler(inputCols=[*damped, "traits"], outputCol="features")
     featured = assembler.transform(hasher.transform(examples.withColumns(damped)))

@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 # Ids are mostly hexadecimal, so these last digits hold out about a quarter of the learners.
 TEST_ID_ENDINGS = ("0", "1", "2", "3")
 
-_ROC_STEPS = 10_000
-
 
 def split_of(learner_id: str) -> Column:
     """`test` or `train`, by the id alone, so that a learner never changes sides."""
     return F.when(F.substring(learner_id, -1, 1).isin(*TEST_ID_ENDINGS), "test").otherwise("train")
 
 
-def area_under_roc(rows: DataFrame, score: Column, label: str) -> Column:
+def area_under_roc(rows: DataFrame, score: Column, label: str, bins: int = 10_000) -> Column:
     """The chance that a positive row has a higher `score` than a negative one, as a subquery.
 
-    Scores lie between 0 and 1 and are counted in steps of 0.0001, so no rows need sorting.
+    Scores lie between 0 and 1 and are counted in `bins` steps, so no rows need sorting. Scores
+    within one step count as ties.
     """
-    steps = rows.groupBy(F.floor(score * _ROC_STEPS).alias("step")).agg(
+    steps = rows.groupBy(F.floor(score * bins).alias("step")).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
 

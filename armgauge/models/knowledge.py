@@ -11,33 +11,20 @@ which the learner came to know. Each attempt adds one term to the odds, given ru
 
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armgauge.models.evaluation import split_of
-from armgauge.operators.joins import broadcast_if_small, spread_by
+from armgauge.models.knowledge_fit import DEFAULTS, RATES_KEY, fit_rates
+from armgauge.operators.joins import broadcast_if_small
 from armgauge.operators.mastery import per_outcome
 from armgauge.operators.scores import attempts, is_pass, on_assessments
-from armgauge.operators.timeline import Timeline, has_burst
+from armgauge.operators.timeline import Timeline
 from armgauge.sources.scratch import materialize
 from armgauge.terms import EVENT_IDENTITY
 
-# Where the fit starts, and what it falls back on with the weight of so many observations.
-DEFAULTS = {"prior": 0.4, "learn": 0.2, "guess": 0.2, "slip": 0.1}
-DEFAULTS_WEIGHT = 5
-# Beyond this a guess or a slip would be the rule, and "knowing" would lose its meaning.
-MAX_ERROR_RATE = 0.4
-TOLERANCE = 1e-5
-LEVELS = 4
-
-# For the fit, histories are cut into blocks of this many answers and equal blocks are counted
-# together, which leaves an outcome and level fewer than 2 ** (BLOCK_LENGTH + 2) rows.
-BLOCK_LENGTH = 12
-
 _HISTORY = ["learner_id", "outcome_id"]
-_RATES_KEY = ["outcome_id", "level"]
+_EVENT = ["learner_id", "at", "log_id"]
 # Odds beyond exp(this) are certainty in double precision.
 _MAX_LOG_ODDS = 300
 
@@ -55,42 +42,80 @@ def answer_histories(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     Resends count once, and an undated attempt takes the time at which it first arrived.
     """
-    answers = (
+    answers = materialize(
         attempts(on_assessments(logs, outcomes))
         .groupBy(*EVENT_IDENTITY, is_pass().cast("int").alias("passed"))
         .agg(F.coalesce("event_time", F.min("received_at")).alias("at"))
         .transform(per_outcome, outcomes)
         .select(*_HISTORY, "at", "log_id", "passed")
     )
-    timeline = Timeline(_HISTORY, "at", ["log_id", "passed"], bursty=has_burst(logs))
     counts = {"tries": F.lit(1), "passes": F.col("passed")}
-    return timeline.with_running_sums(answers, counts, _levels(answers)).drop("at", "log_id")
-
+    return Timeline(_HISTORY, "at", ["log_id", "passed"]).with_running_sums(answers, counts)
 
-def _levels(answers: DataFrame) -> DataFrame:
-    """Each history's `level`, by the share of the learner's other outcomes passed at first try."""
-    learner = Window.partitionBy("learner_id")
-    first = F.min(F.struct("at", "log_id", "passed"))["passed"].alias("passed")
-    # The history's own outcome counts as half a pass, which keeps the share below 1.
-    share = (F.sum("passed").over(learner) - F.col("passed") + 0.5) / F.count("*").over(learner)
-    level = F.floor(share * LEVELS).cast("int").alias("level")
-    return answers.groupBy(_HISTORY).agg(first).select(*_HISTORY, level)
 
-
-def trace_knowledge(histories: DataFrame) -> KnowledgeModel:
+def trace_knowledge(histories: DataFrame, levels: int = 4, usual_tries: int = 24) -> KnowledgeModel:
     """Fit the parameters to `answer_histories`, and apply them to every learner's whole history.
 
-    The last answer of each test learner's longer histories is kept out of the fit, to measure it.
+    The last event of each test learner's longer histories measures the model. It enters neither
+    the fit nor any level, also not through another outcome that it assesses.
+
+    Histories are fitted whole. One of more than `usual_tries` answers weighs only as much as that
+    many, so that a shared account doesn't outvote the learners.
     """
     histories = materialize(histories)
-    tested = (split_of("learner_id") == "test") & (F.col("tries_total") > 1)
-    is_last = F.col("tries_before") == F.col("tries_total") - 1
-    parameters = materialize(fit_parameters(histories.where(~(tested & is_last))))
-    knowledge = materialize(estimate_knowledge(histories, parameters))
+    known = materialize(_known_parts(histories, levels))
+    parameters = fit_rates(_distinct_histories(histories, known, usual_tries))
+    levelled = histories.join(broadcast_if_small(known.select(*_HISTORY, "level")), _HISTORY)
+    knowledge = materialize(estimate_knowledge(levelled, parameters))
     quality = _quality(knowledge, parameters)
     return KnowledgeModel(knowledge.drop("passed_last"), parameters, quality)
 
 
+def _known_parts(histories: DataFrame, levels: int) -> DataFrame:
+    """Each history's `tries` and `passes` before any held-out event, its `pattern` and `level`.
+
+    The level goes by the share of the learner's other outcomes passed at first try.
+    """
+    tested = (split_of("learner_id") == "test") & (F.col("tries_total") > 1)
+    last = histories.where(tested & (F.col("tries_before") == F.col("tries_total") - 1))
+    held_out = last.select(*_EVENT, F.lit(True).alias("held")).distinct()
+    marked = histories.join(held_out, _EVENT, "left")
+
+    def counts(when: str) -> Column:
+        return F.struct(*(F.col(f"{name}_{when}").alias(name) for name in ("tries", "passes")))
+
+    opens = (F.col("tries_before") == 0) & F.col("held").isNull()
+    parts = marked.groupBy(_HISTORY).agg(
+        F.min(F.when(F.col("held"), counts("before")).otherwise(counts("total"))).alias("counts"),
+        F.max(F.when(opens, F.col("passed"))).alias("first"),
+        F.bit_xor(F.xxhash64("tries_before", "passed")).alias("pattern"),
+    )
+    # The history's own outcome, like a held-out one, counts as half a pass.
+    learner, first = Window.partitionBy("learner_id"), F.coalesce("first", F.lit(0.5))
+    share = (F.sum(first).over(learner) - first + 0.5) / F.count("*").over(learner)
+    level = F.floor(share * levels).cast("int").alias("level")
+    return parts.select(*_HISTORY, "counts.*", "pattern", level)
+
+
+def _distinct_histories(histories: DataFrame, known: DataFrame, usual_tries: int) -> DataFrame:
+    """The input of `fit_rates`: one learner's running counts stand for all equal histories."""
+    say = F.count("*") * usual_tries / F.greatest("tries", F.lit(usual_tries))
+    examples = known.groupBy(*RATES_KEY, "tries", "passes", "pattern").agg(
+        F.min("learner_id").alias("learner_id"), say.alias("weight")
+    )
+    # Besides the counts before each answer, the first row brings those after the last.
+    cuts = F.array(
+        F.when(F.col("tries_before") < F.col("tries"), F.array("tries_before", "passes_before")),
+        F.when(F.col("tries_before") == 0, F.array("tries", "passes")),
+    )
+    return (
+        histories.join(broadcast_if_small(examples), _HISTORY)
+        .withColumn("cut", F.explode(F.array_compact(cuts)))
+        .withColumns({"unaware": F.col("cut")[0], "guessed": F.col("cut")[1]})
+        .select(*RATES_KEY, "learner_id", "weight", "tries", "passes", "unaware", "guessed")
+    )
+
+
 def _quality(knowledge: DataFrame, parameters: DataFrame) -> DataFrame:
     """Mean squared errors on the held-out answers: of the model, and of the one-pass rule.
 
@@ -105,7 +130,7 @@ def _quality(knowledge: DataFrame, parameters: DataFrame) -> DataFrame:
     answers = F.col("answers")
     return (
         knowledge.where((split_of("learner_id") == "test") & (F.col("attempts") > 1))
-        .join(broadcast_if_small(parameters), _RATES_KEY)
+        .join(broadcast_if_small(parameters), RATES_KEY)
         .groupBy(F.col("passes") > answer)
         .agg(
             F.count("*").alias("answers"),
@@ -120,61 +145,6 @@ def _quality(knowledge: DataFrame, parameters: DataFrame) -> DataFrame:
     )
 
 
-def fit_parameters(histories: DataFrame) -> DataFrame:
-    """The rates per outcome and level, by expectation-maximisation over all histories' blocks.
-
-    The blocks after a history's first start from a prior of their own. Together they weigh as
-    much as one block, so that a shared account has no more say than any other learner.
-    """
-
-    def fit(blocks: pd.DataFrame) -> pd.DataFrame:
-        length, opens, bits, weight = (
-            blocks[[name]].to_numpy() for name in ("length", "opens", "bits", "weight")
-        )
-        # Column k stands for the block's first k answers being given without knowing.
-        unaware = np.arange(BLOCK_LENGTH + 1) + np.zeros_like(length)
-        aware = np.maximum(length - unaware, 0)
-        passed = (bits >> unaware) & 1
-        guessed = passed.cumsum(axis=1) - passed
-        slipped = aware - (passed.sum(axis=1, keepdims=True) - guessed)
-        # For each rate: its default, how often its event happened, and how often it could have.
-        rates = [
-            (DEFAULTS["prior"], opens & (unaware == 0), opens & (unaware >= 0)),
-            (DEFAULTS["learn"], (unaware > 0) & (aware > 0), np.minimum(unaware, length - 1)),
-            (DEFAULTS["guess"], guessed, unaware),
-            (DEFAULTS["slip"], slipped, aware),
-            (DEFAULTS["prior"], ~opens & (unaware == 0), ~opens & (unaware >= 0)),
-        ]
-        default, hits, chances = (np.array(part, float) for part in zip(*rates))
-        ceiling = np.array([1, 1, MAX_ERROR_RATE, MAX_ERROR_RATE, 1])
-        rate, before = default, 0
-        while np.abs(rate - before).max() > TOLERANCE:
-            log_belief = np.tensordot(np.log(rate / (1 - rate)), hits, 1)
-            log_belief += np.tensordot(np.log(1 - rate), chances, 1)
-            belief = np.exp(log_belief) * (unaware <= length)
-            belief *= weight / belief.sum(axis=1, keepdims=True)
-            seen = np.tensordot(hits, belief) + DEFAULTS_WEIGHT * default
-            possible = np.tensordot(chances, belief) + DEFAULTS_WEIGHT
-            rate, before = np.minimum(seen / possible, ceiling), rate
-        return pd.DataFrame([(*blocks[_RATES_KEY].iloc[0], *rate[: len(DEFAULTS)])])
-
-    position = F.col("tries_before")
-    bit = F.col("passed") * F.pow(2, position % BLOCK_LENGTH).cast("long")
-    opens = F.col("block") == 0
-    later_blocks = F.ceil(F.col("tries_total") / BLOCK_LENGTH) - 1
-    block = F.floor(position / BLOCK_LENGTH).alias("block")
-    rate_columns = ", ".join(f"{name} double" for name in DEFAULTS)
-    return (
-        histories.groupBy(*_HISTORY, "level", "tries_total", block)
-        .agg(F.count("*").alias("length"), F.sum(bit).alias("bits"))
-        .groupBy(*_RATES_KEY, opens.alias("opens"), "length", "bits")
-        .agg(F.sum(F.when(opens, 1).otherwise(1 / later_blocks)).alias("weight"))
-        .transform(spread_by, *_RATES_KEY)
-        .groupBy(_RATES_KEY)
-        .applyInPandas(fit, f"outcome_id string, level int, {rate_columns}")
-    )
-
-
 def estimate_knowledge(histories: DataFrame, parameters: DataFrame) -> DataFrame:
     """The chance that each learner knows each outcome they tried, and passes their next attempt.
 
@@ -196,7 +166,7 @@ def estimate_knowledge(histories: DataFrame, parameters: DataFrame) -> DataFrame
     from_here = evidence(F.col("tries_total") - tries_before, F.col("passes_total") - passes_before)
     known = F.col("p_known")
     return (
-        histories.join(broadcast_if_small(parameters), _RATES_KEY)
+        histories.join(broadcast_if_small(parameters), RATES_KEY)
         .groupBy(*_HISTORY, "level", learn, guess, slip)
         .agg(
             F.count("*").alias("attempts"),

@@ -1,29 +1,37 @@
 """Collaborative recommendations: what did the members who were at the same point use next?
 
 A member's *trail* is the listed activities that they used, in order of first use. It is no longer
-than the app's content. The model counts which activities come soon after which in all trails, and
-scores a member's candidates from their latest uses, the *context*. Members with the same context
-share one ranking, so candidates are scored per context and not per member.
+than the app's content. The model is an item-to-item table of how soon one activity follows another
+in all trails. A member's score for a candidate sums that table over their whole trail, with older
+uses fading, and popularity breaks ties.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.operators.content import on_listed_activities
-from armgauge.operators.joins import broadcast_if_small, salted_join, spread_by
+from armgauge.operators.joins import top_per_group
 from armgauge.operators.learners import members
 from armgauge.sources.scratch import materialize
 
 # The latest use of a trail at least this long is held out to measure the model.
 MIN_USES_TO_HOLD_OUT = 5
 
-LOOK_AHEAD = 3
-CONTEXT_LENGTH = 2
 # Added to an activity's number of uses, so that what follows a rare one weighs less.
 SHRINKAGE = 5
 
+# The item-to-item table is broadcast in tiles of about this many entries, with one pass for each.
+TILE_ENTRIES = 2_000_000
+
+_POPULARITY_WEIGHT = 1e-6
+
 
 class Recommendations(NamedTuple):
     """Each member's ranked activities, and one row on how often they hit the held-out uses."""
@@ -52,80 +60,104 @@ def member_trails(learners: DataFrame, logs: DataFrame, app_structure: DataFrame
     )
 
 
-def recommend(trails: DataFrame, limit: int = 10) -> Recommendations:
-    """Rank for each member the activities in others' trails; popularity fills any places left."""
-    context = F.slice(F.reverse("trail"), 1, CONTEXT_LENGTH)
-    trails = materialize(trails).withColumn("context", context)
-    usage = trails.select(F.explode("trail").alias("activity_id")).groupBy("activity_id").count()
-    # Negative, so that popularity comes after every activity that the context speaks for.
-    popular = usage.select(_ranking(-1 / F.col("count"))).scalar()
-    with_rankings = salted_join(trails, _context_rankings(trails, usage), "context", "left")
-    offers = materialize(_offers(with_rankings, popular, limit))
-    held_out = trails.select(F.count("held_out")).scalar()
-    popularity_hits = F.count_if(F.col("popularity_hit") & (F.col("place") == 1))
+def recommend(
+    trails: DataFrame, limit: int = 10, decay: float = 0.5, tile_entries: int = TILE_ENTRIES
+) -> Recommendations:
+    """Rank for each member the activities in others' trails.
+
+    Each step between two uses, and each step back from a member's latest, weighs by `decay`.
+    """
+    trails = materialize(trails)
+    uses = trails.select(F.explode("trail").alias("activity_id"))
+    usage = materialize(uses.groupBy("activity_id").count())
+    strengths = materialize(
+        _closeness(trails, decay)
+        .join(usage.toDF("source", "uses"), "source")
+        .withColumn("strength", F.col("closeness") / (F.col("uses") + SHRINKAGE))
+    )
+    tiles = usage.count() ** 2 // tile_entries + 1
+    in_tiles = [F.pmod(F.hash("activity_id"), F.lit(tiles)) == tile for tile in range(tiles)]
+    shortlists = (
+        _shortlists(trails, usage.where(tile), strengths.where(tile), limit, decay)
+        for tile in in_tiles
+    )
+    listed, best_first = reduce(DataFrame.union, shortlists), [F.desc("score"), "activity_id"]
+    offers = materialize(top_per_group(listed, ["learner_id", "model"], best_first, limit))
+    held_out, model, hit = trails.select(F.count("held_out")).scalar(), F.col("model"), F.col("hit")
     quality = offers.agg(
         held_out.alias("held_out"),
-        F.try_divide(F.count_if("hit"), held_out).alias("hit_share"),
-        F.try_divide(popularity_hits, held_out).alias("popularity_hit_share"),
+        F.try_divide(F.count_if(hit & model), held_out).alias("hit_share"),
+        F.try_divide(F.count_if(hit & ~model), held_out).alias("popularity_hit_share"),
     )
-    return Recommendations(offers.drop("hit", "popularity_hit"), quality)
-
-
-def _offers(trails: DataFrame, popular: Column, limit: int) -> DataFrame:
-    """The best unused activities of each member's `ranking`, and then of the `popular` one.
-
-    `hit` marks the held-out activity; `popularity_hit` says if popularity alone would offer it.
-    """
-
-    def head(ranking: Column, part: str) -> Column:
-        """Enough of a ranking to fill all places, even if it starts with the whole trail."""
-        return F.slice(F.coalesce(ranking[part], F.array()), 1, F.size("trail") + limit)
+    ranked = offers.where(model).select("learner_id", "place", "activity_id", "score")
+    return Recommendations(ranked, quality)
+
+
+def _closeness(trails: DataFrame, decay: float) -> DataFrame:
+    """How often, and how soon, `activity_id` follows `source`; a batch is summed up gap by gap."""
+
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = batch["trail"].flatten().dictionary_encode()
+            names, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+            lengths = batch["trail"].value_lengths().to_numpy()
+            trail_ends, uses, gap = np.repeat(np.cumsum(lengths), lengths), np.arange(len(codes)), 1
+            while len(uses := uses[uses + gap < trail_ends[uses]]):
+                steps = codes[uses] * len(names) + codes[uses + gap]
+                steps, counts = np.unique(steps, return_counts=True)
+                ends = [names.take(end) for end in np.divmod(steps, len(names))]
+                columns = [*ends, counts * decay ** (gap - 1)]
+                yield pa.record_batch(columns, ["source", "activity_id", "closeness"])
+                gap += 1
 
-    def picks(candidates: Column) -> Column:
-        return F.slice(F.array_except(candidates, "trail"), 1, limit)
-
-    pool = {
-        part: F.concat(head(F.col("ranking"), part), head(popular, part))
-        for part in ("activities", "orders")
-    }
-    popularity_hit = F.array_contains(picks(head(popular, "activities")), F.col("held_out"))
-    found_at = F.array_position("activities", F.col("activity_id")).cast("int")
     return (
-        trails.withColumns({**pool, "popularity_hit": popularity_hit})
-        .select("*", F.posexplode(picks(F.col("activities"))).alias("index", "activity_id"))
-        .select(
-            "learner_id",
-            (F.col("index") + 1).alias("place"),
-            "activity_id",
-            (-F.element_at("orders", found_at)).alias("score"),
-            (F.col("activity_id") == F.col("held_out")).alias("hit"),
-            "popularity_hit",
-        )
+        trails.select("trail")
+        .mapInArrow(batch_sums, "source string, activity_id string, closeness double")
+        .groupBy("source", "activity_id")
+        .agg(F.sum("closeness").alias("closeness"))
     )
 
 
-def _ranking(score: Column) -> Column:
-    """An aggregate that lists `activities` best first, beside their negated scores as `orders`."""
-    ranked = F.sort_array(F.collect_list(F.struct((-score).alias("order"), "activity_id")))
-    return F.struct(ranked["activity_id"].alias("activities"), ranked["order"].alias("orders"))
-
-
-def _context_rankings(trails: DataFrame, usage: DataFrame) -> DataFrame:
-    upcoming = F.slice("trail", F.col("index") + 2, LOOK_AHEAD)
-    steps = materialize(
-        trails.select("trail", F.posexplode("trail").alias("index", "source"))
-        .select("source", F.posexplode(upcoming).alias("skipped", "activity_id"))
-        .groupBy("source", "activity_id")
-        .agg(F.sum(F.pow(0.5, "skipped")).alias("closeness"))
-        .join(usage.withColumnRenamed("activity_id", "source"), "source")
-        .withColumn("strength", F.col("closeness") / (F.col("count") + SHRINKAGE))
-    )
-    return (
-        spread_by(trails.select("context").distinct(), "context")
-        .select("context", F.posexplode("context").alias("age", "source"))
-        .join(broadcast_if_small(steps), "source")
-        .groupBy("context", "activity_id")
-        .agg(F.sum(F.col("strength") * F.pow(0.5, "age")).alias("score"))
-        .groupBy("context")
-        .agg(_ranking(F.col("score")).alias("ranking"))
-    )
+def _shortlists(
+    trails: DataFrame, usage: DataFrame, strengths: DataFrame, limit: int, decay: float
+) -> DataFrame:
+    """Each member's best unused activities of one tile, by the `model` and by popularity alone."""
+    candidates, entries = usage.toArrow().sort_by("activity_id"), strengths.toArrow()
+    names, sources = candidates["activity_id"].combine_chunks(), entries["source"].unique()
+    popularity = np.log(candidates["count"].to_numpy())
+
+    def places(values: pa.Array, listed: pa.Array) -> np.ndarray:
+        """A value that isn't listed gets the spare place at the end."""
+        return pc.index_in(values, listed).fill_null(len(listed)).to_numpy()
+
+    table = np.zeros((len(sources) + 1, len(names)))
+    cells = places(entries["source"], sources), places(entries["activity_id"], names)
+    table[cells] = entries["strength"].to_numpy()
+    shared = trails.sparkSession.sparkContext.broadcast(table)
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part[n : n + 1000] for part in batches for n in range(0, len(part), 1000)):
+            uses, lengths = batch["trail"].flatten(), batch["trail"].value_lengths().to_numpy()
+            unused = np.ones((len(batch), len(names) + 1), bool)
+            unused[np.repeat(np.arange(len(batch)), lengths), places(uses, names)] = False
+            plain = np.where(unused[:, :-1], popularity, -np.inf)
+            modelled, rows = _POPULARITY_WEIGHT * plain, places(uses, sources)
+            for age in range(lengths.max()):
+                that_old = np.cumsum(lengths)[lengths > age] - 1 - age
+                modelled[lengths > age] += decay**age * shared.value[rows[that_old]]
+            for model, scores in (True, modelled), (False, plain):
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
+                member, place = np.take_along_axis(unused, best, 1).nonzero()
+                offered = names.take(best[member, place])
+                yield pa.record_batch(
+                    {
+                        "learner_id": batch["learner_id"].take(member),
+                        "model": np.full(len(member), model),
+                        "activity_id": offered,
+                        "score": scores[member, best[member, place]],
+                        "hit": pc.equal(offered, batch["held_out"].take(member)),
+                    }
+                )
+
+    schema = "learner_id string, model boolean, activity_id string, score double, hit boolean"
+    return trails.mapInArrow(shortlist, schema)

@@ -26,7 +26,6 @@ from armgauge.terms import ARM_LABELS, CONTROL, GROUP
 GOALS = ("launches", "mastered")
 TRAITS = ("locale", "platform", "app_version")
 
-_TRAIT_BUCKETS = 256
 # The ridge penalties to choose from, each as the number of members that halves a trait's effect.
 _PENALTIES = (30, 1_000, 30_000)
 # Features this large need coefficients so small that the arms' own effects escape the penalty.
@@ -53,15 +52,17 @@ def experiment_results(learners: DataFrame, logs: DataFrame, outcomes: DataFrame
     )
 
 
-def fit_uplift(results: DataFrame) -> UpliftModel:
+def fit_uplift(results: DataFrame, trait_buckets: int = 256) -> UpliftModel:
     """Learn from the training split of `experiment_results`; one row per member and arm.
 
     Uplifts are against the control. The `recommended` arm has the best sum of the two log goals.
+    The traits, alone and with each arm, are hashed into `trait_buckets` features.
     """
     results = materialize(results.withColumn("split", split_of("learner_id")))
     train = with_known(results, "assigned_arm").where("split = 'train'")
     in_each_arm = results.withColumn("arm", F.explode(F.lit(list(ARM_LABELS))))
-    predicted = _with_predictions(in_each_arm, train.withColumn("arm", F.col("assigned_arm")))
+    as_assigned = train.withColumn("arm", F.col("assigned_arm"))
+    predicted = _with_predictions(in_each_arm, as_assigned, trait_buckets)
 
     # Ties go to the control.
     merit = F.struct(sum(F.col(f"log_{goal}") for goal in GOALS), F.col("arm") == CONTROL, "arm")
@@ -89,29 +90,27 @@ def fit_uplift(results: DataFrame) -> UpliftModel:
     return UpliftModel(prospects, _policy_values(choices))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
     crossed = {f"arm_{name}": F.concat_ws("/", "arm", name) for name in TRAITS}
     flags = {f"in_{arm}": (F.col("arm") == arm).cast("int") * _ARM_SCALE for arm in ARM_LABELS}
-    hasher = FeatureHasher(
-        numFeatures=_TRAIT_BUCKETS, inputCols=[*TRAITS, *crossed], outputCol="hashed"
-    )
+    hasher = FeatureHasher(numFeatures=buckets, inputCols=[*TRAITS, *crossed], outputCol="hashed")
     assembler = VectorAssembler(inputCols=[*flags, "hashed"], outputCol="features")
     return assembler.transform(hasher.transform(rows.withColumns({**crossed, **flags})))
 
 
-def _with_predictions(rows: DataFrame, train: DataFrame) -> DataFrame:
+def _with_predictions(rows: DataFrame, train: DataFrame, buckets: int) -> DataFrame:
     """Add `log_<goal>`. The fits run on weighted cells of alike members, not on the members."""
     validates = (F.pmod(F.xxhash64("learner_id"), F.lit(3)) == 0).alias("validates")
     alike = train.groupBy("arm", *TRAITS, validates).agg(
         F.count("*").alias("members"), *(F.avg(F.log1p(goal)).alias(goal) for goal in GOALS)
     )
-    cells = materialize(_with_features(alike).withColumn("merit", sum(map(F.col, GOALS))))
+    cells = materialize(_with_features(alike, buckets).withColumn("merit", sum(map(F.col, GOALS))))
     sizes = dict(cells.groupBy("validates").sum("members").collect())
     if not sizes:
         return rows.withColumns({f"log_{goal}": F.lit(0.0) for goal in GOALS})
     penalty = _best_penalty(cells, sizes[False]) if len(sizes) == 2 else max(_PENALTIES)
     ridges = [_ridge(goal, f"log_{goal}", penalty / sum(sizes.values())) for goal in GOALS]
-    return _fit_and_apply(ridges, cells, _with_features(rows))
+    return _fit_and_apply(ridges, cells, _with_features(rows, buckets))
 
 
 def _best_penalty(cells: DataFrame, fitted_members: int) -> int:

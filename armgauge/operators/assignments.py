@@ -4,16 +4,23 @@ A learner's *state* is their group while they are a member, and null otherwise.
 gives the state from the beginning of time; each update sets it from its `changed_at` on.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armgauge.functions.columns import coerce_int
+from armgauge.functions.times import time_slot
 from armgauge.operators.events import count_events, sum_event_counts, with_known
 from armgauge.operators.learners import is_eligible, members
-from armgauge.operators.timeline import Timeline, chunk_of
+from armgauge.operators.timeline import Timeline
 from armgauge.sources.scratch import materialize
 from armgauge.terms import GROUP
 
+# A chunk holds one row per distinct instant, so a stuck clock cannot fill it.
+_CHUNK_WIDTH = timedelta(minutes=15)
+_UNDATED_CHUNK = -(2**63)
+
 
 def _states(learners: DataFrame, updates: DataFrame) -> DataFrame:
     """One row `(learner_id, at, arm)` per time at which a state is set; `at` is null at first."""
@@ -36,7 +43,7 @@ def assignment_history(learners: DataFrame, updates: DataFrame) -> DataFrame:
     # Wrapped, a null arm differs from there being no earlier row.
     states = _states(learners, updates).select("learner_id", "at", F.struct("arm").alias("state"))
     changes = materialize(
-        timeline.with_previous(states, "state", "earlier")
+        timeline.with_previous(materialize(states), "state", "earlier")
         .where(~F.col("state.arm").eqNullSafe(F.col("earlier.arm")))
         .select("learner_id", "at", "state.arm")
     )
@@ -75,7 +82,7 @@ def activity_by_arm_at_event_time(
     over_chunks = Window.partitionBy("learner_id").orderBy("chunk", "last_set_at")
     per_arm = (
         settings.unionByName(moments, allowMissingColumns=True)
-        .withColumn("chunk", chunk_of("at"))
+        .withColumn("chunk", F.coalesce(time_slot("at", _CHUNK_WIDTH), F.lit(_UNDATED_CHUNK)))
         .withColumn("state", latest_state.over(in_chunk.rowsBetween(*so_far)))
         .groupBy("learner_id", "chunk", F.col("state.arm").alias("arm"), is_set.alias("is_set"))
         .agg(F.max("state.at").alias("last_set_at"), *sum_event_counts())

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armgauge.operators.catalogue import explode_activities
-from armgauge.operators.events import distinct_events, with_known
+from armgauge.operators.events import with_known
 from armgauge.operators.joins import broadcast_if_small, top_per_group
 from armgauge.operators.learners import members
 from armgauge.operators.scores import attempts, is_pass, on_assessments, with_score
-from armgauge.operators.timeline import Timeline, has_burst
+from armgauge.operators.timeline import Timeline
 from armgauge.terms import EVENT_IDENTITY, GROUP
 
 
@@ -18,13 +18,16 @@ def activity_transitions(learners: DataFrame, logs: DataFrame) -> DataFrame:
     `share` is the part of all the group's transitions that leave `from_activity`.
     """
     dated = with_known(logs, "learner_id", "activity_id", "event_time")
-    events = distinct_events(dated).drop("value")
-    ties = ["log_id", "activity_id"]
-    in_order = Timeline(["learner_id"], "event_time", ties, bursty=has_burst(dated))
-    steps = in_order.with_previous(events, "activity_id", "from_activity", members(learners))
+    # Resends end up side by side, so the one sort also finds them. The last tie spreads them.
+    marks = {"content": F.xxhash64("value"), "source": F.spark_partition_id()}
+    identity = ["event_time", "log_id", "activity_id", "content"]
+    events = dated.withColumns(marks).select("learner_id", *identity, "source")
+    in_order = Timeline(["learner_id"], "event_time", [*identity[1:], "source"])
+    steps = in_order.with_previous(events, F.struct(*identity), "last", members(learners))
     leaving = F.sum("transitions").over(Window.partitionBy(GROUP, "from_activity"))
     return (
-        with_known(steps, "from_activity")
+        steps.where(F.col("last") != F.struct(*identity))
+        .withColumn("from_activity", F.col("last.activity_id"))
         .groupBy(GROUP, "from_activity", F.col("activity_id").alias("to_activity"))
         .agg(F.count("*").alias("transitions"))
         .withColumn("share", F.col("transitions") / leaving)

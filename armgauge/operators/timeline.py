@@ -1,44 +1,18 @@
 """Window functions over each learner's rows in time order, without one task per learner.
 
-A plain window would send all rows of a busy account to one task. Here the rows are cut into
-chunks of time. The window runs within each chunk, a second window runs over one summary row per
-chunk, and what it carries over from the earlier chunks is joined back. The rows are shuffled once.
-
-A stuck clock can put all of a busy account's events into one chunk of time. Where a log has such a
-burst, the chunks are ranges of equally many rows instead, at the price of one more shuffle.
+A plain window would send all rows of a busy account to one task. Here the whole order is cut into
+chunks of about equally many rows, which also splits the events of a stuck clock. The window runs
+within each chunk, a second window runs over one summary row per learner and chunk, and what it
+carries over from the earlier chunks is joined back. The rows are sampled once and shuffled once.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from armgauge.functions.times import time_slot
-from armgauge.operators.joins import ROWS_PER_SLICE, SAMPLED_SHARE
-from armgauge.sources.scratch import materialize
-
-CHUNK_WIDTH = timedelta(minutes=15)
-
-# Rows without a time come before all others.
-_UNDATED_CHUNK = -(2**63)
-
-
-def chunk_of(time: Column | str) -> Column:
-    """The chunk of time that an instant falls in."""
-    return F.coalesce(time_slot(time, CHUNK_WIDTH), F.lit(_UNDATED_CHUNK))
-
-
-def has_burst(logs: DataFrame) -> bool:
-    """Whether one learner's events in one chunk of time are more than a core's share of the log.
-
-    This goes by a sample, as it only picks the way of chunking and never affects a result.
-    """
-    sampled = logs.sample(SAMPLED_SHARE, seed=0).groupBy("learner_id", chunk_of("event_time"))
-    largest, total = sampled.count().agg(F.max("count"), F.sum("count")).first()
-    cores = logs.sparkSession.sparkContext.defaultParallelism
-    return bool(total) and largest > max(total / cores, ROWS_PER_SLICE * SAMPLED_SHARE)
+from armgauge.operators.ranges import range_finder
 
 
 @dataclass(frozen=True)
@@ -53,14 +27,13 @@ class Timeline:
     time: str
     ties: Sequence[str] = ()
     backwards: bool = False
-    bursty: bool = False
 
     def reversed(self) -> "Timeline":
         """The same rows from last to first."""
         return replace(self, backwards=not self.backwards)
 
     def with_previous(
-        self, rows: DataFrame, column: str, name: str, per_key: DataFrame | None = None
+        self, rows: DataFrame, column: Column | str, name: str, per_key: DataFrame | None = None
     ) -> DataFrame:
         """Add `name`: the non-null `column` of the row before, or null for a key's first row."""
         chunked = self._chunked(rows).repartition(*self._chunk_keys)
@@ -127,8 +100,5 @@ class Timeline:
         return [F.desc(name) if self.backwards else F.asc(name) for name in names]
 
     def _chunked(self, rows: DataFrame) -> DataFrame:
-        if not self.bursty:
-            return rows.withColumn("chunk", chunk_of(self.time))
-        # The ranges come from a sample, so they are stored to be the same for every reader.
-        ranged = rows.repartitionByRange(*self.keys, self.time, *self.ties)
-        return materialize(ranged.withColumn("chunk", F.spark_partition_id()))
+        place = F.struct(*self.keys, self.time, *self.ties)
+        return rows.withColumn("chunk", range_finder(rows, place)(place))

@@ -7,6 +7,7 @@ from armgauge.models import (
     difficulty,
     dropout,
     knowledge,
+    position_bias,
     recommender,
     segments,
     similarity,
@@ -88,3 +89,14 @@ def arm_uplift_model(spark: SparkSession, data_dir: str, warehouse: str | None =
     model = uplift.fit_uplift(uplift.experiment_results(data.learners, data.logs, data.outcomes))
     Warehouse(spark, warehouse).table("uplift_policies").replace(model.policies)
     return model.prospects
+
+
+def position_bias_model(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """How much each place in the list drives clicks; the items' own pull goes to `item_appeals`."""
+    data = Dataset(spark, data_dir)
+    cells = position_bias.placements(data.learners, data.logs, data.impressions)
+    model = position_bias.fit_position_bias(cells)
+    Warehouse(spark, warehouse).table("item_appeals").replace(model.appeals)
+    return model.positions

@@ -1,19 +1,19 @@
 """The models against brute force, against planted truth, and on held-out members."""
 
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from armgauge.models import dropout, knowledge, segments, uplift
+from armgauge.models import dropout, knowledge, recommender, segments, uplift
 from armgauge.models.activity_rank import activity_rank
 from armgauge.models.similarity import shared_users
 from armgauge.plans import behaviour, defining_sql, models
 from armgauge.sources import schemas
 from armgauge.terms import GROUP
 from tests.builders import at, event, frame
-from tests.comparing import rows_of, run_sql, select
+from tests.comparing import assert_same_rows, rows_of, run_sql, select
 
 EXPERIMENT_RESULTS = (
     "learner_id string, assigned_arm string, locale string, platform string, "
@@ -47,7 +47,7 @@ def test_activity_rank_is_the_stationary_distribution(request, spark, dataset):
     assert ranks == pytest.approx(stationary_distributions(edges), rel=1e-4)
 
 
-def test_graphs_too_large_for_a_task_are_ranked_by_joins(spark):
+def test_sources_loops_and_dead_ends_are_ranked(spark):
     edges = [
         ("large", "source", "a", 1.0),
         ("large", "a", "a", 0.25),
@@ -57,7 +57,7 @@ def test_graphs_too_large_for_a_task_are_ranked_by_joins(spark):
         ("small", "a", "", 1.0),
     ]
     schema = f"{GROUP} string, from_activity string, to_activity string, share double"
-    ranked = activity_rank(frame(spark, schema, edges), max_edges_per_task=2)
+    ranked = activity_rank(frame(spark, schema, edges))
     ranks = {row[:2]: row[2] for row in rows_of(ranked)}
     assert ranks == pytest.approx(stationary_distributions(edges), rel=1e-4)
 
@@ -101,6 +101,50 @@ def test_recommendations_are_complete_and_beat_popularity(request, spark, wareho
     assert dataset == "awkward_dir" or hits > popular_hits + 0.15
 
 
+def test_scores_come_from_whole_trails_whatever_the_tiling(spark):
+    rng = np.random.default_rng(0)
+    trails = [rng.choice(list("abcdefghijkl"), n % 10 + 1, False).tolist() for n in range(40)]
+    uses, closeness = Counter(a for trail in trails for a in trail), Counter()
+    for trail in trails:
+        for (one, source), (other, target) in combinations(enumerate(trail), 2):
+            closeness[source, target] += 0.8 ** (other - one - 1) / (uses[source] + 5)
+    expected = {
+        (str(n), a): sum(0.8**age * closeness[source, a] for age, source in enumerate(trail[::-1]))
+        for n, trail in enumerate(trails)
+        for a in uses.keys() - trail
+    }
+    schema = "learner_id string, trail array<string>, held_out string"
+    rows = frame(spark, schema, [(str(n), trail) for n, trail in enumerate(trails)])
+    ranked = recommender.recommend(rows, limit=12, decay=0.8, tile_entries=60).ranked
+    scores = {(who, activity): score for who, _, activity, score in rows_of(ranked)}
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
+@both_datasets
+def test_position_bias_is_the_fixed_point(request, spark, warehouse, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    cells = select(
+        f"""SELECT dense_rank() OVER (ORDER BY {GROUP}, item_id) - 1, position - 1, count(*),
+            count(*) FILTER (impression_id IN (SELECT impression_id FROM credited_clicks))
+        FROM impressions JOIN members USING (learner_id)
+        WHERE item_id IS NOT NULL AND shown_at IS NOT NULL AND position >= 1
+        GROUP BY {GROUP}, item_id, position""",
+        data_dir,
+    )
+    pair, place, shown, clicked = map(np.array, zip(*cells))
+    expected, attention = shown * clicked.sum() / shown.sum(), np.ones(place.max() + 1)
+    for _ in range(5000):
+        seen = np.bincount(pair, expected * attention[place])
+        appeal = (np.bincount(pair, clicked) + 1) / (seen + 1)
+        offered = np.bincount(place, expected * appeal[pair])
+        attention = (np.bincount(place, clicked) + 1) / (offered + 1)
+    fitted = np.array(rows_of(models.position_bias_model(spark, data_dir, warehouse.location)))
+    assert (fitted[:, 1:3].T == [np.bincount(place, shown), np.bincount(place, clicked)]).all()
+    assert fitted[:, 3] == pytest.approx(attention / attention[0], rel=0.003)
+    appeals = [row[2] for row in rows_of(warehouse.table("item_appeals").read())]
+    assert appeals == pytest.approx(appeal, rel=0.003)
+
+
 def area_under_roc(scores: np.ndarray, labels: np.ndarray) -> float:
     return (np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2
 
@@ -244,6 +288,21 @@ def test_knowledge_tracing_recovers_planted_rates_and_equals_the_filter(spark):
     assert error < one_pass_error
 
 
+def test_a_held_out_answer_reaches_neither_levels_nor_rates(spark):
+    links = [("a", "one, both"), ("b", "both")]
+    outcomes = frame(spark, "outcome_id string, assesses string", links)
+
+    def traced(held_out: str) -> tuple[list, list]:
+        logs = [event("tested0", "one", "1"), event("tested0", "both", held_out, at(hours=1))]
+        logs += [event("other", "both", "1")]
+        answers = knowledge.answer_histories(frame(spark, schemas.LOGS, logs), outcomes)
+        model = knowledge.trace_knowledge(answers)
+        return [row[:3] for row in rows_of(model.knowledge)], rows_of(model.parameters)
+
+    for if_failed, if_passed in zip(traced("0"), traced("1")):
+        assert_same_rows(if_failed, if_passed)
+
+
 def test_knowledge_tracing_predicts_better_than_the_one_pass_rule(spark, data_root, warehouse):
     models.knowledge_tracing(spark, str(data_root / "sf0.1"), warehouse.location)
     quality = warehouse.table("knowledge_quality").read().first()

@@ -14,7 +14,7 @@ from armgauge.sources.dataset import Dataset
 from armgauge.sources.files import read_folder
 from armgauge.sources.records import outcome_records
 from tests import golden
-from tests.builders import at, event, frame, write_dataset, write_files
+from tests.builders import add_rows, at, event, frame, write_dataset, write_files
 from tests.comparing import assert_same_table, rows_of, run_sql
 
 QUERIES = named_queries()
@@ -97,6 +97,7 @@ def assert_even_shuffles(result: DataFrame) -> None:
         "learning_curve",
         "metric_trajectories",
         "promotion_effect",
+        "true_click_through_rate",
     ],
 )
 def test_no_shuffle_has_a_hot_partition(spark, skewed_dir, as_on_a_cluster, name):
@@ -105,8 +106,17 @@ def test_no_shuffle_has_a_hot_partition(spark, skewed_dir, as_on_a_cluster, name
     assert_even_shuffles(result)
 
 
-def test_the_events_of_a_stuck_clock_are_spread_too(spark, tmp_path, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr("armgauge.operators.timeline.ROWS_PER_SLICE", 1000)
+def test_the_report_stays_even_without_broadcasts(spark, skewed_dir, as_on_a_cluster, monkeypatch):
+    expected = QUERIES["merged_label_report"](spark, skewed_dir).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 500)
+    result = QUERIES["merged_label_report"](spark, skewed_dir)
+    assert_same_table(result.toArrow(), expected)
+    assert "SortMergeJoin [passed_activity" in plan_text(result)
+    assert_even_shuffles(result)
+
+
+def test_the_events_of_a_stuck_clock_are_spread_too(spark, tmp_path, as_on_a_cluster):
     logs = [event("stuck", f"a{n * n % 11}", log_id=n) for n in range(30_000)]
     data_dir = write_dataset(tmp_path, learners=[("stuck", "cf")], learner_logs=logs)
     query = QUERIES["activity_transitions"]
@@ -165,12 +175,13 @@ def test_a_salted_join_splits_busy_keys_and_loses_nothing(spark, as_on_a_cluster
 
 
 @pytest.mark.parametrize("backwards", [False, True])
-@pytest.mark.parametrize("bursty", [False, True])
-def test_a_timeline_gives_what_a_plain_window_gives(spark, as_on_a_cluster, backwards, bursty):
+@pytest.mark.parametrize("sampled", [0.0, 1.0])
+def test_a_timeline_gives_what_a_plain_window_gives(spark, monkeypatch, backwards, sampled):
+    monkeypatch.setattr("armgauge.operators.ranges.SAMPLED_SHARE", sampled)
     times = [None, None, *(at(minutes=m) for m in (-(10**8), -1, 0, 0, 14, 15, 16, 500))]
     values = [(key, time, n) for key in "ab" for n, time in enumerate(times)] + [("c", at(), 5)]
     rows = frame(spark, "key string, time timestamp, n long", values)
-    timeline = Timeline(["key"], "time", ["n"], backwards, bursty)
+    timeline = Timeline(["key"], "time", ["n"], backwards)
     lagged = timeline.with_previous(rows, "n", "last")
     chunked = timeline.with_running_sums(lagged, {"sum": F.col("n")})
     window = Window.partitionBy("key").orderBy(*map(F.desc if backwards else F.asc, ["time", "n"]))
@@ -181,3 +192,36 @@ def test_a_timeline_gives_what_a_plain_window_gives(spark, as_on_a_cluster, back
         F.sum("n").over(Window.partitionBy("key")).alias("sum_total"),
     )
     assert rows_of(chunked.select(plain.columns)) == rows_of(plain)
+
+
+def rows_moved(spark) -> dict[int, int]:
+    """The rows that each recent stage has shuffled or written."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    every, none = spark._jvm.java.util.ArrayList(), context._gateway.new_array(spark._jvm.double, 0)
+    stages = context._jsc.sc().statusStore().stageList(every, False, False, none, every)
+    newest = (stages.apply(n) for n in range(min(stages.size(), 300)))
+    return {s.stageId(): s.shuffleWriteRecords() + s.outputRecords() for s in newest}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_click_attribution",
+        "stream_dedupe_logs",
+        "stream_hourly_activity",
+        "stream_metrics_report",
+        "stream_session_metrics",
+    ],
+)
+def test_a_small_batch_moves_few_rows(spark, tmp_path, warehouse, as_on_a_cluster, name):
+    learners = [(f"u{n}", "cf") for n in range(5000)]
+    logs = [event(who, golden.CLICK, '"q"') for who, _ in learners]
+    shown = [(n, who, "q", 1, at(), at()) for n, (who, _) in enumerate(learners)]
+    tables = {"learners": learners, "learner_logs": logs, "recommendation_impressions": shown}
+    data_dir = write_dataset(tmp_path / "data", **tables)
+    QUERIES[name](spark, data_dir, warehouse.location)
+    add_rows(tmp_path / "data", "learner_logs", [logs[0], event("u1", "launch", log_id=2)])
+    last_stage = max(rows_moved(spark))
+    QUERIES[name](spark, data_dir, warehouse.location)
+    assert 0 < sum(rows for stage, rows in rows_moved(spark).items() if stage > last_stage) < 100
