@@ -53,6 +53,7 @@ def skewed_dir(spark, data_root, tmp_path_factory) -> str:
         "learners": data.learners,
         "learner_logs": logs.union(flood).repartition(4),
         "learner_updates": taken_over(data.updates, "update_id"),
+        "recommendation_impressions": taken_over(data.impressions, "impression_id"),
         "outcomes": data.outcomes,
         "app_structure": data.app_structure,
     }
