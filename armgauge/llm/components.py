@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from armgauge.sources.scratch import materialize, release
 
+# Links are so narrow that fewer of them aren't worth a task and a file of their own.
+LINKS_PER_TASK = 200_000
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For `links(doc, root)` with `root < doc`, each document's smallest reachable `root`.
@@ -14,37 +17,31 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     joined, so one with very many of them is spread over tasks like any skewed join key.
     """
     links = materialize(links.distinct())
-    while not _are_stars(links):
-        previous, links = links, _contract(links)
-        release(previous)
-    return links
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    ends = [("doc", "root"), ("root", "doc")]
-    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ends]
-    return links.select(F.inline(F.array(*ways)))
+    tasks = links.count() // LINKS_PER_TASK + 1
+    while True:
+        nodes = materialize(_least_neighbours(links).coalesce(tasks))
+        # Only stars are left once no node has both a smaller neighbour and another one.
+        if nodes.where((F.col("least") < F.col("node")) & (F.col("neighbours") > 1)).isEmpty():
+            release(nodes)
+            return links
+        previous, links = links, _contract(links, nodes, tasks)
+        release(previous, nodes)
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    neighbours = _both_ways(links).groupBy("node")
-    nodes = neighbours.agg(F.min("other").alias("least"), F.count("*").alias("n"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).count() == 0
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    both_ways = links.select("doc", "root").union(links.select("root", "doc")).toDF("node", "other")
+    neighbours = both_ways.groupBy("node")
+    return neighbours.agg(F.min("other").alias("least"), F.count("*").alias("neighbours"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
     """Hang each node's larger neighbours, and then its smaller ones, on the least in its reach."""
-    neighbours = _both_ways(links)
-    least = materialize(neighbours.groupBy("node").agg(F.min("other").alias("least")))
-    large = materialize(
-        links.join(least, F.col("root") == F.col("node"))
-        .select("doc", F.least("root", "least").alias("root"))
-        .distinct()
-    )
-    lowest = materialize(large.groupBy("doc").agg(F.min("root").alias("least")))
+    larger = links.join(nodes, F.col("root") == F.col("node"))
+    large = larger.select("doc", F.least("root", "least").alias("root")).distinct()
+    large = materialize(large.coalesce(tasks))
+    lowest = materialize(large.groupBy("doc").agg(F.min("root").alias("least")).coalesce(tasks))
     moved = F.when(F.col("root") == F.col("least"), F.col("doc")).otherwise(F.col("root"))
     small = large.join(lowest, "doc").select(moved.alias("doc"), F.col("least").alias("root"))
-    contracted = materialize(small.distinct())
-    release(least, large, lowest)
+    contracted = materialize(small.distinct().coalesce(tasks))
+    release(large, lowest)
     return contracted

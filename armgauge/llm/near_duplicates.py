@@ -20,14 +20,13 @@ from armgauge.llm.corpus import DOC_TYPE, doc_key, having_keys, lacking_keys, un
 from armgauge.llm.minhash import Similarity, Tiles, shingle_sets, sketches
 from armgauge.llm.tasks import per_sorted_groups, per_text
 from armgauge.llm.texts import as_binaries
+from armgauge.operators.joins import top_per_group
 from armgauge.sources.scratch import materialize, release
 
 # A chunk holds about this many documents, or fewer if they have over `_USUAL_SHINGLES` shingles.
 CHUNK_DOCS = 512
 _USUAL_SHINGLES = 1024
 
-_ENTRY = ("doc", "n_shingles", "signature", "prefix", "coordinate")
-
 
 def duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_docs: int = CHUNK_DOCS
@@ -73,43 +72,50 @@ def _with_roots(docs: DataFrame, similarity: Similarity, chunk_docs: int) -> Dat
         .groupBy("set_hash", "n_shingles")
         .agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"))
     )
-    roots = _CoordinateJoin(docs, similarity, chunk_docs).components(distinct)
+    roots = _CoordinateJoin(docs, distinct, similarity, chunk_docs).components()
     root = F.coalesce("root", "doc").alias("root")
     firsts = distinct.join(roots, "doc", "left").select("set_hash", root)
     return sketched.join(firsts, "set_hash", "left").select("doc", "n_shingles", root)
 
 
 class _CoordinateJoin:
-    """The join of distinct shingle sets with each other."""
+    """The join of distinct shingle sets with each other.
+
+    List entries travel as bare keys. They get their signatures only on their way into a tile.
+    """
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, chunk_docs: int):
+    def __init__(
+        self, docs: DataFrame, distinct: DataFrame, similarity: Similarity, chunk_docs: int
+    ):
         self._docs = docs
         self._similarity = similarity
         self._chunk_share = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1)) / chunk_docs
+        self._prefixed = self._with_prefixes(distinct)
 
-    def components(self, distinct: DataFrame) -> DataFrame:
+    def components(self) -> DataFrame:
         """The smallest `root` that each `doc` reaches, for those that reach a smaller one."""
-        prefixed = self._with_prefixes(distinct)
-        entries = prefixed.select("*", F.posexplode("signature").alias("coordinate", "list")).where(
-            F.bit_get("prefix", "coordinate") == 1
-        )
-        lists = materialize(
-            entries.groupBy("list")
-            .agg(
-                F.count("*").alias("length"),
-                F.ceil(F.sum(self._chunk_share)).alias("chunks"),
-                F.max(F.struct("centrality", "doc"))["doc"].alias("centre"),
-            )
-            .where(F.col("length") > 1)
-        )
+        postings = self._prefixed.select("*", F.posexplode("signature").alias("coordinate", "list"))
+        entries = postings.where(F.bit_get("prefix", "coordinate") == 1)
+        lists = materialize(self._lists(entries))
         roots = smallest_reachable(self._links(self._chunks(entries.join(lists, "list"))))
         long_lists = lists.where(F.col("chunks") > 1)
         if not long_lists.isEmpty():
             further = self._links(self._chunk_pairs(entries, long_lists, roots))
             roots = smallest_reachable(roots.union(further))
-        release(prefixed, lists)
+        release(self._prefixed, lists)
         return roots
 
+    def _lists(self, entries: DataFrame) -> DataFrame:
+        """The lists to merge, with their `chunks` and `centre`; of equal lists only the first."""
+        lists = entries.groupBy("list", "coordinate").agg(
+            F.count("*").alias("length"),
+            F.bit_xor(F.xxhash64("doc")).alias("members"),
+            F.ceil(F.sum(self._chunk_share)).alias("chunks"),
+            F.max(F.struct("centrality", "doc"))["doc"].alias("centre"),
+        )
+        firsts = top_per_group(lists.where("length > 1"), ["length", "members"], ["coordinate"], 1)
+        return firsts.select("list", "chunks", "centre")
+
     def _with_prefixes(self, distinct: DataFrame) -> DataFrame:
         """The documents whose prefix has a list with company, and as `prefix` those lists' bits."""
         postings = distinct.select("doc", F.posexplode("signature").alias("coordinate", "list"))
@@ -135,7 +141,8 @@ class _CoordinateJoin:
         every = F.sequence(F.lit(0), F.col("chunks") - 1)
         chunk = F.explode(F.when(F.col("doc") == F.col("centre"), every).otherwise(own))
         return entries.withColumn("chunk", chunk).select(
-            *_ENTRY,
+            "doc",
+            "coordinate",
             F.xxhash64("list", "chunk").alias("tile"),
             F.xxhash64("doc").alias("component"),
             F.xxhash64("doc").alias("side"),
@@ -151,7 +158,8 @@ class _CoordinateJoin:
         labelled = materialize(
             entries.join(centres.select("list", component("centre").alias("settled")), "list")
             .join(roots, "doc", "left")
-            .select(*_ENTRY, "list", "settled", component("doc").alias("component"))
+            .withColumn("component", component("doc"))
+            .select("doc", "n_shingles", "coordinate", "list", "settled", "component")
         )
         outside = F.col("component") != F.col("settled")
         counts = [
@@ -167,12 +175,13 @@ class _CoordinateJoin:
         return (
             labelled.join(unsettled, "list")
             .withColumn("partner", F.explode(partners))
-            .select(*_ENTRY, tile.alias("tile"), "component", side.alias("side"))
+            .select("doc", "coordinate", tile.alias("tile"), "component", side.alias("side"))
         )
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Count collisions, and read again only the texts that then have a partner."""
         similarity = self._similarity
+        tiles = tiles.join(self._prefixed.drop("centrality"), "doc")
         paired = materialize(
             per_sorted_groups(
                 tiles,
