@@ -8,11 +8,11 @@
    read off the two signatures. Pairs with `t` collisions are confirmed on their full sets.
 4. Lists are merged in tiles of bounded size, which emit a spanning forest and never their pairs.
    A long list is first cut into chunks that share its most central document, which settles a huge
-   group of near copies in linear time. Whatever is then still outside that document's component
-   is compared with the whole list, so no link is lost.
+   group of near copies in linear time. Whatever is then still outside its largest component is
+   compared with the whole list, so no link is lost.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.llm.components import smallest_reachable
@@ -149,24 +149,25 @@ class _CoordinateJoin:
         )
 
     def _chunk_pairs(self, entries: DataFrame, lists: DataFrame, roots: DataFrame) -> DataFrame:
-        """Tiles in which the entries outside the centre's component meet all of their list."""
-
-        def component(doc: str) -> Column:
-            return F.xxhash64(F.coalesce("root", doc))
-
-        centres = lists.join(roots.toDF("centre", "root"), "centre", "left")
+        """Tiles in which the entries outside a list's largest component meet all of the list."""
         labelled = materialize(
-            entries.join(centres.select("list", component("centre").alias("settled")), "list")
+            entries.join(lists, "list", "left_semi")
             .join(roots, "doc", "left")
-            .withColumn("component", component("doc"))
-            .select("doc", "n_shingles", "coordinate", "list", "settled", "component")
+            .withColumn("component", F.xxhash64(F.coalesce("root", "doc")))
+            .select("doc", "n_shingles", "coordinate", "list", "component")
+        )
+        unsettled = materialize(
+            labelled.groupBy("list", "component")
+            .agg(F.sum(self._chunk_share).alias("share"))
+            .groupBy("list")
+            .agg(
+                F.max_by("component", "share").alias("largest"),
+                F.ceil(F.max("share")).alias("inner"),
+                F.ceil(F.sum("share") - F.max("share")).alias("outer"),
+            )
+            .where(F.col("outer") > 0)
         )
-        outside = F.col("component") != F.col("settled")
-        counts = [
-            F.ceil(F.sum(F.when(part, self._chunk_share).otherwise(0))).alias(name)
-            for name, part in (("outer", outside), ("inner", ~outside))
-        ]
-        unsettled = materialize(labelled.groupBy("list").agg(*counts).where(F.col("outer") > 0))
+        outside = F.col("component") != F.col("largest")
         outer, inner, dealt = F.col("outer"), F.col("inner"), F.xxhash64("doc", "list")
         chunk = F.when(outside, F.pmod(dealt, outer)).otherwise(outer + F.pmod(dealt, inner))
         partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)

@@ -28,7 +28,7 @@ def test_a_cloud_around_the_threshold_in_small_chunks(spark):
     assert_same_rows(rows_of(groups), expected)
 
 
-def test_a_huge_group_costs_rows_in_proportion(spark, monkeypatch):
+def test_huge_groups_cost_rows_in_proportion(spark, monkeypatch):
     sizes, group_rows = [], near_duplicates.per_sorted_groups
 
     def counting(rows, *arguments):
@@ -36,11 +36,13 @@ def test_a_huge_group_costs_rows_in_proportion(spark, monkeypatch):
         return group_rows(rows, *arguments)
 
     monkeypatch.setattr(near_duplicates, "per_sorted_groups", counting)
-    original = prose("crowd", 200)
-    texts = [edited(original, n, 1) for n in range(800)] + [original] * 300
-    groups = duplicate_groups(documents(spark, texts), Similarity(3, 85), chunk_docs=20)
-    assert rows_of(groups.groupBy("component_id").count()) == [(0, len(texts))]
-    assert sum(sizes) < COORDINATES * 800
+    crowd, rival = prose("crowd", 300), prose("rival", 200)
+    texts = [edited(crowd, n, 1) for n in range(700)] + [crowd] * 300
+    # This one belongs to the larger group, and so is the most central in some lists of the smaller.
+    texts += [f"{crowd} {' '.join(rival.split()[:20])}", *(edited(rival, n, 1) for n in range(400))]
+    groups = duplicate_groups(documents(spark, texts), Similarity(3, 85), chunk_docs=8)
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 1001), (1001, 400)]
+    assert sum(sizes) < COORDINATES * 1100
 
 
 def test_the_threshold_itself_links(spark):
