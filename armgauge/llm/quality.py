@@ -23,7 +23,7 @@ class QualitySettings:
 
     `false_alarms` is the share of a normal cloud beyond the cut-off. A squared distance counts
     half at `noisy_words` words, because the shares of short texts scatter widely. Sources with
-    fewer than `min_peers` documents in a language are judged together with its other small ones.
+    fewer than `min_peers` distinct texts in a language are judged with its other small ones.
     """
 
     min_words: int = 20
@@ -38,7 +38,7 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
 
     `docs` also has `lang` and `source`, of which null is a value like any other. Null and empty
     texts fail the fixed rules; such documents have no distance and take no part in the fit. Equal
-    texts of one language and source get the same verdict, and a group of only equal texts is kept.
+    texts of one language and source get the same verdict and count once, so a lone text is kept.
     """
     judged = _judge(docs, settings)
     return judged.select("doc.doc_id", *STATISTICS, "base_failed", "distance", "kept")
@@ -85,7 +85,8 @@ def _judge(docs: DataFrame, settings: QualitySettings) -> DataFrame:
         .withColumn("base_failed", too_short | repetitive)
     )
     passed, features = ~F.col("base_failed"), _features()
-    origins = measured.where(passed).groupBy("origin").count()
+    texts = measured.where(passed).select("origin", "doc.text_hash").distinct()
+    origins = texts.groupBy("origin").count()
     large = materialize(origins.where(F.col("count") >= settings.min_peers))
     peers = F.when(F.col("count").isNull(), F.col("language")).otherwise(F.col("origin"))
     points = materialize(

@@ -45,13 +45,17 @@ class RobustFit:
 def with_distances(points: DataFrame, fit: RobustFit) -> DataFrame:
     """Add the squared robust Mahalanobis `distance` of each `vector` within its integer `group`.
 
-    `points` is read once per step, so it should be a stored table.
+    Equal vectors of a group count once in the fit, or a flood of copies would become its norm.
+    Rows without a group get no distance.
     """
-    models = materialize(_starting_models(points, fit))
+    grouped = points.select("group", "vector").where(F.col("group").isNotNull())
+    distinct = materialize(grouped.distinct())
+    models = materialize(_starting_models(distinct, fit))
     tasks = models.count() // _GROUPS_PER_TASK + 1
     while not models.where(F.col("gain") > fit.tolerance).isEmpty():
-        previous, models = models, materialize(_concentrate(points, models, fit).coalesce(tasks))
+        previous, models = models, materialize(_concentrate(distinct, models, fit).coalesce(tasks))
         release(previous)
+    release(distinct)
     measured = points.join(broadcast_if_small(models), "group", "left")
     return measured.select(*points.columns, _distance(fit.dimensions).alias("distance"))
 
@@ -98,8 +102,7 @@ def _starting_models(points: DataFrame, fit: RobustFit) -> DataFrame:
         for row, column in _triangle(fit.dimensions)
     ]
     return (
-        points.where(F.col("group").isNotNull())
-        .groupBy("group")
+        points.groupBy("group")
         .agg(F.array(medians).alias("centre"), F.array(whitening).alias("whitening"))
         .withColumns({"log_det": F.lit(math.inf), "gain": F.lit(math.inf)})
     )

@@ -45,15 +45,16 @@ def test_a_cluster_that_only_breaks_the_correlation_stands_out(spark):
     assert outlying[:1500].mean() < 0.01 and outlying[1500:].all()
 
 
-def test_what_is_usual_depends_on_the_source(spark):
+def test_what_is_usual_depends_on_the_source_but_not_on_copies(spark):
     def shouted(seed: int) -> str:
         return prose(seed, 150).upper()
 
     rows = [(n, shouted(n) if n < 15 else prose(n, 150), "en", "web") for n in range(60)]
     rows += [(n, prose(n, 150) if n < 75 else shouted(n), "en", "telex") for n in range(60, 120)]
     rows += [(n, shouted(0), None, None) for n in range(120, 180)]
+    rows += [(0, shouted(0), "en", "web")] * 500
     judged = judge_quality(frame(spark, DOCUMENTS, rows))
-    assert [row[0] for row in rows_of(judged) if not row[-1]] == [*range(15), *range(60, 75)]
+    assert {row[0] for row in rows_of(judged) if not row[-1]} == {*range(15), *range(60, 75)}
 
 
 def test_resampling_finds_the_good_documents_that_it_was_not_shown(spark, sample_dir):
