@@ -62,17 +62,18 @@ def assign_shards(docs: DataFrame, ring: Ring, *carried: Column | str) -> DataFr
     """Each row's `doc_id`, the `carried` columns, its `shard` and its `slot` there, gapless from 0.
 
     Equal texts, with null as the empty text, share a shard unless it fills up in their midst; then
-    the smaller ids stay. Slots follow a hash of id and text, so a shard reads in shuffled order.
-    Repeated rows get a slot each. The result doesn't depend on the input's order or partitions.
+    the smaller ids stay. Copies too many for any shard are spread over the ring by their ids. Slots
+    follow a hash of id and text, so a shard reads in shuffled order. Repeated rows get a slot each.
+    The result doesn't depend on the input's order or partitions.
     """
     keyed = materialize(
         docs.select(
             F.struct("doc_id", *carried).alias("row"), F.xxhash64(whole_text()).alias("position")
         )
     )
-    waiting, left = keyed, keyed.count()
+    left = keyed.count()
     room = ring.capacities(left)
-    admitted = []
+    waiting, admitted = _with_floods_spread(keyed, int(room.max())), []
     while left or not admitted:
         with_room = np.flatnonzero(room) if left else np.arange(ring.shards)
         asking = waiting.withColumn("shard", _next_shard(ring, with_room))
@@ -97,6 +98,15 @@ def write_shards(docs: DataFrame, ring: Ring, location: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(location)
 
 
+def _with_floods_spread(keyed: DataFrame, capacity: int) -> DataFrame:
+    """From one position, a flood of copies would fill only one shard per step."""
+    # Each flood outnumbers a shard, so there are fewer of them than shards.
+    floods = keyed.groupBy("position").count().where(F.col("count") > capacity).collect()
+    flooded = F.col("position").isin([position for position, _ in floods])
+    own = F.xxhash64("position", "row.doc_id")
+    return keyed.withColumn("position", F.when(flooded, own).otherwise(F.col("position")))
+
+
 def _next_shard(ring: Ring, shards: np.ndarray) -> Column:
     """The first of these shards that has a point clockwise from `position`."""
     points, owners = ring.points(shards)
