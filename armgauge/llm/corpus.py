@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armgauge.operators.joins import broadcast_if_small
 from armgauge.sources.scratch import materialize
 
 DOC_TYPE = "struct<doc_id: bigint, text_hash: int>"
 
+# So many keys take about 60 MB in memory.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
@@ -39,7 +41,9 @@ def lacking_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Store the keys to learn their size: the texts are shuffled only if it is too large."""
+    """Store the keys to count them: the texts are shuffled only if they are too many."""
     name = unused_name(docs, "listed")
-    listed = broadcast_if_small(materialize(keys.select(F.col("doc").alias(name))))
+    listed = materialize(keys.select(F.col("doc").alias(name)))
+    if listed.count() <= MAX_BROADCAST_KEYS:
+        listed = F.broadcast(listed)
     return docs.join(listed, doc_key() == F.col(name), how)
