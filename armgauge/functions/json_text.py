@@ -49,6 +49,23 @@ def is_json(text: Column) -> Column:
     return F.get(F.from_json(pair, "array<string>", STRICT_JSON), 1).eqNullSafe(end_mark)
 
 
+def object_count(text: Column) -> Column:
+    """The length of the array, if the text is exactly one JSON array of objects; otherwise null.
+
+    One parse, which builds no values, settles this. It has an end mark like that of `is_json`.
+    """
+    end_mark = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(',[{"end":'), end_mark, F.lit("}]]"))
+    parsed = F.from_json(pair, "array<array<struct<end: string>>>", STRICT_JSON)
+
+    def counted(arrays: Column) -> Column:
+        elements = F.get(arrays, 0)
+        complete = F.get(F.get(arrays, 1), 0)["end"] == end_mark
+        return F.when(complete & F.forall(elements, F.isnotnull), F.size(elements).cast("long"))
+
+    return F.transform(F.array(parsed), counted)[0]
+
+
 def kind(text: Column) -> Column:
     """`none`, `boolean`, `number`, `string`, `array`, `object`, or `invalid` if it isn't JSON."""
     return (

@@ -34,7 +34,7 @@ def erase_learners(spark: SparkSession, warehouse_location: str, updates: DataFr
     A table without such rows isn't written, so a rerun finishes what a stop left and no more.
     Versions that this run wrote go with their rows. Those of earlier runs are never removed by a
     job: the erasure is complete once the owner has deleted `Warehouse.superseded()`, and until
-    then each run warns of them.
+    then each run warns of them. Quarantined files and other jobs' tables are left as they are.
     """
     warehouse = Warehouse(spark, warehouse_location)
     erased = materialize(deleted_learners(updates).toDF("erased_id"))

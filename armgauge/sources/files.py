@@ -8,12 +8,11 @@ import re
 from collections.abc import Mapping
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armgauge.functions.json_text import STRICT_JSON, is_json, opens_with
+from armgauge.functions.json_text import is_json, object_count, opens_with
 
 # Each input with the usual pattern of its file names; `*` stands for any text.
 INPUT_PATTERNS = {
@@ -37,11 +36,18 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
         raise FileNotFoundError(f"no files at {location}") from None
     files = _as_text(binary)
     # Spark's scan passes over files of no bytes, but an empty upload must not go unnoticed.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(binary.inputFiles(), pa.string())}))
-    empty = listed.select(_decoded_path("uri")).join(files, "file_path", "anti")
+    empty = _listing(binary).select(_decoded_path("uri")).join(files, "file_path", "anti")
     return files.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
 
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark has listed for a scan, without a detour through Python."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
+
+
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:
     """The non-empty files that arrive in a folder, as a stream; move them in once complete."""
     return _as_text(spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(location))
@@ -126,21 +132,16 @@ def vet_files(files: DataFrame) -> DataFrame:
     structure may also be a single object.
     """
     content = json_content()
-    elements = F.from_json(content, "array<struct<>>", STRICT_JSON)
-    objects = F.aggregate(
-        elements, F.lit(0).cast("long"), lambda n, element: F.when(element.isNotNull(), n + 1)
-    )
-    shaped = opens_with(content, "[") | (F.col("input_name") == "app_structure")
+    single = (F.col("input_name") == "app_structure") & opens_with(content, "{")
+    objects = F.when(~single, object_count(content)).when(is_json(content), 1)
     status = (
         F.when(F.col("input_name").isNull(), "ignored")
         .when(F.col("content") == "", "malformed")
-        .when(F.col("input_name") == "outcomes", "ok")
-        .when(~is_json(content), "malformed")
-        .when(F.col("objects").isNull(), "wrong_shape")
-        .otherwise("ok")
+        .when((F.col("input_name") == "outcomes") | F.col("objects").isNotNull(), "ok")
+        .when(is_json(content), "wrong_shape")
+        .otherwise("malformed")
     )
-    counted = name_inputs(files).withColumn("objects", F.when(shaped, objects))
-    return counted.withColumn("status", status)
+    return name_inputs(files).withColumn("objects", objects).withColumn("status", status)
 
 
 def readable_files(files: DataFrame) -> DataFrame:

@@ -155,6 +155,14 @@ def test_iso_instants(spark):
     assert_cases(spark, times.iso_instant, {**instants, **dict.fromkeys(others)})
 
 
+def test_only_one_whole_array_of_objects_is_counted(spark):
+    counts = {"[]": 0, ' [{"end": [1]}, {}]\n': 2, '[{"a": {"b": [null]}}]': 1}
+    # Made-up texts that are broken, or of another shape.
+    others = [None, "", "null", "{}", '""', '[""]', "[{}, 1]", "[{}, null]", "[[{}]]", '["{}"]']
+    others += ["[{}", "[{}]]", "[{}],[{}]", "[{},]", '[{"a": NaN}]', '[{"a": "\\x"}]', "[{}, []]"]
+    assert_cases(spark, json_text.object_count, {**counts, **dict.fromkeys(others)})
+
+
 def test_weeks_start_on_utc_mondays(spark):
     weeks = {
         at(): date(2025, 3, 3),
