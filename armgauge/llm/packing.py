@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from armgauge.llm.corpus import unused_name
 from armgauge.llm.tasks import ship_package
-from armgauge.operators.joins import broadcast_if_small
 from armgauge.sources.scratch import materialize, release
 
 _LEVEL = "item bigint, bin bigint, offset bigint, cell bigint, load bigint, passed_up boolean"
@@ -61,7 +60,7 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
         F.pmod(tie, F.lit(cells)).alias("cell"),
     )
     layout = _place(items, cells, settings).toDF(item, "sequence_id", "offset")
-    return stored.join(broadcast_if_small(layout), item).drop(item)
+    return stored.join(layout, item).drop(item)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -11,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from armgauge.llm.tasks import per_text
+from armgauge.llm.tasks import ship_package
 from armgauge.llm.texts import (
     SPACED_WORDS,
     Texts,
     as_binaries,
-    as_lists,
-    as_structs,
+    blocks,
     index_ranges,
     owners,
     to_bounds,
@@ -26,8 +26,9 @@ from armgauge.llm.texts import (
 # A worker starts over once it remembers this many token ids: about 70 MB with their words.
 MAX_REMEMBERED_IDS = 8_000_000
 
-_BLOCK_BYTES = 4 * 1024**2
+_BLOCK_BYTES = 1024**2
 _WORDS_PER_CALL = 256
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
 def token_pieces(
@@ -49,25 +50,34 @@ def token_pieces(
     kind = WordEncoder if word_by_word else TextEncoder
     encoder = spark.sparkContext.broadcast(kind(Path(tokenizer_file).read_text(encoding="utf-8")))
 
-    def cut(texts: pa.Array) -> pa.Array:
-        ids, bounds = encoder.value.encode(texts)
-        ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
-        bounds = bounds + np.arange(len(bounds))
-        piece_bounds = to_bounds(-(-np.diff(bounds) // max_length))
-        documents = owners(piece_bounds)
-        numbers = np.arange(len(documents)) - piece_bounds[documents]
-        id_bounds = np.append(bounds[documents] + numbers * max_length, len(ids))
-        pieces = as_structs(
-            piece=numbers.astype(np.int32),
-            start=numbers * max_length,
-            length=np.diff(id_bounds),
-            ids=as_binaries(ids, id_bounds),
-        )
-        return as_lists(pieces, piece_bounds)
-
-    schema = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-    pieces = per_text(spark, cut, schema, _BLOCK_BYTES)
-    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in blocks(batch["text"], _BLOCK_BYTES):
+                ids, bounds = encoder.value.encode(texts)
+                ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+                yield _pieces(batch["doc_id"][done:], *ended, max_length)
+                done += len(texts)
+
+    ship_package(spark)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return texts.mapInArrow(cut, _PIECES)
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, length: int) -> pa.RecordBatch:
+    piece_bounds = to_bounds(-(-np.diff(bounds) // length))
+    documents = owners(piece_bounds)
+    numbers = np.arange(len(documents)) - piece_bounds[documents]
+    id_bounds = np.append(bounds[documents] + numbers * length, len(ids))
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(documents),
+            "piece": numbers.astype(np.int32),
+            "start": numbers * length,
+            "length": np.diff(id_bounds),
+            "ids": as_binaries(ids.astype("<u4", copy=False), id_bounds),
+        }
+    )
 
 
 class TextEncoder:
