@@ -1,7 +1,9 @@
 """The licence scan and the URL filter, which use built-in functions only."""
 
 import random
+from importlib import resources
 
+import duckdb
 import pytest
 
 from armgauge.llm import licences, queries, url_filter
@@ -9,7 +11,7 @@ from armgauge.llm.licences import Template, find_licences
 from armgauge.llm.url_filter import judge_urls
 from armgauge.sources.scratch import materialize
 from tests.builders import frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_table, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import SCHEMAS, documents
 
@@ -44,6 +46,14 @@ def test_a_key_phrase_must_be_part_of_its_template(spark):
         find_licences(documents(spark, []), [Template("odd", "some words", ("other",))])
 
 
+def test_url_verdicts_match_their_sql(spark, awkward_corpus):
+    statement = resources.files(queries).joinpath("url_verdicts.sql").read_text(encoding="utf-8")
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW pages AS FROM '{awkward_corpus}/pages.parquet'")
+        expected = database.sql(statement).to_arrow_table()
+    assert_same_table(queries.url_verdicts(spark, awkward_corpus).toArrow(), expected)
+
+
 def test_deeply_nested_rules_and_a_hot_url(spark):
     chance = random.Random(0)
 
