@@ -34,11 +34,13 @@ class ResamplingSettings:
     """The models have `2 ** bucket_bits` buckets.
 
     The target's is smoothed towards the raw one with `smoothing` counts per bucket, so that a
-    bucket which a small target happens to lack says little.
+    bucket which a small target happens to lack says little. A text of more than `example_tokens`
+    weighs like an average stretch of that length, or length alone would make weights extreme.
     """
 
     bucket_bits: int = 14
     smoothing: float = 1.0
+    example_tokens: int = 128
     seed: int = 0
 
     def __post_init__(self):
@@ -68,7 +70,8 @@ def resample(
     def log_weights(texts: pa.Array) -> pa.Array:
         grams = list(_buckets(texts, settings.bucket_bits))
         sums = sum(segment_sums(log_ratios[buckets], bounds) for buckets, bounds in grams)
-        return pa.array(sums, mask=np.diff(grams[0][1]) == 0)
+        tokens = np.diff(grams[0][1])
+        return pa.array(sums / np.maximum(tokens / settings.example_tokens, 1), mask=tokens == 0)
 
     log_weight = per_text(docs.sparkSession, log_weights, "double")
     weighed = materialize(docs.select(doc_key(), log_weight.alias("log_weight")))
@@ -90,6 +93,8 @@ def _buckets(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarra
     hashes = block.hashes(tokens)
     pair_starts, pair_bounds = window_starts(tokens.bounds, 2)
     pairs = gram_hashes(hashes, 2)[pair_starts]
+    # Every doubled token is the same feature; hashed apart, stuttering would look like any text.
+    pairs[hashes[pair_starts] == hashes[pair_starts + 1]] = 0
     for grams, bounds in (hashes, tokens.bounds), (pairs, pair_bounds):
         yield (grams >> np.uint64(64 - bits)).view(np.int64), bounds
 
