@@ -21,7 +21,9 @@ from armgauge.sources.scratch import materialize
 # The postings are broadcast, so their number is checked.
 MAX_TEMPLATE_WORDS = 500_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The JVM looks listed characters up in one table, but tries ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _POSTING = "template: int, label: string, offset: int, word: string, mandatory: boolean"
 
 
