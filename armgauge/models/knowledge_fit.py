@@ -18,7 +18,7 @@ from armgauge.sources.scratch import materialize, release
 
 # The means of the rates' beta priors, which weigh as much as so many observations.
 DEFAULTS = {"prior": 0.4, "learn": 0.2, "guess": 0.2, "slip": 0.1}
-DEFAULTS_WEIGHT = 5
+DEFAULTS_WEIGHT = 10
 
 RATES_KEY = ["outcome_id", "level"]
 
@@ -30,7 +30,7 @@ _LEAST_CURVATURE_SHARE = 0.02
 # Sums over a history are first taken over stretches of this many rows, which splits a huge one.
 _STRETCH = 65_536
 
-# Each rate's hits and chances, if the first `unaware` answers held `guessed` passes.
+# Each rate's hits `h` and chances `c`, if the first `unaware` answers held `guessed` passes.
 _TRIALS = (
     ("int(unaware = 0 AND tries > 0)", "int(tries > 0)"),
     ("int(unaware > 0 AND unaware < tries)", "greatest(least(unaware, tries - 1), 0)"),
@@ -47,14 +47,16 @@ def fit_rates(onsets: DataFrame) -> DataFrame:
     `onsets` has, for each `learner_id`'s history of `tries` and `passes` and with its `weight`, one
     row per number of `unaware` answers from 0 to `tries`, with the passes `guessed` among those.
     """
-    onsets = materialize(onsets)
+    trials = (f"{count} AS {name}{n}" for n in _RATES for name, count in zip("hc", _TRIALS[n]))
+    onsets = materialize(onsets.selectExpr("*", *trials, f"unaware DIV {_STRETCH} AS stretch"))
     start = onsets.select(*RATES_KEY, F.lit(list(DEFAULTS.values())).alias("rates")).distinct()
-    estimate, reach = start, 1.0
+    estimate, reach = start.withColumn("move", F.lit([0.0] * len(DEFAULTS))), 1.0
     while True:
-        stepped = _slopes(onsets, estimate).withColumn("next", _newton_step(reach))
+        slopes = _slopes(onsets, estimate).join(broadcast_if_small(estimate), RATES_KEY)
+        stepped = slopes.withColumn("next", _newton_step(reach))
         previous, estimate = estimate, materialize(stepped.select(*RATES_KEY, "next.*"))
         release(previous)
-        if estimate.where(F.col("moved") > TOLERANCE).isEmpty():
+        if estimate.where(F.exists("move", lambda part: F.abs(part) > TOLERANCE)).isEmpty():
             break
         reach *= _STEP_SHRINKAGE
     release(onsets)
@@ -65,24 +67,21 @@ def fit_rates(onsets: DataFrame) -> DataFrame:
 def _slopes(onsets: DataFrame, estimate: DataFrame) -> DataFrame:
     """Per outcome and level, the expected `surplus` and `chances`, and the surplus's `spread`."""
     log_belief = " + ".join(
-        f"({hits}) * ln(rates[{n}]) + ({chances} - ({hits})) * ln(1 - rates[{n}])"
-        for n, (hits, chances) in enumerate(_TRIALS)
+        f"h{n} * ln(rates[{n}]) + (c{n} - h{n}) * ln(1 - rates[{n}])" for n in _RATES
     )
-    terms = {"one": "1"}
-    for n, (hits, chances) in enumerate(_TRIALS):
-        terms |= {f"s{n}": f"({hits} - rates[{n}] * ({chances}))", f"c{n}": chances}
-    terms |= {f"s{a}{b}": f"{terms[f's{a}']} * {terms[f's{b}']}" for a, b in _PAIRS}
+    surpluses = (f"h{n} - rates[{n}] * c{n} AS s{n}" for n in _RATES)
+    rows = onsets.join(broadcast_if_small(estimate), RATES_KEY)
+    rows = rows.selectExpr("*", f"{log_belief} AS log_belief", *surpluses)
+    terms = {"one": "1"} | {f"{name}{n}": f"{name}{n}" for name in "sc" for n in _RATES}
+    terms |= {f"s{a}{b}": f"s{a} * s{b}" for a, b in _PAIRS}
     history = [*RATES_KEY, "learner_id"]
-    rows = onsets.join(broadcast_if_small(estimate), RATES_KEY).selectExpr(
-        "*", f"{log_belief} AS log_belief", f"unaware DIV {_STRETCH} AS stretch"
-    )
     stretches = _believed_sums(rows, [*history, "stretch"], terms)
     histories = _believed_sums(stretches, history, {name: name for name in terms})
 
     def totals(name: str, expectations: list[str]) -> Column:
         return F.array([F.expr(f"sum(weight * ({e}) / one)") for e in expectations]).alias(name)
 
-    return histories.groupBy(*RATES_KEY, "rates").agg(
+    return histories.groupBy(RATES_KEY).agg(
         totals("surplus", [f"s{n}" for n in _RATES]),
         totals("chances", [f"c{n}" for n in _RATES]),
         totals("spread", [f"s{a}{b} - s{a} * s{b} / one" for a, b in _PAIRS]),
@@ -93,18 +92,18 @@ def _believed_sums(rows: DataFrame, keys: list[str], terms: dict[str, str]) -> D
     """Sums weighted by belief, relative to the greatest `log_belief` so that none underflows."""
     greatest = F.max("log_belief").over(Window.partitionBy(keys))
     sums = (f"sum(exp(log_belief - top) * ({term})) AS {name}" for name, term in terms.items())
-    grouped = rows.withColumn("top", greatest).groupBy(*keys, "rates", "weight", "top")
+    grouped = rows.withColumn("top", greatest).groupBy(*keys, "weight", "top")
     return grouped.agg(*map(F.expr, sums)).withColumnRenamed("top", "log_belief")
 
 
 def _newton_step(reach: float) -> Column:
-    """The next `rates`, and how far their log-odds have `moved`: at most `reach`."""
+    """The next `rates` and the `move` of their log-odds: within `reach`, and halved on a turn."""
     defaults, (rows, columns) = np.array(list(DEFAULTS.values())), np.transpose(_PAIRS)
 
-    @F.arrow_udf("struct<rates: array<double>, moved: double>")
+    @F.arrow_udf("struct<rates: array<double>, move: array<double>>")
     def step(*arrays: pa.Array) -> pa.Array:
         matrices = (array.flatten().to_numpy().reshape(len(array), -1) for array in arrays)
-        rates, surplus, chances, spread = matrices
+        rates, last_move, surplus, chances, spread = matrices
         scale = ((chances + DEFAULTS_WEIGHT) * rates * (1 - rates)) ** -0.5
         gradient = scale * (surplus + DEFAULTS_WEIGHT * (defaults - rates))
         lost = np.zeros((*rates.shape, len(defaults)))
@@ -113,9 +112,11 @@ def _newton_step(reach: float) -> Column:
         # Where the surface is flat or bends upwards, the step still has to lead uphill.
         curvature = np.maximum(np.abs(1 - lost_shares), _LEAST_CURVATURE_SHARE)
         move = scale * np.einsum("gij,gj,gkj,gk->gi", axes, 1 / curvature, axes, gradient)
-        move /= np.maximum(np.abs(move).max(axis=1, keepdims=True) / reach, 1)
+        turns = (move * last_move).sum(axis=1) < 0
+        allowed = np.where(turns, np.abs(last_move).max(axis=1) / 2, reach)
+        move /= np.maximum(np.abs(move).max(axis=1) / allowed, 1)[:, None]
         odds = rates / (1 - rates) * np.exp(move)
-        fields = [pa.array(list(odds / (1 + odds))), pa.array(np.abs(move).max(axis=1))]
-        return pa.StructArray.from_arrays(fields, ["rates", "moved"])
+        fields = [pa.array(list(odds / (1 + odds))), pa.array(list(move))]
+        return pa.StructArray.from_arrays(fields, ["rates", "move"])
 
-    return step("rates", "surplus", "chances", "spread")
+    return step("rates", "move", "surplus", "chances", "spread")
