@@ -56,7 +56,9 @@ def iso_instant(text: Column) -> Column:
     rewritten = text
     for rare, usual in _ISO_REWRITES.items():
         rewritten = F.regexp_replace(rewritten, rare, usual)
-    return F.coalesce(_extended_instant(text), _extended_instant(rewritten))
+    # As the element of an array, the rewritten text enters the plan once instead of at each use.
+    rare_instant = F.transform(F.array(rewritten), _extended_instant)[0]
+    return F.coalesce(_extended_instant(text), rare_instant)
 
 
 def _extended_instant(text: Column) -> Column:

@@ -39,8 +39,10 @@ class Dataset:
         stored = self._read("learner_logs", None, imported_as="logs")
         own = conform_columns(stored, required=schemas.LOG_IDS).schema
         declared = StructType.fromDDL(schemas.LOGS)
-        fields = [own[field.name] if field.name in own.names else field for field in declared]
-        return schemas.conform_logs(self._read("learner_logs", StructType(fields).toDDL(), "logs"))
+        if own.names != declared.names:
+            fields = [own[field.name] if field.name in own.names else field for field in declared]
+            stored = self._read("learner_logs", StructType(fields).toDDL(), imported_as="logs")
+        return schemas.conform_logs(stored)
 
     @cached_property
     def impressions(self) -> DataFrame:
