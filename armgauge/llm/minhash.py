@@ -107,7 +107,7 @@ class Tiles:
             batch[name].to_numpy() for name in ("tile", "n_shingles", "component", "side")
         )
         self._signatures = batch["signature"].flatten().to_numpy().reshape(-1, COORDINATES)
-        self._prefixes = batch["prefix"].to_numpy()
+        self._prefixes, self._short = batch["prefix"].to_numpy(), batch["short"].to_numpy()
         self._posted_under = 1 << batch["coordinate"].to_numpy().astype(np.int64)
 
     def with_partners(self) -> pa.RecordBatch:
@@ -148,7 +148,10 @@ class Tiles:
         return 100 * common >= self._similarity.min_percent * union
 
     def _retained(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs with enough collisions, each only in the first list that holds both."""
+        """The pairs with enough collisions, each only in the first list that holds both.
+
+        Short lists come first, as two documents may lie in different chunks of a long one.
+        """
         sizes = self._sizes[left], self._sizes[right]
         possible = (
             self._similar(np.minimum(*sizes), np.maximum(*sizes))
@@ -159,7 +162,9 @@ class Tiles:
         equal = self._signatures[left] == self._signatures[right]
         collisions = np.packbits(equal.ravel(), bitorder="little").view("<i8")
         both_posted = collisions & self._prefixes[left] & self._prefixes[right]
+        both_short = both_posted & self._short[left]
+        preferred = np.where(both_short != 0, both_short, both_posted)
         retained = (np.count_nonzero(equal, axis=1) >= self._similarity.min_matches) & (
-            both_posted & -both_posted == self._posted_under[left]
+            preferred & -preferred == self._posted_under[left]
         )
         return left[retained], right[retained]

@@ -10,8 +10,12 @@
    A long list is first cut into chunks that share its most central document, which settles a huge
    group of near copies in linear time. Whatever is then still outside its largest component is
    compared with the whole list, so no link is lost.
+5. Pages that fill in one template share long lists without being linked. Where many are left, the
+   shingles that only one component has are counted. Components with too many of those to link with
+   each other then count as one, which settles such a crowd in linear time as well.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +23,17 @@ from armgauge.llm.components import smallest_reachable
 from armgauge.llm.corpus import DOC_TYPE, doc_key, having_keys, lacking_keys, unused_name
 from armgauge.llm.minhash import Similarity, Tiles, shingle_sets, sketches
 from armgauge.llm.tasks import per_sorted_groups, per_text
-from armgauge.llm.texts import as_binaries
-from armgauge.operators.joins import top_per_group
+from armgauge.llm.texts import as_binaries, as_lists
+from armgauge.operators.joins import broadcast_if_small, top_per_group
 from armgauge.sources.scratch import materialize, release
 
 # A chunk holds about this many documents, or fewer if they have over `_USUAL_SHINGLES` shingles.
 CHUNK_DOCS = 512
 _USUAL_SHINGLES = 1024
 
+# The common label of the components that are known not to link with each other.
+_DISTANT = 0
+
 
 def duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_docs: int = CHUNK_DOCS
@@ -89,6 +96,7 @@ class _CoordinateJoin:
     ):
         self._docs = docs
         self._similarity = similarity
+        self._chunk_docs = chunk_docs
         self._chunk_share = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1)) / chunk_docs
         self._prefixed = self._with_prefixes(distinct)
 
@@ -100,37 +108,65 @@ class _CoordinateJoin:
         roots = smallest_reachable(self._links(self._chunks(entries.join(lists, "list"))))
         long_lists = lists.where(F.col("chunks") > 1)
         if not long_lists.isEmpty():
-            further = self._links(self._chunk_pairs(entries, long_lists, roots))
-            roots = smallest_reachable(roots.union(further))
+            roots = self._across_chunks(entries.join(long_lists, "list", "left_semi"), roots)
         release(self._prefixed, lists)
         return roots
 
+    def _across_chunks(self, entries: DataFrame, roots: DataFrame) -> DataFrame:
+        """The `roots` after adding the links between different chunks of the long lists."""
+        labelled = materialize(
+            entries.join(roots, "doc", "left")
+            .withColumn("component", F.xxhash64(F.coalesce("root", "doc")))
+            .select("doc", "n_shingles", "coordinate", "list", "component")
+        )
+        unsettled = self._unsettled(labelled)
+        crowded = unsettled.where(F.col("outer") > 1)
+        if not crowded.isEmpty():
+            distant = self._distant_components(labelled.join(crowded, "list", "left_semi"))
+            labelled = labelled.join(distant, "doc", "left").withColumn(
+                "component", F.coalesce("label", "component")
+            )
+            unsettled = self._unsettled(labelled)
+        if unsettled.isEmpty():
+            return roots
+        return smallest_reachable(roots.union(self._links(self._chunk_pairs(labelled, unsettled))))
+
     def _lists(self, entries: DataFrame) -> DataFrame:
         """The lists to merge, with their `chunks` and `centre`; of equal lists only the first."""
-        lists = entries.groupBy("list", "coordinate").agg(
+        long = (F.bit_get("short", "coordinate") == 0).alias("long")
+        lists = entries.groupBy("list", long, "coordinate").agg(
             F.count("*").alias("length"),
             F.bit_xor(F.xxhash64("doc")).alias("members"),
             F.ceil(F.sum(self._chunk_share)).alias("chunks"),
             F.max(F.struct("centrality", "doc"))["doc"].alias("centre"),
         )
-        firsts = top_per_group(lists.where("length > 1"), ["length", "members"], ["coordinate"], 1)
+        shared = lists.where(F.col("length") > 1)
+        firsts = top_per_group(shared, ["length", "members"], ["long", "coordinate"], 1)
         return firsts.select("list", "chunks", "centre")
 
     def _with_prefixes(self, distinct: DataFrame) -> DataFrame:
-        """The documents whose prefix has a list with company, and as `prefix` those lists' bits."""
+        """The documents whose prefix has a list with company, and as `prefix` those lists' bits.
+
+        `short` has the bits of the lists that are no longer than a chunk.
+        """
         postings = distinct.select("doc", F.posexplode("signature").alias("coordinate", "list"))
         shared = materialize(postings.groupBy("list").count().where(F.col("count") > 1))
         shortest_first = F.sort_array(F.collect_list(F.struct("count", "coordinate")))
         spare = F.size("lists") - self._similarity.min_matches
-        bits = F.expr("aggregate(rarest, 0L, (mask, bit) -> mask | shiftleft(1L, bit))")
+        short = F.filter("lists", lambda entry: entry["count"] <= self._chunk_docs)
+        masks = (
+            F.expr(f"aggregate({name}, 0L, (mask, bit) -> mask | shiftleft(1L, bit)) AS {name}")
+            for name in ("prefix", "short")
+        )
         prefixed = materialize(
             postings.join(shared, "list")
             .groupBy("doc")
             .agg(shortest_first.alias("lists"), F.sum("count").alias("centrality"))
             .where(spare >= 0)
-            .withColumn("rarest", F.slice("lists.coordinate", 1, spare + 1))
-            .join(distinct, "doc")
-            .select("doc", "n_shingles", "signature", "centrality", bits.alias("prefix"))
+            .withColumn("prefix", F.slice("lists.coordinate", 1, spare + 1))
+            .withColumn("short", short["coordinate"])
+            .select("doc", "centrality", *masks)
+            .join(distinct.drop("set_hash"), "doc")
         )
         release(shared)
         return prefixed
@@ -148,15 +184,9 @@ class _CoordinateJoin:
             F.xxhash64("doc").alias("side"),
         )
 
-    def _chunk_pairs(self, entries: DataFrame, lists: DataFrame, roots: DataFrame) -> DataFrame:
-        """Tiles in which the entries outside a list's largest component meet all of the list."""
-        labelled = materialize(
-            entries.join(lists, "list", "left_semi")
-            .join(roots, "doc", "left")
-            .withColumn("component", F.xxhash64(F.coalesce("root", "doc")))
-            .select("doc", "n_shingles", "coordinate", "list", "component")
-        )
-        unsettled = materialize(
+    def _unsettled(self, labelled: DataFrame) -> DataFrame:
+        """The lists with several components: the `largest`, its chunks and those of the rest."""
+        return materialize(
             labelled.groupBy("list", "component")
             .agg(F.sum(self._chunk_share).alias("share"))
             .groupBy("list")
@@ -167,6 +197,50 @@ class _CoordinateJoin:
             )
             .where(F.col("outer") > 0)
         )
+
+    def _distant_components(self, labelled: DataFrame) -> DataFrame:
+        """One `label` for each `doc` of those components of which no two can be linked.
+
+        Let `own` count the shingles that all of a component's documents here have, and no other.
+        Of two documents in different components, take the one with the smaller `own` and `n`
+        shingles: the two share at most `n - own`, and their union has at least `n + own`.
+        """
+        width, min_percent = self._similarity.shingle_words, self._similarity.min_percent
+
+        def listed(texts: pa.Array) -> pa.Array:
+            shingles, bounds = shingle_sets(texts, width)
+            return as_lists(shingles.view("int64"), bounds)
+
+        members = materialize(labelled.select("doc", "n_shingles", "component").distinct())
+        texts = having_keys(self._docs, members).select(doc_key(), "text").dropDuplicates(["doc"])
+        shingles = per_text(labelled.sparkSession, listed, "array<bigint>")
+        owned = (
+            texts.join(members, "doc")
+            .select("component", shingles.alias("shingles"))
+            .select("component", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(
+                F.min("component").alias("component"),
+                F.max("component").alias("last"),
+                F.count("*").alias("documents"),
+            )
+            .where(F.col("component") == F.col("last"))
+            .groupBy("component", "documents")
+            .agg(F.count("*").alias("own"))
+        )
+        n, own = F.col("n"), F.col("own")
+        distant = materialize(
+            members.groupBy("component")
+            .agg(F.count("*").alias("documents"), F.max("n_shingles").alias("n"))
+            .join(owned, ["component", "documents"])
+            .where(100 * (n - own) < min_percent * (n + own))
+            .select("component")
+        )
+        chosen = members.join(broadcast_if_small(distant), "component", "left_semi")
+        return materialize(chosen.select("doc", F.lit(_DISTANT).cast("bigint").alias("label")))
+
+    def _chunk_pairs(self, labelled: DataFrame, unsettled: DataFrame) -> DataFrame:
+        """Tiles in which the entries outside a list's largest component meet all of the list."""
         outside = F.col("component") != F.col("largest")
         outer, inner, dealt = F.col("outer"), F.col("inner"), F.xxhash64("doc", "list")
         chunk = F.when(outside, F.pmod(dealt, outer)).otherwise(outer + F.pmod(dealt, inner))

@@ -15,6 +15,19 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows that each pass sends into tiles."""
+    sizes, group_rows = [], near_duplicates.per_sorted_groups
+
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return group_rows(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "per_sorted_groups", counting)
+    return sizes
+
+
 def test_a_cloud_around_the_threshold_in_small_chunks(spark):
     original = prose("cloud", 150)
     texts = [edited(original, n, 1 + n % 5) for n in range(90)]
@@ -28,21 +41,35 @@ def test_a_cloud_around_the_threshold_in_small_chunks(spark):
     assert_same_rows(rows_of(groups), expected)
 
 
-def test_huge_groups_cost_rows_in_proportion(spark, monkeypatch):
-    sizes, group_rows = [], near_duplicates.per_sorted_groups
-
-    def counting(rows, *arguments):
-        sizes.append(rows.count())
-        return group_rows(rows, *arguments)
-
-    monkeypatch.setattr(near_duplicates, "per_sorted_groups", counting)
+def test_huge_groups_cost_rows_in_proportion(spark, tile_rows):
     crowd, rival = prose("crowd", 300), prose("rival", 200)
     texts = [edited(crowd, n, 1) for n in range(700)] + [crowd] * 300
     # This one belongs to the larger group, and so is the most central in some lists of the smaller.
     texts += [f"{crowd} {' '.join(rival.split()[:20])}", *(edited(rival, n, 1) for n in range(400))]
     groups = duplicate_groups(documents(spark, texts), Similarity(3, 85), chunk_docs=8)
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 1001), (1001, 400)]
-    assert sum(sizes) < COORDINATES * 1100
+    assert sum(tile_rows) < COORDINATES * 1100
+
+
+def test_a_filled_in_template_costs_rows_in_proportion(spark, tile_rows):
+    template = prose("template", 200)
+    pages = [f"{template} {prose(n, 30)}" for n in range(600)]
+    texts = pages + [f"{page} again" for page in pages[:150]]
+    groups = duplicate_groups(documents(spark, texts), Similarity(3, 85), chunk_docs=8)
+    assert [row[2] for row in rows_of(groups)] == [n % 600 for n in range(750)]
+    assert sum(tile_rows) < COORDINATES * 750
+
+
+def test_links_within_a_template_crowd_are_all_found(spark):
+    template = " ".join(f"t{n}" for n in range(170))
+    # Two pages link if they add 30 words between them, as the short one does with a fifth of all.
+    added = [*(16 + n % 10 for n in range(80)), 13, 15, 15]
+    texts = [template + "".join(f" p{n}w{w}" for w in range(size)) for n, size in enumerate(added)]
+    expected = brute_force.duplicate_groups(enumerate(texts), 1, 85)
+    assert sum(row[-1] for row in expected) == 65
+    docs = documents(spark, texts)
+    groups = duplicate_groups(docs.union(docs), Similarity(1, 85), chunk_docs=3)
+    assert_same_rows(rows_of(groups), sorted(expected * 2))
 
 
 def test_the_threshold_itself_links(spark):
