@@ -26,7 +26,7 @@ from armgauge.operators.joins import broadcast_if_small, top_per_group
 from armgauge.sources.scratch import scratch_folder
 from armgauge.sources.storage import Folder, OwnedFolder
 
-# The newer changes of a keyed table are merged once reading it takes this many commits.
+# A table's newer commits are merged once reading it takes this many.
 MAX_LIVE_COMMITS = 16
 
 SUPERSEDED = "_superseded"
@@ -98,9 +98,23 @@ class Table:
         self.retire_superseded()
         return self._load([commit], rows.schema).select(*(f"`{name}`" for name in rows.columns))
 
-    def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add `rows` unless `label` is committed already; return the rows stored under it."""
-        commit = self._labelled(label) or self._write(rows, "rows", label)
+    def append(self, rows: DataFrame, label: str, merge_by: str | None = None) -> DataFrame:
+        """Add `rows` unless `label` is committed already; return the rows stored under it.
+
+        With `merge_by`, earlier commits are merged now and then, under the last of their labels,
+        into files sorted by that column. That suits a stream, which replays only its last batch.
+        """
+
+        def in_order(commits: Sequence[Commit]) -> DataFrame:
+            return self._load(commits, rows.schema).sortWithinPartitions(merge_by)
+
+        commit = self._labelled(label)
+        if commit is None:
+            if merge_by:
+                self._merge_newer(in_order)
+            commit = self._write(rows, "rows", label)
+        if merge_by:
+            self.retire_superseded()
         return self._load([commit], rows.schema)
 
     def upsert(
@@ -118,7 +132,7 @@ class Table:
         changes = changes.to(no_rows(self._spark, f"{self._schema}, {_REMOVED} boolean").schema)
         commit = self._labelled(label)
         if commit is None:
-            self._merge_newer_changes()
+            self._merge_newer(self._net_changes)
             commit = self._write(self._with_key_marked(changes), "changes", label)
         self.retire_superseded()
         return self._load([commit], changes.schema).drop(_REMOVED)
@@ -215,16 +229,20 @@ class Table:
         latest = top_per_group(changes, key, ["_age", _REMOVED], 1).select(bulk.columns)
         return latest.unionByName(bulk.join(broadcast_if_small(changes), key, "anti"))
 
-    def _merge_newer_changes(self) -> None:
+    def _net_changes(self, commits: Sequence[Commit]) -> DataFrame:
+        """Removals are remembered for as long as an earlier commit may hold their keys."""
+        merged = self._with_key_marked(self._overlaid(commits))
+        if commits[0] == self._live()[0]:
+            return merged.where(~F.col(_REMOVED).eqNullSafe(True))
+        return merged
+
+    def _merge_newer(self, merge: Callable[[Sequence[Commit]], DataFrame]) -> None:
         """A commit is rewritten only once as much has come after it, so cost follows change."""
         live = self._live()
         if len(live) >= MAX_LIVE_COMMITS:
             sizes = [self._folder.size_of(commit.name) for commit in live]
             start = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
-            merged = self._with_key_marked(self._overlaid(live[start:]))
-            if start == 0:
-                merged = merged.where(~F.col(_REMOVED).eqNullSafe(True))
-            self._write(merged, "changes", live[-1].label, live[start].since)
+            self._write(merge(live[start:]), live[-1].kind, live[-1].label, live[start].since)
 
 
 class Warehouse:

@@ -44,7 +44,7 @@ def attribute_clicks(
 
     def update(batch: DataFrame, label: str) -> None:
         usable = with_known(batch.select("impression.*"), "learner_id", "item_id", "shown_at")
-        arrived = shown.append(_in_day_order(usable, "shown_at"), label)
+        arrived = shown.append(_in_day_order(usable, "shown_at"), label, merge_by="day")
         clicks = _with_click(batch)
         if attributions.exists():
             clicks = clicks.union(_with_click(_nearby(attributions.read(), arrived, +1)))

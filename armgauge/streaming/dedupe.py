@@ -42,7 +42,7 @@ def dedupe_logs(
             same_days = table.read().where(possibly_among("day", batch.select(day)))
             stored = matching(same_days.select("*", stamp), batch.select(stamp))
             new = new.join(stored, [new[c].eqNullSafe(stored[c]) for c in EVENT_IDENTITY], "anti")
-        table.append(new.select("*", day).sortWithinPartitions("day"), label)
+        table.append(new.select("*", day).sortWithinPartitions("day"), label, merge_by="day")
 
     writer = events.select(*EVENT_IDENTITY).writeStream
     return start(writer, add_new, warehouse, "dedupe_logs", interval)

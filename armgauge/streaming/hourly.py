@@ -35,12 +35,13 @@ def monitor_hourly_activity(
     """Keep the hourly table current, and set aside the events that aren't timely.
 
     A batch stores its counts per member and hour, marking each member's first row of an hour, so
-    that the hours it touches are plain sums. Its commit is labelled with its range of hours, and
-    as timely events are at most a day old, older commits are never opened.
+    that the hours it touches are plain sums. Its commit is labelled with the latest hour so far,
+    and as timely events are at most a day old, older commits are never opened.
     """
     groups = members(learners)
     schema = f"learner_id string, hour bigint, {_COUNTS}, {GROUP} string, is_first boolean"
     member_hours = warehouse.table("member_hours", schema)
+    untimely = untimely_events_table(warehouse)
 
     def update(batch: DataFrame, label: str) -> None:
         judged = batch.withColumn("reason", untimely_reason())
@@ -53,29 +54,34 @@ def monitor_hourly_activity(
         added, _ = run_together(
             warehouse.spark,
             lambda: materialize(counts),
-            lambda: untimely_events_table(warehouse).append(judged.where(~timely), label),
+            lambda: untimely.append(judged.where(~timely), label, merge_by="received_at"),
         )
         first, last = added.agg(F.min("hour"), F.max("hour")).first()
 
-        def overlaps(stored_label: str) -> bool:
-            _, stored_first, stored_last = stored_label.split("_")
-            return int(stored_first) <= last and first <= int(stored_last)
+        def same_hours() -> DataFrame:
+            recent = member_hours.read(lambda stored_label: _latest_hour(stored_label) >= first)
+            return recent.where(F.col("hour").between(first, last))
 
         if first is not None:
-            counted = member_hours.read(overlaps).select("learner_id", "hour", "is_first")
+            latest = max([last, *map(_latest_hour, member_hours.labels())])
+            counted = same_hours().select("learner_id", "hour", "is_first")
             earlier = matching(counted.where("is_first"), added.select("learner_id", "hour"))
             member_hours.append(
                 groups.join(broadcast_if_small(added), "learner_id")
                 .join(earlier, ["learner_id", "hour"], "left")
                 .withColumn("is_first", F.col("is_first").isNull()),
-                f"{label}_{first}_{last}",
+                f"{label}_{latest}",
+                merge_by="hour",
             )
             hourly_activity_table(warehouse).upsert(
-                member_hours.read(overlaps)
-                .where(F.col("hour").between(first, last))
+                same_hours()
                 .groupBy(GROUP, F.timestamp_micros("hour").alias("hour_start"))
                 .agg(*sum_event_counts(), F.count_if("is_first").alias("active_members"))
             )
         release(added)
 
     return start(events.writeStream, update, warehouse, "hourly_activity", interval)
+
+
+def _latest_hour(label: str) -> int:
+    return int(label.rpartition("_")[2])

@@ -59,6 +59,29 @@ def test_many_batches_in_one_run_with_table_rewrites(spark, tmp_path, warehouse,
     assert_same_table(result.toArrow(), run_sql(defining_sql(query), data_dir))
 
 
+@pytest.mark.parametrize(
+    ("query", "source", "appended"),
+    [
+        (streams.stream_dedupe_logs, "learner_logs", "clean_logs"),
+        (streams.stream_hourly_activity, "learner_logs", "member_hours"),
+        (streams.stream_click_attribution, "recommendation_impressions", "shown_items"),
+    ],
+)
+def test_appended_batches_are_merged_into_few_folders(
+    spark, tmp_path, warehouse, monkeypatch, query, source, appended
+):
+    monkeypatch.setattr("armgauge.sources.dataset.MAX_BYTES_PER_BATCH", 1)
+    monkeypatch.setattr("armgauge.sources.warehouse.MAX_LIVE_COMMITS", 2)
+    tables = awkward.tables()
+    data_dir = write_dataset(tmp_path / "data", **{**tables, source: tables[source][::3]})
+    for part in (1, 2):
+        add_rows(tmp_path / "data", source, tables[source][part::3])
+    result = query(spark, data_dir, warehouse.location)
+    table = warehouse.table(appended)
+    assert ".2" in table.last_label() and len(table.locations()) == 2
+    assert_same_table(result.toArrow(), run_sql(defining_sql(query), data_dir))
+
+
 def test_copies_are_recognised_after_a_restart(spark, tmp_path, warehouse):
     logs = awkward.tables()["learner_logs"]
     data_dir = write_dataset(tmp_path / "data", learner_logs=logs[:1200])

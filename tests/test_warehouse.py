@@ -77,6 +77,19 @@ def test_small_upserts_never_rewrite_the_bulk(spark, warehouse, monkeypatch):
     assert table.read().count() == 19_997
 
 
+def test_merged_appends_keep_each_row_once_and_spare_the_bulk(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_COMMITS", 3)
+    table = warehouse.table("t")
+    table.append(spark.range(5, 20_000, numPartitions=1), "bulk")
+    [bulk] = table.locations()
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        unseen = spark.range(batch + 1, numPartitions=1).join(table.read(), "id", "anti")
+        assert rows_of(table.append(unseen, f"batch{batch}", merge_by="id")) == [(batch,)]
+    folder = Path(warehouse.location, "t")
+    assert table.locations()[0] == bulk and len(list(folder.iterdir())) == 3
+    assert sorted(pq.read_table(folder)["id"].to_pylist()) == list(range(20_000))
+
+
 def test_any_reader_finds_only_the_latest_rows(spark, tmp_path):
     for size in (5, 4, 3):
         replace_table(spark.range(size), str(tmp_path))
