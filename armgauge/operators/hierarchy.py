@@ -138,6 +138,9 @@ def _unlocked(progress: DataFrame, choices: DataFrame) -> DataFrame:
 def _without_prerequisites(progress: DataFrame, choices: DataFrame, limit: int) -> DataFrame:
     """Enough of the best parentless choices to fill `limit` places, whatever a member has done."""
     best_first = F.struct((-F.col("masters")).alias("order"), "outcome_id", "masters")
-    roots = choices.where("parents IS NULL").select(F.sort_array(F.collect_list(best_first)))
+    # So the shared list is at most `limit` longer than one that a member's row already holds.
+    needed = limit + (progress.agg(F.max(F.size("done"))).first()[0] or 0)
+    parentless = choices.where("parents IS NULL").orderBy(F.desc("masters"), "outcome_id")
+    roots = parentless.limit(needed).select(F.sort_array(F.collect_list(best_first)))
     best = progress.withColumn("roots", F.slice(roots.scalar(), 1, F.size("done") + limit))
     return best.select("learner_id", "done", F.inline("roots")).drop("order")

@@ -58,13 +58,17 @@ def best_scores(logs: DataFrame) -> DataFrame:
     return attempts(logs).groupBy("learner_id", "activity_id").agg(best)
 
 
-def score_matrix(best: DataFrame) -> ScoreMatrix:
+def score_matrix(best: DataFrame, max_width: int = 1_000_000) -> ScoreMatrix:
     """Best scores as one dense array per learner over all scored activities, 0 without a score.
 
     Arrays rather than columns, because ids that differ only in case cannot be column names side
-    by side. The list of activities is as long as one row of the result.
+    by side. The list of activities is as long as one row of the result; a log with more than
+    `max_width` of them is refused, and `best_scores` then serves as the sparse form.
     """
     best = materialize(best)
+    width = best.select("activity_id").distinct().count()
+    if width > max_width:
+        raise ValueError(f"{width} activities have scores, but a row takes {max_width}")
     in_order = best.agg(F.sort_array(F.collect_set("activity_id")).alias("ids"))
     activities = materialize(in_order.select(F.posexplode("ids").alias("position", "activity_id")))
     cells = F.col("cells")
@@ -76,7 +80,7 @@ def score_matrix(best: DataFrame) -> ScoreMatrix:
         filled = F.coalesce(F.get(cells, index - 1)["position"] + 1, F.lit(0))
         return F.concat(zeros(cell["position"] - filled), F.array(cell["best_score"]))
 
-    tail = zeros(activities.count() - 1 - F.element_at(cells, -1)["position"])
+    tail = zeros(width - 1 - F.element_at(cells, -1)["position"])
     scores = F.concat(F.flatten(F.transform(cells, padded)), tail)
     rows = (
         best.join(broadcast_if_small(activities), "activity_id")

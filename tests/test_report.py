@@ -68,6 +68,8 @@ def test_score_matrix_and_its_activities(inputs):
     rows = dict(rows_of(matrix.rows))
     assert (rows["u1"], rows["u4"]) == ([0, 0.5, 1, 0, 0], [0, 0, 0, 0.5, 5])
     assert ("u4", 5.0, 0.0) in rows_of(scores.score_columns(best, ["q4", "q1"]))
+    with pytest.raises(ValueError, match="5 activities"):
+        scores.score_matrix(best, max_width=4)
 
 
 def test_doubling_the_log_doubles_only_the_counting_metrics(inputs):
