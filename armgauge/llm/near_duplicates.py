@@ -122,10 +122,10 @@ class _CoordinateJoin:
         unsettled = self._unsettled(labelled)
         crowded = unsettled.where(F.col("outer") > 1)
         if not crowded.isEmpty():
-            distant = self._distant_components(labelled.join(crowded, "list", "left_semi"))
-            labelled = labelled.join(distant, "doc", "left").withColumn(
-                "component", F.coalesce("label", "component")
-            )
+            crowd = labelled.join(crowded, "list", "left_semi")
+            crowd = crowd.join(self._distant_components(crowd), "doc", "left")
+            merged = crowd.withColumn("component", F.coalesce("label", "component")).drop("label")
+            labelled = labelled.join(crowded, "list", "left_anti").unionByName(merged)
             unsettled = self._unsettled(labelled)
         if unsettled.isEmpty():
             return roots
