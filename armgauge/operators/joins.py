@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armgauge.sources.scratch import materialize
+from armgauge.sources.scratch import materialize, release
 
 # The busiest keys are found in a sample of this share of the rows. At most this many are split,
 # into slices of about this many rows. None of the three affects the result.
@@ -44,33 +44,48 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(broadcast_if_small(materialize(keys.distinct())), keys.columns, "semi")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many rows to few `lookup` rows per key (`inner` or `left`), splitting busy keys.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a `lookup` that `is_small`; a larger one meets the rows in a `salted_join`."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to few `lookup` rows per key, splitting busy keys.
 
     The rows of a busy key, null included, are dealt into slices that go to different tasks, and
     its lookup rows are repeated for each slice. Other keys have one slice and cost nothing extra.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
+    names = [on] if isinstance(on, str) else on
+    key = F.struct(*names) if len(names) > 1 else F.col(names[0])
     busiest = materialize(
-        rows.select(F.col(key).alias("busy_key"))
+        rows.select(key.alias("busy_key"))
         .sample(SAMPLED_SHARE, seed=0)
         .groupBy("busy_key")
-        .agg(F.ceil(F.count("*") / SAMPLED_SHARE / ROWS_PER_SLICE).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
+        .agg(F.ceil(F.count("*") / SAMPLED_SHARE / ROWS_PER_SLICE).alias("busy_slices"))
+        .where(F.col("busy_slices") > 1)
+        .orderBy(F.desc("busy_slices"))
         .limit(MAX_SPLIT_KEYS)
     )
     if busiest.isEmpty():
-        return rows.join(lookup, key, how)
-    slices = F.coalesce("slices", F.lit(1))
+        release(busiest)
+        return rows.join(lookup, names, how)
+    slices = F.coalesce("busy_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_no: Column) -> DataFrame:
-        sized = side.join(F.broadcast(busiest), F.col(key).eqNullSafe(F.col("busy_key")), "left")
+        sized = side.join(F.broadcast(busiest), key.eqNullSafe(F.col("busy_key")), "left")
         return sized.select(*side.columns, slice_no.alias("slice_no"))
 
     # The partition number separates exact copies and, unlike a random salt, is the same on retry.
     dealt = sliced(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices))
     repeated = materialize(sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1))))
-    return dealt.join(repeated, [key, "slice_no"], how).drop("slice_no")
+    return dealt.join(repeated, [*names, "slice_no"], how).drop("slice_no")
 
 
 def possibly_among(column: str, values: DataFrame) -> Column:

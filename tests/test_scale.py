@@ -1,7 +1,6 @@
 """The shape of the plans, and how evenly they spread a log that one account dominates."""
 
 import re
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -16,26 +15,11 @@ from armgauge.sources.records import outcome_records
 from tests import golden
 from tests.builders import add_rows, at, event, frame, write_dataset, write_files
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.shuffles import assert_even_shuffles, shuffle_sizes
 
 QUERIES = named_queries()
 
 
-@pytest.fixture
-def as_on_a_cluster(spark):
-    """Spark doesn't broadcast the learners, repair skew or merge small partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.enabled": "false",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="module")
 def skewed_dir(spark, data_root, tmp_path_factory) -> str:
     """One account has half the events and updates; one event's copies are a third of the log."""
@@ -66,27 +50,6 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffle_sizes(node) -> Iterator[list[int]]:
-    """The bytes in each partition of each shuffle under a node of a plan that has run."""
-    kind = node.getClass().getSimpleName()
-    if kind == "ShuffleQueryStageExec" and node.mapStats().isDefined():
-        yield list(node.mapStats().get().bytesByPartitionId())
-    if kind == "AdaptiveSparkPlanExec":
-        below = [node.executedPlan()]
-    elif kind.endswith("QueryStageExec"):
-        below = [node.plan()]
-    else:
-        below = [node.children().apply(n) for n in range(node.children().size())]
-    for child in below:
-        yield from shuffle_sizes(child)
-
-
-def assert_even_shuffles(result: DataFrame) -> None:
-    shuffles = list(shuffle_sizes(result._jdf.queryExecution().executedPlan()))
-    large = [sizes for sizes in shuffles if sum(sizes) > max(map(sum, shuffles)) / 2]
-    assert large and all(max(sizes) < 2 * sum(sizes) / len(sizes) for sizes in large)
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -163,7 +126,7 @@ def test_too_many_values_to_list_filter_nothing_out(spark, monkeypatch):
     assert [spark.range(9).where(kept).count() for kept in filters] == [0, 3, 9]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_splits_busy_keys_and_loses_nothing(spark, as_on_a_cluster, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 500)
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END").alias("key")
@@ -175,6 +138,17 @@ def test_a_salted_join_splits_busy_keys_and_loses_nothing(spark, as_on_a_cluster
     assert max(sizes) < 1.6 * sum(sizes) / len(sizes)
 
 
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_a_lookup_on_two_columns_is_broadcast_or_salted(spark, as_on_a_cluster, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 500)
+    rows = spark.range(30_000).selectExpr("if(id % 2 = 0, 0, id) a", "nullif(id % 3, 1) b", "id")
+    lookup = spark.range(3000).selectExpr("id div 3 a", "id % 3 b", "hash(id) found")
+    joined = joins.lookup_join(rows, lookup, ["a", "b"], "left")
+    assert rows_of(joined) == rows_of(rows.join(lookup, ["a", "b"], "left"))
+    assert ("slice_no" in plan_text(joined)) == (limit == 0)
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("sampled", [0.0, 1.0])
 def test_a_timeline_gives_what_a_plain_window_gives(spark, monkeypatch, backwards, sampled):
