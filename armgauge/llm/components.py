@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armgauge.operators.joins import lookup_join
 from armgauge.sources.scratch import materialize, release
 
 # Links are so narrow that fewer of them aren't worth a task and a file of their own.
@@ -14,7 +15,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Documents that are the smallest of their component have no row. The number of steps grows
     with the logarithm of the longest chain. A document's neighbours are only ever aggregated or
-    joined, so one with very many of them is spread over tasks like any skewed join key.
+    joined, and the joins spread one with very many of them over tasks.
     """
     links = materialize(links.distinct())
     tasks = links.count() // LINKS_PER_TASK + 1
@@ -36,12 +37,12 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
     """Hang each node's larger neighbours, and then its smaller ones, on the least in its reach."""
-    larger = links.join(nodes, F.col("root") == F.col("node"))
+    larger = lookup_join(links, nodes.select(F.col("node").alias("root"), "least"), "root")
     large = larger.select("doc", F.least("root", "least").alias("root")).distinct()
     large = materialize(large.coalesce(tasks))
     lowest = materialize(large.groupBy("doc").agg(F.min("root").alias("least")).coalesce(tasks))
     moved = F.when(F.col("root") == F.col("least"), F.col("doc")).otherwise(F.col("root"))
-    small = large.join(lowest, "doc").select(moved.alias("doc"), F.col("least").alias("root"))
+    small = lookup_join(large, lowest, "doc").select(moved, "least").toDF("doc", "root")
     contracted = materialize(small.distinct().coalesce(tasks))
     release(large, lowest)
     return contracted

@@ -13,6 +13,8 @@
 5. Pages that fill in one template share long lists without being linked. Where many are left, the
    shingles that only one component has are counted. Components with too many of those to link with
    each other then count as one, which settles such a crowd in linear time as well.
+
+One set, list or component may hold much of the corpus, so every join on them splits busy keys.
 """
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ from armgauge.llm.corpus import DOC_TYPE, doc_key, having_keys, lacking_keys, un
 from armgauge.llm.minhash import Similarity, Tiles, shingle_sets, sketches
 from armgauge.llm.tasks import per_sorted_groups, per_text
 from armgauge.llm.texts import as_binaries, as_lists
-from armgauge.operators.joins import broadcast_if_small, top_per_group
+from armgauge.operators.joins import lookup_join, top_per_group
 from armgauge.sources.scratch import materialize, release
 
 # A chunk holds about this many documents, or fewer if they have over `_USUAL_SHINGLES` shingles.
@@ -82,7 +84,8 @@ def _with_roots(docs: DataFrame, similarity: Similarity, chunk_docs: int) -> Dat
     roots = _CoordinateJoin(docs, distinct, similarity, chunk_docs).components()
     root = F.coalesce("root", "doc").alias("root")
     firsts = distinct.join(roots, "doc", "left").select("set_hash", root)
-    return sketched.join(firsts, "set_hash", "left").select("doc", "n_shingles", root)
+    rooted = lookup_join(sketched.drop("signature"), firsts, "set_hash", "left")
+    return rooted.select("doc", "n_shingles", root)
 
 
 class _CoordinateJoin:
@@ -103,12 +106,13 @@ class _CoordinateJoin:
     def components(self) -> DataFrame:
         """The smallest `root` that each `doc` reaches, for those that reach a smaller one."""
         postings = self._prefixed.select("*", F.posexplode("signature").alias("coordinate", "list"))
-        entries = postings.where(F.bit_get("prefix", "coordinate") == 1)
+        entries = postings.where(F.bit_get("prefix", "coordinate") == 1).drop("signature")
         lists = materialize(self._lists(entries))
-        roots = smallest_reachable(self._links(self._chunks(entries.join(lists, "list"))))
+        roots = smallest_reachable(self._links(self._chunks(lookup_join(entries, lists, "list"))))
         long_lists = lists.where(F.col("chunks") > 1)
         if not long_lists.isEmpty():
-            roots = self._across_chunks(entries.join(long_lists, "list", "left_semi"), roots)
+            chunked = lookup_join(entries, long_lists.select("list"), "list", "left_semi")
+            roots = self._across_chunks(chunked, roots)
         release(self._prefixed, lists)
         return roots
 
@@ -122,10 +126,10 @@ class _CoordinateJoin:
         unsettled = self._unsettled(labelled)
         crowded = unsettled.where(F.col("outer") > 1)
         if not crowded.isEmpty():
-            crowd = labelled.join(crowded, "list", "left_semi")
+            crowd = lookup_join(labelled, crowded, "list", "left_semi")
             crowd = crowd.join(self._distant_components(crowd), "doc", "left")
             merged = crowd.withColumn("component", F.coalesce("label", "component")).drop("label")
-            labelled = labelled.join(crowded, "list", "left_anti").unionByName(merged)
+            labelled = lookup_join(labelled, crowded, "list", "left_anti").unionByName(merged)
             unsettled = self._unsettled(labelled)
         if unsettled.isEmpty():
             return roots
@@ -159,7 +163,7 @@ class _CoordinateJoin:
             for name in ("prefix", "short")
         )
         prefixed = materialize(
-            postings.join(shared, "list")
+            lookup_join(postings, shared, "list")
             .groupBy("doc")
             .agg(shortest_first.alias("lists"), F.sum("count").alias("centrality"))
             .where(spare >= 0)
@@ -236,7 +240,7 @@ class _CoordinateJoin:
             .where(100 * (n - own) < min_percent * (n + own))
             .select("component")
         )
-        chosen = members.join(broadcast_if_small(distant), "component", "left_semi")
+        chosen = lookup_join(members, distant, "component", "left_semi")
         return materialize(chosen.select("doc", F.lit(_DISTANT).cast("bigint").alias("label")))
 
     def _chunk_pairs(self, labelled: DataFrame, unsettled: DataFrame) -> DataFrame:
@@ -248,7 +252,7 @@ class _CoordinateJoin:
         side = F.when(chunk == F.col("partner"), F.xxhash64("doc")).otherwise(chunk)
         tile = F.xxhash64("list", F.least(chunk, "partner"), F.greatest(chunk, "partner"))
         return (
-            labelled.join(unsettled, "list")
+            lookup_join(labelled, unsettled, "list")
             .withColumn("partner", F.explode(partners))
             .select("doc", "coordinate", tile.alias("tile"), "component", side.alias("side"))
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from armgauge.llm.corpus import doc_key, lacking_keys
 from armgauge.llm.robust import RobustFit, chi_square_quantile, with_distances
 from armgauge.llm.text_statistics import STATISTICS, text_statistics
-from armgauge.operators.joins import broadcast_if_small
+from armgauge.operators.joins import lookup_join
 from armgauge.sources.scratch import materialize, release
 
 
@@ -90,7 +90,7 @@ def _judge(docs: DataFrame, settings: QualitySettings) -> DataFrame:
     large = materialize(origins.where(F.col("count") >= settings.min_peers))
     peers = F.when(F.col("count").isNull(), F.col("language")).otherwise(F.col("origin"))
     points = materialize(
-        measured.join(broadcast_if_small(large), "origin", "left").select(
+        lookup_join(measured, large, "origin", "left").select(
             "doc",
             *STATISTICS,
             "base_failed",

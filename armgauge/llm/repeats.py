@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from armgauge.llm.corpus import DOC_TYPE, doc_key, whole_text
 from armgauge.llm.suffixes import cut_segments, repeated_spans
 from armgauge.llm.tasks import per_sorted_groups, per_text
-from armgauge.operators.joins import broadcast_if_small
+from armgauge.operators.joins import lookup_join, salted_join
 from armgauge.sources.scratch import materialize, release
 
 # The windows of one bucket take about this many bytes while they are sorted.
@@ -55,7 +55,7 @@ def remove_repeats(
     places = _suspect_segments(docs, min_bytes)
     first = F.min(F.struct("doc", "start")).alias("first")
     distinct = materialize(places.groupBy(_IDENTITY).agg(first, F.count("*").alias("copies")))
-    copies = places.join(distinct.where(F.col("copies") > 1), _IDENTITY)
+    copies = salted_join(places, distinct.where(F.col("copies") > 1), _IDENTITY)
     if keep_first:
         copies = copies.where(F.struct("doc", "start") != F.col("first"))
     whole = copies.select("doc", "start", F.col("start") + F.col("windows") + min_bytes - 1)
@@ -87,7 +87,7 @@ def _suspect_segments(docs: DataFrame, length: int) -> DataFrame:
     places = cut.select("doc", F.inline("segments"))
     occurrences = F.sum(1 + F.col("periodic").cast("int")).alias("occurrences")
     recurring = materialize(places.groupBy("anchor").agg(occurrences).where("occurrences > 1"))
-    suspects = materialize(places.drop("periodic").join(recurring, "anchor", "left_semi"))
+    suspects = materialize(salted_join(places.drop("periodic"), recurring, "anchor", "left_semi"))
     release(cut, recurring)
     return suspects
 
@@ -97,7 +97,7 @@ def _buckets(distinct: DataFrame, texts: DataFrame, length: int, bucket_bytes: i
     slices = F.ceil(F.sum("windows") * length / bucket_bytes).alias("slices")
     crowded = materialize(distinct.groupBy("anchor").agg(slices).where(F.col("slices") > 1))
     wanted = (
-        distinct.join(broadcast_if_small(crowded), "anchor", "left")
+        lookup_join(distinct, crowded, "anchor", "left")
         .groupBy(F.col("first.doc").alias("doc"))
         .agg(F.collect_list(F.struct("anchor", "slices", "first.start", "windows")).alias("wanted"))
     )

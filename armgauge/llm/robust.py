@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armgauge.llm.tasks import ship_package
-from armgauge.operators.joins import broadcast_if_small
+from armgauge.operators.joins import lookup_join
 from armgauge.sources.scratch import materialize, release
 
 # Shells are this thick in the logarithm of the squared distance; the outermost are open-ended.
@@ -56,7 +56,7 @@ def with_distances(points: DataFrame, fit: RobustFit) -> DataFrame:
         previous, models = models, materialize(_concentrate(distinct, models, fit).coalesce(tasks))
         release(previous)
     release(distinct)
-    measured = points.join(broadcast_if_small(models), "group", "left")
+    measured = lookup_join(points, models, "group", "left")
     return measured.select(*points.columns, _distance(fit.dimensions).alias("distance"))
 
 
@@ -122,7 +122,7 @@ def _concentrate(points: DataFrame, models: DataFrame, fit: RobustFit) -> DataFr
     reach = chi_square_quantile(fit.support, fit.dimensions)
     consistency = fit.support / chi_square_share(reach, fit.dimensions + 2)
     return (
-        points.join(broadcast_if_small(models), "group")
+        lookup_join(points, models, "group")
         .groupBy("group", "log_det", bounded.alias("shell"))
         .agg(moments.alias("moments"))
         .groupBy("group")
