@@ -96,7 +96,10 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets, with counts and a digest of those that the generic rules find."""
+    """Each document's secrets, with counts and a digest of those that the generic rules find.
+
+    A generic rule's span is its whole match, so that of an assignment starts at the keyword.
+    """
     kinds = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -106,7 +109,7 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(written, ",")
 
-    return find_secrets(read_table(spark, sf_dir, "documents")).select(
+    return find_secrets(read_table(spark, sf_dir, "documents"), with_lead=kinds).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

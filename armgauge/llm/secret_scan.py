@@ -5,7 +5,7 @@ exactly where a rule's match begins, so leftmost matches follow without backtrac
 extended to its longest end, and starts inside it are passed over. Nothing is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -63,14 +63,18 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 _BLOCK_BYTES = 2 * 1024**2
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, with_lead: Collection[str] = ()
+) -> DataFrame:
     """Each row's `doc_id` and `spans`, an array of `(kind, start, end)` in code points.
 
     The spans of one rule are leftmost, longest and disjoint; those of different rules may overlap.
     They are ordered by start, and ties by the order of the rules. Null and empty texts have none.
+    A span covers the secret alone, or the whole match if its kind is among `with_lead`.
     """
     schema = "array<struct<kind: string, start: bigint, end: bigint>>"
-    spans = per_text(docs.sparkSession, _scanner(tuple(rules)).spans, schema, _BLOCK_BYTES)
+    find = partial(_scanner(tuple(rules)).spans, with_lead=with_lead)
+    spans = per_text(docs.sparkSession, find, schema, _BLOCK_BYTES)
     return docs.select("doc_id", spans.alias("spans"))
 
 
@@ -109,10 +113,10 @@ class SecretScanner:
         if any(secret.accepts[0, 0] for secret in self._secrets):
             raise ValueError("a secret pattern must not match the empty text")
 
-    def spans(self, texts: pa.Array) -> pa.Array:
+    def spans(self, texts: pa.Array, with_lead: Collection[str] = ()) -> pa.Array:
         """Each text's secrets as `(kind, start, end)` in code points."""
         kinds, reports = [rule.kind for rule in self._rules], []
-        for text, found in self._search(texts):
+        for text, found in self._search(texts, with_lead):
             offsets = sorted({0, *(offset for start, _, end in found for offset in (start, end))})
             points = {0: 0}
             for before, offset in pairwise(offsets):
@@ -133,28 +137,33 @@ class SecretScanner:
         nulls = texts.is_null().to_numpy(zero_copy_only=False)
         return pa.array(redacted, pa.binary(), mask=nulls).view(pa.string())
 
-    def _search(self, texts: pa.Array) -> Iterator[tuple[bytes, list[tuple[int, int, int]]]]:
+    def _search(
+        self, texts: pa.Array, with_lead: Collection[str] = ()
+    ) -> Iterator[tuple[bytes, list[tuple[int, int, int]]]]:
         """Each text's bytes, with its secrets as sorted `(start, rule number, end)` in bytes."""
         contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         data = BARRIER.join(contents)
         bounds = to_bounds([len(content) + 1 for content in contents])
         from_end, matched = self._starts.scan(data[::-1])
         found = [[] for _ in contents]
-        for number in range(len(self._rules)):
+        for number, rule in enumerate(self._rules):
             starts = len(data) - 1 - from_end[matched[:, number]][::-1]
-            for start, end in self._leftmost_secrets(number, data, starts):
+            for lead, secret, end in self._leftmost_secrets(number, data, starts):
+                start = lead if rule.kind in with_lead else secret
                 text = np.searchsorted(bounds, start, "right") - 1
                 found[text].append((start - int(bounds[text]), number, end - int(bounds[text])))
         return zip(contents, map(sorted, found))
 
     def _leftmost_secrets(
         self, number: int, data: bytes, starts: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
+    ) -> Iterator[tuple[int, int, int]]:
+        """For each match of a rule, where its lead starts, where its secret starts, and its end."""
         end = 0
         while (place := np.searchsorted(starts, end)) < len(starts):
-            lead_ends = list(self._leads[number].match_ends(data, int(starts[place])))
+            lead = int(starts[place])
+            lead_ends = list(self._leads[number].match_ends(data, lead))
             for start in reversed(lead_ends):
                 if end := max(self._secrets[number].match_ends(data, start), default=0):
                     break
             if end - start >= self._rules[number].min_length:
-                yield start, end
+                yield lead, start, end

@@ -119,9 +119,9 @@ def duplicate_groups(docs, width: int, percent: int) -> list[tuple]:
     return [answers[row] for row in docs]
 
 
-def secret_spans(text: str | None) -> list[tuple]:
+def secret_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in _SECRETS.items()
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -130,7 +130,7 @@ def secret_spans(text: str | None) -> list[tuple]:
 
 
 def secret_counts(text: str | None) -> tuple:
-    spans = secret_spans(text)
+    spans = secret_spans(text, whole_matches=True)
     written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
     counts = Counter(kind for kind, _, _ in spans)
     return *(counts[kind] for kind in _SECRETS), hashlib.sha256(written.encode()).hexdigest()

@@ -1,13 +1,16 @@
 """The automaton against Python's regular expressions. All credentials here are made up."""
 
+import hashlib
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from armgauge.llm.automaton import Automaton
+from armgauge.llm.queries import secret_report
 from armgauge.llm.secret_scan import GENERIC_RULES, RULES, Rule, SecretScanner
 from tests.llm import brute_force
 
@@ -78,6 +81,15 @@ def test_known_formats(kind, lead, secret):
     assert spans(FULL, f"é {lead}{secret} end", lead + secret[:12]) == expected
 
 
+def test_the_report_gives_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # Made up for the test. The first hex run starts before the keyword and ends inside it.
+    text = f"é😀 {'0' * 23}api_key = 'AKIA{'Q' * 16}' passwd=short Token:{'f' * 24}"
+    pq.write_table(pa.table({"doc_id": [1], "text": [text]}), tmp_path / "documents.parquet")
+    listed = "hex:3:27,assign:26:57,access:37:57,assign:72:102,hex:78:102"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert secret_report(spark, str(tmp_path)).collect() == [(1, 2, 1, 2, digest, listed)]
+
+
 def test_overlapping_secrets_are_redacted_once():
     texts = pa.array([f"{'a' * 24} token=x{'b' * 24}y é", None, "", "plain"])
     assert FULL.redact(texts, "#").to_pylist() == ["# token=# é", None, "", "plain"]
