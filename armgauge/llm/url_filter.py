@@ -107,16 +107,17 @@ def _sweep(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     every range that its interval touches, so each starts with the right stack. The stack's height
     is the running sum of opens and closes, and its top is the rule that last brought it that high.
     """
-    range_of = range_finder(probes, F.col("at"))
+    with_range = range_finder(probes, F.col("at"))
     start = _place(F.col("key"), F.lit(_LEAST_TIE))
     end = _place(F.concat("key", F.lit(_BEYOND)), F.lit(_LEAST_TIE))
     ends = F.array(
         F.struct(start.alias("at"), F.lit(_OPENS).alias("step"), "rule"),
         F.struct(end.alias("at"), F.lit(_CLOSES).alias("step"), F.lit(None).alias("rule")),
     )
-    touched = F.explode(F.sequence(range_of(start), range_of(end)))
-    rule_events = intervals.withColumn("range", touched).select("range", F.inline(ends))
-    questions = probes.withColumns({"range": range_of(F.col("at")), "step": F.lit(_ASKS)})
+    spanning = with_range(with_range(intervals, "first_range", start), "last_range", end)
+    touched = F.explode(F.sequence("first_range", "last_range"))
+    rule_events = spanning.withColumn("range", touched).select("range", F.inline(ends))
+    questions = with_range(probes, "range", F.col("at")).withColumn("step", F.lit(_ASKS))
     so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         questions.unionByName(rule_events, allowMissingColumns=True)

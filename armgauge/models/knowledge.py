@@ -76,10 +76,15 @@ def _known_parts(histories: DataFrame, levels: int) -> DataFrame:
 
     The level goes by the share of the learner's other outcomes passed at first try.
     """
-    tested = (split_of("learner_id") == "test") & (F.col("tries_total") > 1)
+    in_test = split_of("learner_id") == "test"
+    tested = in_test & (F.col("tries_total") > 1)
     last = histories.where(tested & (F.col("tries_before") == F.col("tries_total") - 1))
     held_out = last.select(*_EVENT, F.lit(True).alias("held")).distinct()
-    marked = histories.join(held_out, _EVENT, "left")
+    marked = (
+        histories.where(in_test)
+        .join(held_out, _EVENT, "left")
+        .unionByName(histories.where(~in_test), allowMissingColumns=True)
+    )
 
     def counts(when: str) -> Column:
         return F.struct(*(F.col(f"{name}_{when}").alias(name) for name in ("tries", "passes")))
@@ -109,7 +114,7 @@ def _distinct_histories(histories: DataFrame, known: DataFrame, usual_tries: int
         F.when(F.col("tries_before") == 0, F.array("tries", "passes")),
     )
     return (
-        histories.join(broadcast_if_small(examples), _HISTORY)
+        histories.join(broadcast_if_small(materialize(examples)), _HISTORY)
         .withColumn("cut", F.explode(F.array_compact(cuts)))
         .withColumns({"unaware": F.col("cut")[0], "guessed": F.col("cut")[1]})
         .select(*RATES_KEY, "learner_id", "weight", "tries", "passes", "unaware", "guessed")

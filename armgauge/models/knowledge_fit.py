@@ -3,7 +3,8 @@
 All that is unknown about a history is how many of its answers were given unaware. Given that
 number, each rate is a count of hits among chances. So the gradient is the expected surplus of hits,
 and the curvature is that of the counts less the variance of the surplus (Louis, 1982). Both are
-sums over one row per possible number, and a pass is a few aggregations.
+sums over the possible numbers. These are packed into stretches once, so that a pass shuffles only
+one row of sums per stretch.
 """
 
 from itertools import combinations_with_replacement
@@ -27,18 +28,16 @@ TOLERANCE = 0.02
 _STEP_SHRINKAGE = 0.85
 _LEAST_CURVATURE_SHARE = 0.02
 
-# Sums over a history are first taken over stretches of this many rows, which splits a huge one.
-_STRETCH = 65_536
+# A history is packed into stretches of this many onsets, which splits a huge one, and a task works
+# on so many stretches at a time. Neither number affects a result.
+_STRETCH = 512
+_BLOCK_STRETCHES = 256
 
-# Each rate's hits `h` and chances `c`, if the first `unaware` answers held `guessed` passes.
-_TRIALS = (
-    ("int(unaware = 0 AND tries > 0)", "int(tries > 0)"),
-    ("int(unaware > 0 AND unaware < tries)", "greatest(least(unaware, tries - 1), 0)"),
-    ("guessed", "unaware"),
-    ("tries - unaware - passes + guessed", "tries - unaware"),
-)
+_HISTORY = [*RATES_KEY, "learner_id", "weight"]
 _RATES = range(len(DEFAULTS))
 _PAIRS = list(combinations_with_replacement(_RATES, 2))
+# What is summed: 1, each rate's surplus `s` and chances `c`, and the products of two surpluses.
+_TERMS = ["one", *(f"{name}{n}" for name in "sc" for n in _RATES), *(f"s{a}{b}" for a, b in _PAIRS)]
 
 
 def fit_rates(onsets: DataFrame) -> DataFrame:
@@ -47,36 +46,37 @@ def fit_rates(onsets: DataFrame) -> DataFrame:
     `onsets` has, for each `learner_id`'s history of `tries` and `passes` and with its `weight`, one
     row per number of `unaware` answers from 0 to `tries`, with the passes `guessed` among those.
     """
-    trials = (f"{count} AS {name}{n}" for n in _RATES for name, count in zip("hc", _TRIALS[n]))
-    onsets = materialize(onsets.selectExpr("*", *trials, f"unaware DIV {_STRETCH} AS stretch"))
-    start = onsets.select(*RATES_KEY, F.lit(list(DEFAULTS.values())).alias("rates")).distinct()
+    stretches = materialize(_stretches(onsets))
+    start = stretches.select(*RATES_KEY, F.lit(list(DEFAULTS.values())).alias("rates")).distinct()
     estimate, reach = start.withColumn("move", F.lit([0.0] * len(DEFAULTS))), 1.0
     while True:
-        slopes = _slopes(onsets, estimate).join(broadcast_if_small(estimate), RATES_KEY)
+        slopes = _slopes(stretches, estimate).join(broadcast_if_small(estimate), RATES_KEY)
         stepped = slopes.withColumn("next", _newton_step(reach))
         previous, estimate = estimate, materialize(stepped.select(*RATES_KEY, "next.*"))
         release(previous)
         if estimate.where(F.exists("move", lambda part: F.abs(part) > TOLERANCE)).isEmpty():
             break
         reach *= _STEP_SHRINKAGE
-    release(onsets)
+    release(stretches)
     named = (F.col("rates")[n].alias(name) for n, name in enumerate(DEFAULTS))
     return estimate.select(*RATES_KEY, *named)
 
 
-def _slopes(onsets: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Per outcome and level, the expected `surplus` and `chances`, and the surplus's `spread`."""
-    log_belief = " + ".join(
-        f"h{n} * ln(rates[{n}]) + (c{n} - h{n}) * ln(1 - rates[{n}])" for n in _RATES
+def _stretches(onsets: DataFrame) -> DataFrame:
+    """One row per stretch, with its least `unaware` and the list of its `guessed` from there on."""
+    # A running count never falls, so sorting it restores the order of the answers.
+    guessed = F.sort_array(F.collect_list("guessed")).alias("guessed")
+    return (
+        onsets.withColumn("stretch", F.expr(f"unaware DIV {_STRETCH}"))
+        .groupBy(*_HISTORY, "tries", "passes", "stretch")
+        .agg(F.min("unaware").alias("unaware"), guessed)
     )
-    surpluses = (f"h{n} - rates[{n}] * c{n} AS s{n}" for n in _RATES)
-    rows = onsets.join(broadcast_if_small(estimate), RATES_KEY)
-    rows = rows.selectExpr("*", f"{log_belief} AS log_belief", *surpluses)
-    terms = {"one": "1"} | {f"{name}{n}": f"{name}{n}" for name in "sc" for n in _RATES}
-    terms |= {f"s{a}{b}": f"s{a} * s{b}" for a, b in _PAIRS}
-    history = [*RATES_KEY, "learner_id"]
-    stretches = _believed_sums(rows, [*history, "stretch"], terms)
-    histories = _believed_sums(stretches, history, {name: name for name in terms})
+
+
+def _slopes(stretches: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Per outcome and level, the expected `surplus` and `chances`, and the surplus's `spread`."""
+    rated = stretches.join(broadcast_if_small(estimate), RATES_KEY)
+    histories = _history_sums(rated.withColumn("sums", _stretch_sums()).select(*_HISTORY, "sums.*"))
 
     def totals(name: str, expectations: list[str]) -> Column:
         return F.array([F.expr(f"sum(weight * ({e}) / one)") for e in expectations]).alias(name)
@@ -88,12 +88,52 @@ def _slopes(onsets: DataFrame, estimate: DataFrame) -> DataFrame:
     )
 
 
-def _believed_sums(rows: DataFrame, keys: list[str], terms: dict[str, str]) -> DataFrame:
+def _stretch_sums() -> Column:
+    """A stretch's greatest `log_belief`, and its terms summed by their belief relative to that."""
+    names = ["log_belief", *_TERMS]
+
+    def block_sums(rates: pa.Array, guessed: pa.Array, *counts: pa.Array) -> pa.Array:
+        lengths = guessed.value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+
+        def per_onset(values: np.ndarray) -> np.ndarray:
+            return np.repeat(values, lengths, axis=-1)
+
+        rates = rates.flatten().to_numpy().reshape(len(lengths), -1).T
+        guessed = guessed.flatten().to_numpy()
+        unaware, tries, passes = (per_onset(count.to_numpy()) for count in counts)
+        unaware = unaware + np.arange(len(guessed)) - per_onset(starts)
+        aware = tries - unaware
+        # Each rate's hits and chances, if the first `unaware` answers held `guessed` passes.
+        trials = (
+            ((unaware == 0) & (tries > 0), tries > 0),
+            ((unaware > 0) & (aware > 0), np.maximum(np.minimum(unaware, tries - 1), 0)),
+            (guessed, unaware),
+            (aware - passes + guessed, aware),
+        )
+        hits, chances = (np.array(side, float) for side in zip(*trials))
+        log_hit, log_miss = per_onset(np.log([rates, 1 - rates]))
+        log_belief = (hits * log_hit + (chances - hits) * log_miss).sum(axis=0)
+        top = np.maximum.reduceat(log_belief, starts)
+        belief, surplus = np.exp(log_belief - per_onset(top)), hits - per_onset(rates) * chances
+        terms = (1, *surplus, *chances, *(surplus[a] * surplus[b] for a, b in _PAIRS))
+        sums = (np.add.reduceat(belief * term, starts) for term in terms)
+        return pa.StructArray.from_arrays([top, *sums], names)
+
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: double' for name in names)}>")
+    def batch_sums(*arrays: pa.Array) -> pa.Array:
+        firsts = range(0, len(arrays[0]), _BLOCK_STRETCHES)
+        blocks = ([array.slice(first, _BLOCK_STRETCHES) for array in arrays] for first in firsts)
+        return pa.concat_arrays([block_sums(*block) for block in blocks])
+
+    return batch_sums("rates", "guessed", "unaware", "tries", "passes")
+
+
+def _history_sums(stretches: DataFrame) -> DataFrame:
     """Sums weighted by belief, relative to the greatest `log_belief` so that none underflows."""
-    greatest = F.max("log_belief").over(Window.partitionBy(keys))
-    sums = (f"sum(exp(log_belief - top) * ({term})) AS {name}" for name, term in terms.items())
-    grouped = rows.withColumn("top", greatest).groupBy(*keys, "weight", "top")
-    return grouped.agg(*map(F.expr, sums)).withColumnRenamed("top", "log_belief")
+    greatest = F.max("log_belief").over(Window.partitionBy(*RATES_KEY, "learner_id"))
+    believed = stretches.withColumn("belief", F.exp(F.col("log_belief") - greatest))
+    return believed.groupBy(_HISTORY).agg(*(F.expr(f"sum(belief * {t}) AS {t}") for t in _TERMS))
 
 
 def _newton_step(reach: float) -> Column:

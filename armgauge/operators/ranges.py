@@ -14,8 +14,8 @@ RANGES_PER_PARTITION = 16
 SAMPLES_PER_RANGE = 4
 
 
-def range_finder(rows: DataFrame, place: Column) -> Callable[[Column], Column]:
-    """A function from a place, which is a struct, to the number of its range among those of `rows`.
+def range_finder(rows: DataFrame, place: Column) -> Callable[[DataFrame, str, Column], DataFrame]:
+    """A function like `withColumn` that adds the range of a place (a struct) among `rows`.
 
     The numbers never fall as places rise. Unlike the partitions of a range shuffle they are a
     function of the place alone, so they can be grouped and joined on without storing the rows.
@@ -27,15 +27,19 @@ def range_finder(rows: DataFrame, place: Column) -> Callable[[Column], Column]:
     drawn = sampled.sample(min(wanted / max(sampled.count(), 1), 1.0), seed=1)
     in_order = drawn.orderBy("place").limit(2 * wanted).select(F.to_json("place")).collect()
     cuts = [text for (text,) in in_order[::SAMPLES_PER_RANGE]]
-    listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sampled.schema[0].dataType))
+    cuts_type = ArrayType(sampled.schema[0].dataType)
     release(sampled)
-    strides = F.lit([1 << power for power in reversed(range(max(len(cuts).bit_length(), 1)))])
-
-    def range_of(sought: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(listed, passed + stride - 1) <= sought
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    return range_of
+    strides = [1 << power for power in reversed(range(max(len(cuts).bit_length(), 1)))]
+    tiers = [",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides]
+
+    def with_range(table: DataFrame, name: str, sought: Column) -> DataFrame:
+        # A binary search with one projection per step: Spark compiles those, but not a lambda.
+        number, held = F.col(name), f"{name}_place"
+        table = table.withColumns({name: F.lit(0), held: sought})
+        for tier in tiers:
+            cut = F.get(F.from_json(F.lit(f"[{tier}]"), cuts_type), number)
+            table = table.withColumn(name, 2 * number + F.when(cut <= F.col(held), 1).otherwise(0))
+        # The generator keeps later filters and joins from unfolding the steps into one expression.
+        return table.drop(held).withColumn(name, F.explode(F.array(number)))
+
+    return with_range

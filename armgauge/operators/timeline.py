@@ -101,4 +101,4 @@ class Timeline:
 
     def _chunked(self, rows: DataFrame) -> DataFrame:
         place = F.struct(*self.keys, self.time, *self.ties)
-        return rows.withColumn("chunk", range_finder(rows, place)(place))
+        return range_finder(rows, place)(rows, "chunk", place)

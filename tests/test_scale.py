@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from armgauge.models.knowledge_fit import fit_rates
 from armgauge.operators import joins
+from armgauge.operators.ranges import SAMPLES_PER_RANGE, range_finder
 from armgauge.operators.timeline import Timeline
 from armgauge.plans import defining_sql, named_queries
 from armgauge.sources.dataset import Dataset
@@ -169,6 +171,16 @@ def test_a_timeline_gives_what_a_plain_window_gives(spark, monkeypatch, backward
     assert rows_of(chunked.select(plain.columns)) == rows_of(plain)
 
 
+@pytest.mark.parametrize("cuts", [0, 1, 7, 8, 100])
+def test_ranges_are_found_by_compiled_code(spark, monkeypatch, cuts):
+    monkeypatch.setattr("armgauge.operators.ranges.SAMPLED_SHARE", 1.0)
+    size, place = cuts * SAMPLES_PER_RANGE, F.struct("id")
+    ranged = range_finder(spark.range(size), place)(spark.range(-1, size + 9), "range", place)
+    expected = [(n, min(n // SAMPLES_PER_RANGE + 1, cuts)) for n in range(-1, size + 9)]
+    assert sorted(ranged.collect()) == expected
+    assert "lambdafunction" not in plan_text(ranged)
+
+
 def rows_moved(spark) -> dict[int, int]:
     """The rows that each recent stage has shuffled or written."""
     context = spark.sparkContext
@@ -179,6 +191,15 @@ def rows_moved(spark) -> dict[int, int]:
     return {s.stageId(): s.shuffleWriteRecords() + s.outputRecords() for s in newest}
 
 
+def test_the_knowledge_fit_does_not_shuffle_the_answers_in_every_pass(spark):
+    tries = 20_000
+    history = ("'o' outcome_id", "0 level", "'shared' learner_id", "1D weight", f"{tries}L tries")
+    counts = (f"{tries // 3}L passes", "id unaware", "id DIV 3 guessed")
+    last_stage = max(rows_moved(spark), default=-1)
+    assert fit_rates(spark.range(tries + 1).selectExpr(*history, *counts)).count() == 1
+    assert 0 < sum(rows for stage, rows in rows_moved(spark).items() if stage > last_stage) < tries
+
+
 @pytest.mark.parametrize(
     "name",
     [
