true_click_through_rate: credit clicks in one shuffle

Symptom: The query shuffled 585 MB for 0.11 GB of input, and its projected disk use was 5.23 times the input against a budget of 4.
Evidence: Impressions and clicks crossed two wide shuffles, 211 MB to drop copies and 238 MB for the window, though copies change no credit.
Fix: Shuffle narrow rows once by learner and half hour, and drop copies only in the crowded half hours that a pass over the keys finds; the clicks are stored so that the log is read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 637 s, shuffle 6.90 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 411 MB; at 6 GB of input CPU 3961 -> 2644 s, shuffle 43.95 -> 18.78 GB, spill 10.06 -> 0.00 GB, read 6.36 -> 8.22 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 678 -> 613 s, shuffle 6.18 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 440 MB.

@@ -4,6 +4,7 @@ A click is credited to the latest impression of its learner and item that was sh
 before it up to its own time. Ties go to the smallest `impression_id`, and nulls match nothing.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from armgauge.functions.times import micros, time_slot
 from armgauge.operators.clicks import item_clicks
-from armgauge.operators.events import learner_event_counts, with_known
+from armgauge.operators.events import filter_activity, learner_event_counts, with_known
+from armgauge.operators.joins import split_off_busy
 from armgauge.operators.learners import members
+from armgauge.sources.scratch import materialize
 from armgauge.terms import CLICK, GROUP
 
 CREDIT_WINDOW = timedelta(minutes=30)
@@ -20,35 +23,45 @@ CLICK_KEY = ["learner_id", "item_id", "event_time"]
 
 
 def credit_clicks(
-    clicks: DataFrame, impressions: DataFrame, window: timedelta = CREDIT_WINDOW
+    clicks: DataFrame,
+    impressions: DataFrame,
+    window: timedelta = CREDIT_WINDOW,
+    details: Sequence[str] = ("position",),
 ) -> DataFrame:
-    """The `impression_id` and `position` credited for each distinct `CLICK_KEY` that has one.
+    """The `impression_id` and its `details` credited for each distinct `CLICK_KEY` that has one.
 
     A range join would pair all of a busy account's clicks with all of its impressions. Here both
     are sorted together within slots of time as wide as the window, and a click takes the latest
     impression so far in its own slot and in the one before.
     """
-    width, slot, at = micros(window), F.col("slot"), F.col("at")
-    shown = F.struct("shown_at", F.bitwise_not("impression_id"), "impression_id", "position")
-    offers = with_known(impressions, "learner_id", "item_id", "shown_at").select(
-        "learner_id", "item_id", "shown_at", time_slot("shown_at", window), shown
+    width, slot = micros(window), F.col("slot")
+    offers = (
+        with_known(impressions, "learner_id", "item_id", "shown_at")
+        .withColumn("slot", time_slot("shown_at", window))
+        .select("learner_id", slot, "shown_at", "item_id", "impression_id", *details)
     )
     questions = (
         with_known(clicks, *CLICK_KEY)
         .withColumn("slot", time_slot("event_time", window))
-        .select(*CLICK_KEY, F.explode(F.array(slot, slot - width)), F.lit(None))
+        .select(*CLICK_KEY, F.explode(F.array(slot, slot - width)).alias("slot"))
     )
+    both = offers.unionByName(questions, allowMissingColumns=True)
+    usual, crowded = split_off_busy(both, "learner_id", "slot")
+    shown = F.struct("shown_at", F.bitwise_not("impression_id").alias("reversed_id"), *details)
+    at = F.coalesce("shown_at", "event_time")
     so_far = Window.partitionBy("learner_id", "item_id", slot).orderBy(at)
+    latest = F.max(F.when(F.col("shown_at").isNotNull(), shown)).over(so_far)
+    # The items of one screen compress well if they are shuffled together. Copies change no credit,
+    # so only a crowded slot takes a second shuffle, to shed them and be spread by item.
     return (
-        offers.union(questions)
-        .toDF("learner_id", "item_id", "at", "slot", "shown")
-        .distinct()
-        .withColumn("latest", F.max("shown").over(so_far))
-        .where(F.col("shown").isNull())
-        .where(F.unix_micros(at) - F.unix_micros("latest.shown_at") <= width)
-        .groupBy("learner_id", "item_id", at.alias("event_time"))
+        usual.repartition("learner_id", slot)
+        .withColumn("latest", latest)
+        .union(crowded.distinct().withColumn("latest", latest))
+        .where(F.unix_micros("event_time") - F.unix_micros("latest.shown_at") <= width)
+        .groupBy(*CLICK_KEY)
         .agg(F.max("latest").alias("credited"))
-        .select(*CLICK_KEY, "credited.impression_id", "credited.position")
+        .select(*CLICK_KEY, "credited.*")
+        .select(*CLICK_KEY, F.bitwise_not("reversed_id").alias("impression_id"), *details)
     )
 
 
@@ -59,7 +72,9 @@ def impression_counts(logs: DataFrame, impressions: DataFrame, *by: str) -> Data
         once = with_known(rows, "learner_id").select("impression_id", "learner_id", *by).distinct()
         return once.groupBy("learner_id", *by).agg(F.count("*").alias(name))
 
-    clicked = counted(credit_clicks(item_clicks(logs), impressions), "clicked_impressions")
+    details = [name for name in by if name not in CLICK_KEY]
+    credits = credit_clicks(item_clicks(logs), impressions, details=details)
+    clicked = counted(credits, "clicked_impressions")
     shown = counted(impressions, "impressions")
     return shown.join(clicked, ["learner_id", *by], "left").na.fill(0, "clicked_impressions")
 
@@ -69,10 +84,13 @@ def true_click_through_rate(
 ) -> DataFrame:
     """Each group's clicks per impression, and the share of its impressions that were clicked."""
     names = ("impressions", "clicks", "clicked_impressions")
+    clicks = materialize(
+        filter_activity(logs, CLICK).select("learner_id", "activity_id", "value", "event_time")
+    )
     sums = (
         members(learners)
-        .join(impression_counts(logs, impressions), "learner_id", "left")
-        .join(learner_event_counts(logs, CLICK), "learner_id", "left")
+        .join(impression_counts(clicks, impressions), "learner_id", "left")
+        .join(learner_event_counts(clicks, CLICK), "learner_id", "left")
         .groupBy(GROUP)
         .agg(*(F.sum(name).alias(name) for name in names))
     )

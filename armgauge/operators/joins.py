@@ -64,15 +64,7 @@ def salted_join(
     """
     names = [on] if isinstance(on, str) else on
     key = F.struct(*names) if len(names) > 1 else F.col(names[0])
-    busiest = materialize(
-        rows.select(key.alias("busy_key"))
-        .sample(SAMPLED_SHARE, seed=0)
-        .groupBy("busy_key")
-        .agg(F.ceil(F.count("*") / SAMPLED_SHARE / ROWS_PER_SLICE).alias("busy_slices"))
-        .where(F.col("busy_slices") > 1)
-        .orderBy(F.desc("busy_slices"))
-        .limit(MAX_SPLIT_KEYS)
-    )
+    busiest = _busiest_keys(rows, key)
     if busiest.isEmpty():
         release(busiest)
         return rows.join(lookup, names, how)
@@ -88,6 +80,33 @@ def salted_join(
     return dealt.join(repeated, [*names, "slice_no"], how).drop("slice_no")
 
 
+def split_off_busy(rows: DataFrame, *keys: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` are rare enough for one task to take them all, and the other rows.
+
+    This reads the keys once. If none is busy, Spark drops the second part from any plan.
+    """
+    key = F.struct(*keys)
+    busiest = _busiest_keys(rows, key)
+    if busiest.isEmpty():
+        release(busiest)
+        return rows, rows.limit(0)
+    listed, is_busy = F.broadcast(busiest), key.eqNullSafe(F.col("busy_key"))
+    return rows.join(listed, is_busy, "anti"), rows.join(listed, is_busy, "semi")
+
+
+def _busiest_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """Each `busy_key` with more rows than one slice takes, and the `busy_slices` that it needs."""
+    return materialize(
+        rows.select(key.alias("busy_key"))
+        .sample(SAMPLED_SHARE, seed=0)
+        .groupBy("busy_key")
+        .agg(F.ceil(F.count("*") / SAMPLED_SHARE / ROWS_PER_SLICE).alias("busy_slices"))
+        .where(F.col("busy_slices") > 1)
+        .orderBy(F.desc("busy_slices"))
+        .limit(MAX_SPLIT_KEYS)
+    )
+
+
 def possibly_among(column: str, values: DataFrame) -> Column:
     """A filter that reaches the scan and keeps at least the rows whose `column` is in `values`.
 

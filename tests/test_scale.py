@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from armgauge.models.knowledge_fit import fit_rates
 from armgauge.operators import joins
+from armgauge.operators.attribution import credit_clicks
 from armgauge.operators.ranges import SAMPLES_PER_RANGE, range_finder
 from armgauge.operators.timeline import Timeline
 from armgauge.plans import defining_sql, named_queries
@@ -151,6 +152,15 @@ def test_a_lookup_on_two_columns_is_broadcast_or_salted(spark, as_on_a_cluster,
     assert ("slice_no" in plan_text(joined)) == (limit == 0)
 
 
+@pytest.mark.parametrize("limit, busy", [(5, 20), (10, 0)])
+def test_busy_keys_are_split_off_whole_also_with_nulls(spark, monkeypatch, limit, busy):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", limit)
+    rows = spark.range(30).selectExpr("id", "nullif(id div 10, 0) a", "if(id < 20, 0, id) b")
+    usual, crowded = joins.split_off_busy(rows, "a", "b")
+    assert (rows_of(crowded), rows_of(usual)) == (rows_of(rows)[:busy], rows_of(rows)[busy:])
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("sampled", [0.0, 1.0])
 def test_a_timeline_gives_what_a_plain_window_gives(spark, monkeypatch, backwards, sampled):
@@ -191,6 +201,22 @@ def rows_moved(spark) -> dict[int, int]:
     return {s.stageId(): s.shuffleWriteRecords() + s.outputRecords() for s in newest}
 
 
+@pytest.mark.parametrize("copies", [0, 20_000])
+def test_crediting_shuffles_impressions_once_and_floods_never(spark, monkeypatch, copies):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5000)
+    shown, last = 20_000, 19_999
+    rows = spark.range(shown + copies).select(F.least("id", F.lit(last)).alias("impression_id"))
+    impressions = rows.selectExpr(
+        "*", "'busy' learner_id", "'q' item_id", "timestamp_seconds(60 * impression_id) shown_at"
+    )
+    clicks = impressions.where(f"impression_id = {last}").selectExpr("*", "shown_at event_time")
+    last_stage = max(rows_moved(spark), default=-1)
+    credits = credit_clicks(clicks, impressions.withColumn("position", F.lit(1)))
+    assert rows_of(credits.select("impression_id", "position")) == [(last, 1)]
+    moved = sum(rows for stage, rows in rows_moved(spark).items() if stage > last_stage)
+    assert 0 < moved < 1.1 * shown
+
+
 def test_the_knowledge_fit_does_not_shuffle_the_answers_in_every_pass(spark):
     tries = 20_000
     history = ("'o' outcome_id", "0 level", "'shared' learner_id", "1D weight", f"{tries}L tries")
