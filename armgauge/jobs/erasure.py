@@ -1,15 +1,18 @@
 """Erasing deleted learners from a warehouse."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from armgauge.functions.columns import MissingColumnError
 from armgauge.jobs.publishing import report_warehouse
 from armgauge.operators.joins import broadcast_if_small
+from armgauge.operators.report import learner_tallies, learner_totals
 from armgauge.session import run_together
-from armgauge.sources.scratch import materialize
+from armgauge.sources.scratch import materialize, release
 from armgauge.sources.warehouse import Warehouse
 
 # The tables that are erased from, each with the column that names the learner.
@@ -41,31 +44,71 @@ def erase_learners(spark: SparkSession, warehouse_location: str, updates: DataFr
     stored = [name for name in PERSONAL_TABLES if warehouse.table(name).exists()]
     if not stored:
         raise FileNotFoundError(f"no tables in {warehouse.location}")
-    accounts = run_together(spark, *(partial(_erase, warehouse, name, erased) for name in stored))
-    report_warehouse(spark, warehouse_location)
+    totals = _log_totals(warehouse)
+    counts = {name: _row_counts(warehouse, name, totals) for name in stored}
+    account = materialize(_account(counts, erased))
+    run_together(spark, *(partial(_erase, warehouse, entry, erased) for entry in account.collect()))
+    # The report takes only members' totals, and the erasure changes none of those that stay.
+    report_warehouse(spark, warehouse_location, totals)
+    if totals is not None:
+        release(totals)
     for folder in warehouse.superseded():
         _log.warning("delete %s to complete the erasure", folder)
-    return reduce(DataFrame.union, accounts)
+    return account
 
 
-def _erase(warehouse: Warehouse, name: str, erased: DataFrame) -> DataFrame:
-    table, learner = warehouse.table(name), F.col(PERSONAL_TABLES[name]).cast("string")
-    rows, goes, count = table.read(), F.col("erased_id").isNotNull(), F.col("count")
-    account = materialize(
-        rows.groupBy(learner.alias("id"))
-        .count()
-        .join(erased, F.col("id") == F.col("erased_id"), "left")
-        .select(
+def _log_totals(warehouse: Warehouse) -> DataFrame | None:
+    """The report's totals per learner, and for the null id, if the warehouse has their inputs."""
+    # Tallies leave out events without a learner, so those pass as a marked, empty id.
+    learner = F.col("learner_id").cast("string")
+    marked = {"learner_id": F.coalesce(learner, F.lit("")), "known": learner.isNotNull()}
+    try:
+        logs, outcomes = warehouse.table("logs").read(), warehouse.table("outcomes").read()
+        tallies = learner_tallies(logs.withColumns(marked), outcomes, by=["known"])
+    except (FileNotFoundError, MissingColumnError):
+        # This must not hold up the erasure; the report raises it again afterwards.
+        return None
+    restored = tallies.withColumn("learner_id", F.when(F.col("known"), learner))
+    return materialize(learner_totals(restored))
+
+
+def _row_counts(warehouse: Warehouse, name: str, log_totals: DataFrame | None) -> DataFrame:
+    """Pairs of an id and a count, which add up to the number of rows that the table has of it."""
+    if name == "logs" and log_totals is not None:
+        return log_totals.select("learner_id", "events")
+    learner = F.col(PERSONAL_TABLES[name]).cast("string")
+    return warehouse.table(name).read().select(learner, F.lit(1))
+
+
+def _account(counts: Mapping[str, DataFrame], erased: DataFrame) -> DataFrame:
+    """What goes and stays in each table, even an empty one, from one aggregation of all ids."""
+    goes = F.col("erased_id").isNotNull()
+
+    def entry(name: str) -> Column:
+        count, held = F.col(name), F.col(name).isNotNull() & F.col("id").isNotNull()
+        return F.struct(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum(F.when(goes, count)), F.lit(0)).alias("erased_rows"),
-            F.count_if(goes).alias("erased_ids"),
+            F.count_if(goes & held).alias("erased_ids"),
             F.coalesce(F.sum(F.when(~goes, count)), F.lit(0)).alias("kept_rows"),
-            F.count_if(~goes & F.col("id").isNotNull()).alias("kept_ids"),
+            F.count_if(~goes & held).alias("kept_ids"),
         )
+
+    named = (pairs.toDF("id", name) for name, pairs in counts.items())
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+        .groupBy("id")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .join(erased, F.col("id") == F.col("erased_id"), "left")
+        .agg(F.array(*map(entry, counts)).alias("entries"))
+        .select(F.inline("entries"))
     )
-    if account.first().erased_rows:
+
+
+def _erase(warehouse: Warehouse, entry: Row, erased: DataFrame) -> None:
+    table = warehouse.table(entry.table_name)
+    if entry.erased_rows:
         # Load by load, so that the ledger of log files, which goes by their labels, stays valid.
-        listed = learner == F.col("erased_id")
+        listed = F.col(PERSONAL_TABLES[entry.table_name]).cast("string") == F.col("erased_id")
         table.rewrite(lambda load: load.join(broadcast_if_small(erased), listed, "anti"))
     table.retire_superseded()
-    return account

@@ -62,17 +62,27 @@ def publish_with_snapshot(
 
 
 def publish_report(
-    learners: DataFrame, logs: DataFrame, outcomes: DataFrame, warehouse: Warehouse
+    learners: DataFrame,
+    logs: DataFrame,
+    outcomes: DataFrame,
+    warehouse: Warehouse,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Compute the report, store it and the learner snapshot, and return the stored report."""
-    return publish_with_snapshot(metrics_report(learners, logs, outcomes), learners, warehouse)
+    report = metrics_report(learners, logs, outcomes, totals=totals)
+    return publish_with_snapshot(report, learners, warehouse)
 
 
-def report_warehouse(spark: SparkSession, warehouse_location: str) -> DataFrame:
-    """Publish the report over the tables that were imported into a warehouse."""
+def report_warehouse(
+    spark: SparkSession, warehouse_location: str, totals: DataFrame | None = None
+) -> DataFrame:
+    """Publish the report over the tables that were imported into a warehouse.
+
+    Given the stored log's `learner_totals` as `totals`, it doesn't scan the log.
+    """
     warehouse = Warehouse(spark, warehouse_location)
     tables = [warehouse.table(name).read() for name in ("learners", "logs", "outcomes")]
-    return publish_report(*tables, warehouse)
+    return publish_report(*tables, warehouse, totals)
 
 
 def report_folder(

@@ -134,15 +134,17 @@ def metrics_report(
     group: str = GROUP,
     launch: str = LAUNCH,
     click: str = CLICK,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group, in no particular order. Events of non-members count nowhere.
 
     For another experiment, name its learner column as `group`, and its events as `launch` and
-    `click`.
+    `click`. A caller that has the log's `learner_totals` passes them as `totals` to spare a scan.
     """
     if group != GROUP:
         learners = conform_columns(learners, required=[group]).withColumn(GROUP, F.col(group))
-    totals = learner_totals(learner_tallies(logs, outcomes, launch=launch, click=click))
+    if totals is None:
+        totals = learner_totals(learner_tallies(logs, outcomes, launch=launch, click=click))
     return report_from_totals(learners, totals).withColumnRenamed(GROUP, group)
 
 

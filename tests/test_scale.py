@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from armgauge.jobs.erasure import erase_learners
 from armgauge.models.knowledge_fit import fit_rates
 from armgauge.operators import joins
 from armgauge.operators.attribution import credit_clicks
@@ -191,14 +192,30 @@ def test_ranges_are_found_by_compiled_code(spark, monkeypatch, cuts):
     assert "lambdafunction" not in plan_text(ranged)
 
 
-def rows_moved(spark) -> dict[int, int]:
-    """The rows that each recent stage has shuffled or written."""
+def recent_stages(spark) -> list:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     every, none = spark._jvm.java.util.ArrayList(), context._gateway.new_array(spark._jvm.double, 0)
     stages = context._jsc.sc().statusStore().stageList(every, False, False, none, every)
-    newest = (stages.apply(n) for n in range(min(stages.size(), 300)))
-    return {s.stageId(): s.shuffleWriteRecords() + s.outputRecords() for s in newest}
+    return [stages.apply(n) for n in range(min(stages.size(), 300))]
+
+
+def rows_moved(spark) -> dict[int, int]:
+    """The rows that each recent stage has shuffled or written."""
+    return {s.stageId(): s.shuffleWriteRecords() + s.outputRecords() for s in recent_stages(spark)}
+
+
+def test_erasure_reads_the_log_once_to_count_and_once_to_rewrite(spark, tmp_path, warehouse):
+    logs = [event(f"u{n % 10}", "launch") for n in range(5000)]
+    tables = {"learners": [("u1", "cf")], "learner_updates": [(1, "u2", True)]}
+    data = Dataset(spark, write_dataset(tmp_path / "data", learner_logs=logs, **tables))
+    for name in ("learners", "logs", "outcomes"):
+        warehouse.table(name).replace(getattr(data, name))
+    for scans in (2, 1):
+        last_stage = max(rows_moved(spark))
+        erase_learners(spark, warehouse.location, data.updates)
+        read = sum(s.inputRecords() for s in recent_stages(spark) if s.stageId() > last_stage)
+        assert round(read / len(logs)) == scans
 
 
 @pytest.mark.parametrize("copies", [0, 20_000])

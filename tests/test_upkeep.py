@@ -5,8 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from armgauge.functions.columns import MissingColumnError
 from armgauge.jobs.erasure import erase_learners
 from armgauge.jobs.importing import import_folder
+from armgauge.jobs.publishing import REPORT_TABLE, report_warehouse
 from armgauge.jobs.refreshing import refresh_folders
 from armgauge.plans import defining_sql
 from armgauge.plans.exports import import_dataset
@@ -14,7 +16,7 @@ from armgauge.plans.streams import stream_log_ingest
 from armgauge.sources import schemas
 from armgauge.sources.warehouse import Table
 from tests import golden
-from tests.builders import at, frame, write_files
+from tests.builders import at, event, frame, write_files
 from tests.comparing import assert_same_table, rows_of, run_sql
 
 UPLOADS = {
@@ -95,3 +97,36 @@ def test_erasure_names_what_earlier_runs_left(
     erase_learners(spark, warehouse.location, deletions)
     assert f"delete {warehouse.location}/logs/_superseded" in caplog.text
     assert "u1" not in pq.read_table(f"{warehouse.location}/logs")["learner_id"].to_pylist()
+
+
+@pytest.mark.parametrize("empty_id_goes", [False, True])
+def test_erasure_accounts_for_null_empty_and_repeated_ids(spark, warehouse, empty_id_goes):
+    ids = ["u1", "u1", "u2", "u2", "", None]
+    logs = [event(who, what, "1") for who in [*ids, "unknown"] for what in ("launch", "q", None)]
+    for name, schema, rows in [
+        ("learners", schemas.LEARNERS, [(who, "cf") for who in ids]),
+        ("logs", schemas.LOGS, logs),
+        ("recommendation_impressions", schemas.IMPRESSIONS, []),
+        ("outcomes", schemas.OUTCOMES, [{"outcome_id": o, "assesses": "q"} for o in "ab"]),
+    ]:
+        warehouse.table(name).replace(frame(spark, schema, rows))
+    changes = [(1, "u1", True), (1, "u1", True), (2, None, True), (3, "", empty_id_goes)]
+    updates = frame(spark, schemas.LEARNER_UPDATES, changes)
+    assert rows_of(erase_learners(spark, warehouse.location, updates)) == [
+        ("learners", 3, 2, 3, 1) if empty_id_goes else ("learners", 2, 1, 4, 2),
+        ("logs", 9, 2, 12, 2) if empty_id_goes else ("logs", 6, 1, 15, 3),
+        ("recommendation_impressions", 0, 0, 0, 0),
+    ]
+    published = rows_of(warehouse.table(REPORT_TABLE).read())
+    assert published == rows_of(report_warehouse(spark, warehouse.location))
+
+
+@pytest.mark.parametrize("error", [FileNotFoundError, MissingColumnError])
+def test_rows_are_erased_even_if_no_report_can_be_made(spark, warehouse, deletions, error):
+    warehouse.table("learners").replace(frame(spark, schemas.LEARNERS, [("u1", "cf")]))
+    warehouse.table("logs").replace(frame(spark, "learner_id string", [("u1",), ("u2",)]))
+    if error is MissingColumnError:
+        warehouse.table("outcomes").replace(frame(spark, schemas.OUTCOMES, []))
+    with pytest.raises(error):
+        erase_learners(spark, warehouse.location, deletions)
+    assert rows_of(warehouse.table("logs").read()) == [("u2",)]
