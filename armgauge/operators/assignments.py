activity_by_arm_at_event_time: shuffle the events once

Symptom: The query shuffled 270 MB for 0.07 GB of input.
Evidence: Counting events per learner and instant shuffled 103 MB but only took 3.88 million rows down to 3.73 million, which the window then shuffled again in 133 MB.
Fix: Send events straight to the window, and count per instant only in the crowded quarter hours that a pass over the keys finds, so floods of copies still shrink before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 461 s, shuffle 3.20 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.73 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 436 -> 738 MB; at 6 GB of input CPU 2046 -> 1332 s, shuffle 19.52 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 4.39 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 520 MB; with hot keys, at 1 GB of input CPU 542 -> 459 s, shuffle 2.93 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.72 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 436 -> 738 MB.

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from armgauge.functions.columns import coerce_int
 from armgauge.functions.times import time_slot
-from armgauge.operators.events import count_events, sum_event_counts, with_known
+from armgauge.operators.events import count_events, count_one_event, sum_event_counts, with_known
+from armgauge.operators.joins import split_off_busy
 from armgauge.operators.learners import is_eligible, members
 from armgauge.operators.timeline import Timeline
 from armgauge.sources.scratch import materialize
 from armgauge.terms import GROUP
 
-# A chunk holds one row per distinct instant, so a stuck clock cannot fill it.
+# A crowded chunk holds one row per distinct instant, so a stuck clock cannot fill it.
 _CHUNK_WIDTH = timedelta(minutes=15)
 _UNDATED_CHUNK = -(2**63)
 
@@ -71,18 +72,23 @@ def activity_by_arm_at_event_time(
     settings = _states(learners, updates).select(
         "learner_id", "at", F.struct("at", "arm").alias("state")
     )
-    moments = (
-        with_known(logs, "learner_id", "event_time")
-        .groupBy("learner_id", F.col("event_time").alias("at"))
-        .agg(*count_events())
+    events = with_known(logs, "learner_id", "event_time").select(
+        "learner_id", F.col("event_time").alias("at"), "activity_id"
+    )
+    # Counting per instant takes a shuffle of its own, which pays only where a chunk is crowded.
+    chunk = time_slot("at", _CHUNK_WIDTH)
+    usual, crowded = split_off_busy(events, "learner_id", chunk.alias("chunk"))
+    moments = usual.select("learner_id", "at", *count_one_event()).union(
+        crowded.groupBy("learner_id", "at").agg(*count_events())
     )
     is_set, latest_state = F.col("state").isNotNull(), F.last("state", ignorenulls=True)
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    in_chunk = Window.partitionBy("learner_id", "chunk").orderBy("at", is_set.desc())
+    # A state has no `events`, which puts it before the events of its own instant.
+    in_chunk = Window.partitionBy("learner_id", "chunk").orderBy("at", F.asc_nulls_first("events"))
     over_chunks = Window.partitionBy("learner_id").orderBy("chunk", "last_set_at")
     per_arm = (
         settings.unionByName(moments, allowMissingColumns=True)
-        .withColumn("chunk", F.coalesce(time_slot("at", _CHUNK_WIDTH), F.lit(_UNDATED_CHUNK)))
+        .withColumn("chunk", F.coalesce(chunk, F.lit(_UNDATED_CHUNK)))
         .withColumn("state", latest_state.over(in_chunk.rowsBetween(*so_far)))
         .groupBy("learner_id", "chunk", F.col("state.arm").alias("arm"), is_set.alias("is_set"))
         .agg(F.max("state.at").alias("last_set_at"), *sum_event_counts())

@@ -23,6 +23,16 @@ def count_events() -> list[Column]:
     ]
 
 
+def count_one_event() -> list[Column]:
+    """What `count_events` gives for a single log row, without an aggregation."""
+    activity = F.col("activity_id")
+    return [
+        F.lit(1).cast("long").alias("events"),
+        activity.eqNullSafe(LAUNCH).cast("long").alias("launches"),
+        activity.eqNullSafe(CLICK).cast("long").alias("clicks"),
+    ]
+
+
 def sum_event_counts() -> list[Column]:
     """Aggregates that add up the results of `count_events`."""
     return [F.sum(name).alias(name) for name in EVENT_COUNTS]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from armgauge.jobs.erasure import erase_learners
 from armgauge.models.knowledge_fit import fit_rates
 from armgauge.operators import joins
+from armgauge.operators.assignments import activity_by_arm_at_event_time
 from armgauge.operators.attribution import credit_clicks
 from armgauge.operators.ranges import SAMPLES_PER_RANGE, range_finder
 from armgauge.operators.timeline import Timeline
@@ -234,6 +235,19 @@ def test_crediting_shuffles_impressions_once_and_floods_never(spark, monkeypatch
     assert 0 < moved < 1.1 * shown
 
 
+@pytest.mark.parametrize("copies", [0, 20_000])
+def test_events_meet_their_arms_in_one_shuffle_without_floods(spark, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5000)
+    data, instants = Dataset(spark, write_dataset(tmp_path, learners=[("busy", "cf")])), 20_000
+    time = f"timestamp_seconds(least(id, {instants})) event_time"
+    logs = spark.range(instants + copies).selectExpr("'busy' learner_id", "'q' activity_id", time)
+    last_stage = max(rows_moved(spark), default=-1)
+    activity = activity_by_arm_at_event_time(data.learners, logs, data.updates)
+    assert rows_of(activity) == [("cf", "cf", 1, instants + copies, 0, 0)]
+    moved = sum(rows for stage, rows in rows_moved(spark).items() if stage > last_stage)
+    assert 0 < moved < 1.1 * instants
+
+
 def test_the_knowledge_fit_does_not_shuffle_the_answers_in_every_pass(spark):
     tries = 20_000
     history = ("'o' outcome_id", "0 level", "'shared' learner_id", "1D weight", f"{tries}L tries")
